@@ -63,4 +63,7 @@ def export_tsv(rows: DataFrame, path: str) -> DataFrame:
         "ignoreTrailingWhiteSpace": False,
     }
     rows.write.csv(path, **dialect)
-    return rows.sparkSession.read.csv(path, rows.schema, multiLine=True, mode="FAILFAST", **dialect)
+    # With the default null value, quoted empty text would come back as null, too.
+    return rows.sparkSession.read.csv(
+        path, rows.schema, nullValue="\0", multiLine=True, mode="FAILFAST", **dialect
+    )

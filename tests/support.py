@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from proteotally.schemas import STUDY_TABLES
+from proteotally.schemas import MAPPING_FIELDS, STUDY_TABLES
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
@@ -24,9 +24,9 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {name: table[name] for name in table.column_names if table[name].type != pa.float64()}
-    # The offset keeps simple fractions away from the edges at which rounding flips.
+    # Doubles sort by their leading digits, so that rounding noise cannot reorder rows.
     rough = {
-        name: pc.round(pc.add(table[name], 1.2345e-8), 7)
+        name: pc.round(pc.asinh(table[name]), 9)
         for name in table.column_names
         if name not in exact
     }
@@ -51,6 +51,13 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
             assert actual[name].equals(expected[name]), f"column {name} differs"
 
 
+def assert_has_records(actual: DataFrame, expected: list[dict] | list[tuple]) -> None:
+    """As :func:`assert_same_table`, against plain rows. Surplus keys of a dict are ignored."""
+    table = actual.toArrow()
+    records = [row if isinstance(row, dict) else dict(zip(actual.columns, row)) for row in expected]
+    assert_same_table(table, pa.Table.from_pylist(records, table.schema))
+
+
 def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     """A small result as sorted tuples, nulls first, with doubles rounded to 9 places."""
     collected = (frame.select(*columns) if columns else frame).collect()
@@ -62,3 +69,17 @@ def data_files(folder: Path) -> dict[Path, int]:
     """The data files under a folder with their modification times, to tell what was rewritten."""
     files = [path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._"]
     return {path.relative_to(folder): path.stat().st_mtime_ns for path in files}
+
+
+def write_lines(path: Path, lines: list[str]) -> None:
+    """Write a text file, compressed as its suffix says."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    codec = {".gz": "gzip", ".zst": "zstd", ".zstd": "zstd"}.get(path.suffix)
+    with pa.output_stream(path, compression=codec) as file:
+        file.write("".join(f"{line}\n" for line in lines).encode())
+
+
+def mapping_line(accession: str, cluster: str, terms: str, taxon: str = "") -> str:
+    """A line of the identifier mapping file."""
+    given = {"uniprotkb_ac": accession, "uniref90": cluster, "go": terms, "ncbi_taxon": taxon}
+    return "\t".join(given.get(name, "") for name in MAPPING_FIELDS)
