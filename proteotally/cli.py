@@ -12,6 +12,7 @@ from proteotally.operators.search import GAPLESS, GAPPED, SENSITIVE
 from proteotally.plans.figure_data import build_figure_data
 from proteotally.plans.isolate_comparison import compare_isolates
 from proteotally.plans.isolate_study import study_isolates
+from proteotally.plans.isolate_tracing import trace_isolates
 from proteotally.plans.sample_database import SampleDatabase, build_sample_database
 from proteotally.queries import figures, isolates, lookups, profiles, samples, sequences
 from proteotally.session import build_session
@@ -28,12 +29,16 @@ ANALYSES = {
 }
 
 
-def look_up(spark: SparkSession, folder: str, term: str | None, taxon: int | None) -> DataFrame:
-    """Look up abundance in a built sample database by GO term, by clade, or by both."""
-    if term is None and taxon is None:
-        raise ValueError("give --term, --taxon or both")
+def look_up(
+    spark: SparkSession, folder: str, term: str | None, taxon: int | None, family: str | None
+) -> DataFrame:
+    """Look up abundance in a built sample database by GO term, clade, both, or protein family."""
+    if (term is None and taxon is None) == (family is None):
+        raise ValueError("give --term, --taxon or both, or else --family")
     database = SampleDatabase(spark, folder)
     abundance, mapping = database.abundance(), database.mapping()
+    if family is not None:
+        return lookup_operators.by_family(abundance, mapping, family)
     if taxon is None:
         return lookup_operators.by_term(abundance, mapping, term)
     if term is None:
@@ -72,14 +77,18 @@ def _parser() -> argparse.ArgumentParser:
         "study-isolates", study_isolates, *sources, "protein_database", "mapping_file", "output"
     )
     study.add_argument("--search", choices=SEARCH_MODES, default="gapless")
-    for job in (build, compare, study):
+    trace = command("trace-isolates", trace_isolates, *sources, "sample_database", "output")
+    for job in (build, compare, study, trace):
         job.add_argument(
-            "--top-x", type=float, default=DEFAULT_TOP_X, help="least percent of a read's best score"
+            "--top-x", type=float, default=DEFAULT_TOP_X, help="least percent of the best score"
         )
+    for job in (build, compare, study):
         job.add_argument("--name", help="the catalog database to publish the tables in")
     for job in (build, compare):
         job.add_argument(
-            "--pair-fanout", action="store_true", help="count a repeated read-cluster pair k*m times"
+            "--pair-fanout",
+            action="store_true",
+            help="count a repeated read-cluster pair k*m times",
         )
         job.add_argument(
             "--untrimmed", dest="trim_terms", action="store_false", help="keep spaces in GO terms"
@@ -89,6 +98,7 @@ def _parser() -> argparse.ArgumentParser:
     lookup = command("lookup", look_up, "folder")
     lookup.add_argument("--term")
     lookup.add_argument("--taxon", type=int)
+    lookup.add_argument("--family")
     sql = command("sql", run_sql, "folder", "statement")
     sql.add_argument("values", nargs="*")
     analysis = command("analyze", analyze)

@@ -1,4 +1,4 @@
-"""What to make of reads that keep hits on several clusters: re-split them, or merge the clusters."""
+"""Reads that keep hits on several clusters: split them better, or merge the clusters."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ def _read_classes(weighted_hits: DataFrame) -> DataFrame:
             *READ, F.expr(f"IF(n_hits > {MAX_LISTED_HITS}, sseqid, NULL) AS lone_cluster")
         )
         .agg(
-            F.expr(f"sort_array(collect_list(IF(n_hits > {MAX_LISTED_HITS}, NULL, sseqid))) AS listed"),
+            F.expr(
+                f"sort_array(collect_list(IF(n_hits > {MAX_LISTED_HITS}, NULL, sseqid))) AS listed"
+            ),
             F.count("*").alias("n_rows"),
         )
         .groupBy(

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proteotally.functions.text import split_list
-from proteotally.schemas import ISOLATE_GO_ABUNDANCE
+from proteotally.operators.skew import fan_out_join
+from proteotally.schemas import ISOLATE, ISOLATE_GO_ABUNDANCE
 
 
 def parse_mapping(raw_mapping: DataFrame, trim: bool = True) -> DataFrame:
@@ -44,13 +45,15 @@ def family_counts(mapping: DataFrame) -> DataFrame:
     return mapping.groupBy("sseqid", "uniref50").agg(F.count("*").alias("n_members"))
 
 
-def annotate_with_terms(abundance: DataFrame, terms: DataFrame, distinct: bool = False) -> DataFrame:
+def annotate_with_terms(
+    abundance: DataFrame, terms: DataFrame, distinct: bool = False
+) -> DataFrame:
     """Repeat each isolate abundance, undivided, for each of its :func:`cluster_terms` rows.
 
     With ``distinct``, a cluster appears once per term however many members carry it.
     """
     links = terms.distinct() if distinct else terms
-    return abundance.join(links, "sseqid").select(*ISOLATE_GO_ABUNDANCE)
+    return fan_out_join(abundance, links, "sseqid", ISOLATE).select(*ISOLATE_GO_ABUNDANCE)
 
 
 def genes_and_taxa(mapping: DataFrame) -> DataFrame:

@@ -112,7 +112,8 @@ def fanout_abundance(hits: DataFrame, top_x: float = DEFAULT_TOP_X) -> DataFrame
 
     def tally(rows: DataFrame, attach: Attach) -> DataFrame:
         pairs = rows.groupBy(*READ, "sseqid").agg(
-            F.count_if(near_best).alias("kept"), (F.count("*") * F.count_if(near_best)).alias("fanned")
+            F.count_if(near_best).alias("kept"),
+            (F.count("*") * F.count_if(near_best)).alias("fanned"),
         )
         return attach(pairs.where("kept > 0"), read_kept=F.sum("kept"), read_fanned=F.sum("fanned"))
 

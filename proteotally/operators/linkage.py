@@ -47,10 +47,12 @@ class Dendrograms:
         return reduce(DataFrame.union, [part.select(*MERGE_COLUMNS) for part in parts])
 
     def leaf_positions(self) -> DataFrame:
-        """``axis, name, position``: the leaf order in which each merge puts its left group first."""
+        """``axis, name, position``: the leaf order when each merge puts its left group first."""
         positions = self.top.selectExpr("axis", "right_name AS name", "position")
         for merges in reversed(self.passes):
-            unfolded = merges.withColumnRenamed("left_name", "name").join(positions, ["axis", "name"])
+            unfolded = merges.withColumnRenamed("left_name", "name").join(
+                positions, ["axis", "name"]
+            )
             positions = stage(
                 positions.union(unfolded.selectExpr("axis", "right_name", "position + left_size"))
             )
@@ -137,7 +139,9 @@ def _with_sizes(chosen: DataFrame, groups: DataFrame) -> DataFrame:
         chosen = chosen.join(
             groups.toDF("axis", f"{side}_name", f"{side}_size"), ["axis", f"{side}_name"]
         )
-    absorbed = F.sum("right_size").over(Window.partitionBy("axis", "left_name").orderBy("right_name"))
+    absorbed = F.sum("right_size").over(
+        Window.partitionBy("axis", "left_name").orderBy("right_name")
+    )
     sized = chosen.withColumn("n_leaves", F.col("left_size") + absorbed)
     return sized.selectExpr(*MERGE_COLUMNS, "n_leaves - right_size AS left_size")
 
@@ -169,7 +173,7 @@ def _merge_pairs(pairs: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _finish_tree(groups: pa.Table, pairs: pa.Table) -> pa.Table:
-    """Merge one axis's remaining groups. Each yields a row: how it was absorbed, and where it lies."""
+    """Merge one axis's remaining groups. Each one's row says how it merged and where it lies."""
     groups = groups.sort_by("name")
     names, n = groups["name"].combine_chunks(), len(groups)
     size = groups["size"].to_numpy().copy()

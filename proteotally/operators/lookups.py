@@ -8,7 +8,7 @@ is left to adaptive execution, which knows the actual size.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proteotally.operators.annotation import genes_and_taxa
+from proteotally.operators.annotation import cluster_terms, genes_and_taxa
 from proteotally.operators.taxonomy import ancestors, taxa_under
 from proteotally.schemas import SAMPLE_ABUNDANCE
 
@@ -39,6 +39,11 @@ def by_term(abundance: DataFrame, mapping: DataFrame, term: str) -> DataFrame:
     return _abundance_of(abundance, _with_term(mapping, term))
 
 
+def by_family(abundance: DataFrame, mapping: DataFrame, family: str) -> DataFrame:
+    """The abundance of clusters in which any member belongs to the family."""
+    return _abundance_of(abundance, mapping.where(F.col("uniref50") == family))
+
+
 def by_term_in_clade(
     abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, term: str, taxon: int
 ) -> DataFrame:
@@ -47,7 +52,9 @@ def by_term_in_clade(
     return _abundance_of(abundance, members)
 
 
-def by_clade(abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, taxon: int) -> DataFrame:
+def by_clade(
+    abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, taxon: int
+) -> DataFrame:
     """The abundance of clusters with a member under ``taxon``, and how many of the members are."""
     inside = taxa_under(lineages, taxon).withColumn("inside", F.lit(True))
     clusters = (
@@ -63,7 +70,9 @@ def by_clade(abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, taxo
 
 def _per_member(keyed_abundance: DataFrame, members: DataFrame) -> DataFrame:
     keys = ["uniprotkb_ac", "uniref90_key", "uniprotkb_ac_key"]
-    return keyed_abundance.join(members.select(keys), "uniref90_key").select(*SAMPLE_ABUNDANCE, *keys)
+    return keyed_abundance.join(members.select(keys), "uniref90_key").select(
+        *SAMPLE_ABUNDANCE, *keys
+    )
 
 
 def members_by_term(keyed_abundance: DataFrame, keyed_mapping: DataFrame, term: str) -> DataFrame:
@@ -71,7 +80,9 @@ def members_by_term(keyed_abundance: DataFrame, keyed_mapping: DataFrame, term:
     return _per_member(keyed_abundance, _with_term(keyed_mapping, term))
 
 
-def members_by_family(keyed_abundance: DataFrame, keyed_mapping: DataFrame, family: str) -> DataFrame:
+def members_by_family(
+    keyed_abundance: DataFrame, keyed_mapping: DataFrame, family: str
+) -> DataFrame:
     """On integer-keyed tables, each cluster's abundance once per member in the family."""
     members = keyed_mapping.where(F.col("uniref50") == family)
     return _per_member(keyed_abundance, members).drop("uniref90_key")
@@ -85,6 +96,31 @@ def hits_of_family(weighted_hits: DataFrame, mapping: DataFrame, family: str) ->
     return weighted_hits.join(described, "sseqid").select(*hit, "gene_ids", "n_taxa")
 
 
+def missed_without_trimming(abundance: DataFrame, untrimmed_mapping: DataFrame) -> DataFrame:
+    """Per GO term, what its lookup misses in a database whose term lists were not trimmed.
+
+    The mapping file has a space after each ``;``. Left in place, it hides a term in every member
+    that does not list it first.
+    """
+    found = (
+        cluster_terms(untrimmed_mapping)
+        .where("trim(go) != ''")
+        .groupBy("sseqid", F.trim("go").alias("term"))
+        .agg(F.expr("every(go != trim(go)) AS is_missed"))
+    )
+    weights = abundance.groupBy("sseqid").agg(F.sum("sseqid_proportion_sum").alias("weight"))
+    return (
+        found.join(weights, "sseqid")
+        .groupBy(F.col("term").alias("go"))
+        .agg(
+            F.expr("count(*) AS n_clusters"),
+            F.expr("count_if(is_missed) AS n_missed_clusters"),
+            F.expr("sum(weight) AS total_abundance"),
+            F.expr("sum(IF(is_missed, weight, 0)) AS missed_abundance"),
+        )
+    )
+
+
 def answering_clusters(mapping: DataFrame, lineages: DataFrame, requests: DataFrame) -> DataFrame:
     """One row per request ``(request_id, go, taxon or null)`` and cluster that answers it.
 
@@ -101,7 +137,9 @@ def answering_clusters(mapping: DataFrame, lineages: DataFrame, requests: DataFr
     offers = members.selectExpr(
         "term", "explode(array_distinct(array(taxon, NULL))) AS clade", "sseqid"
     ).distinct()
-    return asked.join(offers, F.expr("go = term AND taxon <=> clade")).select("request_id", "sseqid")
+    return asked.join(offers, F.expr("go = term AND taxon <=> clade")).select(
+        "request_id", "sseqid"
+    )
 
 
 def answer_requests(

@@ -1,7 +1,7 @@
 """Isolates traced in the samples, through the protein clusters that both have.
 
-Both sides are reduced to one row per cluster before they meet, so even a cluster found
-everywhere joins no more than isolates times samples, however many reads hit it.
+Both sides are reduced to one row per cluster before they meet, however many reads hit it, and a
+cluster found nearly everywhere is joined in several parts.
 """
 
 from pyspark.sql import DataFrame
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from proteotally.functions.scores import settled_weight
 from proteotally.operators.annotation import term_counts
+from proteotally.operators.skew import fan_out_join
 from proteotally.operators.weighting import sample_totals
 from proteotally.schemas import ISOLATE
+from proteotally.workspace import stage
 
 
 def isolate_clusters(weighted_hits: DataFrame) -> DataFrame:
@@ -23,9 +25,9 @@ def isolate_clusters(weighted_hits: DataFrame) -> DataFrame:
 
 
 def term_matches(clusters: DataFrame, sample_abundance: DataFrame, mapping: DataFrame) -> DataFrame:
-    """One row per isolate, sample, shared cluster and term, with the isolate's weight per member."""
-    annotated = clusters.join(term_counts(mapping), "sseqid")
-    return annotated.join(sample_abundance, "sseqid").selectExpr(
+    """One row per isolate, sample, shared cluster and term, with the member-weighted abundance."""
+    annotated = stage(clusters.drop("qseqid").join(term_counts(mapping), "sseqid"))
+    return fan_out_join(annotated, sample_abundance, "sseqid", [*ISOLATE, "go"]).selectExpr(
         *ISOLATE,
         "sample_id",
         "sseqid AS matching_uniref90",
@@ -38,27 +40,24 @@ def term_matches(clusters: DataFrame, sample_abundance: DataFrame, mapping: Data
 def best_matches(clusters: DataFrame, sample_abundance: DataFrame) -> DataFrame:
     """Per isolate and sample, the match on the cluster that is most abundant in the sample.
 
-    Ties go to the smallest query, then the smallest cluster. The winning weight is found first
-    with a numeric aggregate, so text is only compared among the tied matches.
+    Ties go to the smallest query, then the smallest cluster.
     """
     pair = [*ISOLATE, "sample_id"]
-    samples = sample_abundance.withColumn("weight", settled_weight("sseqid_proportion_sum"))
-    highest = (
-        clusters.join(samples, "sseqid").groupBy(*pair).agg(F.max("weight").alias("weight"))
-    )
+    samples = sample_abundance.withColumn("shortfall", -settled_weight("sseqid_proportion_sum"))
+    match = F.struct("shortfall", "qseqid", "sseqid", "sseqid_proportion_sum")
     return (
-        clusters.join(samples, "sseqid")
-        .join(highest, [*pair, "weight"], "left_semi")
+        fan_out_join(clusters, samples, "sseqid", ISOLATE)
         .groupBy(*pair)
-        .agg(F.min(F.struct("qseqid", "sseqid", "sseqid_proportion_sum")).alias("best"))
+        .agg(F.min(match).alias("best"))
         .select(*pair, "best.*")
+        .drop("shortfall")
     )
 
 
 def match_summary(clusters: DataFrame, sample_abundance: DataFrame) -> DataFrame:
     """Per isolate: the samples and clusters that it matches, and the highest sample abundance."""
     samples = (
-        clusters.join(sample_abundance, "sseqid")
+        fan_out_join(clusters, sample_abundance, "sseqid", ISOLATE)
         .groupBy(*ISOLATE)
         .agg(
             F.count_distinct("sample_id").alias("num_distinct_samples"),
@@ -79,7 +78,7 @@ def containment(clusters: DataFrame, sample_abundance: DataFrame) -> DataFrame:
     """Per isolate and sample: the shared clusters, as a share of the isolate and of the sample."""
     sizes = clusters.groupBy(*ISOLATE).agg(F.count("*").alias("n_clusters"))
     return (
-        clusters.join(sample_abundance, "sseqid")
+        fan_out_join(clusters, sample_abundance, "sseqid", ISOLATE)
         .groupBy(*ISOLATE, "sample_id")
         .agg(F.count("*").alias("n_shared"), F.sum("sseqid_proportion_sum").alias("shared_weight"))
         .join(sizes, list(ISOLATE))

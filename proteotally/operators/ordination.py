@@ -20,8 +20,10 @@ from proteotally.workspace import stage
 
 SCORES = {"slot": "bigint", "component": "int", "score": "double", "variance_share": "double"}
 
-# A component with a smaller share of the variance is rounding noise.
+# A smaller share of the variance, or a smaller difference in score, is rounding noise.
 LEAST_VARIANCE_SHARE = 1e-12
+LEAST_SCORE = 1e-10
+
 KMEANS_ATTEMPTS = 8
 KMEANS_ITERATIONS = 1_000
 
@@ -48,7 +50,9 @@ def _gather_dense(width: int) -> Column:
     return F.slice(F.flatten(F.zip_with(closed, previous_slots, with_leading_zeros)), 1, width)
 
 
-def principal_components(abundance: DataFrame, mapping: DataFrame, components: int = 3) -> DataFrame:
+def principal_components(
+    abundance: DataFrame, mapping: DataFrame, components: int = 3
+) -> DataFrame:
     """Each sample's score on the leading components of the centered, unscaled profiles.
 
     With terms as rows, the scores are the right singular vectors times the singular values.
@@ -72,8 +76,9 @@ def principal_components(abundance: DataFrame, mapping: DataFrame, components: i
         factors = matrix.computeSVD(min(components, n_samples))
         for component, scores in enumerate((factors.V.toArray() * factors.s.toArray()).T, 1):
             share = float(scores @ scores) / variance
-            sign = np.sign(scores[np.abs(scores).round(10).argmax()])
-            if share > LEAST_VARIANCE_SHARE:
+            largest = np.abs(scores).max()
+            if share > LEAST_VARIANCE_SHARE and largest > LEAST_SCORE:
+                sign = np.sign(scores[np.abs(scores) > largest - LEAST_SCORE][0])
                 rows += [(slot, component, x, share) for slot, x in enumerate(sign * scores)]
     scored = literal_table(abundance.sparkSession, rows, SCORES)
     return samples.join(scored, "slot").drop("slot")

@@ -102,7 +102,7 @@ def _ordered_pairs(partial_sums: DataFrame) -> DataFrame:
 
 
 def _encode(tile: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's names, its entries as name number, feature number and value, and its wanted pairs."""
+    """A tile's names; each entry's name number, feature number and value; the pairs to compute."""
     names = tile["name"].combine_chunks().dictionary_encode()
     features = tile["feature"].combine_chunks().dictionary_encode(null_encoding="encode")
     owner = names.indices.to_numpy()

@@ -42,7 +42,9 @@ def _examples(weighted_hits: DataFrame) -> DataFrame:
     )
     isolates = (
         clusters.groupBy("isolate")
-        .agg(F.avg("read_abundance").alias("mean_abundance"), F.max("in_assembly").alias("assembled"))
+        .agg(
+            F.avg("read_abundance").alias("mean_abundance"), F.max("in_assembly").alias("assembled")
+        )
         .where("assembled AND mean_abundance IS NOT NULL")
     )
     hit = clusters.where("read_abundance IS NOT NULL")
@@ -86,7 +88,9 @@ def _learn_probability(training: DataFrame) -> Column:
         return F.expr("read_abundance / (1 + read_abundance)")
     if rarer_label >= EXAMPLES_PER_FEATURE * len(FEATURES):
         full = _fit(training, FEATURES)
-        areas = roc_areas(training.withColumn("full", full), "in_assembly", "full", "read_abundance")
+        areas = roc_areas(
+            training.withColumn("full", full), "in_assembly", "full", "read_abundance"
+        )
         if areas["full"] > areas["read_abundance"]:
             return full
     rising = Matrices.dense(1, 1, [0.01])

@@ -91,7 +91,9 @@ def similar_samples(abundance: DataFrame, min_jaccard: float = 0.35) -> DataFram
         pairs = pairs.join(extent, f"name_{side}")
     return (
         pairs.selectExpr("*", "greatest(a, b) AS larger")
-        .selectExpr("*", "least(n_shared * larger.size / larger.sketched, a.size, b.size) AS shared")
+        .selectExpr(
+            "*", "least(n_shared * larger.size / larger.sketched, a.size, b.size) AS shared"
+        )
         .selectExpr(
             "name_a AS sample_a",
             "name_b AS sample_b",

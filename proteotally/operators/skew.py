@@ -1,8 +1,7 @@
-"""Per-group aggregates attached to rows, whatever the size of the largest group.
+"""Windows and joins that stay balanced whatever the size of the largest group.
 
-A window does this in one shuffle but puts each group in one task. So a cheap probe looks for
-oversized groups first. Their rows are not shuffled at all: their aggregates are computed with
-map-side combining and broadcast back. Both routes are exact, so the probe only affects speed.
+Each first runs a cheap probe for oversized groups and takes the plain route if there are none.
+All routes are exact, so a probe only ever affects speed.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,11 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proteotally.session import parallelism
+
 HOT_GROUP_ROWS = 100_000
 PROBE_HITS = 50
+HOT_JOIN_ROWS = 500_000
 
 # Bounds what is collected and broadcast. A group outside the largest 1,000 holds at most about
-# a thousandth of the rows, and takes the window route.
+# a thousandth of the rows, and takes the plain route.
 MAX_HOT_GROUPS = 1_000
 
 # attach(rows, name=aggregate, ...) returns the rows with their group's aggregates as columns.
@@ -22,27 +24,26 @@ Attach = Callable[..., DataFrame]
 GroupLogic = Callable[[DataFrame, Attach], DataFrame]
 
 
+def _largest(groups: DataFrame, size: str, least: float) -> DataFrame | None:
+    """The largest groups of at least a size, frozen and ready to broadcast, or None."""
+    found = groups.where(F.col(size) >= least).orderBy(F.desc(size)).limit(MAX_HOT_GROUPS).toArrow()
+    return F.broadcast(groups.sparkSession.createDataFrame(found)) if len(found) else None
+
+
 class Groups:
-    """The groups that ``keys`` form in ``rows``. Creating one runs the probe."""
+    """Attaches aggregates of the groups that ``keys`` form in ``rows`` to the groups' rows.
+
+    A window does this in one shuffle but puts each group in one task. So the rows of oversized
+    groups are not shuffled at all: their aggregates are combined map-side and broadcast back.
+    """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self.keys = list(keys)
         self._group = F.struct(*keys)
         fraction = min(1.0, PROBE_HITS / HOT_GROUP_ROWS)
-        largest = (
-            rows.select(*keys)
-            .sample(fraction=fraction, seed=0)
-            .groupBy(*keys)
-            .count()
-            .where(F.col("count") >= fraction * HOT_GROUP_ROWS)
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_GROUPS)
-        )
-        found = largest.collect()
-        self.hot = None
-        if found:
-            frozen = rows.sparkSession.createDataFrame(found, largest.schema)
-            self.hot = F.broadcast(frozen.select(self._group.alias("_group")))
+        probed = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
+        sizes = probed.select(self._group.alias("_group"), "count")
+        self.hot = _largest(sizes, "count", fraction * HOT_GROUP_ROWS)
 
     def apply(self, rows: DataFrame, logic: GroupLogic) -> DataFrame:
         """Run ``logic(rows, attach)``, which must treat each group on its own."""
@@ -66,3 +67,30 @@ class Groups:
 def per_group(rows: DataFrame, keys: Sequence[str], logic: GroupLogic) -> DataFrame:
     """Probe ``rows`` for oversized groups and run ``logic(rows, attach)`` on all groups."""
     return Groups(rows, keys).apply(rows, logic)
+
+
+def fan_out_join(
+    left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join in which both sides repeat ``key``, so that its output dwarfs its input.
+
+    Adaptive execution sizes tasks by their input and so cannot see such skew. A key whose product
+    of row counts is large is salted instead: its left rows are split by a hash of ``spread_by``,
+    and its right rows go to every part.
+    """
+    counts = [
+        side.groupBy(key).count().toDF(key, name) for side, name in ((left, "m"), (right, "n"))
+    ]
+    parts = counts[0].join(counts[1], key).selectExpr(
+        key, f"least(m, ceil(m * n / {HOT_JOIN_ROWS})) AS _parts"
+    )
+    keys = [key]
+    if (hot := _largest(parts, "_parts", 2)) is not None:
+        n_parts = F.coalesce("_parts", F.lit(1))
+        own_part = F.pmod(F.xxhash64(*spread_by), n_parts)
+        every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))
+        left = left.join(hot, key, "left").withColumn("_salt", own_part).drop("_parts")
+        right = right.join(hot, key, "left").withColumn("_salt", every_part).drop("_parts")
+        keys.append("_salt")
+    tasks = parallelism(left.sparkSession)
+    return left.repartition(tasks, *keys).join(right.repartition(tasks, *keys), keys).drop("_salt")

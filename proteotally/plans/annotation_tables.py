@@ -43,9 +43,13 @@ def load_mapping(
 
 def load_cluster_terms(tables: NamedTables, path: str, if_exists: str = "skip") -> DataFrame:
     """Publish one ``sseqid, go`` row per term occurrence in the mapping file."""
-    return tables.publish(TERMS_TABLE, cluster_terms(read_mapping_file(tables.spark, path)), if_exists)
+    return tables.publish(
+        TERMS_TABLE, cluster_terms(read_mapping_file(tables.spark, path)), if_exists
+    )
 
 
-def load_lineages(tables: NamedTables, lineage_rows: DataFrame, if_exists: str = "skip") -> DataFrame:
+def load_lineages(
+    tables: NamedTables, lineage_rows: DataFrame, if_exists: str = "skip"
+) -> DataFrame:
     """Publish each taxon's lineage as an ordered list of ids."""
     return tables.publish(LINEAGE_TABLE, build_lineages(lineage_rows), if_exists)

@@ -1,8 +1,5 @@
 """The isolates job: from hit files of both sources to their distributions and GO matrices."""
 
-from collections import defaultdict
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +13,7 @@ from proteotally.operators.comparison import (
 )
 from proteotally.operators.matrices import term_matrix
 from proteotally.operators.ranking import DEFAULT_COVERAGE
-from proteotally.operators.weighting import combine_sources, sum_isolate_weights, weigh_hits
+from proteotally.operators.weighting import sum_isolate_weights, weigh_hits
 from proteotally.plans.annotation_tables import MAPPING_TABLE, input_version, load_mapping
 from proteotally.schemas import (
     DISTRIBUTION,
@@ -28,9 +25,8 @@ from proteotally.schemas import (
     SOURCES,
 )
 from proteotally.sources.catalog import NamedTables
-from proteotally.sources.filesystem import SourceFile
-from proteotally.sources.hit_files import find_isolate_files, isolate_of, read_isolate_hits
-from proteotally.sources.store import Ledger, Steps, Unit, UnitStore, fingerprint
+from proteotally.sources.hit_files import find_both_sources, read_both_sources
+from proteotally.sources.store import Ledger, Steps, UnitStore, fingerprint
 from proteotally.workspace import stage
 
 DISTRIBUTIONS = [(level, source) for level in LEVELS for source in SOURCES]
@@ -42,8 +38,12 @@ class IsolateComparison:
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         self.abundance = UnitStore(spark, f"{folder}/abundance", ISOLATE, ISOLATE_ABUNDANCE)
-        self.go_abundance = UnitStore(spark, f"{folder}/go_abundance", ISOLATE, ISOLATE_GO_ABUNDANCE)
-        self.distributions = UnitStore(spark, f"{folder}/distributions", ["level", "type"], DISTRIBUTION)
+        self.go_abundance = UnitStore(
+            spark, f"{folder}/go_abundance", ISOLATE, ISOLATE_GO_ABUNDANCE
+        )
+        self.distributions = UnitStore(
+            spark, f"{folder}/distributions", ["level", "type"], DISTRIBUTION
+        )
         self.go_matrices = UnitStore(spark, f"{folder}/go_matrices", ["type"], GO_MATRIX)
         self.tables = NamedTables(spark, f"{folder}/tables", name)
 
@@ -60,37 +60,19 @@ class IsolateComparison:
         """Publish ``cluster_totals``, ``go_totals`` and ``family_totals``, sources side by side."""
         for level, feature in LEVELS.items():
             totals = self.distributions.read().where(F.col("level") == level)
-            paired = side_by_side(totals.withColumnRenamed("feature", feature), [feature], "sum_proportion")
+            paired = side_by_side(
+                totals.withColumnRenamed("feature", feature), [feature], "sum_proportion"
+            )
             self.tables.publish(f"{level}_totals", paired, "replace")
 
 
-def _find_hit_files(
-    spark: SparkSession, assembled_folder: str, reads_folder: str
-) -> dict[Unit, list[SourceFile]]:
-    files = defaultdict(list)
-    for source, folder in zip(SOURCES, (assembled_folder, reads_folder), strict=True):
-        for file in find_isolate_files(spark, folder):
-            files[source, isolate_of(file)].append(file)
-    return files
-
-
-def _read_hits(
-    spark: SparkSession, files: dict[Unit, list[SourceFile]], units: Collection[Unit]
-) -> DataFrame:
-    def read(source: str) -> DataFrame:
-        own = [file for unit in units if unit[0] == source for file in files[unit]]
-        return read_isolate_hits(spark, own, source)
-
-    return combine_sources(*map(read, SOURCES))
-
-
 def normalize_isolate_hits(
     spark: SparkSession, assembled_folder: str, reads_folder: str, output: str
 ) -> DataFrame:
     """Store both sources' hit files in one layout, by source and isolate, and return the store."""
-    files = _find_hit_files(spark, assembled_folder, reads_folder)
+    files = find_both_sources(spark, assembled_folder, reads_folder)
     store = UnitStore(spark, output, ISOLATE, ISOLATE_HITS)
-    store.replace(_read_hits(spark, files, files), files, shuffle=False)
+    store.replace(read_both_sources(spark, files), files, shuffle=False)
     return store.read()
 
 
@@ -114,14 +96,15 @@ def compare_isolates(
     """
     check_top_x(top_x)
     comparison = IsolateComparison(spark, output, name)
-    files = _find_hit_files(spark, assembled_folder, reads_folder)
+    files = find_both_sources(spark, assembled_folder, reads_folder)
     inputs = {
         unit: fingerprint([file.version for file in volumes], float(top_x), pair_fanout)
         for unit, volumes in files.items()
     }
     weighed = Ledger(spark, f"{output}/weighed_isolates", ISOLATE)
     if pending := weighed.pending(inputs):
-        hits = stage(_read_hits(spark, files, pending).drop("query_isolate", "evalue"))
+        hits = read_both_sources(spark, {unit: files[unit] for unit in pending})
+        hits = stage(hits.drop("query_isolate", "evalue"))
         weighed.begin(pending)
         weighted = weigh_hits(hits, ISOLATE, top_x, pair_fanout)
         comparison.abundance.replace(sum_isolate_weights(weighted), pending)

@@ -105,11 +105,17 @@ def study_isolates(
         files = _unsearched_files(spark, folder, hit_folders[source], source)
         if not files:
             continue
-        database = database or ProteinDatabase.prepare(read_cluster_sequences(spark, protein_database))
+        database = database or ProteinDatabase.prepare(
+            read_cluster_sequences(spark, protein_database)
+        )
         records = stage_sequences(spark, files, f"{output}/sequences/{source}")
         isolates = {_isolate_of(file, source) for file in files}
-        write_isolate_hits(search(records, database, settings), hit_folders[source], source, isolates)
-    return compare_isolates(spark, *hit_folders.values(), mapping_file, output, top_x=top_x, name=name)
+        write_isolate_hits(
+            search(records, database, settings), hit_folders[source], source, isolates
+        )
+    return compare_isolates(
+        spark, *hit_folders.values(), mapping_file, output, top_x=top_x, name=name
+    )
 
 
 def _unsearched_files(

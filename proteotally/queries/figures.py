@@ -36,7 +36,9 @@ def abundance_value_sample(
 
 def abundance_log_histogram(spark: SparkSession, data_dir: str, bins: int = 200) -> DataFrame:
     """The log-scale histogram of each source's isolate abundances."""
-    return log_histogram(log_values(Study(spark, data_dir).isolate_abundance(), "sum_proportion"), bins)
+    return log_histogram(
+        log_values(Study(spark, data_dir).isolate_abundance(), "sum_proportion"), bins
+    )
 
 
 def abundance_log_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +61,7 @@ def go_matrix_wide_export(
     max_columns: int = DEFAULT_MAX_COLUMNS,
     output: str | None = None,
 ) -> DataFrame:
-    """Write each source's matrix with one column per term, and return all its cells as read back."""
+    """Write each source's matrix with one column per term, and return all cells as read back."""
     cells, output = _staged_cells(spark, data_dir), output_folder(spark, output)
 
     def round_trip(source: str) -> DataFrame:
@@ -68,7 +70,8 @@ def go_matrix_wide_export(
         return read_wide_matrix(spark, path, "go").withColumn("type", F.lit(source))
 
     stored = reduce(DataFrame.union, map(round_trip, SOURCES))
-    return stored.join(number_distinct(stored, ["type"], "isolate", "row_no"), list(ISOLATE)).selectExpr(
+    row_numbers = number_distinct(stored, ["type"], "isolate", "row_no")
+    return stored.join(row_numbers, list(ISOLATE)).selectExpr(
         *ISOLATE, "go", "int(row_no) AS row_no", "column_no", "cell_value"
     )
 

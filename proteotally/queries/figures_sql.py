@@ -11,7 +11,9 @@ _CELLS = f"""{RANKED_FEATURES},
     assembled_cells AS (
         SELECT isolate, go, round(cell_value, 6) AS assembled FROM cells WHERE type = 'assembled'
     ),
-    read_cells AS (SELECT isolate, go, round(cell_value, 6) AS reads FROM cells WHERE type = 'reads'),
+    read_cells AS (
+        SELECT isolate, go, round(cell_value, 6) AS reads FROM cells WHERE type = 'reads'
+    ),
     grid AS (
         FROM (
             SELECT isolate, unnest((SELECT list(DISTINCT go) FROM assembled_cells)) AS go
@@ -37,8 +39,8 @@ def _histogram(logs: str, bins: str) -> str:
     layout AS (SELECT *, (CASE WHEN hi = lo THEN 1 ELSE {bins} END)::INT AS b FROM extents),
     binned AS (
         SELECT type, x,
-               CASE WHEN hi = lo THEN 0 ELSE least(floor(b * (x - lo) / (hi - lo) + 1e-9), b - 1) END
-                   AS bin
+               CASE WHEN hi = lo THEN 0
+                    ELSE least(floor(b * (x - lo) / (hi - lo) + 1e-9), b - 1) END AS bin
         FROM logs JOIN layout USING (type)
     )
     SELECT type, bins.bin, lo + bins.bin * (hi - lo) / b AS log_low,
@@ -98,7 +100,9 @@ FAMILY_MATRIX = f"""
 MISSING_TERMS = f"""
     WITH {_CELLS}
     SELECT *, count(*) FILTER (is_missing) OVER () AS n_missing
-    FROM (SELECT DISTINCT go, go NOT IN (SELECT go FROM read_cells) AS is_missing FROM assembled_cells)"""
+    FROM (
+        SELECT DISTINCT go, go NOT IN (SELECT go FROM read_cells) AS is_missing FROM assembled_cells
+    )"""
 
 THRESHOLD_HEATMAP = f"""
     WITH {_CELLS}

@@ -42,10 +42,14 @@ def isolate_abundance_store(
     return _store(study, study.isolate_abundance(), ISOLATE_ABUNDANCE, output)
 
 
-def isolate_go_annotation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def isolate_go_annotation(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store each isolate abundance once per GO term occurrence among its cluster's members."""
     study = Study(spark, data_dir)
-    annotated = annotate_with_terms(study.isolate_abundance(), cluster_terms(study.mapping()))
+    annotated = annotate_with_terms(
+        stage(study.isolate_abundance()), cluster_terms(study.mapping())
+    )
     return _store(study, annotated, ISOLATE_GO_ABUNDANCE, output)
 
 
@@ -69,7 +73,9 @@ def family_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's total weight by cluster, term and family, which shows what members inflate."""
     study = Study(spark, data_dir)
-    return comparison.grand_totals(comparison.feature_totals(study.isolate_abundance(), study.mapping()))
+    return comparison.grand_totals(
+        comparison.feature_totals(study.isolate_abundance(), study.mapping())
+    )
 
 
 def cumulative_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,17 +90,25 @@ def coverage_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparison.guide_ranks(cumulative_distributions(spark, data_dir))
 
 
-def source_pairs_complete(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def source_pairs_complete(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Each isolate's assembled and read abundance of what both sources found."""
     study = Study(spark, data_dir)
-    pairs = comparison.complete_pairs(comparison.source_pairs(study.isolate_abundance(), study.mapping()))
+    pairs = comparison.complete_pairs(
+        comparison.source_pairs(study.isolate_abundance(), study.mapping())
+    )
     return write_parquet(pairs, output_folder(spark, output), partition_by=["level"])
 
 
-def source_pairs_with_gaps(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def source_pairs_with_gaps(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """All assembled-against-read value pairs, with -1 for what one source missed."""
     study = Study(spark, data_dir)
-    pairs = comparison.marked_pairs(comparison.source_pairs(study.isolate_abundance(), study.mapping()))
+    pairs = comparison.marked_pairs(
+        comparison.source_pairs(study.isolate_abundance(), study.mapping())
+    )
     return write_parquet(pairs, output_folder(spark, output), partition_by=["level"])
 
 
@@ -123,7 +137,9 @@ def _match_sides(study: Study) -> tuple[DataFrame, DataFrame]:
     return stage(clusters), stage(study.sample_abundance())
 
 
-def isolate_sample_go_matches(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def isolate_sample_go_matches(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Which samples contain each isolate's clusters, and with which functions."""
     study = Study(spark, data_dir)
     matches = matching.term_matches(*_match_sides(study), study.mapping())
@@ -142,7 +158,9 @@ def isolate_best_match_per_sample(
     )
 
 
-def isolate_match_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def isolate_match_summary(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """How widely each isolate's clusters occur across the samples."""
     summary = matching.match_summary(*_match_sides(Study(spark, data_dir)))
     return write_parquet(summary, output_folder(spark, output))

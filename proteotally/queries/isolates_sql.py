@@ -59,7 +59,8 @@ CUMULATIVE_DISTRIBUTIONS = f"WITH {RANKED_FEATURES} SELECT * FROM distributions"
 COVERAGE_RANKS = f"""
     WITH {RANKED_FEATURES}
     SELECT level, type, "percent",
-           min(feature_rank) FILTER (round(cumulative_sum_perc, 9) >= "percent" / 100) AS first_rank,
+           min(feature_rank) FILTER (round(cumulative_sum_perc, 9) >= "percent" / 100)
+               AS first_rank,
            count(*) AS n_features, sum(sum_proportion) AS total
     FROM (SELECT *, unnest([95, 99]) AS "percent" FROM distributions) GROUP BY ALL"""
 

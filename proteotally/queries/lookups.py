@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.operators import lookups
+from proteotally.operators.annotation import parse_mapping
 from proteotally.operators.keys import key_dictionary, with_cluster_key, with_member_key
 from proteotally.operators.taxonomy import common_ancestors
 from proteotally.plans.annotation_tables import MAPPING_TABLE, load_lineages
@@ -23,10 +24,12 @@ FUNCTIONS_OF_CLADE = """
         FROM protein_mapping JOIN taxon_lineages USING (ncbi_taxon)
         WHERE array_contains(lineage, :taxon)
     ),
+    weights AS (
+        SELECT sseqid, sum(sseqid_proportion_sum) AS weight FROM protein_abundance GROUP BY sseqid
+    ),
     by_cluster AS (
         SELECT go, count(*) AS n_clusters, sum(weight) AS total_abundance
-        FROM (SELECT sseqid, sum(sseqid_proportion_sum) AS weight FROM protein_abundance GROUP BY sseqid)
-        JOIN clade_terms USING (sseqid)
+        FROM weights JOIN clade_terms USING (sseqid)
         GROUP BY go
     ),
     by_sample AS (
@@ -38,10 +41,13 @@ FUNCTIONS_OF_CLADE = """
 """
 
 
-def taxon_lineages_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def taxon_lineages_build(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Publish each taxon's ordered ancestors, and return them as text."""
     tables = NamedTables(spark, output_folder(spark, output))
-    return load_lineages(tables, Study(spark, data_dir).table("lineage_rows"), "replace").selectExpr(
+    lineages = load_lineages(tables, Study(spark, data_dir).table("lineage_rows"), "replace")
+    return lineages.selectExpr(
         "ncbi_taxon",
         "array_join(CAST(lineage AS array<string>), ',', 'null') AS lineage",
         "size(lineage) AS n_ancestors",
@@ -92,14 +98,18 @@ def _keyed_tables(study: Study) -> tuple[DataFrame, DataFrame]:
     return with_cluster_key(abundance, dictionary), keyed_mapping
 
 
-def mapping_key_encoding(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def mapping_key_encoding(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Store the mapping and the abundance with integer keys, and return the key dictionary."""
     study = Study(spark, data_dir)
     tables = NamedTables(spark, output_folder(spark, output))
     return publish_keyed_tables(tables, stage(study.sample_abundance()), study.mapping())
 
 
-def abundance_by_go_keyed(spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM) -> DataFrame:
+def abundance_by_go_keyed(
+    spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM
+) -> DataFrame:
     """A function looked up on the integer-keyed tables, once per member that carries it."""
     return lookups.members_by_term(*_keyed_tables(Study(spark, data_dir)), term)
 
@@ -112,12 +122,21 @@ def abundance_by_family_export(
     return export_tsv(found, output_folder(spark, output))
 
 
-def family_hit_drilldown(spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY) -> DataFrame:
+def family_hit_drilldown(
+    spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY
+) -> DataFrame:
     """The single alignments behind one family's abundance, linked to genes and taxa."""
     study = Study(spark, data_dir)
     return lookups.hits_of_family(study.weighted_sample_hits(), study.mapping(), family)
 
 
+def untrimmed_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each term's lookup misses if GO lists keep their spaces, to reconcile old results."""
+    study = Study(spark, data_dir)
+    untrimmed = parse_mapping(study.table("id_mapping"), trim=False)
+    return lookups.missed_without_trimming(study.sample_abundance(), untrimmed)
+
+
 def lookup_batch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Answer all logged function and clade requests in one run."""
     study = Study(spark, data_dir)

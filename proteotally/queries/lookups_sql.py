@@ -92,11 +92,24 @@ HITS_OF_FAMILY = f"""
     SELECT sample_id, qseqid, sseqid, pident, sstart, send, bitscore, proportion, gene_ids, n_taxa
     FROM sample_kept JOIN clusters USING (sseqid)"""
 
+MISSED_WITHOUT_TRIMMING = f"""
+    WITH {SAMPLE_WEIGHTS}, {MEMBERS},
+    untrimmed AS (
+        SELECT DISTINCT sseqid, unnest(string_split(go, ';')) AS go, 1 AS hit FROM members
+    )
+    SELECT go, count(DISTINCT sseqid) AS n_clusters,
+           count(DISTINCT sseqid) FILTER (hit IS NULL) AS n_missed_clusters,
+           sum(sseqid_proportion_sum) AS total_abundance,
+           coalesce(sum(sseqid_proportion_sum) FILTER (hit IS NULL), 0) AS missed_abundance
+    FROM (SELECT DISTINCT sseqid, go FROM member_terms) LEFT JOIN untrimmed USING (sseqid, go)
+    JOIN abundance USING (sseqid) GROUP BY go"""
+
 REQUEST_ANSWERS = f"WITH {ANSWERS} SELECT * FROM answers"
 
 CLADE_FUNCTIONS = f"""
     WITH {SAMPLE_WEIGHTS}, {MEMBERS}
     SELECT go, count(DISTINCT sseqid) AS n_clusters, count(DISTINCT sample_id) AS n_samples,
            sum(sseqid_proportion_sum) AS total_abundance
-    FROM abundance JOIN (SELECT DISTINCT sseqid, go FROM member_terms WHERE {_IN_CLADE}) USING (sseqid)
+    FROM abundance
+    JOIN (SELECT DISTINCT sseqid, go FROM member_terms WHERE {_IN_CLADE}) USING (sseqid)
     GROUP BY go"""

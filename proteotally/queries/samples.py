@@ -66,7 +66,8 @@ def sample_abundance_incremental(
     """
     hits = read_table(spark, data_dir, "sample_hits")
     store = AbundanceStore(spark, output_folder(spark, output))
-    store.refresh(hits.where(F.col("landed_at") < F.to_timestamp(F.lit(first_run_at))))
+    if not store.ledger.finished:
+        store.refresh(hits.where(F.col("landed_at") < F.to_timestamp(F.lit(first_run_at))))
     statuses = store.refresh(hits)
     return store.abundance.read().drop("file_path").join(statuses, "sample_id")
 
@@ -116,7 +117,7 @@ def top_x_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_fanout_abundance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Abundance under both ways to count repeated read-cluster pairs, to reconcile old databases."""
+    """Abundance under both countings of repeated read-cluster pairs, to reconcile old databases."""
     return hit_reports.fanout_abundance(read_table(spark, data_dir, "sample_hits"))
 
 

@@ -4,13 +4,16 @@ from proteotally.queries.study_sql import FASTQ_RECORDS
 
 MATE_CHECKS = f"""
     WITH {FASTQ_RECORDS},
-    valid AS (SELECT *, regexp_replace(seq_id, '/[12]$', '') AS id FROM fastq_records WHERE is_valid),
+    valid AS (
+        SELECT *, regexp_replace(seq_id, '/[12]$', '') AS id FROM fastq_records WHERE is_valid
+    ),
     paired AS (
         SELECT isolate, count(DISTINCT record_no) AS n
         FROM valid a JOIN valid b USING (isolate, record_no, id)
         WHERE a.mate = 1 AND b.mate = 2 GROUP BY isolate
     )
-    SELECT isolate, count(*) FILTER (mate = 1) AS records_1, count(*) FILTER (mate = 2) AS records_2,
+    SELECT isolate, count(*) FILTER (mate = 1) AS records_1,
+           count(*) FILTER (mate = 2) AS records_2,
            count(*) FILTER (NOT is_valid) AS n_invalid, coalesce(max(n), 0) AS n_paired,
            n_paired = records_1 AND n_paired = records_2 AS is_complete
     FROM fastq_records LEFT JOIN paired USING (isolate) GROUP BY isolate"""

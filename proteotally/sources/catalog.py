@@ -40,7 +40,8 @@ class NamedTables:
         return True
 
     def read(self, table: str) -> DataFrame:
-        self.attach(table)
+        if not self.attach(table):
+            raise FileNotFoundError(f"{self.folder} holds no table {table}")
         return self.spark.table(self.full_name(table))
 
     def publish(self, table: str, rows: DataFrame, if_exists: str = "fail") -> DataFrame:
@@ -55,7 +56,11 @@ class NamedTables:
         # A folder that cannot be attached holds at most the remains of an interrupted write.
         mode = SAVE_MODES[if_exists] if self.attach(table) else "overwrite"
         rows.write.saveAsTable(
-            self.full_name(table), "parquet", mode, path=f"{self.folder}/{table}", compression="zstd"
+            self.full_name(table),
+            "parquet",
+            mode,
+            path=f"{self.folder}/{table}",
+            compression="zstd",
         )
         return self.spark.table(self.full_name(table))
 

@@ -1,4 +1,4 @@
-"""Parquet data sets whose samples or isolates are replaced singly, and the record of which are done."""
+"""Parquet data sets whose samples or isolates are replaced singly, and ledgers of finished work."""
 
 import hashlib
 import posixpath

@@ -39,7 +39,10 @@ BAD_LINES = [
     "r1\tC1\t50.0\t",
     "qseqid\tsseqid\tbitscore",
     *(f"r1\tC1\t{x}" for x in ["NaN", "1,5", "1e999", " 5", "5\r", "+5", ".5", "5.", "5d", "٥"]),
-    *(GOOD_LINE.format(read=1, cluster="C1", length=x, score="x") for x in ["2147483648", "1.0", "-"]),
+    *(
+        GOOD_LINE.format(read=1, cluster="C1", length=x, score="x")
+        for x in ["2147483648", "1.0", "-"]
+    ),
 ]
 
 
@@ -58,7 +61,22 @@ def month(number: int) -> datetime:
 
 
 def sample_hit(sample, read, cluster, score, length=50, landed=1) -> tuple:
-    return (sample, read, cluster, 90.0, length, 1, 0, 1, 150, 40_000, 40_050, 1e-300, score, month(landed))
+    return (
+        sample,
+        read,
+        cluster,
+        90.0,
+        length,
+        1,
+        0,
+        1,
+        150,
+        40_000,
+        40_050,
+        1e-300,
+        score,
+        month(landed),
+    )
 
 
 def numbered(name: str, lines: list[str], *extra: object) -> list[tuple]:
@@ -98,8 +116,15 @@ def _sample_hits(dice: random.Random) -> list[tuple]:
         for sample, months in zip(SAMPLES, [[1, 3], [4, 6], [2, 4]] * 4)
         for row in _alignments(dice, dice.randint(10, 90), 25)
     ]
-    twins = [sample_hit(f"twin{k}", f"r{n}", f"C{n % 3}", 30.0) for k in (1, 2) for n in range(3 * k)]
-    return [*hits, *twins, sample_hit("unmapped", "r1", "*", -1.0, -1), sample_hit("alone", "r", "Z", 9.0)]
+    twins = [
+        sample_hit(f"twin{k}", f"r{n}", f"C{n % 3}", 30.0) for k in (1, 2) for n in range(3 * k)
+    ]
+    return [
+        *hits,
+        *twins,
+        sample_hit("unmapped", "r1", "*", -1.0, -1),
+        sample_hit("alone", "r", "Z", 9.0),
+    ]
 
 
 def _mapping(dice: random.Random) -> list[tuple]:
@@ -134,7 +159,9 @@ def _lineage_rows() -> list[tuple]:
 def _deliveries(dice: random.Random) -> list[tuple]:
     def good(length: int = 50) -> list[str]:
         return [
-            GOOD_LINE.format(read=n // 2, cluster=dice.choice(CLUSTERS), length=length, score=20 + n % 4)
+            GOOD_LINE.format(
+                read=n // 2, cluster=dice.choice(CLUSTERS), length=length, score=20 + n % 4
+            )
             for n in range(12)
         ]
 
@@ -158,14 +185,23 @@ def _sequences(dice: random.Random) -> dict[str, list[tuple]]:
     proteins |= {f"copy{n}": founders[0] for n in range(27)}
     proteins |= {f"in101_{n}": "WCWCHHWCWCHH" + random_protein(dice, 3) for n in range(101)}
     proteins |= {f"in100_{n}": "YYFFMMYYFFMM" * 2 for n in range(100)}
-    proteins |= {"lower": founders[1].lower(), "short": "MK", "none": "", "odd": "ßX*" + founders[2]}
+    proteins |= {
+        "lower": founders[1].lower(), "short": "MK", "none": "", "odd": "ßX*" + founders[2]
+    }
     gapped = founders[3][:25] + "GGGG" + founders[3][25:40] + founders[3][43:]
     fasta = [
         "text before the first header",
         *(">p1 first > protein", founders[0][:30], "", f" {founders[0][30:].lower()} *"),
         *(">p1\tsame id, naïve", gapped),
         *(">empty", ">tiny", "MKV", "> no id", founders[1]),
-        *(">common", "WCWCHHWCWCHH", ">rare", "YYFFMMYYFFMM", ">odd", "ßB" + founders[2][:40] + "é"),
+        *(
+            ">common",
+            "WCWCHHWCWCHH",
+            ">rare",
+            "YYFFMMYYFFMM",
+            ">odd",
+            "ßB" + founders[2][:40] + "é",
+        ),
     ]
 
     def read(title: str, bases: str) -> list[str]:
@@ -180,7 +216,16 @@ def _sequences(dice: random.Random) -> dict[str, list[tuple]]:
         *read("@stop", gene[:45] + "TAAN" + gene[49:]),
         *read("@r2", ""),
     ]
-    second = [*read("@r1/2", gene), *read("@r2", "AC"), "@r3", gene, "+", "@@", *read("@other", gene), "@cut"]
+    second = [
+        *read("@r1/2", gene),
+        *read("@r2", "AC"),
+        "@r3",
+        gene,
+        "+",
+        "@@",
+        *read("@other", gene),
+        "@cut",
+    ]
     return {
         "cluster_sequences": list(proteins.items()),
         "fasta_lines": [
@@ -206,7 +251,9 @@ def write_awkward_study(folder: Path, seed: int = 1) -> str:
         folder,
         sample_hits=_sample_hits(dice),
         incoming_hit_lines=_deliveries(dice),
-        excluded_samples=[("7", None), ("7", "again"), (None, "lost label"), ("ALONE", "other case")],
+        excluded_samples=[
+            ("7", None), ("7", "again"), (None, "lost label"), ("ALONE", "other case")
+        ],
         assembled_hits=[
             (isolate, read, cluster, None, score)
             for isolate in ISOLATES[1:]

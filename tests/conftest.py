@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.buffer.pageSize": "1m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

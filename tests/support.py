@@ -36,14 +36,22 @@ def _in_order(table: pa.Table) -> pa.Table:
 
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names, types and rows, in any row order, doubles within rounding noise."""
-    actual, expected = (it if isinstance(it, pa.Table) else it.toArrow() for it in (actual, expected))
-    assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
-    assert actual.schema.types == expected.schema.types, (actual.schema.types, expected.schema.types)
+    actual, expected = (
+        it if isinstance(it, pa.Table) else it.toArrow() for it in (actual, expected)
+    )
+    assert actual.column_names == expected.column_names, (
+        actual.column_names, expected.column_names
+    )
+    assert actual.schema.types == expected.schema.types, (
+        actual.schema.types, expected.schema.types
+    )
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     actual, expected = _in_order(actual), _in_order(expected)
     for name in actual.column_names:
         if actual[name].type == pa.float64():
-            assert actual[name].is_null().equals(expected[name].is_null()), f"nulls in {name} differ"
+            assert actual[name].is_null().equals(
+                expected[name].is_null()
+            ), f"nulls in {name} differ"
             np.testing.assert_allclose(
                 actual[name].to_numpy(), expected[name].to_numpy(), 1e-9, 1e-12, err_msg=name
             )

@@ -28,7 +28,9 @@ def test_richness(spark, request, study):
            WHERE qseqid IS NOT NULL AND sseqid IS NOT NULL AND length IS DISTINCT FROM -1
            GROUP BY ROLLUP (sample_id)""",
     )
-    estimates = {name: rest for name, *rest in samples.approx_sample_richness(spark, data_dir).collect()}
+    estimates = {
+        name: rest for name, *rest in samples.approx_sample_richness(spark, data_dir).collect()
+    }
     assert len(estimates) == len(exact)
     for name, n_hits, *distinct in (row.values() for row in exact.to_pylist()):
         assert estimates[name][0] == n_hits
@@ -51,7 +53,8 @@ def test_quantiles(spark, request, study):
 
 def _check_similar_pairs(found: list[tuple], sets: dict[str, set]) -> None:
     exact = {
-        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(sets), 2)
+        (a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b])
+        for a, b in combinations(sorted(sets), 2)
     }
     reported = {(a, b): estimate for a, b, estimate in found}
     similar = {pair for pair, jaccard in exact.items() if jaccard >= 0.4}
@@ -63,7 +66,8 @@ def _check_similar_pairs(found: list[tuple], sets: dict[str, set]) -> None:
 @STUDIES
 def test_similar_samples(spark, request, study):
     data_dir = request.getfixturevalue(study)
-    listed = f"WITH {SAMPLE_WEIGHTS} SELECT sample_id, list(sseqid) AS own FROM abundance GROUP BY ALL"
+    listed = f"""WITH {SAMPLE_WEIGHTS}
+                 SELECT sample_id, list(sseqid) AS own FROM abundance GROUP BY ALL"""
     sets = {row["sample_id"]: set(row["own"]) for row in run_sql(data_dir, listed).to_pylist()}
     _check_similar_pairs(rows(profiles.approx_similar_samples(spark, data_dir)), sets)
 

@@ -28,7 +28,9 @@ READS_HEADER = "qseqid\tqstrand\tsseqid\tevalue\tbitscore"
 def inputs(tmp_path):
     genes = [f"x|g{n}\t{cluster}\t0\t50" for n, cluster in enumerate("AAAAAABC")]
     write_lines(tmp_path / "assembled/007.tsv", [ASSEMBLED_HEADER, *genes])
-    write_lines(tmp_path / "reads/007.tsv", [READS_HEADER, "r\t+\tA\t0\t50", "r\t-\tB\t0\t9", "\t\t\t\t"])
+    write_lines(
+        tmp_path / "reads/007.tsv", [READS_HEADER, "r\t+\tA\t0\t50", "r\t-\tB\t0\t9", "\t\t\t\t"]
+    )
     members = [("P1", "A", "GO:1; GO:2"), ("P2", "A", "GO:1"), ("P3", "B", "GO:2")]
     write_lines(tmp_path / "mapping.gz", [mapping_line(*member) for member in members])
     return [f"{tmp_path}/{name}" for name in ("assembled", "reads", "mapping.gz")]
@@ -43,7 +45,9 @@ def test_normalized_hits_keep_every_row(spark, inputs, tmp_path):
 
 def test_comparison_skips_finished_isolates_and_takes_in_new_ones(spark, inputs, tmp_path):
     comparison = compare_isolates(spark, *inputs, str(tmp_path / "out"))
-    assert rows(comparison.tables.read("cluster_totals")) == [("A", 6, 1), ("B", 1, 1), ("C", 1, None)]
+    assert rows(comparison.tables.read("cluster_totals")) == [
+        ("A", 6, 1), ("B", 1, 1), ("C", 1, None)
+    ]
     assert rows(comparison.tables.read("go_totals")) == [("GO:1", 12, 2), ("GO:2", 7, 2)]
     assert rows(comparison.tables.read("family_totals")) == [(None, 13, 3)]
     assert rows(comparison.go_matrices.read(), "go", "cell_value") == [("GO:1", 2), ("GO:1", 12)]
@@ -82,14 +86,18 @@ def test_study_from_sequences_equals_brute_force_and_searches_once(
         for name, lines in files.items():
             write_lines(tmp_path / table / name, lines)
     proteins = pq.read_table(f"{awkward_study}/cluster_sequences.parquet").to_pylist()
-    write_lines(tmp_path / "db.fasta.gz", [">{sseqid} n=1\n{residues}".format(**p) for p in proteins])
+    write_lines(
+        tmp_path / "db.fasta.gz", [">{sseqid} n=1\n{residues}".format(**p) for p in proteins]
+    )
     write_lines(tmp_path / "mapping.gz", [mapping_line("P1", "C1", "GO:1")])
     names = ["fasta_lines", "fastq_lines", "db.fasta.gz", "mapping.gz", "out"]
     paths = [str(tmp_path / name) for name in names]
 
     comparison = isolate_study.study_isolates(spark, *paths)
 
-    assert_has_records(comparison.abundance.read(), brute_force.abundance_from_sequences(awkward_study))
+    assert_has_records(
+        comparison.abundance.read(), brute_force.abundance_from_sequences(awkward_study)
+    )
     assert (tmp_path / "out/hits/reads/whole.tsv").read_text() == READS_HEADER + "\n"
     before = data_files(tmp_path / "out")
     monkeypatch.setattr(isolate_study, "ProteinDatabase", None)

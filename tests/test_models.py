@@ -18,7 +18,10 @@ from tests.support import assert_same_table, run_sql
 def _study_of(folder, clusters_by_sample: dict[str, list[int]]) -> str:
     """Samples with one read per listed cluster. Cluster n has term n, except cluster 0."""
     blank = dict.fromkeys(MAPPING_FIELDS)
-    members = [blank | {"uniprotkb_ac": f"P{n}", "uniref90": f"C{n}", "go": f"GO:{n}"} for n in range(1, 40)]
+    members = [
+        blank | {"uniprotkb_ac": f"P{n}", "uniref90": f"C{n}", "go": f"GO:{n}"}
+        for n in range(1, 40)
+    ]
     hits = [
         sample_hit(sample, f"r{read}", f"C{cluster}", 50.0)
         for sample, clusters in clusters_by_sample.items()
@@ -30,12 +33,16 @@ def _study_of(folder, clusters_by_sample: dict[str, list[int]]) -> str:
 @pytest.fixture
 def many_samples(tmp_path):
     dice = random.Random(4)
-    return _study_of(tmp_path, {f"s{n}": dice.choices(range(10 + n % 30), k=25) for n in range(130)})
+    return _study_of(
+        tmp_path, {f"s{n}": dice.choices(range(10 + n % 30), k=25) for n in range(130)}
+    )
 
 
 @pytest.fixture
 def two_profiles(tmp_path):
-    return _study_of(tmp_path, {f"s{n}": [0] if n % 2 else [1, 2, 2] * (1 + n % 7) for n in range(120)})
+    return _study_of(
+        tmp_path, {f"s{n}": [0] if n % 2 else [1, 2, 2] * (1 + n % 7) for n in range(120)}
+    )
 
 
 @pytest.fixture
@@ -94,7 +101,9 @@ def _roc_area(labels: pd.Series, scores: pd.Series) -> float:
 
 
 def test_roc_area_counts_ties_as_half(spark):
-    table = pd.DataFrame({"label": [True, False, True, False, True], "x": [1.0, 1.0, 2.0, 0.5, 0.1]})
+    table = pd.DataFrame(
+        {"label": [True, False, True, False, True], "x": [1.0, 1.0, 2.0, 0.5, 0.1]}
+    )
     found = roc_areas(spark.createDataFrame(table), "label", "x")
     assert found == {"x": pytest.approx(_roc_area(table.label, table.x))}
 

@@ -36,11 +36,15 @@ def test_cumulative_shares_with_heavy_ties_a_dominant_group_and_a_null_key(spark
 def test_numbers_follow_code_point_order_without_gaps(spark):
     names = ["read_10", "read_2", "Read_2", " read_2", "é", "￮", "\U0001f9ec", ""]
     given = spark.createDataFrame([(name,) for name in [*names, *names, None]], "name string")
-    assert rows(number_distinct(given, [], "name", "n"), "n", "name") == list(enumerate(sorted(names)))
+    assert rows(number_distinct(given, [], "name", "n"), "n", "name") == list(
+        enumerate(sorted(names))
+    )
 
 
 def test_the_row_that_reaches_the_coverage_is_left_out(spark):
-    weights = spark.createDataFrame([("A", 7.0), ("B", 2.0), ("C", 1.0)], "name string, weight double")
+    weights = spark.createDataFrame(
+        [("A", 7.0), ("B", 2.0), ("C", 1.0)], "name string, weight double"
+    )
     ranked = cumulative_shares(weights, [], "name", "weight")
     kept = [rows(coverage_cut(ranked, "share", level), "name") for level in (0.95, 0.9, 0.7)]
     assert kept == [[("A",), ("B",)], [("A",)], []]

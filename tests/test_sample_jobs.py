@@ -27,15 +27,23 @@ def build(spark, tmp_path):
     members = [mapping_line("P1", "A", "GO:1; GO:2", "100"), mapping_line("P2", "A", "GO:1", "200")]
     write_lines(tmp_path / "mapping.gz", [*members, mapping_line("P3", "B", "GO:2", "200")])
     write_lines(tmp_path / "in/007.tsv.zst", ["r1\tB\t21.0", "r1\tA\t18.9", "", "r1\tC\t18.8"])
-    write_lines(tmp_path / "in/7.tsv.zst", [GOOD_LINE.format(read=1, cluster="A", length=50, score=9)])
-    write_lines(tmp_path / "in/void.tsv.zst", [GOOD_LINE.format(read=1, cluster="A", length=-1, score=9)])
+    write_lines(
+        tmp_path / "in/7.tsv.zst", [GOOD_LINE.format(read=1, cluster="A", length=50, score=9)]
+    )
+    write_lines(
+        tmp_path / "in/void.tsv.zst", [GOOD_LINE.format(read=1, cluster="A", length=-1, score=9)]
+    )
     paths = ["in/{sample}.tsv.zst", "mapping.gz", "lineage_rows.parquet", "out"]
-    return lambda **options: build_sample_database(spark, *(f"{tmp_path}/{p}" for p in paths), **options)
+    return lambda **options: build_sample_database(
+        spark, *(f"{tmp_path}/{p}" for p in paths), **options
+    )
 
 
 def test_the_database_answers_lookups_and_a_rerun_rewrites_nothing(build, tmp_path):
     database = build()
-    assert rows(database.abundance()) == [("007", "A", 1, 0.5), ("007", "B", 1, 0.5), ("7", "A", 1, 1.0)]
+    assert rows(database.abundance()) == [
+        ("007", "A", 1, 0.5), ("007", "B", 1, 0.5), ("7", "A", 1, 1.0)
+    ]
     assert rows(database.typed_hits.read([("void",)]), "send", "mapped") == [(40_050, False)]
     tables = database.abundance(), database.mapping(), database.lineages()
     assert rows(lookups.by_term_in_clade(*tables, "GO:2", 2)) == [("007", "B", 1, 0.5, "B")]
@@ -48,7 +56,9 @@ def test_the_database_answers_lookups_and_a_rerun_rewrites_nothing(build, tmp_pa
 
 def test_a_malformed_file_fails_only_its_sample_until_it_is_repaired(spark, build, tmp_path):
     write_lines(tmp_path / "in/7.tsv.zst", ["r1\tA\t5", "r2\tA\tNaN"])
-    with pytest.raises(MalformedSamplesError, match=r"'7'.*7.tsv.zst line 2: bad_double in field 3"):
+    with pytest.raises(
+        MalformedSamplesError, match=r"'7'.*7.tsv.zst line 2: bad_double in field 3"
+    ):
         build()
     database = SampleDatabase(spark, f"{tmp_path}/out")
     assert rows(database.abundance(), "sample_id") == [("007",)] * 2
@@ -82,7 +92,9 @@ def test_refresh_rewrites_exactly_the_changed_samples(spark, tmp_path):
         table = spark.createDataFrame(hits, ddl(STUDY_TABLES["sample_hits"]))
         return rows(AbundanceStore(spark, str(tmp_path)).refresh(table))
 
-    early = [sample_hit(name, "r", "A", score) for name, score in [("a", 9.0), ("b", 9.0), ("c", 0.0)]]
+    early = [
+        sample_hit(name, "r", "A", score) for name, score in [("a", 9.0), ("b", 9.0), ("c", 0.0)]
+    ]
     late = [sample_hit("b", "r", "B", 99.0), sample_hit("d", "r", "A", 9.0)]
     refresh(*early)
     untouched = data_files(tmp_path / "abundance/sample_id=a")
@@ -98,7 +110,9 @@ def test_refresh_rewrites_exactly_the_changed_samples(spark, tmp_path):
     assert data_files(tmp_path) == everything
 
 
-def test_new_samples_are_added_once_and_spoiled_ones_stay_unfinished(spark, awkward_study, tmp_path):
+def test_new_samples_are_added_once_and_spoiled_ones_stay_unfinished(
+    spark, awkward_study, tmp_path
+):
     added = samples.new_samples_ingest(spark, awkward_study, str(tmp_path))
     assert rows(added.select("file_path").distinct()) == [("in.1/b/new:1.tsv.zst",)]
     rejected = rejected_files(spark, str(tmp_path)).read()

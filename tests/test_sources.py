@@ -85,7 +85,9 @@ def test_hit_files_round_trip_across_volumes(spark, tmp_path):
 
 
 def test_tsv_export_keeps_awkward_text(spark, tmp_path):
-    table = literal_table(spark, [(text, 1) for text in [*SAMPLES, '"a"\t\\', "b\nc", "", None]], COUNTS)
+    table = literal_table(
+        spark, [(text, 1) for text in [*SAMPLES, '"a"\t\\', "b\nc", "", None]], COUNTS
+    )
     assert_same_table(export_tsv(table, str(tmp_path / "out")), table)
 
 
@@ -105,7 +107,9 @@ def test_a_store_replaces_and_empties_only_the_named_units(spark, tmp_path):
 def test_a_store_refuses_a_folder_with_other_files(spark, tmp_path):
     write_lines(tmp_path / "unit=a" / "precious.txt", ["keep me"])
     with pytest.raises(FileExistsError):
-        UnitStore(spark, str(tmp_path), ["unit"], COUNTS).replace(literal_table(spark, [("a", 1)], COUNTS))
+        UnitStore(spark, str(tmp_path), ["unit"], COUNTS).replace(
+            literal_table(spark, [("a", 1)], COUNTS)
+        )
     assert (tmp_path / "unit=a" / "precious.txt").exists()
 
 
@@ -127,17 +131,25 @@ def test_the_four_ways_to_publish_an_existing_table(spark, tmp_path):
     with pytest.raises(AnalysisException, match="already exists"):
         tables.publish("counts", second)
     assert rows(tables.publish("counts", second, "skip")) == [("a", 1)]
-    assert rows(tables.publish("counts", second.select("n", "unit"), "append")) == [("a", 1), ("b", 2)]
+    assert rows(tables.publish("counts", second.select("n", "unit"), "append")) == [
+        ("a", 1), ("b", 2)
+    ]
     assert rows(tables.publish("counts", second, "replace")) == [("b", 2)]
 
 
 def test_sql_binds_values_on_tables_of_an_earlier_session(spark, tmp_path):
     # The quoted text imitates an injection attempt and is made up for the test.
     hostile = "x' OR '1'='1"
-    NamedTables(spark, str(tmp_path)).publish("counts", literal_table(spark, [("a", 1), (hostile, 2)], COUNTS))
+    NamedTables(spark, str(tmp_path)).publish(
+        "counts", literal_table(spark, [("a", 1), (hostile, 2)], COUNTS)
+    )
     reopened = NamedTables(spark, str(tmp_path), "reopened")
-    assert rows(reopened.sql("SELECT n FROM counts WHERE unit = :unit", {"unit": hostile})) == [(2,)]
-    assert rows(reopened.sql("SELECT unit FROM counts WHERE n < ? AND unit != ?", [3, hostile])) == [("a",)]
+    assert rows(reopened.sql("SELECT n FROM counts WHERE unit = :unit", {"unit": hostile})) == [
+        (2,)
+    ]
+    assert rows(
+        reopened.sql("SELECT unit FROM counts WHERE n < ? AND unit != ?", [3, hostile])
+    ) == [("a",)]
     assert spark.catalog.currentDatabase() == "default"
 
 
@@ -146,7 +158,9 @@ def test_the_mapping_is_loaded_once(spark, tmp_path):
     write_lines(path, [mapping_line("P1", "A", "GO:1; GO:2;GO:1; "), mapping_line("P2", "", "")])
     expected = [("P1", "A", ["GO:1", "GO:2", "GO:1"]), ("P2", None, None)]
     assert rows(load_mapping(tables, str(path)), "uniprotkb_ac", "sseqid", "go") == expected
-    assert rows(load_cluster_terms(tables, str(path))) == [("A", "GO:1"), ("A", "GO:1"), ("A", "GO:2")]
+    assert rows(load_cluster_terms(tables, str(path))) == [
+        ("A", "GO:1"), ("A", "GO:1"), ("A", "GO:2")
+    ]
     assert rows(load_mapping(tables, "no such file"), "uniprotkb_ac", "sseqid", "go") == expected
     untrimmed = load_mapping(tables, str(path), "replace", trim=False).where("sseqid = 'A'")
     assert untrimmed.first()["go"] == ["GO:1", " GO:2", "GO:1", " "]
@@ -169,7 +183,9 @@ def test_an_unsound_mapping_is_not_published(spark, tmp_path, line, complaint):
 
 
 def test_a_wide_matrix_has_ordered_rows_and_a_column_per_term(spark, tmp_path):
-    cells = literal_table(spark, [("7", "go:1", 0.1), ("007", "GO:1", 1 / 3), ("7", "GO.2", 3.0)], CELLS)
+    cells = literal_table(
+        spark, [("7", "go:1", 0.1), ("007", "GO:1", 1 / 3), ("7", "GO.2", 3.0)], CELLS
+    )
     path = str(tmp_path / "matrix")
     with pytest.raises(ValueError, match="more than 2 columns"):
         write_wide_matrix(cells, path, max_columns=2)

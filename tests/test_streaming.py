@@ -48,7 +48,12 @@ def mapping(spark):
 
 def test_a_late_better_hit_withdraws_earlier_weights(spark, deliver, tmp_path):
     job = SampleAbundanceStream(spark, str(tmp_path / "out"))
-    early = [("007", "r1", "A", 20.0), ("007", "r1", "B", 18.5), ("007", "r2", "A", 9.0), ("7", "r1", "B", 5.0)]
+    early = [
+        ("007", "r1", "A", 20.0),
+        ("007", "r1", "B", 18.5),
+        ("007", "r2", "A", 9.0),
+        ("7", "r1", "B", 5.0),
+    ]
     job.start(deliver("sample_hits", *(sample_hit(*hit) for hit in early))).awaitTermination()
     assert rows(job.abundance.read())[:2] == [("007", "A", 2, 1.5), ("007", "B", 1, 0.5)]
     untouched = data_files(tmp_path / "out/abundance/sample_id=7")
@@ -56,7 +61,9 @@ def test_a_late_better_hit_withdraws_earlier_weights(spark, deliver, tmp_path):
     deliver("sample_hits", sample_hit("007", "r1", "C", 21.0), sample_hit("007", "r2", "D", 1.0))
     run_with_a_stop(job, deliver("sample_hits", sample_hit("007", "r1", "D", 99.0, length=-1)))
 
-    assert rows(job.abundance.read()) == [("007", "A", 2, 1.5), ("007", "C", 1, 0.5), ("7", "B", 1, 1.0)]
+    assert rows(job.abundance.read()) == [
+        ("007", "A", 2, 1.5), ("007", "C", 1, 0.5), ("7", "B", 1, 1.0)
+    ]
     assert data_files(tmp_path / "out/abundance/sample_id=7") == untouched
 
 
@@ -86,7 +93,9 @@ def test_each_bad_line_is_quarantined_once(spark, deliver, tmp_path):
     run_with_a_stop(job, lines((2, "r\tA\tNaN"), (1, "r A 5")))
 
     assert rows(job.verdicts()) == [("f", 4, 1, 1, 2, 0, 1, False)]
-    assert rows(job.quarantine.read(), "line_no", "fault") == [(1, "field_count"), (2, "bad_double")]
+    assert rows(job.quarantine.read(), "line_no", "fault") == [
+        (1, "field_count"), (2, "bad_double")
+    ]
 
 
 def test_each_request_is_answered_once(spark, mapping, deliver, tmp_path):
@@ -99,6 +108,10 @@ def test_each_request_is_answered_once(spark, mapping, deliver, tmp_path):
     first = (1, "GO:1", None, month(6))
     job.start(deliver("lookup_requests", first, first)).awaitTermination()
 
-    run_with_a_stop(job, deliver("lookup_requests", first, (2, "GO:1", 1, month(1)), (3, None, 1, month(1))))
+    run_with_a_stop(
+        job, deliver("lookup_requests", first, (2, "GO:1", 1, month(1)), (3, None, 1, month(1)))
+    )
 
-    assert rows(job.answers.read().drop("batch")) == [(1, 2, 2, 3.5), (2, 1, 1, 0.5), (3, 0, 0, 0.0)]
+    assert rows(job.answers.read().drop("batch")) == [
+        (1, 2, 2, 3.5), (2, 1, 1, 0.5), (3, 0, 0, 0.0)
+    ]

@@ -30,7 +30,9 @@ HITS = [
     ("010", "r5", "A", 50, 50.0),
     ("010", "r5", "B", 50, 95.0),
 ]
-FIRST_SAMPLE = [("007", "A", 2, 1.0), ("007", "B", 1, 0.5), ("007", "C", 1, 0.5), ("007", "D", 1, 1.0)]
+FIRST_SAMPLE = [
+    ("007", "A", 2, 1.0), ("007", "B", 1, 0.5), ("007", "C", 1, 0.5), ("007", "D", 1, 1.0)
+]
 
 
 @pytest.fixture
@@ -50,7 +52,9 @@ def test_pair_fanout_counts_every_row_of_a_passing_pair(hits):
 
 
 def test_excluded_samples_match_exactly(hits):
-    assert rows(exclude_samples(hits, ["7", None, "010"]).select("sample_id").distinct()) == [("007",)]
+    assert rows(exclude_samples(hits, ["7", None, "010"]).select("sample_id").distinct()) == [
+        ("007",)
+    ]
     assert exclude_samples(hits, []).count() == len(HITS)
 
 
