@@ -15,6 +15,11 @@ def split_list(text: Column | str, trim: bool = True) -> Column:
     return F.array_remove(F.split(F.trim(text), " *; *"), "")
 
 
+def computed_once(value: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into every later filter that uses it."""
+    return F.explode(F.array(value))
+
+
 def first_word(text: Column | str) -> Column:
     """The text up to its first ASCII white space."""
     return F.regexp_extract(text, r"^\S*", 0)

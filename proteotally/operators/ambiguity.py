@@ -19,27 +19,21 @@ MAX_LISTED_HITS = 256
 
 def _read_classes(weighted_hits: DataFrame) -> DataFrame:
     """Let one read stand for all ``n_reads`` of its sample that keep the very same hits."""
+    is_listed = F.col("n_hits") <= MAX_LISTED_HITS
     alike = (
-        weighted_hits.groupBy(
-            *READ, F.expr(f"IF(n_hits > {MAX_LISTED_HITS}, sseqid, NULL) AS lone_cluster")
-        )
-        .agg(
-            F.expr(
-                f"sort_array(collect_list(IF(n_hits > {MAX_LISTED_HITS}, NULL, sseqid))) AS listed"
-            ),
-            F.count("*").alias("n_rows"),
-        )
-        .groupBy(
-            "sample_id",
-            F.expr("IF(lone_cluster IS NULL, NULL, qseqid) AS lone_read"),
-            F.expr("IF(lone_cluster IS NULL, listed, array(lone_cluster)) AS clusters"),
-            F.expr("IF(lone_cluster IS NULL, 1, n_rows) AS copies"),
-        )
-        .agg(F.count("*").alias("n_reads"))
+        weighted_hits.where(is_listed)
+        .groupBy(*READ)
+        .agg(F.sort_array(F.collect_list("sseqid")).alias("clusters"))
+        .groupBy("sample_id", "clusters")
+        .agg(F.min("qseqid").alias("qseqid"), F.count("*").alias("n_reads"))
+        .selectExpr(*READ, "explode(clusters) AS sseqid", "1L AS copies", "n_reads")
     )
-    return alike.selectExpr(
-        "*", "IF(lone_read IS NULL, monotonically_increasing_id(), -1) AS class"
-    ).selectExpr("* EXCEPT (clusters)", "explode(clusters) AS sseqid")
+    alone = (
+        weighted_hits.where(~is_listed)
+        .groupBy(*READ, "sseqid")
+        .agg(F.count("*").alias("copies"), F.lit(1).alias("n_reads"))
+    )
+    return alike.unionByName(alone)
 
 
 def reestimate_abundance(weighted_hits: DataFrame, iterations: int = 10) -> DataFrame:
@@ -50,7 +44,7 @@ def reestimate_abundance(weighted_hits: DataFrame, iterations: int = 10) -> Data
     follows a sample's diversity rather than its depth.
     """
     links = stage(_read_classes(weighted_hits))
-    classes = Groups(links, ["sample_id", "class", "lone_read"])
+    classes = Groups(links, READ)
 
     def split_by(pulled: DataFrame) -> DataFrame:
         shared = classes.apply(pulled, lambda rows, attach: attach(rows, all_pull=F.sum("pull")))

@@ -50,12 +50,11 @@ class Dendrograms:
         """``axis, name, position``: the leaf order when each merge puts its left group first."""
         positions = self.top.selectExpr("axis", "right_name AS name", "position")
         for merges in reversed(self.passes):
-            unfolded = merges.withColumnRenamed("left_name", "name").join(
-                positions, ["axis", "name"]
-            )
-            positions = stage(
-                positions.union(unfolded.selectExpr("axis", "right_name", "position + left_size"))
+            starts = positions.withColumnRenamed("name", "left_name")
+            absorbed = merges.join(starts, ["axis", "left_name"]).selectExpr(
+                "axis", "right_name", "position + left_size"
             )
+            positions = stage(positions.union(absorbed))
         return positions
 
 
@@ -139,10 +138,8 @@ def _with_sizes(chosen: DataFrame, groups: DataFrame) -> DataFrame:
         chosen = chosen.join(
             groups.toDF("axis", f"{side}_name", f"{side}_size"), ["axis", f"{side}_name"]
         )
-    absorbed = F.sum("right_size").over(
-        Window.partitionBy("axis", "left_name").orderBy("right_name")
-    )
-    sized = chosen.withColumn("n_leaves", F.col("left_size") + absorbed)
+    so_far = Window.partitionBy("axis", "left_name").orderBy("right_name")
+    sized = chosen.withColumn("n_leaves", F.col("left_size") + F.sum("right_size").over(so_far))
     return sized.selectExpr(*MERGE_COLUMNS, "n_leaves - right_size AS left_size")
 
 

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proteotally.operators.annotation import cluster_terms, genes_and_taxa
+from proteotally.operators.skew import fan_out_join
 from proteotally.operators.taxonomy import ancestors, taxa_under
 from proteotally.schemas import SAMPLE_ABUNDANCE
+from proteotally.workspace import stage
 
 ANSWER_SUMMARY = {
     "request_id": "bigint",
@@ -70,9 +72,10 @@ def by_clade(
 
 def _per_member(keyed_abundance: DataFrame, members: DataFrame) -> DataFrame:
     keys = ["uniprotkb_ac", "uniref90_key", "uniprotkb_ac_key"]
-    return keyed_abundance.join(members.select(keys), "uniref90_key").select(
-        *SAMPLE_ABUNDANCE, *keys
-    )
+    members = stage(members.select(keys))
+    found = keyed_abundance.join(members.select("uniref90_key").distinct(), "uniref90_key")
+    repeated = fan_out_join(members, found, "uniref90_key", ["uniprotkb_ac_key"])
+    return repeated.select(*SAMPLE_ABUNDANCE, *keys)
 
 
 def members_by_term(keyed_abundance: DataFrame, keyed_mapping: DataFrame, term: str) -> DataFrame:
@@ -137,9 +140,8 @@ def answering_clusters(mapping: DataFrame, lineages: DataFrame, requests: DataFr
     offers = members.selectExpr(
         "term", "explode(array_distinct(array(taxon, NULL))) AS clade", "sseqid"
     ).distinct()
-    return asked.join(offers, F.expr("go = term AND taxon <=> clade")).select(
-        "request_id", "sseqid"
-    )
+    matched = asked.join(offers, F.expr("go = term AND taxon <=> clade"))
+    return matched.select("request_id", "sseqid")
 
 
 def answer_requests(

@@ -35,9 +35,8 @@ def term_matrix(
         cells = stage(cells)
         totals = cells.groupBy(*term).agg(F.sum("sum_proportion").alias("sum_proportion"))
         distributions = cumulative_distributions(totals)
-    kept = cells.join(
-        coverage_cut(distributions, "cumulative_sum_perc", coverage), term, "left_semi"
-    )
+    leading = coverage_cut(distributions, "cumulative_sum_perc", coverage)
+    kept = cells.join(leading, term, "left_semi")
     return kept.selectExpr(*ISOLATE, "feature AS go", "sum_proportion AS cell_value")
 
 

@@ -88,9 +88,8 @@ def _learn_probability(training: DataFrame) -> Column:
         return F.expr("read_abundance / (1 + read_abundance)")
     if rarer_label >= EXAMPLES_PER_FEATURE * len(FEATURES):
         full = _fit(training, FEATURES)
-        areas = roc_areas(
-            training.withColumn("full", full), "in_assembly", "full", "read_abundance"
-        )
+        scored = training.withColumn("full", full)
+        areas = roc_areas(scored, "in_assembly", "full", "read_abundance")
         if areas["full"] > areas["read_abundance"]:
             return full
     rising = Matrices.dense(1, 1, [0.01])

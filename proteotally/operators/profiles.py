@@ -1,4 +1,7 @@
-"""Sample abundance rolled up to functions, families and clades, and compared across samples."""
+"""Sample abundance rolled up to functions, families and clades, and compared across samples.
+
+The profiles read ``abundance`` more than once, so pass them a stored or staged table.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from proteotally.functions.scores import settled_weight
 from proteotally.operators.annotation import family_counts, term_counts
 from proteotally.operators.pairwise import overlaps
 from proteotally.operators.ranking import DEFAULT_COVERAGE, coverage_cut, cumulative_shares
+from proteotally.operators.skew import fan_out_join
 from proteotally.operators.taxonomy import cluster_clades
 from proteotally.operators.weighting import sample_totals
 from proteotally.workspace import stage
@@ -14,9 +18,14 @@ from proteotally.workspace import stage
 WEIGHT = "sseqid_proportion_sum"
 
 
+def _annotate(abundance: DataFrame, links: DataFrame) -> DataFrame:
+    """A cluster can be both in nearly every sample and linked to very many features."""
+    return fan_out_join(abundance, stage(links), "sseqid", ["sample_id"])
+
+
 def _profile(abundance: DataFrame, links: DataFrame, feature: str) -> DataFrame:
     return (
-        abundance.join(links, "sseqid")
+        _annotate(abundance, links.select("sseqid", feature))
         .groupBy("sample_id", feature)
         .agg(F.count("*").alias("n_clusters"), F.sum(WEIGHT).alias("abundance"))
         .join(sample_totals(abundance), "sample_id")
@@ -38,7 +47,7 @@ def family_profile(abundance: DataFrame, mapping: DataFrame) -> DataFrame:
 def taxon_profile(abundance: DataFrame, mapping: DataFrame, lineages: DataFrame) -> DataFrame:
     """Per sample and clade, the weight of clusters known from it, and known only from it."""
     return (
-        abundance.join(cluster_clades(mapping, lineages), "sseqid")
+        _annotate(abundance, cluster_clades(mapping, lineages))
         .groupBy("sample_id", "taxon")
         .agg(
             F.count("*").alias("n_clusters"),

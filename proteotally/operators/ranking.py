@@ -70,10 +70,8 @@ def cumulative_shares(rows: DataFrame, group: Sequence[str], key: str, weight: s
     Equal weights are ordered by ``key``, null last. ``share`` includes the row and ends at 1.
     """
     order = [F.desc("_settled"), F.asc_nulls_last(key)]
-    ranked = running_totals(
-        rows.withColumn("_settled", settled_weight(weight)), group, order, weight
-    )
-    return ranked.selectExpr(
+    settled = rows.withColumn("_settled", settled_weight(weight))
+    return running_totals(settled, group, order, weight).selectExpr(
         *rows.columns, "rank", "running_total", "running_total / group_total AS share"
     )
 

@@ -78,11 +78,10 @@ def fan_out_join(
     of row counts is large is salted instead: its left rows are split by a hash of ``spread_by``,
     and its right rows go to every part.
     """
-    counts = [
-        side.groupBy(key).count().toDF(key, name) for side, name in ((left, "m"), (right, "n"))
-    ]
-    parts = counts[0].join(counts[1], key).selectExpr(
-        key, f"least(m, ceil(m * n / {HOT_JOIN_ROWS})) AS _parts"
+    n_left = left.groupBy(key).agg(F.count("*").alias("n_left"))
+    n_right = right.groupBy(key).agg(F.count("*").alias("n_right"))
+    parts = n_left.join(n_right, key).selectExpr(
+        key, f"least(n_left, ceil(n_left * n_right / {HOT_JOIN_ROWS})) AS _parts"
     )
     keys = [key]
     if (hot := _largest(parts, "_parts", 2)) is not None:

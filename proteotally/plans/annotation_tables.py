@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.operators.annotation import check_accessions, cluster_terms, parse_mapping
 from proteotally.operators.taxonomy import build_lineages
-from proteotally.schemas import MAPPING_FIELDS
+from proteotally.schemas import MAPPING_FIELDS, STUDY_TABLES
 from proteotally.sources.catalog import NamedTables
 from proteotally.sources.filesystem import list_files
-from proteotally.sources.store import fingerprint
+from proteotally.sources.store import Steps, fingerprint
+from proteotally.sources.tables import read_parquet
 from proteotally.sources.text_files import read_lines, split_fields
 from proteotally.workspace import stage
 
@@ -41,11 +42,17 @@ def load_mapping(
     return tables.publish(MAPPING_TABLE, mapping, if_exists)
 
 
+def refresh_mapping(tables: NamedTables, steps: Steps, path: str, trim: bool = True) -> str:
+    """Load the mapping unless this very file is loaded already, and return its fingerprint."""
+    version = fingerprint(input_version(tables.spark, path), trim)
+    steps.run(MAPPING_TABLE, version, lambda: load_mapping(tables, path, "replace", trim))
+    return version
+
+
 def load_cluster_terms(tables: NamedTables, path: str, if_exists: str = "skip") -> DataFrame:
     """Publish one ``sseqid, go`` row per term occurrence in the mapping file."""
-    return tables.publish(
-        TERMS_TABLE, cluster_terms(read_mapping_file(tables.spark, path)), if_exists
-    )
+    terms = cluster_terms(read_mapping_file(tables.spark, path))
+    return tables.publish(TERMS_TABLE, terms, if_exists)
 
 
 def load_lineages(
@@ -53,3 +60,10 @@ def load_lineages(
 ) -> DataFrame:
     """Publish each taxon's lineage as an ordered list of ids."""
     return tables.publish(LINEAGE_TABLE, build_lineages(lineage_rows), if_exists)
+
+
+def refresh_lineages(tables: NamedTables, steps: Steps, path: str) -> None:
+    """Load the lineage rows at ``path`` unless these very files are loaded already."""
+    rows = read_parquet(tables.spark, path, STUDY_TABLES["lineage_rows"])
+    version = input_version(tables.spark, path)
+    steps.run(LINEAGE_TABLE, version, lambda: load_lineages(tables, rows, "replace"))

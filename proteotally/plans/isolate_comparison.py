@@ -1,5 +1,8 @@
 """The isolates job: from hit files of both sources to their distributions and GO matrices."""
 
+from collections.abc import Mapping, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from proteotally.operators.comparison import (
 from proteotally.operators.matrices import term_matrix
 from proteotally.operators.ranking import DEFAULT_COVERAGE
 from proteotally.operators.weighting import sum_isolate_weights, weigh_hits
-from proteotally.plans.annotation_tables import MAPPING_TABLE, input_version, load_mapping
+from proteotally.plans.annotation_tables import MAPPING_TABLE, refresh_mapping
 from proteotally.schemas import (
     DISTRIBUTION,
     GO_MATRIX,
@@ -24,9 +27,11 @@ from proteotally.schemas import (
     ISOLATE_HITS,
     SOURCES,
 )
+from proteotally.session import in_background
 from proteotally.sources.catalog import NamedTables
+from proteotally.sources.filesystem import SourceFile
 from proteotally.sources.hit_files import find_both_sources, read_both_sources
-from proteotally.sources.store import Ledger, Steps, UnitStore, fingerprint
+from proteotally.sources.store import Ledger, Steps, Unit, UnitStore, fingerprint
 from proteotally.workspace import stage
 
 DISTRIBUTIONS = [(level, source) for level in LEVELS for source in SOURCES]
@@ -37,6 +42,8 @@ class IsolateComparison:
     """The folders and named tables of one comparison of assemblies with reads."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
+        self.spark = spark
+        self.folder = folder
         self.abundance = UnitStore(spark, f"{folder}/abundance", ISOLATE, ISOLATE_ABUNDANCE)
         self.go_abundance = UnitStore(
             spark, f"{folder}/go_abundance", ISOLATE, ISOLATE_GO_ABUNDANCE
@@ -58,11 +65,10 @@ class IsolateComparison:
 
     def publish_totals(self) -> None:
         """Publish ``cluster_totals``, ``go_totals`` and ``family_totals``, sources side by side."""
-        for level, feature in LEVELS.items():
-            totals = self.distributions.read().where(F.col("level") == level)
-            paired = side_by_side(
-                totals.withColumnRenamed("feature", feature), [feature], "sum_proportion"
-            )
+        distributions = self.distributions.read()
+        for level, name in LEVELS.items():
+            totals = distributions.where(F.col("level") == level).withColumnRenamed("feature", name)
+            paired = side_by_side(totals, [name], "sum_proportion")
             self.tables.publish(f"{level}_totals", paired, "replace")
 
 
@@ -97,41 +103,51 @@ def compare_isolates(
     check_top_x(top_x)
     comparison = IsolateComparison(spark, output, name)
     files = find_both_sources(spark, assembled_folder, reads_folder)
+    steps = Steps(spark, f"{output}/finished_steps")
+
+    # Unpacking the mapping occupies a single task, so the hits use the cluster meanwhile.
+    load_mapping = partial(refresh_mapping, comparison.tables, steps, mapping_file, trim_terms)
+    with in_background(spark, load_mapping) as mapping_version:
+        weighed = _update_abundance(comparison, files, top_x, pair_fanout)
+    mapping = comparison.tables.read(MAPPING_TABLE)
+    versions = {unit: fingerprint(seen, mapping_version.result()) for unit, seen in weighed.items()}
+    _update_annotation(comparison, mapping, versions)
+
+    study_version = fingerprint(sorted(versions.items()), coverage)
+    abundance = comparison.abundance.read()
+    steps.run("summary", study_version, partial(comparison.summarize, abundance, mapping, coverage))
+    steps.run("totals", study_version, comparison.publish_totals)
+    return comparison
+
+
+def _update_abundance(
+    comparison: IsolateComparison,
+    files: Mapping[Unit, Sequence[SourceFile]],
+    top_x: float,
+    pair_fanout: bool,
+) -> dict[Unit, str]:
+    """Weigh the isolates that need it, and return the fingerprints of all stored ones."""
+    ledger = Ledger(comparison.spark, f"{comparison.folder}/weighed_isolates", ISOLATE)
     inputs = {
         unit: fingerprint([file.version for file in volumes], float(top_x), pair_fanout)
         for unit, volumes in files.items()
     }
-    weighed = Ledger(spark, f"{output}/weighed_isolates", ISOLATE)
-    if pending := weighed.pending(inputs):
-        hits = read_both_sources(spark, {unit: files[unit] for unit in pending})
+    if pending := ledger.pending(inputs):
+        hits = read_both_sources(comparison.spark, {unit: files[unit] for unit in pending})
         hits = stage(hits.drop("query_isolate", "evalue"))
-        weighed.begin(pending)
+        ledger.begin(pending)
         weighted = weigh_hits(hits, ISOLATE, top_x, pair_fanout)
         comparison.abundance.replace(sum_isolate_weights(weighted), pending)
-        weighed.finish(pending)
+        ledger.finish(pending)
+    return ledger.finished
 
-    steps = Steps(spark, f"{output}/finished_steps")
-    mapping_version = fingerprint(input_version(spark, mapping_file), trim_terms)
-    steps.run(
-        MAPPING_TABLE,
-        mapping_version,
-        lambda: load_mapping(comparison.tables, mapping_file, "replace", trim_terms),
-    )
-    mapping = comparison.tables.read(MAPPING_TABLE)
 
-    annotated = Ledger(spark, f"{output}/annotated_isolates", ISOLATE)
-    versions = {unit: fingerprint(seen, mapping_version) for unit, seen in weighed.finished.items()}
-    if pending := annotated.pending(versions):
-        annotated.begin(pending)
+def _update_annotation(
+    comparison: IsolateComparison, mapping: DataFrame, versions: Mapping[Unit, str]
+) -> None:
+    ledger = Ledger(comparison.spark, f"{comparison.folder}/annotated_isolates", ISOLATE)
+    if pending := ledger.pending(versions):
+        ledger.begin(pending)
         by_term = annotate_with_terms(comparison.abundance.read(pending), cluster_terms(mapping))
         comparison.go_abundance.replace(by_term, pending)
-        annotated.finish(pending)
-
-    study_version = fingerprint(sorted(versions.items()), coverage)
-    steps.run(
-        "summary",
-        study_version,
-        lambda: comparison.summarize(comparison.abundance.read(), mapping, coverage),
-    )
-    steps.run("totals", study_version, comparison.publish_totals)
-    return comparison
+        ledger.finish(pending)

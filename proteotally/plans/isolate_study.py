@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from proteotally.functions.scores import DEFAULT_TOP_X, check_top_x
 from proteotally.operators.search import (
     GAPLESS,
-    ProteinDatabase,
     SearchSettings,
+    prepare_database,
     search_proteins,
     search_reads,
 )
@@ -105,14 +105,11 @@ def study_isolates(
         files = _unsearched_files(spark, folder, hit_folders[source], source)
         if not files:
             continue
-        database = database or ProteinDatabase.prepare(
-            read_cluster_sequences(spark, protein_database)
-        )
+        database = database or prepare_database(read_cluster_sequences(spark, protein_database))
         records = stage_sequences(spark, files, f"{output}/sequences/{source}")
         isolates = {_isolate_of(file, source) for file in files}
-        write_isolate_hits(
-            search(records, database, settings), hit_folders[source], source, isolates
-        )
+        hits = search(records, database, settings)
+        write_isolate_hits(hits, hit_folders[source], source, isolates)
     return compare_isolates(
         spark, *hit_folders.values(), mapping_file, output, top_x=top_x, name=name
     )

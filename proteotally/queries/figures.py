@@ -36,9 +36,8 @@ def abundance_value_sample(
 
 def abundance_log_histogram(spark: SparkSession, data_dir: str, bins: int = 200) -> DataFrame:
     """The log-scale histogram of each source's isolate abundances."""
-    return log_histogram(
-        log_values(Study(spark, data_dir).isolate_abundance(), "sum_proportion"), bins
-    )
+    abundance = Study(spark, data_dir).isolate_abundance()
+    return log_histogram(log_values(abundance, "sum_proportion"), bins)
 
 
 def abundance_log_density(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,9 +47,8 @@ def isolate_go_annotation(
 ) -> DataFrame:
     """Store each isolate abundance once per GO term occurrence among its cluster's members."""
     study = Study(spark, data_dir)
-    annotated = annotate_with_terms(
-        stage(study.isolate_abundance()), cluster_terms(study.mapping())
-    )
+    abundance = stage(study.isolate_abundance())
+    annotated = annotate_with_terms(abundance, cluster_terms(study.mapping()))
     return _store(study, annotated, ISOLATE_GO_ABUNDANCE, output)
 
 
@@ -73,9 +72,8 @@ def family_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's total weight by cluster, term and family, which shows what members inflate."""
     study = Study(spark, data_dir)
-    return comparison.grand_totals(
-        comparison.feature_totals(study.isolate_abundance(), study.mapping())
-    )
+    totals = comparison.feature_totals(study.isolate_abundance(), study.mapping())
+    return comparison.grand_totals(totals)
 
 
 def cumulative_distributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,19 +10,20 @@ from proteotally.workspace import stage
 def sample_go_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample-by-function abundance profile, for all GO terms at once."""
     study = Study(spark, data_dir)
-    return profiles.term_profile(study.sample_abundance(), study.mapping())
+    return profiles.term_profile(stage(study.sample_abundance()), study.mapping())
 
 
 def sample_family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sample-by-family abundance profile, for all families at once."""
     study = Study(spark, data_dir)
-    return profiles.family_profile(study.sample_abundance(), study.mapping())
+    return profiles.family_profile(stage(study.sample_abundance()), study.mapping())
 
 
 def sample_taxon_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sample's abundance rolled up the taxonomy to every clade."""
     study = Study(spark, data_dir)
-    return profiles.taxon_profile(study.sample_abundance(), study.mapping(), study.lineages())
+    abundance = stage(study.sample_abundance())
+    return profiles.taxon_profile(abundance, study.mapping(), study.lineages())
 
 
 def annotation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Spark session helpers."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -43,6 +45,15 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def in_background(spark: SparkSession, action: Callable[[], object]) -> Iterator[Future]:
+    """Run independent Spark work alongside a ``with`` block, which waits for it at its end."""
+    with ThreadPoolExecutor(max_workers=1) as thread:
+        outcome = thread.submit(inheritable_thread_target(spark)(action))
+        yield outcome
+        outcome.result()
+
+
 def parallelism(spark: SparkSession) -> int:
     """Task count for steps whose cost is computation, which their input size understates."""
     shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

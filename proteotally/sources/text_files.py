@@ -6,6 +6,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from proteotally.functions.text import computed_once
 from proteotally.schemas import Columns
 from proteotally.session import session_settings
 from proteotally.sources.filesystem import SourceFile, escape_glob
@@ -85,4 +86,5 @@ def split_fields(lines: DataFrame, fields: Columns, keep: Sequence[str] = ()) ->
         f"CAST(nullif(parts[{index}], '') AS {kind}) AS {name}"
         for index, (name, kind) in enumerate(fields.items())
     ]
-    return lines.where("line != ''").withColumn("parts", checked).selectExpr(*keep, *typed)
+    filled = lines.where("line != ''")
+    return filled.withColumn("parts", computed_once(checked)).selectExpr(*keep, *typed)

@@ -37,16 +37,14 @@ class AbundanceLog:
     def add(self, hits: DataFrame, batch: int) -> tuple[list[Unit], DataFrame]:
         """Take in a batch. Returns the units that it touched, and their abundance now."""
         read = [*self._unit, "qseqid"]
-        arrived = self._hits.write(
-            batch, hits.where(is_usable(hits.columns)).sortWithinPartitions(*read)
-        )
+        usable = hits.where(is_usable(hits.columns))
+        arrived = self._hits.write(batch, usable.sortWithinPartitions(*read))
         units = units_of(arrived, self._unit)
         touched = in_units(self._unit, units)
         earlier = self._hits.read().where(touched).where(f"batch < {batch}")
         affected = arrived.unionByName(earlier.join(arrived.select(*read).distinct(), read))
-        self._changes.write(
-            batch, self._difference(affected, batch).sortWithinPartitions(*self._unit)
-        )
+        changes = self._difference(affected, batch)
+        self._changes.write(batch, changes.sortWithinPartitions(*self._unit))
         abundance = (
             self._changes.read()
             .where(touched)

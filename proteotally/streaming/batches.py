@@ -57,13 +57,11 @@ class BatchLog:
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch's rows and return them as read back."""
         claim_folder(self.spark, self.root)
-        write_parquet(
-            rows.selectExpr(*self.columns), f"{self.root}/batch={batch}", mode="overwrite"
-        )
+        folder = f"{self.root}/batch={batch}"
+        write_parquet(rows.selectExpr(*self.columns), folder, mode="overwrite")
         return self.read().where(f"batch = {batch}")
 
     def read(self) -> DataFrame:
         """All rows so far, with their ``batch``."""
-        return UnitStore(
-            self.spark, self.root, ["batch"], {**self.columns, "batch": "bigint"}
-        ).read()
+        columns = {**self.columns, "batch": "bigint"}
+        return UnitStore(self.spark, self.root, ["batch"], columns).read()

@@ -28,6 +28,5 @@ class LookupDesk:
 
     def handle_batch(self, requests: DataFrame, batch: int) -> None:
         requests = self._requests.write(batch, requests)
-        self.answers.write(
-            batch, summarize_answers(answer_requests(*self._tables, requests), requests)
-        )
+        found = answer_requests(*self._tables, requests)
+        self.answers.write(batch, summarize_answers(found, requests))

@@ -100,7 +100,7 @@ def test_study_from_sequences_equals_brute_force_and_searches_once(
     )
     assert (tmp_path / "out/hits/reads/whole.tsv").read_text() == READS_HEADER + "\n"
     before = data_files(tmp_path / "out")
-    monkeypatch.setattr(isolate_study, "ProteinDatabase", None)
+    monkeypatch.setattr(isolate_study, "prepare_database", None)
     isolate_study.study_isolates(spark, *paths)
     assert data_files(tmp_path / "out") == before
 
