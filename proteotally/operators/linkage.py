@@ -23,8 +23,8 @@ from proteotally.workspace import stage
 
 ship_with_tasks(__name__)
 
-# The distance matrix of this many groups takes 32 MB.
-TASK_GROUPS = 2_000
+# The distance matrix of this many groups takes 288 MB.
+TASK_GROUPS = 6_000
 
 STEPS_PER_UNIT = 1e6
 MERGE_COLUMNS = ("axis", "left_name", "right_name", "height", "n_leaves")
@@ -73,8 +73,8 @@ def average_linkage(leaves: DataFrame, distances: DataFrame) -> Dendrograms:
         groups = stage(_merge_groups(groups, merges))
         pairs = stage(_merge_pairs(pairs, merges))
         n_groups = _longest_axis(groups)
-    by_axis = groups.groupBy("axis").cogroup(pairs.drop("n_pairs").groupBy("axis"))
-    return Dendrograms(passes, stage(by_axis.applyInArrow(_finish_tree, TOP_SCHEMA)))
+    top = _triangle_rows(groups, pairs).groupBy("axis").applyInArrow(_finish_tree, TOP_SCHEMA)
+    return Dendrograms(passes, stage(top))
 
 
 def _longest_axis(groups: DataFrame) -> int:
@@ -169,14 +169,24 @@ def _merge_pairs(pairs: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def _finish_tree(groups: pa.Table, pairs: pa.Table) -> pa.Table:
+def _triangle_rows(groups: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give each group its ``distances`` to all later names, in name order, packed in parallel."""
+    in_order = F.sort_array(F.collect_list(F.struct("name_b", "distance")))
+    later = pairs.groupBy("axis", F.col("name_a").alias("name")).agg(
+        in_order["distance"].alias("distances")
+    )
+    return groups.join(later.hint("merge"), ["axis", "name"], "left")
+
+
+def _finish_tree(groups: pa.Table) -> pa.Table:
     """Merge one axis's remaining groups. Each one's row says how it merged and where it lies."""
-    groups = groups.sort_by("name")
-    names, n = groups["name"].combine_chunks(), len(groups)
-    size = groups["size"].to_numpy().copy()
-    one, other = (pc.index_in(pairs[side], names).to_numpy() for side in ("name_a", "name_b"))
+    by_name = pc.sort_indices(groups["name"]).to_numpy()
+    names, n = groups["name"].take(by_name), len(groups)
+    size = groups["size"].to_numpy()[by_name]
     distance = np.full((n, n), np.inf)
-    distance[one, other] = distance[other, one] = pairs["distance"].to_numpy()
+    for group, row in enumerate(by_name[:-1].tolist()):
+        later = groups["distances"][row].values.to_numpy()
+        distance[group, group + 1 :] = distance[group + 1 :, group] = later
 
     def steps(distances: np.ndarray) -> np.ndarray:
         return np.floor(distances * STEPS_PER_UNIT + 0.5)

@@ -30,7 +30,7 @@ def overlaps(entries: DataFrame) -> DataFrame:
         entries.groupBy("name").count().agg(F.count("*"), F.sum("count"), F.max("count")).first()
     )
     tile_entries = min(n_entries, 2 * BLOCK_NAMES * largest) if n_names else 0
-    sharded = _shard(entries, _count_shards(entries, tile_entries))
+    sharded = _shard(entries, _count_shards(entries, n_names, tile_entries))
     return (
         _tiles(sharded, n_names)
         .applyInArrow(_tile_overlaps, "one string, other string, n bigint, total double")
@@ -48,7 +48,7 @@ def euclidean_distances(entries: DataFrame) -> DataFrame:
     n_names, n_features = entries.agg(
         F.approx_count_distinct("name"), F.approx_count_distinct("feature")
     ).first()
-    n_shards = _count_shards(entries, min(n_names, 2 * BLOCK_NAMES) * n_features)
+    n_shards = _count_shards(entries, n_names, min(n_names, 2 * BLOCK_NAMES) * n_features)
     sharded = _shard(entries, n_shards)
     if n_shards > 1:
         # A vector that is empty within a shard must still be compared there.
@@ -65,10 +65,16 @@ def euclidean_distances(entries: DataFrame) -> DataFrame:
     )
 
 
-def _count_shards(entries: DataFrame, tile_entries: int) -> int:
+def _count_blocks(n_names: int) -> int:
+    return max(1, math.ceil(n_names / BLOCK_NAMES))
+
+
+def _count_shards(entries: DataFrame, n_names: int, tile_entries: int) -> int:
+    """Enough shards for a task's entries to fit in memory and, if it pays, to occupy all cores."""
+    block_pairs = math.comb(_count_blocks(n_names) + 1, 2)
+    to_fill_cores = math.ceil(parallelism(entries.sparkSession) / block_pairs)
     to_fit_memory = math.ceil(tile_entries / MAX_TASK_ENTRIES)
-    to_fill_cores = min(tile_entries // MIN_TASK_ENTRIES, parallelism(entries.sparkSession))
-    return max(1, to_fit_memory, to_fill_cores)
+    return max(1, to_fit_memory, min(to_fill_cores, tile_entries // MIN_TASK_ENTRIES))
 
 
 def _shard(entries: DataFrame, n_shards: int) -> DataFrame:
@@ -77,7 +83,7 @@ def _shard(entries: DataFrame, n_shards: int) -> DataFrame:
 
 def _tiles(sharded: DataFrame, n_names: int) -> GroupedData:
     """Send each entry to every pair of blocks that its own block is part of."""
-    n_blocks = max(1, math.ceil(n_names / BLOCK_NAMES))
+    n_blocks = _count_blocks(n_names)
     tile = ["first_block", "second_block", "shard"]
     return (
         sharded.selectExpr(

@@ -5,8 +5,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from proteotally.operators.lookups import ANSWER_SUMMARY, answer_requests, summarize_answers
 from proteotally.schemas import STUDY_TABLES
+from proteotally.session import session_settings
 from proteotally.streaming.batches import BatchLog, start
 
+# Every batch commits every state partition, and the session's own number is sized for hits.
+STATE_PARTITIONS = 8
+
 
 class LookupDesk:
     """Appends one summary per request to ``answers``, however late or often it is retried.
@@ -24,7 +28,9 @@ class LookupDesk:
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         first_tries = requests.dropDuplicates(["request_id"])
-        return start(first_tries, self.handle_batch, self._output, interval)
+        small_state = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
+        with session_settings(requests.sparkSession, small_state):
+            return start(first_tries, self.handle_batch, self._output, interval)
 
     def handle_batch(self, requests: DataFrame, batch: int) -> None:
         requests = self._requests.write(batch, requests)
