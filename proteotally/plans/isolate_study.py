@@ -2,6 +2,8 @@
 
 import re
 from collections.abc import Sequence
+from functools import cache
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,8 +28,11 @@ from proteotally.sources.sequence_files import (
 from proteotally.sources.store import UnitStore
 from proteotally.workspace import stage
 
-# What ends the isolate's name in the name of a sequence file.
-NAME_ENDS = {ASSEMBLED: r"\.", READS: r"[._]"}
+# The names of each source's sequence files. The group is the isolate.
+FILE_NAMES = {ASSEMBLED: r"([^.]*).*", READS: r"([^._]*).*\d\.fastq(?:\.gz)?"}
+
+# Progress is kept after this many isolates. Each batch costs one pass over the protein database.
+ISOLATES_PER_BATCH = 100
 
 PROTEINS = {
     "file_name": "string",
@@ -49,8 +54,10 @@ INVALID_READS = {
 }
 
 
-def _isolate_of(file: SourceFile, source: str) -> str:
-    return re.split(NAME_ENDS[source], file.name)[0]
+def _isolate_of(file: SourceFile, source: str) -> str | None:
+    """The file's isolate, or None for another kind of file, such as a checksum."""
+    found = re.fullmatch(FILE_NAMES[source], file.name, re.DOTALL)
+    return found[1] if found else None
 
 
 def stage_proteins(spark: SparkSession, files: Sequence[SourceFile], output: str) -> DataFrame:
@@ -88,6 +95,7 @@ def study_isolates(
     top_x: float = DEFAULT_TOP_X,
     settings: SearchSettings = GAPLESS,
     name: str | None = None,
+    isolates_per_batch: int = ISOLATES_PER_BATCH,
 ) -> IsolateComparison:
     """Search the isolates' proteins and reads in the protein database, then compare the sources.
 
@@ -95,31 +103,30 @@ def study_isolates(
     from another aligner can be placed there as well.
     """
     check_top_x(top_x)
-    hit_folders = {source: f"{output}/hits/{source}" for source in (ASSEMBLED, READS)}
-    database = None
+    database = cache(lambda: prepare_database(read_cluster_sequences(spark, protein_database)))
+    hit_folders = []
     for source, folder, stage_sequences, search in (
         (ASSEMBLED, assembled_folder, stage_proteins, search_proteins),
         (READS, reads_folder, stage_reads, search_reads),
     ):
-        HadoopPath(spark, hit_folders[source]).make_folder()
-        files = _unsearched_files(spark, folder, hit_folders[source], source)
-        if not files:
-            continue
-        database = database or prepare_database(read_cluster_sequences(spark, protein_database))
-        records = stage_sequences(spark, files, f"{output}/sequences/{source}")
-        isolates = {_isolate_of(file, source) for file in files}
-        hits = search(records, database, settings)
-        write_isolate_hits(hits, hit_folders[source], source, isolates)
-    return compare_isolates(
-        spark, *hit_folders.values(), mapping_file, output, top_x=top_x, name=name
-    )
-
-
-def _unsearched_files(
+        hit_folder = f"{output}/hits/{source}"
+        HadoopPath(spark, hit_folder).make_folder()
+        hit_folders.append(hit_folder)
+        unsearched = _unsearched_isolates(spark, folder, hit_folder, source)
+        for isolates in batched(unsearched, isolates_per_batch):
+            files = [file for isolate in isolates for file in unsearched[isolate]]
+            records = stage_sequences(spark, files, f"{output}/sequences/{source}")
+            write_isolate_hits(search(records, database(), settings), hit_folder, source, isolates)
+    return compare_isolates(spark, *hit_folders, mapping_file, output, top_x=top_x, name=name)
+
+
+def _unsearched_isolates(
     spark: SparkSession, folder: str, hit_folder: str, source: str
-) -> list[SourceFile]:
-    return [
-        file
-        for file in list_files(spark, folder)
-        if not HadoopPath(spark, isolate_file_path(hit_folder, _isolate_of(file, source))).exists()
-    ]
+) -> dict[str, list[SourceFile]]:
+    """The sequence files of each isolate that has no hit file yet."""
+    files: dict[str, list[SourceFile]] = {}
+    for file in list_files(spark, folder):
+        isolate = _isolate_of(file, source)
+        if isolate and not HadoopPath(spark, isolate_file_path(hit_folder, isolate)).exists():
+            files.setdefault(isolate, []).append(file)
+    return files

@@ -31,6 +31,10 @@ class HadoopPath:
         children = self._files.listStatus(self._path) if self.exists() else []
         return [child.getPath().getName() for child in children if child.isDirectory()]
 
+    def matches(self) -> list[str]:
+        """The existing paths that this one matches as a glob."""
+        return [found.getPath().toString() for found in self._files.globStatus(self._path) or []]
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -80,10 +84,19 @@ class SourceFile:
 
 
 def list_files(spark: SparkSession, location: str) -> list[SourceFile]:
-    """The visible, nonempty files in a folder tree or matching a glob. No content is read."""
+    """The visible, nonempty files in a folder tree or matching a glob. No content is read.
+
+    A glob may match nothing so far, but the folder in which it starts must exist.
+    """
+    roots = HadoopPath(spark, location).matches()
+    if not roots:
+        fixed_part = re.sub(r"[^/]*[*?].*", "", location) or "."
+        if not HadoopPath(spark, fixed_part).matches():
+            raise FileNotFoundError(f"{fixed_part} does not exist")
+        return []
     listing = (
         spark.read.format("binaryFile")
-        .load(location, recursiveFileLookup=True)
+        .load([escape_glob(root) for root in roots], recursiveFileLookup=True)
         .selectExpr("path", "_metadata.file_path", "length", "unix_millis(modificationTime)")
     )
     return [SourceFile(*row) for row in sorted(listing.collect())]

@@ -85,6 +85,7 @@ def test_study_from_sequences_equals_brute_force_and_searches_once(
             files[row["file_name"]].append(row["line"])
         for name, lines in files.items():
             write_lines(tmp_path / table / name, lines)
+    write_lines(tmp_path / "fastq_lines/checksums.txt", ["not a mate file"])
     proteins = pq.read_table(f"{awkward_study}/cluster_sequences.parquet").to_pylist()
     write_lines(
         tmp_path / "db.fasta.gz", [">{sseqid} n=1\n{residues}".format(**p) for p in proteins]
@@ -99,6 +100,7 @@ def test_study_from_sequences_equals_brute_force_and_searches_once(
         comparison.abundance.read(), brute_force.abundance_from_sequences(awkward_study)
     )
     assert (tmp_path / "out/hits/reads/whole.tsv").read_text() == READS_HEADER + "\n"
+    assert not (tmp_path / "out/hits/reads/checksums.tsv").exists()
     before = data_files(tmp_path / "out")
     monkeypatch.setattr(isolate_study, "prepare_database", None)
     isolate_study.study_isolates(spark, *paths)

@@ -19,6 +19,7 @@ from proteotally.sources.hit_files import (
     find_isolate_files,
     find_sample_files,
     read_isolate_hits,
+    read_sample_hits,
     write_isolate_hits,
 )
 from proteotally.sources.store import Ledger, UnitStore
@@ -59,6 +60,24 @@ def test_sample_ids_come_from_the_pattern(spark, tmp_path):
         find_sample_files(spark, pattern)
 
 
+def test_a_landing_folder_may_be_empty_but_must_exist(spark, tmp_path):
+    assert find_sample_files(spark, f"{tmp_path}/{{sample}}.tsv") == {}
+    with pytest.raises(FileNotFoundError, match="mistyped"):
+        find_sample_files(spark, f"{tmp_path}/mistyped/{{sample}}.tsv")
+
+
+def test_sample_hits_are_typed_and_a_malformed_line_is_named(spark, tmp_path):
+    pattern = f"{tmp_path}/{{sample}}.tsv.zst"
+    write_lines(tmp_path / "007.tsv.zst", ["r1\tA\t18.9", "", "r2\t*" + "\t-1" * 10])
+    hits = read_sample_hits(spark, pattern)
+    assert rows(hits, "sample_id", "bitscore", "mapped") == [
+        ("007", -1, False), ("007", 18.9, True)
+    ]
+    write_lines(tmp_path / "7.tsv.zst", ["r1\tA\t18,9"])
+    with pytest.raises(PySparkException, match="7.tsv.zst: bad_double"):
+        read_sample_hits(spark, pattern).count()
+
+
 @pytest.mark.parametrize("header", ["q\tA\t0.1\t50", "qseqid\tqstrand\tsseqid\tevalue\tbitscore"])
 def test_an_isolate_file_with_the_wrong_header_is_refused(spark, tmp_path, header):
     write_lines(tmp_path / "i1.tsv", [header])
