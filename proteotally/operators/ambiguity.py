@@ -80,4 +80,4 @@ def indistinguishable_groups(hits: DataFrame, top_x: float = DEFAULT_TOP_X) -> D
         F.count("*").alias("group_size"),
         F.sum("n_reads").alias("group_reads"),
     )
-    return clusters.join(groups, "component").drop("component", "n_reads")
+    return clusters.join(stage(groups), "component").drop("component", "n_reads")

@@ -1,8 +1,8 @@
 """Abundance in every sample, looked up by function, clade or protein family.
 
-Each lookup first narrows the mapping to the answering clusters and only then touches the
-abundance table. No join is hinted: a common term can select much of the mapping, so broadcasting
-is left to adaptive execution, which knows the actual size.
+Each lookup first narrows the mapping to the answering clusters and stages them, so that Spark knows
+their size before it touches the abundance table. Usually they are few and are broadcast, and the
+abundance is scanned without a shuffle. A term that selects much of the mapping gets a shuffle join.
 """
 
 from pyspark.sql import DataFrame
@@ -32,7 +32,7 @@ def _with_term(mapping: DataFrame, term: str) -> DataFrame:
 
 
 def _abundance_of(abundance: DataFrame, members: DataFrame) -> DataFrame:
-    found = abundance.join(clusters_of(members), "sseqid")
+    found = abundance.join(stage(clusters_of(members)), "sseqid")
     return found.selectExpr(*SAMPLE_ABUNDANCE, "sseqid AS uniref90")
 
 
@@ -59,7 +59,7 @@ def by_clade(
 ) -> DataFrame:
     """The abundance of clusters with a member under ``taxon``, and how many of the members are."""
     inside = taxa_under(lineages, taxon).withColumn("inside", F.lit(True))
-    clusters = (
+    clusters = stage(
         mapping.join(inside, "ncbi_taxon", "left")
         .groupBy("sseqid")
         .agg(F.count("*").alias("n_members"), F.count("inside").alias("n_members_in_taxon"))
@@ -93,9 +93,9 @@ def members_by_family(
 
 def hits_of_family(weighted_hits: DataFrame, mapping: DataFrame, family: str) -> DataFrame:
     """The weighted hits on a family's clusters, with each cluster's genes and number of taxa."""
-    clusters = clusters_of(mapping.where(F.col("uniref50") == family))
+    clusters = stage(clusters_of(mapping.where(F.col("uniref50") == family)))
     hit = ["sample_id", "qseqid", "sseqid", "pident", "sstart", "send", "bitscore", "proportion"]
-    described = genes_and_taxa(mapping.join(clusters, "sseqid"))
+    described = stage(genes_and_taxa(mapping.join(clusters, "sseqid")))
     return weighted_hits.join(described, "sseqid").select(*hit, "gene_ids", "n_taxa")
 
 
@@ -148,7 +148,7 @@ def answer_requests(
     abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """The union of many single lookups, labelled by request, in one pass over each table."""
-    answers = abundance.join(answering_clusters(mapping, lineages, requests), "sseqid")
+    answers = abundance.join(stage(answering_clusters(mapping, lineages, requests)), "sseqid")
     return answers.select("request_id", *SAMPLE_ABUNDANCE)
 
 

@@ -40,7 +40,7 @@ def _examples(weighted_hits: DataFrame) -> DataFrame:
             F.expr(f"avg(perc) {of_reads} AS mean_perc"),
         )
     )
-    isolates = (
+    isolates = stage(
         clusters.groupBy("isolate")
         .agg(
             F.avg("read_abundance").alias("mean_abundance"), F.max("in_assembly").alias("assembled")

@@ -1,6 +1,6 @@
 """Sample abundance rolled up to functions, families and clades, and compared across samples.
 
-The profiles read ``abundance`` more than once, so pass them a stored or staged table.
+Most of these read ``abundance`` more than once, so pass them a stored or staged table.
 """
 
 from pyspark.sql import DataFrame
@@ -111,4 +111,4 @@ def composition_similarity(abundance: DataFrame) -> DataFrame:
     shares = abundance.join(sample_totals(abundance), "sample_id").selectExpr(
         "sample_id AS name", "sseqid AS feature", f"{WEIGHT} / total_weight AS value"
     )
-    return overlaps(stage(shares)).toDF("sample_a", "sample_b", "n_shared", "similarity")
+    return overlaps(shares).toDF("sample_a", "sample_b", "n_shared", "similarity")

@@ -78,7 +78,7 @@ def similar_samples(abundance: DataFrame, min_jaccard: float = 0.35) -> DataFram
     smaller sample's sketch reaches to higher hashes, so the share of the larger one's sketch
     that it contains estimates their intersection. Samples no larger than a sketch compare exactly.
     """
-    sizes = abundance.groupBy("sample_id").agg(F.count("*").alias("size"))
+    sizes = stage(abundance.groupBy("sample_id").agg(F.count("*").alias("size")))
     sketches = stage(
         abundance.join(sizes, "sample_id")
         .where(uniform_hash("sseqid") * F.col("size") < SKETCH_CLUSTERS)

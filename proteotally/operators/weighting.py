@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from proteotally.functions.scores import DEFAULT_TOP_X, is_mapped, is_near_best, is_usable
 from proteotally.operators.skew import Attach, GroupLogic, per_group
 from proteotally.schemas import ASSEMBLED, ISOLATE, ISOLATE_HITS, READS, SAMPLE
+from proteotally.workspace import stage
 
 
 def exclude_samples(rows: DataFrame, excluded: Iterable[str | None]) -> DataFrame:
@@ -100,5 +101,10 @@ def isolate_abundance(hits: DataFrame, top_x: float = DEFAULT_TOP_X) -> DataFram
 
 
 def sample_totals(abundance: DataFrame) -> DataFrame:
-    """Each sample's ``total_weight``, which equals its number of reads with a kept hit."""
-    return abundance.groupBy(*SAMPLE).agg(F.sum("sseqid_proportion_sum").alias("total_weight"))
+    """Each sample's ``total_weight``, which equals its number of reads with a kept hit.
+
+    The totals are staged, so a join with them is planned by their true size and does not gather a
+    deep sample's rows in one task.
+    """
+    total = F.sum("sseqid_proportion_sum").alias("total_weight")
+    return stage(abundance.groupBy(*SAMPLE).agg(total))

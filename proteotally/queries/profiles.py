@@ -44,12 +44,12 @@ def cluster_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Bray-Curtis similarity of all samples that have a cluster in common."""
-    return profiles.composition_similarity(Study(spark, data_dir).sample_abundance())
+    return profiles.composition_similarity(stage(Study(spark, data_dir).sample_abundance()))
 
 
 def approx_similar_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples whose clusters overlap enough to be replicates, swaps or cross-contamination."""
-    return sketches.similar_samples(Study(spark, data_dir).sample_abundance())
+    return sketches.similar_samples(stage(Study(spark, data_dir).sample_abundance()))
 
 
 def sample_go_ordination(spark: SparkSession, data_dir: str) -> DataFrame:

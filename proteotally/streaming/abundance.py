@@ -32,6 +32,7 @@ class AbundanceLog:
         self._top_x = top_x
         keys = dict.fromkeys(unit, "string")
         self._hits = BatchLog(spark, f"{folder}/seen_hits", keys | SHORT_HIT_FIELDS)
+        self._reads = BatchLog(spark, f"{folder}/touched_reads", keys | {"qseqid": "string"})
         self._changes = BatchLog(spark, f"{folder}/abundance_changes", keys | ABUNDANCE)
 
     def add(self, hits: DataFrame, batch: int) -> tuple[list[Unit], DataFrame]:
@@ -39,10 +40,11 @@ class AbundanceLog:
         read = [*self._unit, "qseqid"]
         usable = hits.where(is_usable(hits.columns))
         arrived = self._hits.write(batch, usable.sortWithinPartitions(*read))
-        units = units_of(arrived, self._unit)
+        reads = self._reads.write(batch, arrived.select(*read).distinct())
+        units = units_of(reads, self._unit)
         touched = in_units(self._unit, units)
         earlier = self._hits.read().where(touched).where(f"batch < {batch}")
-        affected = arrived.unionByName(earlier.join(arrived.select(*read).distinct(), read))
+        affected = arrived.unionByName(earlier.join(reads, read, "left_semi"))
         changes = self._difference(affected, batch)
         self._changes.write(batch, changes.sortWithinPartitions(*self._unit))
         abundance = (

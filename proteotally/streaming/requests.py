@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from proteotally.operators.lookups import ANSWER_SUMMARY, answer_requests, summarize_answers
+from proteotally.operators.lookups import ANSWER_SUMMARY, answering_clusters, summarize_answers
 from proteotally.schemas import STUDY_TABLES
 from proteotally.session import session_settings
 from proteotally.streaming.batches import BatchLog, start
 
+ANSWERING_CLUSTERS = {"request_id": "bigint", "sseqid": "string"}
+
 # Every batch commits every state partition, and the session's own number is sized for hits.
 STATE_PARTITIONS = 8
 
@@ -21,9 +23,12 @@ class LookupDesk:
 
     def __init__(self, abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, output: str):
         spark = abundance.sparkSession
-        self._tables = (abundance, mapping, lineages)
+        self._abundance = abundance
+        self._mapping = mapping
+        self._lineages = lineages
         self._output = output
         self._requests = BatchLog(spark, f"{output}/requests", STUDY_TABLES["lookup_requests"])
+        self._clusters = BatchLog(spark, f"{output}/answering_clusters", ANSWERING_CLUSTERS)
         self.answers = BatchLog(spark, f"{output}/answers", ANSWER_SUMMARY)
 
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -34,5 +39,6 @@ class LookupDesk:
 
     def handle_batch(self, requests: DataFrame, batch: int) -> None:
         requests = self._requests.write(batch, requests)
-        found = answer_requests(*self._tables, requests)
+        clusters = answering_clusters(self._mapping, self._lineages, requests)
+        found = self._abundance.join(self._clusters.write(batch, clusters), "sseqid")
         self.answers.write(batch, summarize_answers(found, requests))

@@ -28,8 +28,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared Parquet and continue from there.
 
-    This cuts the lineage, survives the loss of executors, freezes generated ids and gives the
-    optimizer true sizes. The files are removed when the application ends.
+    This cuts the lineage, survives the loss of executors and freezes generated ids. It also lets
+    Spark plan a join by the table's true size and split the join's skewed keys, which it cannot do
+    directly after an aggregation. The files are removed when the application ends.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")

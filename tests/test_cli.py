@@ -1,5 +1,8 @@
 """The command line, from hit files to lookups and traced isolates."""
 
+import re
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -49,3 +52,9 @@ def test_a_mistake_is_reported_in_one_line(run, tmp_path, capsys):
         run("lookup", tmp_path, "--term", "GO:1")
     assert stopped.value.code == 1
     assert capsys.readouterr().err.endswith("holds no table protein_abundance\n")
+
+
+def test_the_guide_lists_exactly_the_analyses():
+    guide = (Path(__file__).parents[1] / "docs" / "analyses.md").read_text()
+    listed = re.findall(r"^\| `(\w+)` \|", guide[guide.index("| Analysis |") :], re.MULTILINE)
+    assert sorted(listed) == sorted(cli.ANALYSES)

@@ -54,6 +54,19 @@ def test_the_database_answers_lookups_and_a_rerun_rewrites_nothing(build, tmp_pa
     assert rows(build(top_x=100, excluded=["7", None]).abundance()) == [("007", "B", 1, 1.0)]
 
 
+def test_a_selective_lookup_does_not_shuffle_the_abundance(spark, capsys):
+    abundance = spark.range(10**12).selectExpr(
+        "'s' AS sample_id",
+        "string(id) AS sseqid",
+        "1 AS sseqid_count",
+        "1 AS sseqid_proportion_sum",
+    )
+    mapping = spark.range(2_000_000).selectExpr("string(id) AS sseqid", "array(string(id)) AS go")
+    lookups.by_term(abundance, mapping, "7").explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
 def test_a_malformed_file_fails_only_its_sample_until_it_is_repaired(spark, build, tmp_path):
     write_lines(tmp_path / "in/7.tsv.zst", ["r1\tA\t5", "r2\tA\tNaN"])
     with pytest.raises(
