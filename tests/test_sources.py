@@ -101,6 +101,8 @@ def test_hit_files_round_trip_across_volumes(spark, tmp_path):
     assert len(files) == 4
     assert (tmp_path / "none.tsv").read_text() == "qseqid\tsseqid\tevalue\tbitscore\n"
     assert_same_table(found, hits.select(found.columns))
+    volume = next((tmp_path / "volume-1").glob("*.tsv")).read_text().splitlines()
+    assert [line.split("\t")[0] for line in volume] == ["qseqid", *map(str, range(10, 20))]
 
 
 def test_tsv_export_keeps_awkward_text(spark, tmp_path):
@@ -123,6 +125,15 @@ def test_a_store_replaces_and_empties_only_the_named_units(spark, tmp_path):
     assert data_files(tmp_path / "a store" / "unit=007") == untouched
 
 
+def test_a_unit_cut_into_several_files_stays_in_order(spark, tmp_path):
+    scrambled = spark.range(3_000).selectExpr("string(id % 2) AS unit", "int(id * 7 % 3000) AS n")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        UnitStore(spark, str(tmp_path), ["unit"], COUNTS).replace(scrambled, order_by=["n"])
+    parts = sorted((tmp_path / "unit=0").glob("part-*"))
+    stored = [n for part in parts for n in pq.ParquetFile(part).read()["n"].to_pylist()]
+    assert len(parts) > 1 and stored == list(range(0, 3_000, 2))
+
+
 def test_a_store_refuses_a_folder_with_other_files(spark, tmp_path):
     write_lines(tmp_path / "unit=a" / "precious.txt", ["keep me"])
     with pytest.raises(FileExistsError):
