@@ -16,25 +16,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proteotally.functions.kernels import ship_with_tasks
-from proteotally.workspace import stage
+from proteotally.workspace import release, stage
 
 ship_with_tasks(__name__)
 
 # Arrow batches hold 10,000 edges unless configured otherwise.
 BATCHES_PER_CHUNK = 200
+# The more edges a task sees, the more it contracts and the fewer passes are needed.
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``vertex, component`` for the vertices of two-column text ``edges`` that have a neighbour.
+    """``vertex, component`` for the vertices of two-column ``edges`` that have a neighbour.
 
-    A component is labelled by one of its vertices.
+    Vertices are text or numbers. A component is labelled by one of its vertices.
     """
-    edges = edges.toDF("one", "other").where("one != other")
+    edges = stage(edges.toDF("one", "other").where("one != other"))
+    n_edges = edges.count()
     moves = []
     for seed in count():
-        moves.append(stage(_contract(edges, seed)))
-        edges = stage(_rename(edges, moves[-1]))
-        if edges.isEmpty():
+        moves.append(stage(_contract(edges, n_edges, seed)))
+        superseded, edges = edges, stage(_rename(edges, moves[-1]))
+        release(superseded)
+        if not (n_edges := edges.count()):
             break
     labels = moves.pop()
     for earlier in reversed(moves):
@@ -43,16 +47,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels.toDF("vertex", "component")
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, n_edges: int, seed: int) -> DataFrame:
+    kind = edges.schema["one"].dataType.simpleString()
     return (
         edges.selectExpr("stack(2, one, other, other, one) AS (one, other)")
         .hint("rebalance", "one")
+        .coalesce(n_edges // EDGES_PER_TASK + 1)
         .selectExpr(
             "*",
             f"xxhash64({seed}, one) AS one_priority",
             f"xxhash64({seed}, other) AS other_priority",
         )
-        .mapInArrow(_local_roots, "vertex string, target string, priority bigint")
+        .mapInArrow(_local_roots, f"vertex {kind}, target {kind}, priority bigint")
         .groupBy("vertex")
         .agg(F.min_by("target", "priority").alias("target"))
     )
@@ -77,7 +83,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         priority[codes] = np.append(edges["one_priority"], edges["other_priority"])
         by_priority = np.argsort(priority)
         one, other = np.split(np.argsort(by_priority)[codes], 2)
-        root = by_priority[_lowest_connected(one, other, len(priority))]
+        root = by_priority[lowest_connected(one, other, len(priority))]
         yield pa.record_batch(
             {
                 "vertex": ends.dictionary.take(by_priority),
@@ -87,7 +93,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _lowest_connected(one: np.ndarray, other: np.ndarray, n_vertices: int) -> np.ndarray:
+def lowest_connected(one: np.ndarray, other: np.ndarray, n_vertices: int) -> np.ndarray:
     """For each vertex number, the lowest number that the edges connect it with."""
     root = np.arange(n_vertices)
     while (apart := root[one] != root[other]).any():

@@ -62,6 +62,11 @@ class HadoopPath:
         """Drop a scratch folder that this application has just made when the application ends."""
         self._files.deleteOnExit(self._path)
 
+    def remove_scratch(self) -> None:
+        """Drop now what :meth:`remove_at_exit` would drop later, and nothing else."""
+        if self._files.cancelDeleteOnExit(self._path):
+            self._files.delete(self._path, True)
+
 
 @dataclass(frozen=True)
 class SourceFile:

@@ -2,11 +2,14 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.sources.filesystem import HadoopPath
 
+_STAGED: WeakKeyDictionary[DataFrame, HadoopPath] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share. Only a local session may leave it unset."""
@@ -30,10 +33,19 @@ def stage(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and freezes generated ids. It also lets
     Spark plan a join by the table's true size and split the join's skewed keys, which it cannot do
-    directly after an aggregation. The files are removed when the application ends.
+    directly after an aggregation. The files last until :func:`release` or the application's end.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
-    HadoopPath(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _STAGED[staged] = HadoopPath(spark, path)
+    _STAGED[staged].remove_at_exit()
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files of tables that :func:`stage` returned. Any other table is left alone."""
+    for table in tables:
+        if table in _STAGED:
+            _STAGED.pop(table).remove_scratch()

@@ -1,11 +1,12 @@
 """Intermediate tables go to the shared folder, and never to a local one on a cluster."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
 from proteotally.session import session_settings
-from proteotally.workspace import shared_folder, stage
+from proteotally.workspace import release, shared_folder, stage
 
 
 def test_staged_tables_lie_in_the_configured_folder(spark):
@@ -13,6 +14,15 @@ def test_staged_tables_lie_in_the_configured_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_release_frees_staged_tables_only(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    staged, own = stage(spark.range(3)), spark.read.parquet(str(tmp_path / "own"))
+    files = [Path(name.removeprefix("file:")) for name in staged.inputFiles()]
+    release(staged, own)
+    assert not any(file.exists() for file in files)
+    assert own.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     cluster = Mock(**{"conf.get.return_value": None, "sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
