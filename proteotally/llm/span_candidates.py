@@ -11,8 +11,8 @@ from proteotally.llm.models import FEATURE_LEVELS
 BASE_KINDS = ("email", "ip", "card", "phone")
 JUDGED_KINDS = ("mailbox", "host", "account", "telephone", "ssn", "secret")
 
-# Every span needs one of these nearby, so a text without any is not searched.
-TRIGGER = r"[0-9@=]|:.|[A-Z_-]{2}[\w-]{8}|[a-z][A-Z]|(?i:[\[({]at[\])}]|[ \[({]dot[ \])}])"
+# Every span has one of these in or before it, so a text without any is not searched.
+TRIGGER = r"[0-9@=]|:.|[A-Z]{2}[\w-]{14}|(?i:[\[({]at[\])}]|[ \[({]dot[ \])}])"
 
 LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
@@ -24,15 +24,15 @@ NUMBER = re.compile(r"(?<![\w+])\+?(?:\([0-9]{1,5}\)-?[0-9]*+|[0-9]++)(?:[./-][0
 NUMBERS_PER_SPAN = 6
 DIGITS_OF_KIND = {"telephone": range(7, 16), "ssn": range(9, 10), "account": range(12, 20)}
 
-_AT = r"(?: ?[\[({]at[\])}] ?| at | ?@ ?)"
-_DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
+_DOT = r"(?: ?[\[({]dot[\])}] ?| dot )"
+_AT = rf"(?: ?[\[({{]at[\])}}] ?| ?@ ?| at (?=[\w-]++{_DOT}))"
 GENERATORS = [
-    ("mailbox", rf"(?i)(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}[\w-]++(?:{_DOT}[\w-]++){{1,4}})"),
+    ("mailbox", rf"(?i)(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}[\w-]++(?:(?:\.|{_DOT})[\w-]++)++)"),
     ("host", r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?![\w:])"),
     ("host", r"(?<![0-9])([0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\.)[0-9]{1,3}){3})(?![0-9])"),
     ("account", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
     ("secret", r"""[=:] ?["']?([^\s"',;=:]{6,}+)"""),
-    ("secret", r"(?<![\w+/-])(?![A-Z]?[a-z]*+(?![\w-]))([A-Za-z0-9_+/-]{16,}+)(?!\w)"),
+    ("secret", r"(?a)(?<![\w-])(?=[A-Z]{2}|[A-Za-z_-]*+[0-9])([\w-]{16,}+)"),
 ]
 PATTERNS = [(kind, re.compile(pattern)) for kind, pattern in GENERATORS]
 
@@ -66,9 +66,7 @@ CUES = [
 ]
 CONTEXT_CHARACTERS = 28
 DIGITS = re.compile("[0-9]+")
-TO_SHAPE = str.maketrans(
-    string.digits + string.ascii_letters, "9" * 10 + "a" * 26 + "A" * 26
-)
+TO_SHAPE = str.maketrans(string.digits + string.ascii_letters, "9" * 10 + "a" * 26 + "A" * 26)
 
 
 class Span(NamedTuple):

@@ -84,13 +84,14 @@ RECIPES = [
         "{h40}", "{h32}", "{h18}", "{h8}-{h4}-{h4}-{h4}-{h12}", "{h2}:{h2}:{h2}:{h2}:{h2}:{h2}",
     ]),
     (None, SET + NOTHING * 7, [
-        "{w}{w}", "{w}_{w}_{w}_{w}", "{u16}", "{u20}", "{u18}", "{u24}", "{w}-{w}-{w}-20{s2}",
+        "{w}{w}", "{w}_{w}_{w}_{w}", "{w}-{w}-{w}-20{s2}", "{u6}_{u4}_{u7}",
         "{w}{u1}{w}{u1}{w}{u1}{w}", "https://{w}.com/{w}/{w}{d3}", "{w}{w}{d1}", "{u1}{w}{w}{w}{w}",
     ]),
     (None, ["the key point: ", "the secret is simple: ", "keywords: ", "a token gesture: "], [
         "{w}{w}", "{w}{w}.",
     ]),
-    (None, NOTHING, ["{w} at {w}.com", "{w} at {w}.{w}", "{w} @ {d2}.{d2}", "{w} at {d1}.{d2}"]),
+    (None, NOTHING, ["{w} at {w} dot {w}", "{w} @ {d2}.{d2}", "{d2} @ {d1}.{d2}"]),
+    (None, NOTHING, ["{u16}", "{u18}", "{u20}", "{u20}", "{u21}", "{u24}", "{u32}"]),
 ]
 
 
