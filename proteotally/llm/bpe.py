@@ -27,6 +27,7 @@ from proteotally.llm.tokens import byte_strings, cut, text_bytes
 PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The bytes with which the UTF-8 of a white space character can start.
 SPACE_STARTS = b" \t\n\v\f\r\x1c\x1d\x1e\x1f\xc2\xe1\xe2\xe3"
+IS_BREAK = bytes(byte in b" \n" for byte in range(256))
 SENTENCE_MARKS = ".,;:!?"
 
 N_BYTES = 256
@@ -121,11 +122,12 @@ class Encoder:
         self._pieces = pre_tokenizers.Split(Regex(PIECE), "isolated").pre_tokenize_str
 
     def encode_texts(self, texts: pa.Array) -> pa.ListArray:
-        """Cut before each space that leads a word, and encode each distinct segment once."""
+        """Cut before the space or line feed ahead of each word, and encode each segment once."""
         data, bounds = text_bytes(texts)
         starts_word = np.frombuffer(data.translate(self._starts_word) + b"\0", bool).copy()
         starts_word[bounds] = False
-        segments = cut(data, bounds, (np.frombuffer(data, np.uint8) == ord(" ")) & starts_word[1:])
+        is_break = np.frombuffer(data.translate(IS_BREAK), bool)
+        segments = cut(data, bounds, is_break & starts_word[1:])
         known = self.tables["known_segments"]
         if len(known) > REMEMBERED:
             known.clear()
@@ -167,25 +169,27 @@ class Encoder:
         return pairs.setdefault(left << 32 | right, fits)
 
     def _encode_segment(self, segment: bytes) -> bytes:
-        text = segment.decode()
-        word = text.rstrip(SENTENCE_MARKS)
-        if word.removeprefix(" ").isalpha() and not self._added.search(text):
-            ids = self.encode_piece(word.encode())
-            if word != text:
-                ids += self.encode_piece(text[len(word) :].encode())
+        """A segment's ids as packed integers. Each of its pieces is a segment in its own right."""
+        text, known = segment.decode(), self.tables["known_segments"]
+        if text in self.tables["added"]:
+            packed = array("i", [self.tables["added"][text]]).tobytes()
+        elif len(pieces := self._split(text)) == 1:
+            packed = array("i", self.encode_piece(segment)).tobytes()
         else:
-            ids = []
-            for number, part in enumerate(self._added.split(text)):
-                if number % 2:
-                    ids.append(self.tables["added"][part])
-                    continue
-                for piece, _ in self._pieces(part):
-                    ids += self.encode_piece(piece.encode())
-        packed = array("i", ids).tobytes()
+            parts = map(str.encode, pieces)
+            packed = b"".join([known.get(part) or self._encode_segment(part) for part in parts])
         if len(segment) <= REMEMBERED_BYTES:
-            self.tables["known_segments"][segment] = packed
+            known[segment] = packed
         return packed
 
+    def _split(self, text: str) -> list[str]:
+        if self._added.search(text):
+            return list(filter(None, self._added.split(text)))
+        word = text.rstrip(SENTENCE_MARKS)
+        if word.removeprefix(" ").isalpha():
+            return [text] if word == text else [word, text[len(word) :]]
+        return [piece for piece, _ in self._pieces(text)]
+
 
 def decode_lists(lists: pa.Array, spellings: tuple[bytes, np.ndarray]) -> pa.Array:
     """Gather the tokens' bytes through the offset table, whose last entry is empty."""
