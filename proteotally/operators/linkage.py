@@ -2,15 +2,18 @@
 
 A group is named after its smallest member. The two closest groups merge first; distances compare
 at 6 places, and ties go to the smallest names. Average linkage never brings a merged group nearer
-to a third than its nearer part was, so all mutual nearest neighbours can merge at once (Murtagh,
-1983). Passes of joins do that while an axis has more than ``TASK_GROUPS`` groups. The top of each
-tree, where merges depend on each other one by one and the distance matrix is known to be small,
-is then finished within a task.
+to a third than its nearer part was, so mutual nearest neighbours merge whatever happens elsewhere
+(Murtagh, 1983).
+
+The distance matrix is a table with one row per group. Each pass deals the rows into bounded blocks,
+keeping neighbours together, and every block makes all the merges that its own rows prove, one upon
+another (Dhulipala et al., 2023). The matching columns are then folded without a shuffle. Only an
+outline of three numbers per group is collected, to plan the next pass.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,205 +22,243 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from proteotally.functions.kernels import ship_with_tasks
-from proteotally.workspace import stage
+from proteotally.session import parallelism
+from proteotally.workspace import release, stage
 
 ship_with_tasks(__name__)
 
-# The distance matrix of this many groups takes 288 MB.
-TASK_GROUPS = 6_000
-
+BLOCK_GROUPS = 256
+BLOCK_DISTANCES = 4_000_000
 STEPS_PER_UNIT = 1e6
-MERGE_COLUMNS = ("axis", "left_name", "right_name", "height", "n_leaves")
-TOP_SCHEMA = (
-    "axis string, left_name string, right_name string, height double, n_leaves bigint,"
-    " position bigint"
-)
+
+# A group's number is its column: its place in name order among the groups that are left.
+ROW = "axis string, name string, number bigint, size bigint, distances array<double>"
+# What a pass did to a group. It ended up ``offset`` leaves into the group ``root``.
+FATE = "root bigint, root_name string, offset bigint, left_name string, height double"
 
 
 @dataclass(frozen=True)
 class Dendrograms:
-    """One tree per axis: the merges of each parallel pass, and the top of the trees."""
+    """One tree per axis: its root, and the groups that each pass absorbed."""
 
+    roots: DataFrame
     passes: Sequence[DataFrame]
-    top: DataFrame
 
     def merges(self) -> DataFrame:
         """One row per merge: the smaller and larger group name, their distance and joint size."""
-        parts = [*self.passes, self.top.where("left_name IS NOT NULL")]
-        return reduce(DataFrame.union, [part.select(*MERGE_COLUMNS) for part in parts])
+        return reduce(DataFrame.unionByName, self.passes).selectExpr(
+            "axis", "left_name", "name AS right_name", "height", "size AS n_leaves"
+        )
 
     def leaf_positions(self) -> DataFrame:
         """``axis, name, position``: the leaf order when each merge puts its left group first."""
-        positions = self.top.selectExpr("axis", "right_name AS name", "position")
-        for merges in reversed(self.passes):
-            starts = positions.withColumnRenamed("name", "left_name")
-            absorbed = merges.join(starts, ["axis", "left_name"]).selectExpr(
-                "axis", "right_name", "position + left_size"
-            )
-            positions = stage(positions.union(absorbed))
+        positions = self.roots.selectExpr("axis", "name", "0L AS position")
+        for absorbed in reversed(self.passes):
+            starts = positions.withColumnRenamed("name", "root_name")
+            placed = absorbed.join(starts, ["axis", "root_name"])
+            superseded = positions
+            positions = stage(positions.union(placed.selectExpr("axis", "name", "position + offset")))
+            release(superseded)
         return positions
 
 
+@dataclass(frozen=True)
+class _Outline:
+    """Each group's size, its nearest group and the steps to that one, by number."""
+
+    sizes: np.ndarray
+    nearest: np.ndarray
+    steps: np.ndarray
+
+    def closest_pair(self) -> list[int]:
+        first = self.steps.argmin()
+        return sorted([first, self.nearest[first]])
+
+    def blocks(self) -> np.ndarray:
+        """Line the groups up by the pair that their nearest neighbours lead to, and cut the line."""
+        n_groups, onward = len(self.sizes), self.nearest
+        for _ in range(n_groups.bit_length()):
+            onward = onward[onward]
+        core = np.minimum(onward, self.nearest[onward])
+        is_later = ~np.isin(np.arange(n_groups), self.closest_pair())
+        places = np.lexsort((self.steps, core, self.steps[core], is_later)).argsort()
+        return places // np.clip(BLOCK_DISTANCES // n_groups, 2, BLOCK_GROUPS)
+
+
 def average_linkage(leaves: DataFrame, distances: DataFrame) -> Dendrograms:
     """Cluster ``axis, name`` leaves, given ``axis, name_a, name_b, distance`` for all pairs."""
-    groups = leaves.selectExpr("axis", "name", "1L AS size")
-    pairs = distances.selectExpr("*", "1L AS n_pairs")
-    passes: list[DataFrame] = []
-    n_leaves = n_groups = _longest_axis(groups)
-    if n_groups > TASK_GROUPS:
-        pairs = stage(pairs)
-    while n_groups > TASK_GROUPS:
-        chosen = _mutual_neighbours(pairs, n_leaves) if passes else _equal_leaves(pairs)
-        merges = stage(_with_sizes(chosen, groups))
-        passes.append(merges)
-        groups = stage(_merge_groups(groups, merges))
-        pairs = stage(_merge_pairs(pairs, merges))
-        n_groups = _longest_axis(groups)
-    top = _triangle_rows(groups, pairs).groupBy("axis").applyInArrow(_finish_tree, TOP_SCHEMA)
-    return Dendrograms(passes, stage(top))
-
-
-def _longest_axis(groups: DataFrame) -> int:
-    return groups.groupBy("axis").count().agg(F.max("count")).first()[0] or 0
-
-
-def _equal_leaves(pairs: DataFrame) -> DataFrame:
-    """Merge all copies of a vector into the first, which would otherwise take a pass per copy."""
-    return (
-        pairs.where("distance = 0")
-        .groupBy("axis", F.col("name_b").alias("right_name"))
-        .agg(F.min("name_a").alias("left_name"), F.min("distance").alias("height"))
+    rows = _fold_columns(_distance_rows(leaves, distances), {})
+    outlines, passes = _outlines(rows), []
+    while not passes or any(len(outline.sizes) > 1 for outline in outlines.values()):
+        outcome = stage(_merge_blocks(rows, outlines)) if passes else _merge_copies(rows)
+        passes.append(stage(outcome.where("left_name IS NOT NULL").drop("distances")))
+        folds = {axis: (np.arange(len(it.sizes)), it.sizes) for axis, it in outlines.items()}
+        for axis, number, root in passes[-1].select("axis", "number", "root").collect():
+            folds[axis][0][number] = root
+        superseded, rows = rows, _fold_columns(outcome.where("left_name IS NULL"), folds)
+        release(superseded, outcome)
+        outlines = _outlines(rows)
+    return Dendrograms(rows, passes)
+
+
+def _steps(distances: np.ndarray) -> np.ndarray:
+    return np.floor(distances * STEPS_PER_UNIT + 0.5)
+
+
+def _distance_rows(leaves: DataFrame, distances: DataFrame) -> DataFrame:
+    cells = distances.selectExpr(
+        "axis", "stack(2, name_a, name_b, name_b, name_a) AS (name, other)", "distance"
+    ).union(leaves.selectExpr("axis", "name", "name", "0D"))
+    return cells.groupBy("axis", "name").agg(
+        F.expr("count_if(other < name) AS number"),
+        F.sort_array(F.collect_list(F.struct("other", "distance")))["distance"].alias("distances"),
     )
 
 
-def _mutual_neighbours(pairs: DataFrame, n_leaves: int) -> DataFrame:
-    """The pairs that are sure to merge with each other, whatever else merges before them.
-
-    A group's choice is contested if a smaller name is so nearly as close that later averaging
-    could turn it into a tie. Contested pairs wait, unless they are the closest of their axis.
-    """
-    directed = pairs.selectExpr(
-        "axis",
-        "stack(2, name_a, name_b, name_b, name_a) AS (name, other)",
-        "distance",
-        f"floor(distance * {STEPS_PER_UNIT} + 0.5) AS steps",
-    )
-    nearest = (
-        directed.groupBy("axis", "name")
-        .agg(F.expr("min(struct(steps AS least, other AS partner, distance AS height)) AS best"))
-        .select("axis", "name", "best.*")
-    )
-    choices = (
-        directed.join(nearest, ["axis", "name"])
-        .where(f"other <= partner AND steps <= least + {n_leaves}")
-        .groupBy(*nearest.columns)
-        .agg(F.expr("count(*) > 1 AS is_contested"))
-    )
-    mutual = (
-        choices.groupBy(
-            "axis",
-            F.least("name", "partner").alias("left_name"),
-            F.greatest("name", "partner").alias("right_name"),
-            "least",
-            "height",
+def _fold_columns(rows: DataFrame, folds: Mapping[str, tuple]) -> DataFrame:
+    """Average the columns that have one root, by their sizes, and find each row's nearest."""
+    return stage(
+        rows.select("axis", "name", "number", "distances").mapInArrow(
+            partial(_fold, folds=folds), f"{ROW}, nearest bigint, height double"
         )
-        .agg(F.count("*").alias("votes"), F.max("is_contested").alias("is_contested"))
-        .where("votes = 2")
-        .selectExpr("*", "struct(least, left_name) AS turn")
-    )
-    first_turns = mutual.groupBy("axis").agg(F.min("turn").alias("first_turn"))
-    return (
-        mutual.join(first_turns, "axis")
-        .where("NOT is_contested OR turn = first_turn")
-        .select("axis", "left_name", "right_name", "height")
     )
 
 
-def _with_sizes(chosen: DataFrame, groups: DataFrame) -> DataFrame:
-    for side in ("left", "right"):
-        chosen = chosen.join(
-            groups.toDF("axis", f"{side}_name", f"{side}_size"), ["axis", f"{side}_name"]
-        )
-    so_far = Window.partitionBy("axis", "left_name").orderBy("right_name")
-    sized = chosen.withColumn("n_leaves", F.col("left_size") + F.sum("right_size").over(so_far))
-    return sized.selectExpr(*MERGE_COLUMNS, "n_leaves - right_size AS left_size")
+def _fold(
+    batches: Iterator[pa.RecordBatch], folds: Mapping[str, tuple]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for axis in batch["axis"].unique().to_pylist():
+            rows = batch.filter(pc.equal(batch["axis"], axis))
+            matrix, each = _matrix(rows), np.arange(len(rows))
+            columns = np.arange(matrix.shape[1])
+            roots, weights = folds.get(axis, (columns, np.ones_like(columns)))
+            renumbered = np.unique(roots, return_inverse=True)[1]
+            numbers, sizes = renumbered[rows["number"].to_numpy()], np.bincount(renumbered, weights)
+            shares = weights / sizes[renumbered]
+            matrix = np.array([np.bincount(renumbered, row * shares) for row in matrix])
+            matrix[each, numbers] = np.inf
+            nearest = _steps(matrix).argmin(axis=1)
+            yield pa.record_batch(
+                {
+                    "axis": rows["axis"],
+                    "name": rows["name"],
+                    "number": numbers,
+                    "size": sizes[numbers].astype(np.int64),
+                    "distances": _lists(matrix),
+                    "nearest": nearest,
+                    "height": matrix[each, nearest],
+                }
+            )
 
 
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    renames = merges.selectExpr("axis", f"right_name AS {column}", "left_name AS new_name")
-    joined = rows.join(renames, ["axis", column], "left")
-    return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
+def _outlines(rows: DataFrame) -> dict[str, _Outline]:
+    table = rows.select("axis", "number", "size", "nearest", "height").toArrow().to_pandas()
+    return {
+        axis: _Outline(own["size"].values, own["nearest"].values, _steps(own["height"].values))
+        for axis, own in table.sort_values("number").groupby("axis")
+    }
 
 
-def _merge_groups(groups: DataFrame, merges: DataFrame) -> DataFrame:
-    return _rename(groups, "name", merges).groupBy("axis", "name").agg(F.sum("size").alias("size"))
+def _merge_copies(rows: DataFrame) -> DataFrame:
+    """Merge all copies of a vector into the first, which blocks could only do a few at a time."""
+    is_copy = F.expr("height = 0 AND nearest < number")
+    firsts = rows.selectExpr("axis", "number AS nearest", "name AS left_name")
+    nth = F.row_number().over(Window.partitionBy("axis", "nearest").orderBy("number")).cast("bigint")
+    copies = rows.where(is_copy).drop("distances").join(firsts, ["axis", "nearest"])
+    fate = {"root": F.col("nearest"), "root_name": F.col("left_name"), "offset": nth, "size": nth + 1}
+    merged = copies.withColumns(fate).unionByName(rows.where(~is_copy), allowMissingColumns=True)
+    return merged.drop("nearest")
 
 
-def _merge_pairs(pairs: DataFrame, merges: DataFrame) -> DataFrame:
-    return (
-        _rename(_rename(pairs, "name_a", merges), "name_b", merges)
-        .where("name_a != name_b")
-        .groupBy(
-            "axis",
-            F.least("name_a", "name_b").alias("name_a"),
-            F.greatest("name_a", "name_b").alias("name_b"),
-        )
-        .agg(
-            F.expr("sum(distance * n_pairs) / sum(n_pairs) AS distance"),
-            F.sum("n_pairs").alias("n_pairs"),
-        )
+def _merge_blocks(rows: DataFrame, outlines: Mapping[str, _Outline]) -> DataFrame:
+    spark = rows.sparkSession
+    deal = pa.concat_tables(
+        pa.table({"number": np.arange(len(outline.sizes)), "block": outline.blocks()})
+        .append_column("axis", pa.repeat(axis, len(outline.sizes)))
+        for axis, outline in outlines.items()
     )
 
+    def merge(block: pa.Table) -> pa.Table:
+        return _merge_block(block.sort_by("number"), outlines[block["axis"][0].as_py()])
 
-def _triangle_rows(groups: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Give each group its ``distances`` to all later names, in name order, packed in parallel."""
-    in_order = F.sort_array(F.collect_list(F.struct("name_b", "distance")))
-    later = pairs.groupBy("axis", F.col("name_a").alias("name")).agg(
-        in_order["distance"].alias("distances")
+    return (
+        rows.join(spark.createDataFrame(deal), ["axis", "number"])
+        .repartition(parallelism(spark), "axis", "block")
+        .groupBy("axis", "block")
+        .applyInArrow(merge, f"{ROW}, {FATE}")
     )
-    return groups.join(later.hint("merge"), ["axis", "name"], "left")
-
-
-def _finish_tree(groups: pa.Table) -> pa.Table:
-    """Merge one axis's remaining groups. Each one's row says how it merged and where it lies."""
-    by_name = pc.sort_indices(groups["name"]).to_numpy()
-    names, n = groups["name"].take(by_name), len(groups)
-    size = groups["size"].to_numpy()[by_name]
-    distance = np.full((n, n), np.inf)
-    for group, row in enumerate(by_name[:-1].tolist()):
-        later = groups["distances"][row].values.to_numpy()
-        distance[group, group + 1 :] = distance[group + 1 :, group] = later
-
-    def steps(distances: np.ndarray) -> np.ndarray:
-        return np.floor(distances * STEPS_PER_UNIT + 0.5)
-
-    nearest = distance.min(axis=1)
-    parent, position = np.zeros((2, n), np.int64)
-    height, n_leaves = np.zeros(n), size.copy()
-    for _ in range(n - 1):
-        # ``nearest`` is a lower bound, since merging only moves groups apart; refresh it lazily.
-        while True:
-            left = steps(nearest).argmin()
-            bound, nearest[left] = nearest[left], distance[left].min()
-            if steps(nearest[left]) <= steps(bound):
-                break
-        left, right = sorted((left, steps(distance[left]).argmin()))
+
+
+def _merge_block(block: pa.Table, outline: _Outline) -> pa.Table:
+    """Merge rows while that is provably right. The rows returned keep their columns apart."""
+    numbers, each = block["number"].to_numpy(), np.arange(len(block))
+    rows, size = _matrix(block).copy(), block["size"].to_numpy().copy()
+    folded, steps = rows.copy(), _steps(rows)
+    parent, offset, height = each.copy(), np.zeros_like(each), np.zeros(len(block))
+
+    closest = outline.closest_pair()
+    holds_closest = len(block) > 1 and np.isin(closest, numbers).all()
+    pairs = [numbers.searchsorted(closest)] if holds_closest else []
+    while pairs := pairs or _sure_pairs(steps, numbers, outline.sizes.sum()):
+        left, right = pairs.pop()
+        kept, gone = numbers[left], numbers[right]
+        parent[right], offset[right], height[right] = left, size[left], folded[left, gone]
         joint = size[left] + size[right]
-        parent[right], position[right] = left, size[left]
-        height[right], n_leaves[right] = distance[left, right], joint
-        merged = (distance[left] * size[left] + distance[right] * size[right]) / joint
-        distance[left] = distance[:, left] = merged
-        distance[right] = distance[:, right] = nearest[right] = np.inf
-        size[left], nearest[left] = joint, merged.min()
-    for group in range(1, n):
-        position[group] += position[parent[group]]
+        for lines, one, other in ((rows, left, right), (folded, left, right), (folded.T, kept, gone)):
+            lines[one] = (lines[one] * size[left] + lines[other] * size[right]) / joint
+            lines[other] = np.inf
+        steps[[left, right]] = _steps(folded[[left, right]])
+        steps[:, [kept, gone]] = _steps(folded[:, [kept, gone]])
+        size[[left, right]] = joint
+
+    root = parent.copy()
+    for row in np.flatnonzero(parent != each):
+        root[row] = root[parent[row]]
+        offset[row] += offset[parent[row]]
     return pa.table(
         {
-            "axis": groups["axis"],
-            "left_name": names.take(pa.array(parent, mask=np.arange(n) == 0)),
-            "right_name": names,
+            "axis": block["axis"],
+            "name": block["name"],
+            "number": numbers,
+            "size": size,
+            "distances": _lists(rows),
+            "root": numbers[root],
+            "root_name": block["name"].take(root),
+            "offset": offset,
+            "left_name": block["name"].take(pa.array(parent, mask=parent == each)),
             "height": height,
-            "n_leaves": n_leaves,
-            "position": position,
         }
     )
+
+
+def _sure_pairs(steps: np.ndarray, numbers: np.ndarray, n_leaves: int) -> list[tuple[int, int]]:
+    """The pairs of rows that merge with each other, whatever else merges before them.
+
+    A group's choice is contested if it is tied and a smaller name is so nearly as close that later
+    averaging could win the tie. Contested pairs wait until they are known to be the closest of all.
+    """
+    each, nearest = np.arange(len(steps)), steps.argmin(axis=1)
+    least = steps[each, nearest]
+    partner = numbers.searchsorted(nearest).clip(max=len(each) - 1)
+    is_mutual = (numbers[partner] == nearest) & (nearest[partner] == numbers) & (least < np.inf)
+    closest = least.argmin() if len(each) == steps.shape[1] else None
+
+    def is_contested(row: int) -> bool:
+        is_tied = np.count_nonzero(steps[row] == least[row]) > 1
+        return is_tied and (steps[row, : nearest[row]] <= least[row] + n_leaves).any()
+
+    return [
+        (row, partner[row])
+        for row in np.flatnonzero(is_mutual & (each < partner))
+        if row == closest or not (is_contested(row) or is_contested(partner[row]))
+    ]
+
+
+def _matrix(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return pc.list_flatten(rows["distances"]).to_numpy().reshape(len(rows), -1)
+
+
+def _lists(matrix: np.ndarray) -> pa.ListArray:
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, matrix.ravel())
