@@ -8,7 +8,7 @@ from proteotally.operators.components import connected_components
 from proteotally.operators.skew import Attach, Groups
 from proteotally.operators.weighting import per_read
 from proteotally.schemas import SAMPLE
-from proteotally.workspace import stage
+from proteotally.workspace import release, stage
 
 READ = ["sample_id", "qseqid"]
 CELL = ["sample_id", "sseqid"]
@@ -52,7 +52,11 @@ def reestimate_abundance(weighted_hits: DataFrame, iterations: int = 10) -> Data
 
     equal = refined = split_by(links.selectExpr("*", "copies AS pull"))
     for _ in range(iterations):
+        superseded = refined
         refined = split_by(links.join(refined, CELL).selectExpr("*", "copies * weight AS pull"))
+        if superseded is not equal:
+            release(superseded)
+    release(links)
     return equal.toDF(*CELL, "equal_abundance").join(refined.toDF(*CELL, "refined_abundance"), CELL)
 
 

@@ -10,31 +10,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proteotally.session import parallelism
+from proteotally.workspace import stage
 
 HOT_GROUP_ROWS = 100_000
 PROBE_HITS = 50
 HOT_JOIN_ROWS = 500_000
 
-# Bounds what is collected and broadcast. A group outside the largest 1,000 holds at most about
-# a thousandth of the rows, and takes the plain route.
-MAX_HOT_GROUPS = 1_000
+# A list of up to this many oversized groups is held in the plan, and a longer one in a table.
+MAX_INLINE_GROUPS = 1_000
 
 # attach(rows, name=aggregate, ...) returns the rows with their group's aggregates as columns.
 Attach = Callable[..., DataFrame]
 GroupLogic = Callable[[DataFrame, Attach], DataFrame]
 
 
-def _largest(groups: DataFrame, size: str, least: float) -> DataFrame | None:
-    """The largest groups of at least a size, frozen and ready to broadcast, or None."""
-    found = groups.where(F.col(size) >= least).orderBy(F.desc(size)).limit(MAX_HOT_GROUPS).toArrow()
-    return F.broadcast(groups.sparkSession.createDataFrame(found)) if len(found) else None
+def _oversized(groups: DataFrame, size: str, least: float) -> DataFrame | None:
+    """All groups of at least a size, frozen, or None if there are none."""
+    oversized = groups.where(F.col(size) >= least)
+    first = oversized.orderBy(F.desc(size)).limit(MAX_INLINE_GROUPS + 1).toArrow()
+    if len(first) > MAX_INLINE_GROUPS:
+        return stage(oversized)
+    return F.broadcast(groups.sparkSession.createDataFrame(first)) if len(first) else None
 
 
 class Groups:
     """Attaches aggregates of the groups that ``keys`` form in ``rows`` to the groups' rows.
 
     A window does this in one shuffle but puts each group in one task. So the rows of oversized
-    groups are not shuffled at all: their aggregates are combined map-side and broadcast back.
+    groups are set aside once, and their aggregates are combined map-side and joined back.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -43,7 +46,7 @@ class Groups:
         fraction = min(1.0, PROBE_HITS / HOT_GROUP_ROWS)
         probed = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
         sizes = probed.select(self._group.alias("_group"), "count")
-        self.hot = _largest(sizes, "count", fraction * HOT_GROUP_ROWS)
+        self.hot = _oversized(sizes, "count", fraction * HOT_GROUP_ROWS)
 
     def apply(self, rows: DataFrame, logic: GroupLogic) -> DataFrame:
         """Run ``logic(rows, attach)``, which must treat each group on its own."""
@@ -51,17 +54,17 @@ class Groups:
             return logic(rows, self._by_window)
         is_hot = self._group == F.col("_group")
         ordinary = logic(rows.join(self.hot, is_hot, "left_anti"), self._by_window)
-        oversized = logic(rows.join(self.hot, is_hot, "left_semi"), self._by_broadcast)
+        oversized = logic(stage(rows.join(self.hot, is_hot, "left_semi")), self._by_join)
         return ordinary.unionByName(oversized)
 
     def _by_window(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         window = Window.partitionBy(*self.keys)
         return rows.withColumns({name: value.over(window) for name, value in aggregates.items()})
 
-    def _by_broadcast(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    def _by_join(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         keyed = rows.withColumn("_group", self._group)
         named = [value.alias(name) for name, value in aggregates.items()]
-        return keyed.join(F.broadcast(keyed.groupBy("_group").agg(*named)), "_group").drop("_group")
+        return keyed.join(stage(keyed.groupBy("_group").agg(*named)), "_group").drop("_group")
 
 
 def per_group(rows: DataFrame, keys: Sequence[str], logic: GroupLogic) -> DataFrame:
@@ -84,7 +87,7 @@ def fan_out_join(
         key, f"least(n_left, ceil(n_left * n_right / {HOT_JOIN_ROWS})) AS _parts"
     )
     keys = [key]
-    if (hot := _largest(parts, "_parts", 2)) is not None:
+    if (hot := _oversized(parts, "_parts", 2)) is not None:
         n_parts = F.coalesce("_parts", F.lit(1))
         own_part = F.pmod(F.xxhash64(*spread_by), n_parts)
         every_part = F.explode(F.sequence(F.lit(0), n_parts - 1))

@@ -17,3 +17,34 @@ def test_a_hot_key_is_joined_in_parts(spark, monkeypatch):
     assert_same_table(joined, left.join(right, "key"))
     per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < 0.3 * sum(per_task)
+
+
+def test_every_hot_key_is_split_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_JOIN_ROWS", 2)
+    n_keys = skew.MAX_INLINE_GROUPS + 200
+    left = spark.range(40 * n_keys).selectExpr(f"id % {n_keys} AS key", "id AS a")
+
+    joined = skew.fan_out_join(left, spark.range(n_keys).toDF("key"), "key", ["a"])
+
+    tasks = joined.withColumn("task", F.spark_partition_id()).toPandas().groupby("key")["task"]
+    assert list(tasks.size()) == [40] * n_keys and tasks.nunique().min() > 1
+
+
+def test_a_hot_group_costs_two_scans_once_it_is_known(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 50)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    def share(rows, attach):
+        return attach(attach(rows, top=F.max("id")).where("id < top"), n=F.count("*"))
+
+    source = spark.range(900).selectExpr("IF(id % 3 = 0, -1, id DIV 3) AS key", "id")
+    rows = source.mapInArrow(counted, source.schema)
+    groups = skew.Groups(rows, ["key"])
+    assert groups.hot is not None and scanned.value == 900
+    assert sorted(row.n for row in groups.apply(rows, share).collect()) == [1] * 300 + [299] * 299
+    assert scanned.value == 3 * 900

@@ -112,6 +112,6 @@ def test_the_route_for_oversized_reads_gives_the_same_results(
     spark, awkward_study, monkeypatch, query, statement
 ):
     monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 2)
-    monkeypatch.setattr(skew, "MAX_HOT_GROUPS", 40)
+    monkeypatch.setattr(skew, "MAX_INLINE_GROUPS", 40)
     monkeypatch.setattr(ambiguity, "MAX_LISTED_HITS", 2)
     assert_same_table(query(spark, awkward_study), run_sql(awkward_study, statement))
