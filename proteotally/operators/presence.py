@@ -1,10 +1,9 @@
 """A classifier that tells from raw reads alone whether a cluster would be in the assembly."""
 
-from collections.abc import Sequence
+import math
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.linalg import Matrices
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,12 +13,14 @@ from proteotally.workspace import stage
 
 HOLD_OUT_EVERY = 3
 
-# With fewer training examples of the rarer label per feature, the full model would fit noise.
-EXAMPLES_PER_FEATURE = 50
+# A feature enters the model once its evidence passes this many standard errors.
+PENALTY = 4.0
+# Read abundance, the first feature, is nearly exempt from that, and always counts in favour.
+ABUNDANCE_LENIENCY = 20.0
+LEAST_ABUNDANCE_WEIGHT = 0.01
 
-ABUNDANCE_FEATURE = "ln(read_abundance)"
 FEATURES = (
-    ABUNDANCE_FEATURE,
+    "ln(read_abundance)",
     "ln(read_abundance / mean_abundance)",
     "log1p(n_unshared)",
     "ln(best_score)",
@@ -68,32 +69,27 @@ def roc_areas(rows: DataFrame, label: str, *scores: str) -> dict[str, float]:
     return dict(ranked.groupBy("name").agg(F.expr(area)).collect())
 
 
-def _fit(training: DataFrame, features: Sequence[str], **options: object) -> Column:
-    """Fit a logistic regression and return its probability as a plain expression."""
-    points = training.select(
-        array_to_vector(F.array(*map(F.expr, features))).alias("features"),
-        F.col("in_assembly").cast("double").alias("label"),
-    )
-    model = LogisticRegression(regParam=0.01, maxIter=50, tol=1e-4, **options).fit(points)
-    logit = sum(F.expr(x) * float(weight) for x, weight in zip(features, model.coefficients))
-    return 1 / (1 + F.exp(-logit - model.intercept))
-
-
 def _learn_probability(training: DataFrame) -> Column:
-    """The full model if the data supports it and it beats read abundance, else abundance alone."""
-    rarer_label = training.selectExpr(
-        "least(count_if(in_assembly), count_if(NOT in_assembly))"
-    ).first()[0]
-    if not rarer_label:
+    """Fit a lasso logistic regression and return its probability as a plain expression."""
+    features, label = [F.expr(x) for x in FEATURES], F.col("in_assembly").cast("double")
+    n_rows, label_spread, *spreads = training.select(
+        F.count("*"), *map(F.stddev_pop, [label, *features])
+    ).first()
+    if not label_spread:
         return F.expr("read_abundance / (1 + read_abundance)")
-    if rarer_label >= EXAMPLES_PER_FEATURE * len(FEATURES):
-        full = _fit(training, FEATURES)
-        scored = training.withColumn("full", full)
-        areas = roc_areas(scored, "in_assembly", "full", "read_abundance")
-        if areas["full"] > areas["read_abundance"]:
-            return full
-    rising = Matrices.dense(1, 1, [0.01])
-    return _fit(training, [ABUNDANCE_FEATURE], lowerBoundsOnCoefficients=rising)
+    scales = [1 / spread if spread > 1e-9 else 0.0 for spread in spreads]
+    scales[0] *= ABUNDANCE_LENIENCY
+    scaled = array_to_vector(F.array(*(x * scale for x, scale in zip(features, scales))))
+    model = LogisticRegression(
+        regParam=PENALTY * label_spread / math.sqrt(n_rows),
+        elasticNetParam=1.0,
+        standardization=False,
+        maxIter=60,
+    ).fit(training.select(scaled.alias("features"), label.alias("label")))
+    weights = [float(weight) * scale for weight, scale in zip(model.coefficients.toArray(), scales)]
+    weights[0] = max(weights[0], LEAST_ABUNDANCE_WEIGHT)
+    logit = sum(x * weight for x, weight in zip(features, weights))
+    return 1 / (1 + F.exp(-logit - model.intercept))
 
 
 def predict_assembly_presence(weighted_hits: DataFrame) -> DataFrame:
