@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from proteotally.functions.scores import settled_weight
 from proteotally.operators.annotation import term_counts
+from proteotally.operators.ranking import number_distinct
 from proteotally.operators.skew import fan_out_join
 from proteotally.operators.weighting import sample_totals
 from proteotally.schemas import ISOLATE
@@ -55,22 +56,35 @@ def best_matches(clusters: DataFrame, sample_abundance: DataFrame) -> DataFrame:
 
 
 def match_summary(clusters: DataFrame, sample_abundance: DataFrame) -> DataFrame:
-    """Per isolate: the samples and clusters that it matches, and the highest sample abundance."""
-    samples = (
-        fan_out_join(clusters, sample_abundance, "sseqid", ISOLATE)
-        .groupBy(*ISOLATE)
+    """Per isolate: the samples and clusters that it matches, and the highest sample abundance.
+
+    A cluster's samples are reduced to a bitmap before it meets the isolates.
+    """
+    numbers = stage(number_distinct(sample_abundance, [], "sample_id", "sample_no"))
+    words = sample_abundance.join(numbers, "sample_id").groupBy(
+        "sseqid", F.expr("sample_no DIV 64 AS word")
+    ).agg(
+        F.expr("bit_or(shiftleft(1L, int(sample_no % 64))) AS bits"),
+        F.max("sseqid_proportion_sum").alias("highest"),
+    )
+    bitmaps = words.groupBy("sseqid").agg(
+        F.collect_list(F.struct("word", "bits")).alias("bitmap"), F.max("highest").alias("highest")
+    )
+    return (
+        clusters.join(bitmaps, "sseqid")
+        .select(*ISOLATE, "highest", F.posexplode("bitmap"))
+        .groupBy(*ISOLATE, "col.word")
         .agg(
-            F.count_distinct("sample_id").alias("num_distinct_samples"),
-            F.max("sseqid_proportion_sum").alias("max_sample_abundance"),
+            F.expr("bit_count(bit_or(col.bits)) AS n_samples"),
+            F.expr("count_if(pos = 0) AS n_clusters"),
+            F.max("highest").alias("highest"),
         )
-    )
-    matched = (
-        clusters.join(sample_abundance.select("sseqid").distinct(), "sseqid")
         .groupBy(*ISOLATE)
-        .agg(F.count("*").alias("num_distinct_clusters"))
-    )
-    return samples.join(matched, list(ISOLATE)).select(
-        *ISOLATE, "num_distinct_samples", "num_distinct_clusters", "max_sample_abundance"
+        .agg(
+            F.sum("n_samples").alias("num_distinct_samples"),
+            F.sum("n_clusters").alias("num_distinct_clusters"),
+            F.max("highest").alias("max_sample_abundance"),
+        )
     )
 
 

@@ -2,13 +2,19 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proteotally.functions.kernels import ship_with_tasks
 from proteotally.functions.scores import is_mapped, uniform_hash
-from proteotally.operators.pairwise import overlaps
+from proteotally.operators.skew import fan_out_join
+from proteotally.session import parallelism
 from proteotally.workspace import stage
 
+ship_with_tasks(__name__)
+
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
@@ -19,6 +25,9 @@ PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 # Gives Jaccard estimates a standard error of at most 0.007.
 SKETCH_CLUSTERS = 8_192
 
+# A pair shares a band with a chance of 99.9% at a similarity of 0.4, and of 2.5% at 0.1.
+BANDS, BAND_WIDTH = 256, 4
+
 
 def richness(hits: DataFrame) -> DataFrame:
     """Mapped hits and estimated distinct reads and clusters, per sample and, under null, overall.
@@ -71,33 +80,61 @@ def heavy_clusters(weighted_hits: DataFrame, min_share: float = 0.002) -> DataFr
     return totals.select("sseqid", share.alias("share")).where(F.col("share") >= min_share - 1e-9)
 
 
-def similar_samples(abundance: DataFrame, min_jaccard: float = 0.35) -> DataFrame:
-    """Pairs of samples whose cluster sets have an estimated Jaccard similarity of ``min_jaccard``.
-
-    A sample's sketch holds the about ``SKETCH_CLUSTERS`` clusters with the lowest hashes. The
-    smaller sample's sketch reaches to higher hashes, so the share of the larger one's sketch
-    that it contains estimates their intersection. Samples no larger than a sketch compare exactly.
-    """
+def sample_sketches(abundance: DataFrame) -> DataFrame:
+    """``sample_id, size, sketch``: hashes of its about ``SKETCH_CLUSTERS`` first-drawn clusters."""
     sizes = stage(abundance.groupBy("sample_id").agg(F.count("*").alias("size")))
-    sketches = stage(
+    return stage(
         abundance.join(sizes, "sample_id")
         .where(uniform_hash("sseqid") * F.col("size") < SKETCH_CLUSTERS)
-        .selectExpr("sample_id AS name", "sseqid AS feature", "1D AS value", "size")
+        .groupBy("sample_id", "size")
+        .agg(F.collect_list(F.xxhash64("sseqid")).alias("sketch"))
     )
-    extents = sketches.groupBy("name", "size").agg(F.count("*").alias("sketched"))
-    pairs = overlaps(sketches.drop("size"))
+
+
+def candidate_pairs(sketches: DataFrame) -> DataFrame:
+    """The pairs ``sample_a < sample_b`` whose MinHash signatures agree in a whole band."""
+    bands = F.arrow_udf(_band_keys, "array<bigint>")("sketch")
+    keyed = stage(sketches.select("sample_id", F.explode(bands)))
+    ones, others = (keyed.toDF(name, "band") for name in ("sample_a", "sample_b"))
+    met = fan_out_join(ones, others, "band", ["sample_a"]).where("sample_a < sample_b")
+    return met.select("sample_a", "sample_b").distinct()
+
+
+def similar_samples(abundance: DataFrame, min_jaccard: float = 0.35) -> DataFrame:
+    """Pairs of samples whose cluster sets have an estimated Jaccard similarity of ``min_jaccard``.
+
+    Only :func:`candidate_pairs` are estimated. The smaller sample's sketch reaches to higher
+    hashes, so the share of the larger one's sketch that it contains estimates their intersection.
+    Samples no larger than a sketch compare exactly.
+    """
+    sketches = sample_sketches(abundance)
+    pairs = candidate_pairs(sketches).repartition(parallelism(abundance.sparkSession))
     for side in "ab":
-        extent = extents.selectExpr(f"name AS name_{side}", f"struct(size, sketched) AS {side}")
-        pairs = pairs.join(extent, f"name_{side}")
+        own = sketches.select("sample_id", "sketch", F.struct("size", F.size("sketch").alias("held")))
+        pairs = pairs.join(own.toDF(f"sample_{side}", f"sketch_{side}", side), f"sample_{side}")
+    scaled = "size(array_intersect(sketch_a, sketch_b)) * greatest(a, b).size / greatest(a, b).held"
+    overlaps = pairs.selectExpr(
+        "sample_a", "sample_b", f"least({scaled}, a.size, b.size) AS shared", "a.size + b.size AS sizes"
+    )
     return (
-        pairs.selectExpr("*", "greatest(a, b) AS larger")
-        .selectExpr(
-            "*", "least(n_shared * larger.size / larger.sketched, a.size, b.size) AS shared"
-        )
-        .selectExpr(
-            "name_a AS sample_a",
-            "name_b AS sample_b",
-            "shared / (a.size + b.size - shared) AS approx_jaccard",
-        )
+        stage(overlaps)
+        .selectExpr("sample_a", "sample_b", "shared / (sizes - shared) AS approx_jaccard")
         .where(F.col("approx_jaccard") >= min_jaccard)
     )
+
+
+def _band_keys(sketches: pa.Array) -> pa.Array:
+    """One-permutation MinHash: the least hash in each bin, hashed together band by band.
+
+    An empty bin takes the least value under a hash function of its own (Dahlgaard et al., 2017).
+    """
+    n_bins, empty = BANDS * BAND_WIDTH, np.iinfo(np.uint64).max
+    factors = np.random.default_rng(0).integers(empty, size=n_bins, dtype=np.uint64) | np.uint64(1)
+    keys = []
+    for sketch in sketches:
+        hashes, least = sketch.values.to_numpy().view(np.uint64), np.full(n_bins, empty, np.uint64)
+        np.minimum.at(least, hashes % np.uint64(n_bins), hashes)
+        unfilled = least == empty
+        least[unfilled] = (factors[unfilled, None] * hashes).min(axis=1)
+        keys.append((least * factors).reshape(BANDS, -1).sum(axis=1).view(np.int64))
+    return pa.array(keys, pa.list_(pa.int64()))

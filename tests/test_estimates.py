@@ -82,6 +82,19 @@ def test_similar_samples_much_larger_than_their_sketches(spark):
     _check_similar_pairs(rows(sketches.similar_samples(abundance)), sets)
 
 
+def test_few_of_two_thousand_samples_are_compared_and_the_similar_ones_are_found(spark):
+    # All samples have ten clusters in common. Each shares 30 more of its 70 with one partner.
+    abundance = spark.range(2_000).selectExpr("id", "explode(sequence(0, 69)) AS n").selectExpr(
+        "format_string('%04d', id) AS sample_id",
+        "concat(n, ':', CASE WHEN n < 10 THEN 0 WHEN n < 40 THEN id DIV 2 ELSE id END) AS sseqid",
+    )
+    found = rows(sketches.similar_samples(abundance))
+    assert set(found) <= {(f"{n:04}", f"{n + 1:04}", 0.4) for n in range(0, 2_000, 2)}
+    assert len(found) >= 950
+    candidates = sketches.candidate_pairs(sketches.sample_sketches(abundance))
+    assert candidates.count() < 0.05 * math.comb(2_000, 2)
+
+
 def test_value_sample_is_fair_true_and_repeatable(spark, medium_study):
     abundance = Study(spark, medium_study).isolate_abundance()
     everything, chosen = rows(abundance), rows(figures.abundance_value_sample(spark, medium_study))
