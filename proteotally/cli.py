@@ -7,19 +7,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.functions.scores import DEFAULT_TOP_X
-from proteotally.operators import lookups as lookup_operators
 from proteotally.operators.search import GAPLESS, GAPPED, SENSITIVE
+from proteotally.plans.database_lookups import look_up, run_lookups
+from proteotally.plans.exploration_data import build_exploration_data
 from proteotally.plans.figure_data import build_figure_data
 from proteotally.plans.isolate_comparison import compare_isolates
 from proteotally.plans.isolate_study import study_isolates
 from proteotally.plans.isolate_tracing import trace_isolates
 from proteotally.plans.sample_database import SampleDatabase, build_sample_database
 from proteotally.queries import figures, isolates, lookups, profiles, samples, sequences
+from proteotally.schemas import ddl
 from proteotally.session import build_session
 from proteotally.sources.catalog import NamedTables
-from proteotally.sources.tables import export_tsv, write_parquet
+from proteotally.sources.tables import export_tsv, literal_table, read_parquet, write_parquet
 
 SEARCH_MODES = {"gapless": GAPLESS, "gapped": GAPPED, "sensitive": SENSITIVE}
+REQUESTS = {"request_id": "bigint", "go": "string", "taxon": "bigint"}
 
 ANALYSES = {
     name: function
@@ -29,21 +32,22 @@ ANALYSES = {
 }
 
 
-def look_up(
-    spark: SparkSession, folder: str, term: str | None, taxon: int | None, family: str | None
+def look_up_many(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    requests: str | None,
+    terms: Sequence[str],
+    families: Sequence[str],
 ) -> DataFrame:
-    """Look up abundance in a built sample database by GO term, clade, both, or protein family."""
-    if (term is None and taxon is None) == (family is None):
-        raise ValueError("give --term, --taxon or both, or else --family")
-    database = SampleDatabase(spark, folder)
-    abundance, mapping = database.abundance(), database.mapping()
-    if family is not None:
-        return lookup_operators.by_family(abundance, mapping, family)
-    if taxon is None:
-        return lookup_operators.by_term(abundance, mapping, term)
-    if term is None:
-        return lookup_operators.by_clade(abundance, mapping, database.lineages(), taxon)
-    return lookup_operators.by_term_in_clade(abundance, mapping, database.lineages(), term, taxon)
+    """Answer a list of requests, terms and families from a built sample database."""
+    if requests is None:
+        asked = literal_table(spark, [], REQUESTS)
+    elif requests.rstrip("/").endswith(".parquet"):
+        asked = read_parquet(spark, requests, REQUESTS)
+    else:
+        asked = spark.read.csv(requests, ddl(REQUESTS), sep="\t", header=True, mode="FAILFAST")
+    return run_lookups(SampleDatabase(spark, folder), asked, terms, families, output)
 
 
 def run_sql(spark: SparkSession, folder: str, statement: str, values: Sequence[str]) -> DataFrame:
@@ -51,9 +55,18 @@ def run_sql(spark: SparkSession, folder: str, statement: str, values: Sequence[s
     return NamedTables(spark, f"{folder}/tables").sql(statement, values or None)
 
 
-def analyze(spark: SparkSession, analysis: str, data_dir: str) -> DataFrame:
-    """Run a ready-made analysis on a folder of study tables."""
-    return ANALYSES[analysis](spark, data_dir)
+def analyze(
+    spark: SparkSession, analysis: str, data_dir: str, parameters: Sequence[str] = ()
+) -> DataFrame:
+    """Run a ready-made analysis on a folder of study tables, with parameters given as NAME=VALUE."""
+    declared = list(inspect.signature(ANALYSES[analysis]).parameters.values())[2:]
+    kinds = {it.name: it.annotation if it.annotation in (int, float) else str for it in declared}
+    options = {}
+    for name, _, value in (parameter.partition("=") for parameter in parameters):
+        if name not in kinds:
+            raise ValueError(f"{analysis} takes {', '.join(kinds) or 'no parameters'}, not {name}")
+        options[name] = kinds[name](value)
+    return ANALYSES[analysis](spark, data_dir, **options)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,12 +90,11 @@ def _parser() -> argparse.ArgumentParser:
         "study-isolates", study_isolates, *sources, "protein_database", "mapping_file", "output"
     )
     study.add_argument("--search", choices=SEARCH_MODES, default="gapless")
-    trace = command("trace-isolates", trace_isolates, *sources, "sample_database", "output")
-    for job in (build, compare, study, trace):
+    build.add_argument("--read-keys", action="store_true", help="number each sample's reads")
+    for job in (build, compare, study):
         job.add_argument(
             "--top-x", type=float, default=DEFAULT_TOP_X, help="least percent of the best score"
         )
-    for job in (build, compare, study):
         job.add_argument("--name", help="the catalog database to publish the tables in")
     for job in (build, compare):
         job.add_argument(
@@ -95,16 +107,26 @@ def _parser() -> argparse.ArgumentParser:
         )
 
     figure_data = command("figure-data", build_figure_data, "comparison_folder")
+    exploration = command("exploration-data", build_exploration_data, "comparison_folder")
+    exploration.add_argument("--fraction", type=float, default=0.3)
+    exploration.add_argument("--seed", type=int, default=0)
+    trace = command("trace-isolates", trace_isolates, "comparison_folder", "sample_database", "output")
     lookup = command("lookup", look_up, "folder")
     lookup.add_argument("--term")
     lookup.add_argument("--taxon", type=int)
     lookup.add_argument("--family")
+    lookup.add_argument("--members", action="store_true", help="one row per member protein")
+    many = command("lookup-many", look_up_many, "folder", "output")
+    many.add_argument("--requests", help="Parquet, or TSV with the header request_id, go, taxon")
+    many.add_argument("--terms", nargs="+", default=[], help="list these member by member")
+    many.add_argument("--families", nargs="+", default=[], help="list these member by member")
     sql = command("sql", run_sql, "folder", "statement")
     sql.add_argument("values", nargs="*")
     analysis = command("analyze", analyze)
     analysis.add_argument("analysis", choices=ANALYSES, metavar="NAME", help=", ".join(ANALYSES))
     analysis.add_argument("data_dir")
-    for question in (figure_data, lookup, sql, analysis):
+    analysis.add_argument("parameters", nargs="*", metavar="NAME=VALUE")
+    for question in (figure_data, exploration, trace, lookup, many, sql, analysis):
         question.add_argument("--parquet", metavar="FOLDER", help="write the result as Parquet")
         question.add_argument("--tsv", metavar="FOLDER", help="write the result as TSV")
     return parser

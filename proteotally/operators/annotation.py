@@ -35,6 +35,13 @@ def cluster_terms(mapping: DataFrame) -> DataFrame:
     return mapping.select("sseqid", F.explode("go").alias("go"))
 
 
+def member_terms(mapping: DataFrame) -> DataFrame:
+    """Each member once per distinct term. A mapping already in this form is returned as it is."""
+    if dict(mapping.dtypes)["go"] == "string":
+        return mapping
+    return mapping.withColumn("go", F.explode(F.array_distinct("go")))
+
+
 def term_counts(mapping: DataFrame) -> DataFrame:
     """Per cluster and GO term, its occurrences over all members, as ``n_members``."""
     return cluster_terms(mapping).groupBy("sseqid", "go").agg(F.count("*").alias("n_members"))

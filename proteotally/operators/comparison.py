@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from proteotally.functions.scores import settled_share, settled_weight
 from proteotally.operators.annotation import family_counts, term_counts
 from proteotally.operators.ranking import cumulative_shares
+from proteotally.operators.skew import fan_out_join
 from proteotally.schemas import ASSEMBLED, DISTRIBUTION, ISOLATE, READS, SOURCES
+from proteotally.workspace import stage
 
 # Each level of detail, and the column that names its features.
 LEVELS = {"cluster": "sseqid", "go": "go", "family": "uniref50"}
@@ -21,29 +23,42 @@ def sum_over_isolates(abundance: DataFrame, feature: str = "sseqid") -> DataFram
     return abundance.groupBy("type", feature).agg(F.sum("sum_proportion").alias("sum_proportion"))
 
 
-def roll_up(abundance: DataFrame, mapping: DataFrame, level: str, by: Sequence[str]) -> DataFrame:
+def roll_up(
+    abundance: DataFrame,
+    mapping: DataFrame,
+    level: str,
+    by: Sequence[str],
+    terms: DataFrame | None = None,
+) -> DataFrame:
     """Pass cluster abundance on to the level ``go`` or ``family``, separately for each ``by``.
 
     ``sum_proportion`` counts a cluster once per member with the feature, ``distinct`` only once.
+    Pass the mapping's stored ``term_counts`` as ``terms`` if they are at hand.
     """
-    links = {"go": term_counts, "family": family_counts}[level](mapping)
-    return (
-        abundance.join(links, "sseqid")
-        .groupBy(*by, LEVELS[level])
-        .agg(
-            F.expr("sum(sum_proportion * n_members) AS sum_proportion"),
-            F.sum("sum_proportion").alias("distinct"),
-        )
+    if level == "family":
+        linked = abundance.join(family_counts(mapping), "sseqid")
+    elif "isolate" in by:
+        terms = stage(term_counts(mapping)) if terms is None else terms
+        linked = fan_out_join(abundance, terms, "sseqid", by)
+    else:
+        linked = abundance.join(term_counts(mapping) if terms is None else terms, "sseqid")
+    return linked.groupBy(*by, LEVELS[level]).agg(
+        F.expr("sum(sum_proportion * n_members) AS sum_proportion"),
+        F.sum("sum_proportion").alias("distinct"),
     )
 
 
 def feature_weights(
-    abundance: DataFrame, mapping: DataFrame, by: Sequence[str], levels: Sequence[str] = (*LEVELS,)
+    abundance: DataFrame,
+    mapping: DataFrame,
+    by: Sequence[str],
+    levels: Sequence[str] = (*LEVELS,),
+    terms: DataFrame | None = None,
 ) -> DataFrame:
     """Member-weighted abundance at several levels, as ``level, *by, feature, sum_proportion``."""
 
     def at(level: str) -> DataFrame:
-        weights = abundance if level == "cluster" else roll_up(abundance, mapping, level, by)
+        weights = abundance if level == "cluster" else roll_up(abundance, mapping, level, by, terms)
         return weights.selectExpr(
             f"'{level}' AS level", *by, f"{LEVELS[level]} AS feature", "sum_proportion"
         )
@@ -51,9 +66,11 @@ def feature_weights(
     return reduce(DataFrame.union, map(at, levels))
 
 
-def feature_totals(abundance: DataFrame, mapping: DataFrame) -> DataFrame:
+def feature_totals(
+    abundance: DataFrame, mapping: DataFrame, terms: DataFrame | None = None
+) -> DataFrame:
     """The weight of every cluster, term and family in each source, over all isolates."""
-    return feature_weights(sum_over_isolates(abundance), mapping, ["type"])
+    return feature_weights(sum_over_isolates(abundance), mapping, ["type"], terms=terms)
 
 
 def grand_totals(totals: DataFrame) -> DataFrame:
@@ -114,14 +131,15 @@ def guide_ranks(distributions: DataFrame, percents: Sequence[int] = GUIDE_PERCEN
     )
 
 
-def _pair_sources(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pair_sources(weights: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's summed weight in ``assembled`` and in ``reads``. A missing side is null."""
     return side_by_side(weights, keys, "sum_proportion").toDF(*keys, *SOURCES)
 
 
 def source_pairs(abundance: DataFrame, mapping: DataFrame) -> DataFrame:
     """Each isolate's ``assembled`` and ``reads`` weight per cluster and per term."""
     weights = feature_weights(abundance, mapping, ISOLATE, ["cluster", "go"])
-    return _pair_sources(weights, ["level", "isolate", "feature"])
+    return pair_sources(weights, ["level", "isolate", "feature"])
 
 
 def complete_pairs(pairs: DataFrame) -> DataFrame:
@@ -137,7 +155,7 @@ def marked_pairs(pairs: DataFrame, gap: float = -1.0) -> DataFrame:
 def _log_moments(abundance: DataFrame) -> DataFrame:
     """Per isolate: cluster counts, and moments of x (log reads) and y (log assembled weight)."""
     x, y = (F.log10(settled_weight(source)) for source in (READS, ASSEMBLED))
-    pairs = _pair_sources(abundance, ["isolate", "sseqid"]).withColumns({"x": x, "y": y})
+    pairs = pair_sources(abundance, ["isolate", "sseqid"]).withColumns({"x": x, "y": y})
     paired = "FILTER (WHERE x IS NOT NULL AND y IS NOT NULL)"
     return pairs.groupBy("isolate").agg(
         F.expr("count(assembled + reads) AS n_both"),

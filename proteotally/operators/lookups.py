@@ -3,12 +3,15 @@
 Each lookup first narrows the mapping to the answering clusters and stages them, so that Spark knows
 their size before it touches the abundance table. Usually they are few and are broadcast, and the
 abundance is scanned without a shuffle. A term that selects much of the mapping gets a shuffle join.
+Of a table stored by bucket, only the parts that can hold those clusters are read. A lookup by term
+takes either the mapping or its stored ``annotation.member_terms``.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from proteotally.operators.annotation import cluster_terms, genes_and_taxa
+from proteotally.operators.annotation import cluster_terms, genes_and_taxa, member_terms
+from proteotally.operators.keys import narrow
 from proteotally.operators.skew import fan_out_join
 from proteotally.operators.taxonomy import ancestors, taxa_under
 from proteotally.schemas import SAMPLE_ABUNDANCE
@@ -28,11 +31,15 @@ def clusters_of(members: DataFrame) -> DataFrame:
 
 
 def _with_term(mapping: DataFrame, term: str) -> DataFrame:
-    return mapping.where(F.array_contains("go", term))
+    return member_terms(mapping).where(F.col("go") == term)
+
+
+def _rows_of(abundance: DataFrame, clusters: DataFrame, how: str = "inner") -> DataFrame:
+    return narrow(abundance, clusters, "sseqid").join(clusters, "sseqid", how)
 
 
 def _abundance_of(abundance: DataFrame, members: DataFrame) -> DataFrame:
-    found = abundance.join(stage(clusters_of(members)), "sseqid")
+    found = _rows_of(abundance, stage(clusters_of(members)))
     return found.selectExpr(*SAMPLE_ABUNDANCE, "sseqid AS uniref90")
 
 
@@ -65,22 +72,21 @@ def by_clade(
         .agg(F.count("*").alias("n_members"), F.count("inside").alias("n_members_in_taxon"))
         .where("n_members_in_taxon > 0")
     )
-    return abundance.join(clusters, "sseqid").select(
-        *SAMPLE_ABUNDANCE, "n_members", "n_members_in_taxon"
-    )
+    return _rows_of(abundance, clusters).select(*SAMPLE_ABUNDANCE, "n_members", "n_members_in_taxon")
 
 
-def _per_member(keyed_abundance: DataFrame, members: DataFrame) -> DataFrame:
+def per_member(keyed_abundance: DataFrame, members: DataFrame, *labels: str) -> DataFrame:
+    """Each cluster's abundance once per row of keyed ``members``, with that row's ``labels``."""
     keys = ["uniprotkb_ac", "uniref90_key", "uniprotkb_ac_key"]
-    members = stage(members.select(keys))
-    found = keyed_abundance.join(members.select("uniref90_key").distinct(), "uniref90_key")
-    repeated = fan_out_join(members, found, "uniref90_key", ["uniprotkb_ac_key"])
-    return repeated.select(*SAMPLE_ABUNDANCE, *keys)
+    members = stage(members.select(*labels, *keys, "sseqid"))
+    found = stage(_rows_of(keyed_abundance, members, "left_semi"))
+    repeated = fan_out_join(members.drop("sseqid"), found, "uniref90_key", ["uniprotkb_ac_key"])
+    return repeated.select(*labels, *SAMPLE_ABUNDANCE, *keys)
 
 
 def members_by_term(keyed_abundance: DataFrame, keyed_mapping: DataFrame, term: str) -> DataFrame:
     """On integer-keyed tables, each cluster's abundance once per member that has the term."""
-    return _per_member(keyed_abundance, _with_term(keyed_mapping, term))
+    return per_member(keyed_abundance, _with_term(keyed_mapping, term))
 
 
 def members_by_family(
@@ -88,7 +94,7 @@ def members_by_family(
 ) -> DataFrame:
     """On integer-keyed tables, each cluster's abundance once per member in the family."""
     members = keyed_mapping.where(F.col("uniref50") == family)
-    return _per_member(keyed_abundance, members).drop("uniref90_key")
+    return per_member(keyed_abundance, members).drop("uniref90_key")
 
 
 def hits_of_family(weighted_hits: DataFrame, mapping: DataFrame, family: str) -> DataFrame:
@@ -133,7 +139,8 @@ def answering_clusters(mapping: DataFrame, lineages: DataFrame, requests: DataFr
     asked = requests.select("request_id", "go", "taxon").distinct()
     clades = ancestors(lineages).join(asked, "taxon", "left_semi")
     members = (
-        mapping.select("sseqid", "ncbi_taxon", F.explode("go").alias("term"))
+        member_terms(mapping)
+        .selectExpr("sseqid", "ncbi_taxon", "go AS term")
         .join(requests.selectExpr("go AS term"), "term", "left_semi")
         .join(clades, "ncbi_taxon", "left")
     )
@@ -148,7 +155,9 @@ def answer_requests(
     abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """The union of many single lookups, labelled by request, in one pass over each table."""
-    answers = abundance.join(stage(answering_clusters(mapping, lineages, requests)), "sseqid")
+    clusters = stage(answering_clusters(mapping, lineages, requests))
+    found = stage(_rows_of(abundance, clusters, "left_semi").select(*SAMPLE_ABUNDANCE))
+    answers = fan_out_join(clusters, found, "sseqid", ["request_id"])
     return answers.select("request_id", *SAMPLE_ABUNDANCE)
 
 

@@ -24,12 +24,13 @@ def term_matrix(
     mapping: DataFrame,
     coverage: float = DEFAULT_COVERAGE,
     distributions: DataFrame | None = None,
+    terms: DataFrame | None = None,
 ) -> DataFrame:
     """Each source's isolate-by-term cells, for the top terms that stay below ``coverage``.
 
-    Pass the cumulative ``distributions`` if they are at hand, to save ranking the terms again.
+    Pass the cumulative ``distributions`` and the mapping's ``terms`` counts if they are at hand.
     """
-    cells = feature_weights(abundance, mapping, ISOLATE, ["go"])
+    cells = feature_weights(abundance, mapping, ISOLATE, ["go"], terms)
     term = ["level", "type", "feature"]
     if distributions is None:
         cells = stage(cells)

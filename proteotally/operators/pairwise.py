@@ -1,4 +1,4 @@
-"""Overlaps and distances between all named vectors, by blocked matrix multiplication.
+"""Overlaps, distances and correlations between all named vectors, by blocked matrix multiplication.
 
 Vectors come as ``name, feature, value`` entries. Joining these on the feature would emit every
 pair of names once per shared feature. Instead, names are hashed into blocks and features into
@@ -65,6 +65,24 @@ def euclidean_distances(entries: DataFrame) -> DataFrame:
     )
 
 
+def correlations(entries: DataFrame, n_features: int, least: float) -> DataFrame:
+    """``name_a, name_b, n_shared, correlation`` where that is at least ``least`` in either sign.
+
+    Vectors have ``n_features``, absent ones being 0, and constant vectors correlate with nothing.
+    Coefficients compare at 9 places, inside the tasks, so weak pairs are never emitted.
+    """
+    n_names = entries.select("name").distinct().count()
+    return (
+        _tiles(_shard(entries, 1), n_names)
+        .applyInArrow(
+            lambda tile: _tile_correlations(tile, n_features, least),
+            "one string, other string, n_shared bigint, correlation double",
+        )
+        .transform(_ordered_pairs)
+        .select("name_a", "name_b", "n_shared", "correlation")
+    )
+
+
 def _count_blocks(n_names: int) -> int:
     return max(1, math.ceil(n_names / BLOCK_NAMES))
 
@@ -154,3 +172,16 @@ def _tile_squares(tile: pa.Table) -> pa.Table:
         differences = vectors[wanted[name]] - vectors[name]
         totals[name, wanted[name]] = np.einsum("ij,ij->i", differences, differences)
     return _pair_table(names, wanted, total=totals)
+
+
+def _tile_correlations(tile: pa.Table, n_features: int, least: float) -> pa.Table:
+    names, owner, feature, value, wanted = _encode(tile)
+    vectors, present = np.zeros((2, len(names), n_features))
+    vectors[owner, feature], present[owner, feature] = value, 1
+    varies = np.ptp(vectors, axis=1) > 0
+    vectors -= vectors.mean(axis=1, keepdims=True)
+    vectors[varies] /= np.linalg.norm(vectors[varies], axis=1, keepdims=True)
+    coefficients = (vectors @ vectors.T).clip(-1, 1)
+    strong = wanted & np.outer(varies, varies) & (np.abs(coefficients).round(9) >= least)
+    shared = (present @ present.T).astype(np.int64)
+    return _pair_table(names, strong, n_shared=shared, correlation=coefficients)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.operators.annotation import check_accessions, cluster_terms, parse_mapping
+from proteotally.operators.keys import with_stable_keys
 from proteotally.operators.taxonomy import build_lineages
 from proteotally.schemas import MAPPING_FIELDS, STUDY_TABLES
 from proteotally.sources.catalog import NamedTables
@@ -10,7 +11,7 @@ from proteotally.sources.filesystem import list_files
 from proteotally.sources.store import Steps, fingerprint
 from proteotally.sources.tables import read_parquet
 from proteotally.sources.text_files import read_lines, split_fields
-from proteotally.workspace import stage
+from proteotally.workspace import release, stage
 
 MAPPING_TABLE = "protein_mapping"
 TERMS_TABLE = "cluster_terms"
@@ -32,20 +33,27 @@ def read_mapping_file(spark: SparkSession, path: str, trim: bool = True) -> Data
 
 
 def load_mapping(
-    tables: NamedTables, path: str, if_exists: str = "skip", trim: bool = True
+    tables: NamedTables, path: str, if_exists: str = "skip", trim: bool = True, keyed: bool = False
 ) -> DataFrame:
-    """Publish the mapping with ``go`` as a list, after checking that its accessions are sound."""
+    """Publish the mapping with ``go`` as a list, after checking that its accessions are sound.
+
+    If ``keyed``, members and clusters get their stable integer keys.
+    """
     if if_exists == "skip" and tables.attach(MAPPING_TABLE):
         return tables.read(MAPPING_TABLE)
     mapping = stage(read_mapping_file(tables.spark, path, trim))
     check_accessions(mapping)
-    return tables.publish(MAPPING_TABLE, mapping, if_exists)
+    published = tables.publish(MAPPING_TABLE, with_stable_keys(mapping) if keyed else mapping, if_exists)
+    release(mapping)
+    return published
 
 
-def refresh_mapping(tables: NamedTables, steps: Steps, path: str, trim: bool = True) -> str:
+def refresh_mapping(
+    tables: NamedTables, steps: Steps, path: str, trim: bool = True, keyed: bool = False
+) -> str:
     """Load the mapping unless this very file is loaded already, and return its fingerprint."""
-    version = fingerprint(input_version(tables.spark, path), trim)
-    steps.run(MAPPING_TABLE, version, lambda: load_mapping(tables, path, "replace", trim))
+    version = fingerprint(input_version(tables.spark, path), trim, keyed)
+    steps.run(MAPPING_TABLE, version, lambda: load_mapping(tables, path, "replace", trim, keyed))
     return version
 
 

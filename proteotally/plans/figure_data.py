@@ -1,7 +1,6 @@
 """The data behind the comparison figures, small enough for any plotting tool to draw."""
 
-from collections.abc import Callable
-from functools import cache, partial, reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +8,9 @@ from pyspark.sql import functions as F
 from proteotally.operators.comparison import guide_ranks
 from proteotally.operators.distributions import log_density, log_histogram, log_values
 from proteotally.operators.matrices import clustered_heatmap, threshold_heatmap
+from proteotally.plans.derived_data import DerivedData
 from proteotally.plans.isolate_comparison import DISTRIBUTIONS, MATRICES, IsolateComparison
-from proteotally.sources.filesystem import claim_folder, is_complete
-from proteotally.sources.store import Steps, fingerprint
-from proteotally.sources.tables import write_parquet
+from proteotally.sources.store import fingerprint
 
 
 def build_figure_data(spark: SparkSession, comparison_folder: str) -> DataFrame:
@@ -34,19 +32,9 @@ def build_figure_data(spark: SparkSession, comparison_folder: str) -> DataFrame:
         "clustered_heatmaps": lambda: clustered_heatmap(cells),
     }
     sources = comparison.distributions.files(DISTRIBUTIONS) | comparison.go_matrices.files(MATRICES)
-    folder = f"{comparison_folder}/figures"
-    claim_folder(spark, folder)
-    steps = Steps(spark, f"{comparison_folder}/finished_figures")
-    counts = []
-    for name, compute in datasets.items():
-        path = f"{folder}/{name}"
-        write = partial(_write, compute, path)
-        steps.run(name, fingerprint(sorted(sources)), write, force=not is_complete(spark, path))
-        counts.append(
-            spark.read.parquet(path).agg(F.lit(name).alias("dataset"), F.count("*").alias("n_rows"))
-        )
-    return reduce(DataFrame.union, counts)
-
-
-def _write(compute: Callable[[], DataFrame], path: str) -> None:
-    write_parquet(compute(), path, mode="overwrite")
+    data = DerivedData(spark, f"{comparison_folder}/figures", fingerprint(sorted(sources)))
+    counts = [
+        spark.read.parquet(data.ensure(name, compute)).agg(F.lit(name), F.count("*"))
+        for name, compute in datasets.items()
+    ]
+    return reduce(DataFrame.union, counts).toDF("dataset", "n_rows")

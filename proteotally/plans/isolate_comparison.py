@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proteotally.functions.scores import DEFAULT_TOP_X, check_top_x
-from proteotally.operators.annotation import annotate_with_terms, cluster_terms
+from proteotally.operators.annotation import annotate_with_terms, term_counts
 from proteotally.operators.comparison import (
     LEVELS,
     cumulative_distributions,
@@ -26,14 +26,16 @@ from proteotally.schemas import (
     ISOLATE_GO_ABUNDANCE,
     ISOLATE_HITS,
     SOURCES,
+    WEIGHTED_ISOLATE_HITS,
 )
 from proteotally.session import in_background
 from proteotally.sources.catalog import NamedTables
 from proteotally.sources.filesystem import SourceFile
 from proteotally.sources.hit_files import find_both_sources, read_both_sources
 from proteotally.sources.store import Ledger, Steps, Unit, UnitStore, fingerprint
-from proteotally.workspace import stage
+from proteotally.workspace import release, stage
 
+TERM_COUNT_TABLE = "cluster_term_counts"
 DISTRIBUTIONS = [(level, source) for level in LEVELS for source in SOURCES]
 MATRICES = [(source,) for source in SOURCES]
 
@@ -44,6 +46,9 @@ class IsolateComparison:
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
         self.spark = spark
         self.folder = folder
+        self.weighted_hits = UnitStore(
+            spark, f"{folder}/weighted_hits", ISOLATE, WEIGHTED_ISOLATE_HITS
+        )
         self.abundance = UnitStore(spark, f"{folder}/abundance", ISOLATE, ISOLATE_ABUNDANCE)
         self.go_abundance = UnitStore(
             spark, f"{folder}/go_abundance", ISOLATE, ISOLATE_GO_ABUNDANCE
@@ -54,13 +59,27 @@ class IsolateComparison:
         self.go_matrices = UnitStore(spark, f"{folder}/go_matrices", ["type"], GO_MATRIX)
         self.tables = NamedTables(spark, f"{folder}/tables", name)
 
+    def steps(self) -> Steps:
+        return Steps(self.spark, f"{self.folder}/finished_steps")
+
+    def version(self) -> str:
+        """A fingerprint of all that the finished comparison was made from."""
+        if (version := self.steps().version("totals")) is None:
+            raise FileNotFoundError(f"{self.folder} holds no finished comparison")
+        return version
+
     def summarize(
-        self, abundance: DataFrame, mapping: DataFrame, coverage: float = DEFAULT_COVERAGE
+        self,
+        abundance: DataFrame,
+        mapping: DataFrame,
+        coverage: float = DEFAULT_COVERAGE,
+        terms: DataFrame | None = None,
     ) -> None:
         """Write the six distributions in rank order, and the two isolate-by-term matrices."""
-        ranked = cumulative_distributions(feature_totals(abundance, mapping))
+        terms = stage(term_counts(mapping)) if terms is None else terms
+        ranked = cumulative_distributions(feature_totals(abundance, mapping, terms))
         self.distributions.replace(ranked, DISTRIBUTIONS, order_by=["feature_rank"])
-        cells = term_matrix(abundance, mapping, coverage, self.distributions.read())
+        cells = term_matrix(abundance, mapping, coverage, self.distributions.read(), terms)
         self.go_matrices.replace(cells, MATRICES, sort_by=["isolate", "go"])
 
     def publish_totals(self) -> None:
@@ -95,7 +114,7 @@ def compare_isolates(
     trim_terms: bool = True,
     name: str | None = None,
 ) -> IsolateComparison:
-    """Store each isolate's abundance, plain and by GO term, and summarize both sources.
+    """Store each isolate's weighted hits and abundance, also by GO term, and summarize them.
 
     Each hit folder holds one ``ISOLATE.tsv`` per isolate. A rerun does only what is unfinished,
     or whose files or settings have changed; a new mapping does not weigh the hits again.
@@ -103,19 +122,25 @@ def compare_isolates(
     check_top_x(top_x)
     comparison = IsolateComparison(spark, output, name)
     files = find_both_sources(spark, assembled_folder, reads_folder)
-    steps = Steps(spark, f"{output}/finished_steps")
+    steps, tables = comparison.steps(), comparison.tables
+
+    def count_terms() -> None:
+        tables.publish(TERM_COUNT_TABLE, term_counts(tables.read(MAPPING_TABLE)), "replace")
+
+    def load_annotations() -> str:
+        version = refresh_mapping(tables, steps, mapping_file, trim_terms)
+        steps.run(TERM_COUNT_TABLE, version, count_terms)
+        return version
 
     # Unpacking the mapping occupies a single task, so the hits use the cluster meanwhile.
-    load_mapping = partial(refresh_mapping, comparison.tables, steps, mapping_file, trim_terms)
-    with in_background(spark, load_mapping) as mapping_version:
+    with in_background(spark, load_annotations) as mapping_version:
         weighed = _update_abundance(comparison, files, top_x, pair_fanout)
-    mapping = comparison.tables.read(MAPPING_TABLE)
+    mapping, terms = tables.read(MAPPING_TABLE), tables.read(TERM_COUNT_TABLE)
     versions = {unit: fingerprint(seen, mapping_version.result()) for unit, seen in weighed.items()}
-    _update_annotation(comparison, mapping, versions)
-
     study_version = fingerprint(sorted(versions.items()), coverage)
-    abundance = comparison.abundance.read()
-    steps.run("summary", study_version, partial(comparison.summarize, abundance, mapping, coverage))
+    summarize = partial(comparison.summarize, comparison.abundance.read(), mapping, coverage, terms)
+    with in_background(spark, partial(_update_annotation, comparison, terms, versions)):
+        steps.run("summary", study_version, summarize)
     steps.run("totals", study_version, comparison.publish_totals)
     return comparison
 
@@ -129,25 +154,28 @@ def _update_abundance(
     """Weigh the isolates that need it, and return the fingerprints of all stored ones."""
     ledger = Ledger(comparison.spark, f"{comparison.folder}/weighed_isolates", ISOLATE)
     inputs = {
-        unit: fingerprint([file.version for file in volumes], float(top_x), pair_fanout)
-        for unit, volumes in files.items()
+        unit: fingerprint([file.version for file in found], float(top_x), pair_fanout)
+        for unit, found in files.items()
     }
     if pending := ledger.pending(inputs):
         hits = read_both_sources(comparison.spark, {unit: files[unit] for unit in pending})
-        hits = stage(hits.drop("query_isolate", "evalue"))
+        hits = stage(hits.drop("query_isolate"))
         ledger.begin(pending)
-        weighted = weigh_hits(hits, ISOLATE, top_x, pair_fanout)
+        comparison.weighted_hits.replace(weigh_hits(hits, ISOLATE, top_x, pair_fanout), pending)
+        release(hits)
+        weighted = comparison.weighted_hits.read(pending)
         comparison.abundance.replace(sum_isolate_weights(weighted), pending)
         ledger.finish(pending)
     return ledger.finished
 
 
 def _update_annotation(
-    comparison: IsolateComparison, mapping: DataFrame, versions: Mapping[Unit, str]
+    comparison: IsolateComparison, terms: DataFrame, versions: Mapping[Unit, str]
 ) -> None:
     ledger = Ledger(comparison.spark, f"{comparison.folder}/annotated_isolates", ISOLATE)
     if pending := ledger.pending(versions):
         ledger.begin(pending)
-        by_term = annotate_with_terms(comparison.abundance.read(pending), cluster_terms(mapping))
+        occurrences = terms.selectExpr("sseqid", "explode(array_repeat(go, int(n_members))) AS go")
+        by_term = annotate_with_terms(comparison.abundance.read(pending), occurrences)
         comparison.go_abundance.replace(by_term, pending)
         ledger.finish(pending)

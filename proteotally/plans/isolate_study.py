@@ -16,23 +16,25 @@ from proteotally.operators.search import (
     search_reads,
 )
 from proteotally.operators.sequences import fasta_records, fastq_records
+from proteotally.plans.annotation_tables import input_version
 from proteotally.plans.isolate_comparison import IsolateComparison, compare_isolates
-from proteotally.schemas import ASSEMBLED, READS
+from proteotally.schemas import ASSEMBLED, ISOLATE, READS
 from proteotally.sources.filesystem import HadoopPath, SourceFile, list_files
-from proteotally.sources.hit_files import isolate_file_path, write_isolate_hits
+from proteotally.sources.hit_files import find_isolate_files, isolate_of, write_isolate_hits
 from proteotally.sources.sequence_files import (
     read_cluster_sequences,
     read_sequence_lines,
     write_fasta,
 )
-from proteotally.sources.store import UnitStore
-from proteotally.workspace import stage
+from proteotally.sources.store import Ledger, Unit, UnitStore, fingerprint
+from proteotally.workspace import release, stage
 
 # The names of each source's sequence files. The group is the isolate.
 FILE_NAMES = {ASSEMBLED: r"([^.]*).*", READS: r"([^._]*).*\d\.fastq(?:\.gz)?"}
 
-# Progress is kept after this many isolates. Each batch costs one pass over the protein database.
+# Progress is kept after this many isolates. All batches share one index of the protein database.
 ISOLATES_PER_BATCH = 100
+BEING_WRITTEN = "being written"
 
 PROTEINS = {
     "file_name": "string",
@@ -99,11 +101,13 @@ def study_isolates(
 ) -> IsolateComparison:
     """Search the isolates' proteins and reads in the protein database, then compare the sources.
 
-    An isolate whose hit file exists under ``output/hits`` is not searched again, so hit files
-    from another aligner can be placed there as well.
+    An isolate is searched again only if its files, the database or the settings have changed. Hit
+    files from another aligner can be placed under ``output/hits``; those isolates are not searched.
     """
     check_top_x(top_x)
     database = cache(lambda: prepare_database(read_cluster_sequences(spark, protein_database)))
+    method = fingerprint(input_version(spark, protein_database), settings)
+    searches = Ledger(spark, f"{output}/searched_isolates", ISOLATE)
     hit_folders = []
     for source, folder, stage_sequences, search in (
         (ASSEMBLED, assembled_folder, stage_proteins, search_proteins),
@@ -112,21 +116,42 @@ def study_isolates(
         hit_folder = f"{output}/hits/{source}"
         HadoopPath(spark, hit_folder).make_folder()
         hit_folders.append(hit_folder)
-        unsearched = _unsearched_isolates(spark, folder, hit_folder, source)
-        for isolates in batched(unsearched, isolates_per_batch):
-            files = [file for isolate in isolates for file in unsearched[isolate]]
-            records = stage_sequences(spark, files, f"{output}/sequences/{source}")
-            write_isolate_hits(search(records, database(), settings), hit_folder, source, isolates)
+        files = _sequence_files(spark, folder, source)
+        inputs = {unit: fingerprint(method, *(it.version for it in files[unit])) for unit in files}
+        written = _hit_file_versions(spark, hit_folder, source)
+        due = [
+            unit
+            for unit in inputs
+            if _is_due(inputs[unit], written.get(unit), searches.finished.get(unit))
+        ]
+        for batch in batched(due, isolates_per_batch):
+            searches.finish(dict.fromkeys(batch, BEING_WRITTEN))
+            own = [file for unit in batch for file in files[unit]]
+            records = stage_sequences(spark, own, f"{output}/sequences/{source}")
+            hits = search(records, database(), settings)
+            write_isolate_hits(hits, hit_folder, source, [isolate for _, isolate in batch])
+            release(hits)
+            written = _hit_file_versions(spark, hit_folder, source)
+            searches.finish({unit: f"{inputs[unit]} {written[unit]}" for unit in batch})
     return compare_isolates(spark, *hit_folders, mapping_file, output, top_x=top_x, name=name)
 
 
-def _unsearched_isolates(
-    spark: SparkSession, folder: str, hit_folder: str, source: str
-) -> dict[str, list[SourceFile]]:
-    """The sequence files of each isolate that has no hit file yet."""
-    files: dict[str, list[SourceFile]] = {}
+def _sequence_files(spark: SparkSession, folder: str, source: str) -> dict[Unit, list[SourceFile]]:
+    files: dict[Unit, list[SourceFile]] = {}
     for file in list_files(spark, folder):
-        isolate = _isolate_of(file, source)
-        if isolate and not HadoopPath(spark, isolate_file_path(hit_folder, isolate)).exists():
-            files.setdefault(isolate, []).append(file)
+        if isolate := _isolate_of(file, source):
+            files.setdefault((source, isolate), []).append(file)
     return files
+
+
+def _hit_file_versions(spark: SparkSession, folder: str, source: str) -> dict[Unit, str]:
+    files = find_isolate_files(spark, folder)
+    return {(source, isolate_of(file)): fingerprint(file.size, file.modified_at) for file in files}
+
+
+def _is_due(inputs: str, hit_file: str | None, last_search: str | None) -> bool:
+    """Whether a hit file is missing, or is this job's own and was not made from these inputs."""
+    if hit_file is None or last_search == BEING_WRITTEN:
+        return True
+    searched, _, written = (last_search or "").partition(" ")
+    return written == hit_file and searched != inputs

@@ -1,37 +1,55 @@
-"""Tracing the isolates in a built sample database."""
+"""Tracing the isolates of a finished comparison in a built sample database."""
 
-from pyspark.sql import SparkSession
+from functools import cache, reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from proteotally.functions.scores import DEFAULT_TOP_X
 from proteotally.operators import matching
-from proteotally.operators.weighting import weigh_hits
+from proteotally.plans.derived_data import DerivedData
+from proteotally.plans.isolate_comparison import IsolateComparison
 from proteotally.plans.sample_database import SampleDatabase
 from proteotally.schemas import ISOLATE
-from proteotally.sources.hit_files import find_both_sources, read_both_sources
-from proteotally.sources.tables import write_parquet
+from proteotally.sources.store import fingerprint
+from proteotally.sources.tables import read_parquet
 from proteotally.workspace import stage
 
 
 def trace_isolates(
-    spark: SparkSession,
-    assembled_folder: str,
-    reads_folder: str,
-    sample_database: str,
-    output: str,
-    *,
-    top_x: float = DEFAULT_TOP_X,
-) -> None:
+    spark: SparkSession, comparison_folder: str, sample_database: str, output: str
+) -> DataFrame:
     """Write which samples share protein clusters with each isolate, and with which functions.
 
-    ``output`` gets the Parquet data sets ``summary``, ``presence``, ``best_matches`` and
-    ``term_matches``, the last by source and isolate.
+    ``output`` gets the Parquet data sets ``summary`` and ``presence``, and, by source and isolate,
+    ``best_matches`` and ``term_matches``. Only stored results are read, and a rerun writes only
+    what is missing or outdated. Returns what was stored for each isolate that has a kept hit.
     """
+    comparison = IsolateComparison(spark, comparison_folder)
     database = SampleDatabase(spark, sample_database)
-    abundance, mapping = database.abundance(), database.mapping()
-    hits = read_both_sources(spark, find_both_sources(spark, assembled_folder, reads_folder))
-    clusters = stage(matching.isolate_clusters(weigh_hits(hits, ISOLATE, top_x)))
-    write_parquet(matching.match_summary(clusters, abundance), f"{output}/summary")
-    write_parquet(matching.containment(clusters, abundance), f"{output}/presence")
-    write_parquet(matching.best_matches(clusters, abundance), f"{output}/best_matches")
-    by_term = matching.term_matches(clusters, abundance, mapping).hint("rebalance", *ISOLATE)
-    write_parquet(by_term, f"{output}/term_matches", partition_by=ISOLATE)
+    hits, abundance, mapping = comparison.weighted_hits.read(), database.abundance(), database.mapping()
+    database_files = sorted(abundance.inputFiles() + mapping.inputFiles())
+    data = DerivedData(spark, output, fingerprint(comparison.version(), database_files))
+    clusters = cache(lambda: stage(matching.isolate_clusters(hits)))
+
+    data.ensure("presence", lambda: matching.containment(clusters(), abundance))
+    summary = data.ensure("summary", lambda: matching.match_summary(clusters(), abundance))
+    best = data.ensure("best_matches", lambda: matching.best_matches(clusters(), abundance), ISOLATE)
+    by_term = data.ensure(
+        "term_matches", lambda: matching.term_matches(clusters(), abundance, mapping), ISOLATE
+    )
+
+    def stored(path: str, **columns: str) -> DataFrame:
+        return read_parquet(spark, path, dict.fromkeys(ISOLATE, "string") | columns)
+
+    def tally(path: str, weight: str, count: str, total: str) -> DataFrame:
+        rows = stored(path, **{weight: "double"}).groupBy(*ISOLATE)
+        return rows.agg(F.count("*").alias(count), F.sum(weight).alias(total))
+
+    parts = [
+        hits.groupBy(*ISOLATE).agg(F.count("*").alias("n_kept_hits")),
+        tally(by_term, "sum_isolate_proportion", "n_go_matches", "go_match_weight"),
+        tally(best, "sseqid_proportion_sum", "n_best_matches", "best_match_abundance"),
+        stored(summary, num_distinct_clusters="bigint", max_sample_abundance="double"),
+    ]
+    report = reduce(lambda left, right: left.join(right, list(ISOLATE), "left"), parts)
+    return report.fillna(0, report.drop("max_sample_abundance").columns)

@@ -17,7 +17,6 @@ from proteotally.plans.figure_data import build_figure_data
 from proteotally.plans.isolate_comparison import IsolateComparison
 from proteotally.queries.study import Study, output_folder
 from proteotally.schemas import ISOLATE, SOURCES
-from proteotally.sources.tables import write_parquet
 from proteotally.sources.wide_matrix import DEFAULT_MAX_COLUMNS, read_wide_matrix, write_wide_matrix
 from proteotally.workspace import stage
 
@@ -30,8 +29,9 @@ def abundance_value_sample(
     output: str | None = None,
 ) -> DataFrame:
     """A repeatable random sample of each source's abundance values, for plotting."""
-    chosen = sample_values(Study(spark, data_dir).isolate_abundance(), fraction, seed)
-    return write_parquet(chosen, output_folder(spark, output), partition_by=["type"])
+    study = Study(spark, data_dir)
+    chosen = sample_values(study.isolate_abundance(), fraction, seed)
+    return study.save(chosen, output, fraction, seed, by=["type"])
 
 
 def abundance_log_histogram(spark: SparkSession, data_dir: str, bins: int = 200) -> DataFrame:
@@ -79,7 +79,7 @@ def family_matrix_cells(spark: SparkSession, data_dir: str, output: str | None =
     """Each source's isolate-by-family matrix, with no coverage cut."""
     study = Study(spark, data_dir)
     cells = matrices.family_matrix(study.isolate_abundance(), study.mapping())
-    return write_parquet(cells, output_folder(spark, output), partition_by=["type"])
+    return study.save(cells, output, by=["type"])
 
 
 def missing_go_terms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.functions.scores import DEFAULT_TOP_X
-from proteotally.operators import comparison, matching, sketches
+from proteotally.operators import associations, comparison, matching, sketches
 from proteotally.operators.annotation import annotate_with_terms, cluster_terms
 from proteotally.operators.presence import predict_assembly_presence
 from proteotally.queries.study import Study, output_folder
@@ -15,7 +15,6 @@ from proteotally.schemas import (
     Columns,
 )
 from proteotally.sources.store import UnitStore
-from proteotally.sources.tables import write_parquet
 from proteotally.workspace import stage
 
 
@@ -52,6 +51,12 @@ def isolate_go_annotation(
     return _store(study, annotated, ISOLATE_GO_ABUNDANCE, output)
 
 
+def isolate_go_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which functions are over-represented among each isolate's clusters, with adjusted p-values."""
+    study = Study(spark, data_dir)
+    return associations.term_enrichment(study.isolate_abundance(), study.mapping())
+
+
 def cluster_source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's total abundance from assemblies and from reads, side by side."""
     return comparison.cluster_totals(Study(spark, data_dir).isolate_abundance())
@@ -94,9 +99,9 @@ def source_pairs_complete(
     """Each isolate's assembled and read abundance of what both sources found."""
     study = Study(spark, data_dir)
     pairs = comparison.complete_pairs(
-        comparison.source_pairs(study.isolate_abundance(), study.mapping())
+        comparison.source_pairs(stage(study.isolate_abundance()), study.mapping())
     )
-    return write_parquet(pairs, output_folder(spark, output), partition_by=["level"])
+    return study.save(pairs, output, by=["level"])
 
 
 def source_pairs_with_gaps(
@@ -105,9 +110,9 @@ def source_pairs_with_gaps(
     """All assembled-against-read value pairs, with -1 for what one source missed."""
     study = Study(spark, data_dir)
     pairs = comparison.marked_pairs(
-        comparison.source_pairs(study.isolate_abundance(), study.mapping())
+        comparison.source_pairs(stage(study.isolate_abundance()), study.mapping())
     )
-    return write_parquet(pairs, output_folder(spark, output), partition_by=["level"])
+    return study.save(pairs, output, by=["level"])
 
 
 def source_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,27 +146,24 @@ def isolate_sample_go_matches(
     """Which samples contain each isolate's clusters, and with which functions."""
     study = Study(spark, data_dir)
     matches = matching.term_matches(*_match_sides(study), study.mapping())
-    return write_parquet(
-        matches.hint("rebalance", *ISOLATE), output_folder(spark, output), partition_by=ISOLATE
-    )
+    return study.save(matches.hint("rebalance", *ISOLATE), output, by=ISOLATE)
 
 
 def isolate_best_match_per_sample(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """One representative match for each isolate and sample that share a cluster."""
-    matches = matching.best_matches(*_match_sides(Study(spark, data_dir)))
-    return write_parquet(
-        matches.hint("rebalance", *ISOLATE), output_folder(spark, output), partition_by=ISOLATE
-    )
+    study = Study(spark, data_dir)
+    matches = matching.best_matches(*_match_sides(study))
+    return study.save(matches.hint("rebalance", *ISOLATE), output, by=ISOLATE)
 
 
 def isolate_match_summary(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """How widely each isolate's clusters occur across the samples."""
-    summary = matching.match_summary(*_match_sides(Study(spark, data_dir)))
-    return write_parquet(summary, output_folder(spark, output))
+    study = Study(spark, data_dir)
+    return study.save(matching.match_summary(*_match_sides(study)), output)
 
 
 def isolate_presence_in_samples(spark: SparkSession, data_dir: str) -> DataFrame:

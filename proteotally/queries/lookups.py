@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.operators import lookups
 from proteotally.operators.annotation import parse_mapping
-from proteotally.operators.keys import key_dictionary, with_cluster_key, with_member_key
+from proteotally.operators.keys import with_stable_keys
 from proteotally.operators.taxonomy import common_ancestors
 from proteotally.plans.annotation_tables import MAPPING_TABLE, load_lineages
 from proteotally.plans.sample_database import gather_abundance, publish_keyed_tables
 from proteotally.queries.study import Study, output_folder
 from proteotally.sources.catalog import NamedTables
-from proteotally.sources.tables import export_tsv, write_parquet
+from proteotally.sources.tables import export_tsv
 from proteotally.workspace import stage
 
 # What the lookups ask for unless told otherwise.
@@ -34,7 +34,9 @@ FUNCTIONS_OF_CLADE = """
     ),
     by_sample AS (
         SELECT go, count(DISTINCT sample_id) AS n_samples
-        FROM protein_abundance JOIN clade_terms USING (sseqid)
+        -- A cluster with many samples and many terms is joined in parts.
+        FROM (SELECT *, pmod(xxhash64(sample_id), 8) AS part FROM protein_abundance)
+        JOIN (SELECT *, explode(sequence(0L, 7L)) AS part FROM clade_terms) USING (sseqid, part)
         GROUP BY go
     )
     SELECT go, n_clusters, n_samples, total_abundance FROM by_cluster JOIN by_sample USING (go)
@@ -66,7 +68,7 @@ def abundance_by_go(
     """Every sample's abundance of the clusters that have a function."""
     study = Study(spark, data_dir)
     found = lookups.by_term(study.sample_abundance(), study.mapping(), term)
-    return write_parquet(found, output_folder(spark, output))
+    return study.save(found, output, term)
 
 
 def abundance_by_go_taxon(
@@ -81,7 +83,7 @@ def abundance_by_go_taxon(
     found = lookups.by_term_in_clade(
         study.sample_abundance(), study.mapping(), study.lineages(), term, taxon
     )
-    return write_parquet(found, output_folder(spark, output))
+    return study.save(found, output, term, taxon)
 
 
 def abundance_by_taxon(spark: SparkSession, data_dir: str, taxon: int = DEFAULT_TAXON) -> DataFrame:
@@ -92,10 +94,7 @@ def abundance_by_taxon(spark: SparkSession, data_dir: str, taxon: int = DEFAULT_
 
 def _keyed_tables(study: Study) -> tuple[DataFrame, DataFrame]:
     """The abundance and the mapping, with one cluster key between them."""
-    abundance, mapping = stage(study.sample_abundance()), study.mapping()
-    dictionary = stage(key_dictionary(mapping, abundance))
-    keyed_mapping = with_cluster_key(with_member_key(mapping, dictionary), dictionary)
-    return with_cluster_key(abundance, dictionary), keyed_mapping
+    return with_stable_keys(study.sample_abundance()), with_stable_keys(study.mapping())
 
 
 def mapping_key_encoding(
@@ -118,8 +117,9 @@ def abundance_by_family_export(
     spark: SparkSession, data_dir: str, family: str = DEFAULT_FAMILY, output: str | None = None
 ) -> DataFrame:
     """Export every sample's abundance for one family, member by member, as tab-separated text."""
-    found = lookups.members_by_family(*_keyed_tables(Study(spark, data_dir)), family)
-    return export_tsv(found, output_folder(spark, output))
+    study = Study(spark, data_dir)
+    found = lookups.members_by_family(*_keyed_tables(study), family)
+    return export_tsv(found, output_folder(spark, output), output and study.version(family))
 
 
 def family_hit_drilldown(
@@ -143,7 +143,7 @@ def lookup_batch(spark: SparkSession, data_dir: str, output: str | None = None)
     answers = lookups.answer_requests(
         study.sample_abundance(), study.mapping(), study.lineages(), study.table("lookup_requests")
     )
-    return write_parquet(answers, output_folder(spark, output))
+    return study.save(answers, output)
 
 
 def parameterized_sql_query(

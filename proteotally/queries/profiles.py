@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proteotally.operators import ordination, profiles, sketches
+from proteotally.operators import associations, ordination, profiles, sketches
 from proteotally.queries.study import Study
 from proteotally.workspace import stage
 
@@ -39,7 +39,7 @@ def sample_dominant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """In how many samples and how abundantly each cluster occurs, to tell core from rare."""
-    return profiles.prevalence(Study(spark, data_dir).sample_abundance())
+    return profiles.prevalence(stage(Study(spark, data_dir).sample_abundance()))
 
 
 def sample_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,3 +62,14 @@ def sample_community_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples grouped into four community types by their functional profiles."""
     study = Study(spark, data_dir)
     return ordination.community_types(stage(study.sample_abundance()), study.mapping())
+
+
+def go_coabundance_network(
+    spark: SparkSession, data_dir: str, min_prevalence: float = 0.2, min_correlation: float = 0.6
+) -> DataFrame:
+    """The pairs of functions that rise and fall together, or exclude each other, across samples."""
+    study = Study(spark, data_dir)
+    abundance = stage(study.sample_abundance())
+    n_samples = abundance.select("sample_id").distinct().count()
+    profile = profiles.term_profile(abundance, study.mapping())
+    return associations.coabundance(profile, n_samples, min_prevalence, min_correlation)

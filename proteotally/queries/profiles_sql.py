@@ -72,3 +72,23 @@ COMPOSITION_SIMILARITY = f"""
     SELECT a.sample_id AS sample_a, b.sample_id AS sample_b, count(*) AS n_shared,
            sum(least(a.share, b.share)) AS similarity
     FROM shares a JOIN shares b ON a.sseqid = b.sseqid AND a.sample_id < b.sample_id GROUP BY ALL"""
+
+COABUNDANT_TERMS = f"""
+    WITH {SAMPLE_WEIGHTS},
+    profile AS ({TERM_PROFILE}),
+    samples AS (SELECT DISTINCT sample_id FROM abundance),
+    terms AS (SELECT go FROM profile GROUP BY go HAVING 5 * count(*) >= (SELECT count(*) FROM samples)),
+    grid AS (
+        SELECT sample_id, go, relative_abundance IS NOT NULL AS present,
+               round(coalesce(relative_abundance, 0), 9) AS value
+        FROM samples CROSS JOIN terms LEFT JOIN profile USING (sample_id, go)
+    ),
+    ranks AS (
+        SELECT *, (rank() OVER by_value + count(*) OVER by_value) / 2 AS place
+        FROM grid WINDOW by_value AS (PARTITION BY go ORDER BY value)
+        QUALIFY count(DISTINCT value) OVER (PARTITION BY go) > 1
+    )
+    SELECT a.go AS go_a, b.go AS go_b, count(*) FILTER (a.present AND b.present) AS n_shared,
+           corr(a.place, b.place) AS correlation
+    FROM ranks a JOIN ranks b ON a.sample_id = b.sample_id AND a.go < b.go
+    GROUP BY 1, 2 HAVING abs(round(correlation, 9)) >= 0.6"""

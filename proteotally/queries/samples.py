@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proteotally.functions.scores import DEFAULT_TOP_X
-from proteotally.operators import ambiguity, hit_reports, sketches
+from proteotally.operators import ambiguity, depth, hit_reports, sketches
 from proteotally.operators.keys import encode_reads
 from proteotally.operators.weighting import flag_mapped
 from proteotally.plans.sample_database import abundance_folders, load_abundance_folders
@@ -14,6 +14,7 @@ from proteotally.schemas import SAMPLE, WEIGHTED_SAMPLE_HITS
 from proteotally.sources.catalog import NamedTables
 from proteotally.sources.store import UnitStore
 from proteotally.sources.tables import read_table
+from proteotally.workspace import stage
 
 
 def sample_hits_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -26,8 +27,9 @@ def sample_hit_line_validation(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Quarantine every malformed delivered line with its place and fault, so it can be repaired."""
-    lines = read_table(spark, data_dir, "incoming_hit_lines")
-    return quarantine_bad_lines(lines, output_folder(spark, output))
+    study = Study(spark, data_dir)
+    lines, version = study.table("incoming_hit_lines"), output and study.version()
+    return quarantine_bad_lines(lines, output_folder(spark, output), version)
 
 
 def sample_weighted_hits_store(
@@ -62,14 +64,18 @@ def sample_abundance_incremental(
 ) -> DataFrame:
     """Build abundance from the hits landed before ``first_run_at``, then catch up with the rest.
 
-    ``status`` tells what catching up did to each sample.
+    A sample's ``status`` is unchanged if all its rows were there at first, new if none were, and
+    otherwise rebuilt, however often the job is stopped or repeated.
     """
     hits = read_table(spark, data_dir, "sample_hits")
+    is_early = F.col("landed_at") < F.to_timestamp(F.lit(first_run_at))
     store = AbundanceStore(spark, output_folder(spark, output))
     if not store.ledger.finished:
-        store.refresh(hits.where(F.col("landed_at") < F.to_timestamp(F.lit(first_run_at))))
-    statuses = store.refresh(hits)
-    return store.abundance.read().drop("file_path").join(statuses, "sample_id")
+        store.refresh(hits.where(is_early))
+    store.refresh(hits)
+    status = F.when(F.every(is_early), "unchanged").when(F.some(is_early), "rebuilt")
+    statuses = hits.groupBy("sample_id").agg(status.otherwise("new").alias("status"))
+    return store.abundance.read().drop("file_path").join(stage(statuses), "sample_id")
 
 
 def _seeded_store(spark: SparkSession, data_dir: str, output: str | None) -> AbundanceStore:
@@ -140,3 +146,14 @@ def approx_heavy_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters that hold at least 0.2% of the whole study's abundance."""
     heavy = sketches.heavy_clusters(Study(spark, data_dir).weighted_sample_hits())
     return heavy.withColumnRenamed("share", "approx_share")
+
+
+def cluster_breadth_and_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each protein a sample's reads cover, and its abundance corrected for length."""
+    study = Study(spark, data_dir)
+    return depth.breadth_and_depth(study.weighted_sample_hits(), study.table("cluster_sequences"))
+
+
+def sample_rarefaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each sample's detected clusters grow with its reads, to judge its sequencing depth."""
+    return depth.rarefaction(Study(spark, data_dir).weighted_sample_hits())

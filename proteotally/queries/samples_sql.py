@@ -157,3 +157,41 @@ HEAVY_CLUSTERS = f"""
     WITH {SAMPLE_WEIGHTS}
     SELECT sseqid, sum(proportion) / sum(sum(proportion)) OVER () AS approx_share
     FROM sample_kept GROUP BY sseqid QUALIFY approx_share >= 0.002 - 1e-9"""
+
+BREADTH_AND_DEPTH = f"""
+    WITH {SAMPLE_WEIGHTS},
+    placed AS (
+        SELECT sample_id, sseqid, proportion, nullif(length(residues), 0)::INT AS cluster_length,
+               CASE WHEN sstart::BIGINT + send + cluster_length IS NOT NULL THEN generate_series(
+                   greatest(least(sstart, send), 1), least(greatest(sstart, send), cluster_length)
+               ) END AS covered
+        FROM sample_kept LEFT JOIN cluster_sequences USING (sseqid)
+    ),
+    cells AS (
+        SELECT sample_id, sseqid, sum(proportion) AS abundance, cluster_length,
+               list_unique(flatten(list(covered) FILTER (covered IS NOT NULL)))::INT
+                   AS covered_residues,
+               covered_residues / cluster_length AS breadth,
+               sum(proportion * len(covered)) / cluster_length AS mean_depth
+        FROM placed GROUP BY sample_id, sseqid, cluster_length
+    )
+    SELECT *, 1e6 * abundance / cluster_length
+                  / sum(abundance / cluster_length) OVER (PARTITION BY sample_id)
+                  AS copies_per_million
+    FROM cells"""
+
+RAREFACTION = f"""
+    WITH {SAMPLE_WEIGHTS},
+    draws AS (
+        SELECT sample_id, total, depth_percent::INT AS depth_percent,
+               ceil(total * depth_percent / 100)::BIGINT AS n_reads
+        FROM (SELECT sample_id, count(DISTINCT qseqid) AS total FROM sample_kept GROUP BY ALL),
+             range(10, 101, 10) AS depths(depth_percent)
+    ),
+    clusters AS (SELECT sample_id, count(DISTINCT qseqid) AS own FROM sample_kept GROUP BY 1, sseqid)
+    SELECT sample_id, depth_percent, n_reads,
+           sum(CASE WHEN total - own < n_reads THEN 1 ELSE 1 - exp(
+               lgamma(total - own + 1) - lgamma(total - own - n_reads + 1)
+               - lgamma(total + 1) + lgamma(total - n_reads + 1)
+           ) END) AS expected_clusters
+    FROM draws JOIN clusters USING (sample_id) GROUP BY ALL"""

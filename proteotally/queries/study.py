@@ -1,5 +1,6 @@
 """A study's input tables, and the relations that most analyses start from."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +10,11 @@ from proteotally.operators import weighting
 from proteotally.operators.annotation import parse_mapping
 from proteotally.operators.matrices import term_matrix
 from proteotally.operators.taxonomy import build_lineages
+from proteotally.plans.annotation_tables import input_version
 from proteotally.schemas import ISOLATE, SAMPLE
-from proteotally.sources.tables import read_table
-from proteotally.workspace import scratch_path
+from proteotally.sources.store import fingerprint
+from proteotally.sources.tables import read_table, write_parquet
+from proteotally.workspace import scratch_path, stage
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,20 @@ class Study:
         return weighting.isolate_abundance(self.isolate_hits(), self.top_x)
 
     def term_matrix(self) -> DataFrame:
-        return term_matrix(self.isolate_abundance(), self.mapping())
+        return term_matrix(stage(self.isolate_abundance()), self.mapping())
+
+    def version(self, *parameters: object) -> str:
+        """A fingerprint of the study's files and of an analysis's parameters."""
+        files = input_version(self.spark, f"{self.data_dir}/*.parquet")
+        return fingerprint(files, float(self.top_x), *parameters)
+
+    def save(
+        self, rows: DataFrame, output: str | None, *parameters: object, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write a result as Parquet, unless ``output`` has it already, and return it as stored."""
+        version = output and self.version(rows.columns, *parameters)
+        folder = output_folder(self.spark, output)
+        return write_parquet(rows, folder, partition_by=by, version=version)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

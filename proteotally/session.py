@@ -29,6 +29,15 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for some SQL settings, which other threads then do not see."""
+    sibling = spark.newSession()
+    inherited = spark.conf.getAll.items() - sibling.conf.getAll.items()
+    for key, value in (dict(inherited) | dict(settings)).items():
+        sibling.conf.set(key, value)
+    return sibling
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a ``with`` block."""

@@ -5,8 +5,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from proteotally.schemas import Columns
 from proteotally.sources.filesystem import HadoopPath, claim_folder, is_complete
-from proteotally.sources.store import fingerprint
+from proteotally.sources.store import UnitStore, fingerprint
+from proteotally.sources.tables import literal_table
 
 SAVE_MODES = {"fail": "errorifexists", "replace": "overwrite", "skip": "ignore", "append": "append"}
 
@@ -37,6 +39,8 @@ class NamedTables:
         if not is_complete(self.spark, location):
             return False
         self.spark.catalog.createTable(self.full_name(table), location, "parquet")
+        if any("=" in name for name in HadoopPath(self.spark, location).subfolders()):
+            self.spark.catalog.recoverPartitions(self.full_name(table))
         return True
 
     def read(self, table: str) -> DataFrame:
@@ -44,7 +48,27 @@ class NamedTables:
             raise FileNotFoundError(f"{self.folder} holds no table {table}")
         return self.spark.table(self.full_name(table))
 
-    def publish(self, table: str, rows: DataFrame, if_exists: str = "fail") -> DataFrame:
+    def store(self, table: str, keys: Sequence[str], columns: Columns) -> UnitStore:
+        """The folders of a table whose parts are replaced singly. See :meth:`register`."""
+        claim_folder(self.spark, self.folder)
+        return UnitStore(self.spark, f"{self.folder}/{_identifier(table)}", keys, columns)
+
+    def register(self, table: str, store: UnitStore) -> None:
+        """Make a :meth:`store` known as a table, or bring the catalog up to date with its parts."""
+        if not HadoopPath(self.spark, store.root).subfolders():
+            # A later session learns the columns from the files, so there has to be one.
+            claim_folder(self.spark, store.root)
+            first_part = "/".join([store.root, *(f"{key}=0" for key in store.keys)])
+            literal_table(self.spark, [], store.columns).drop(*store.keys).write.parquet(first_part)
+        HadoopPath(self.spark, f"{store.root}/_SUCCESS").touch()
+        if self.spark.catalog.tableExists(self.full_name(table)):
+            self.spark.catalog.recoverPartitions(self.full_name(table))
+        else:
+            self.attach(table)
+
+    def publish(
+        self, table: str, rows: DataFrame, if_exists: str = "fail", partition_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Store ``rows`` under a name and return the table.
 
         ``if_exists`` is ``fail``, ``replace``, ``skip``, or ``append``, which matches columns
@@ -59,6 +83,7 @@ class NamedTables:
             self.full_name(table),
             "parquet",
             mode,
+            list(partition_by) or None,
             path=f"{self.folder}/{table}",
             compression="zstd",
         )

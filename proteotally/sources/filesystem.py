@@ -5,8 +5,13 @@ import re
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
+from proteotally.functions.kernels import ship_with_tasks
+
+ship_with_tasks(__name__)
+
 OWNER_MARK = "_proteotally"
 
 
@@ -50,14 +55,6 @@ class HadoopPath:
         finally:
             reader.close()
 
-    def move_to(self, target: "HadoopPath") -> None:
-        """Rename a file, never over an existing one."""
-        if target.exists():
-            raise FileExistsError(f"{target} exists already")
-        self._files.mkdirs(target._path.getParent())
-        if not self._files.rename(self._path, target._path):
-            raise OSError(f"could not move {self} to {target}")
-
     def remove_at_exit(self) -> None:
         """Drop a scratch folder that this application has just made when the application ends."""
         self._files.deleteOnExit(self._path)
@@ -107,6 +104,13 @@ def list_files(spark: SparkSession, location: str) -> list[SourceFile]:
     return [SourceFile(*row) for row in sorted(listing.collect())]
 
 
+def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a qualified Hadoop path, since tasks have no session."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
+
+
 def safe_file_name(name: str) -> str:
     """Escape what a file name cannot hold, and a first character that would hide the file."""
     return re.sub(r"^[._]", lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))

@@ -101,11 +101,17 @@ class UnitStore:
 
     def files(self, units: Collection[Unit]) -> set[str]:
         """The data files of the given units. Their names change with every write."""
-        if not units or not self.exists():
-            return set()
         wanted = set(units)
-        listing = self.spark.read.schema(ddl(self.columns)).parquet(self.root).inputFiles()
-        return {path for path in map(unquote, listing) if self._unit_of(path) in wanted}
+        return {path for path in self._listing() if self._unit_of(path) in wanted} if units else set()
+
+    def units(self) -> set[Unit]:
+        """The units that have a folder, which may hold no rows."""
+        return set(map(self._unit_of, self._listing()))
+
+    def _listing(self) -> Iterable[str]:
+        if not self.exists():
+            return []
+        return map(unquote, self.spark.read.schema(ddl(self.columns)).parquet(self.root).inputFiles())
 
     def _unit_of(self, path: str) -> Unit:
         folders = path.split("/")[-1 - len(self.keys) : -1]
@@ -168,6 +174,10 @@ class Steps:
     def __init__(self, spark: SparkSession, path: str):
         self._ledger = Ledger(spark, path, ["step"])
 
+    def version(self, name: str) -> str | None:
+        """The fingerprint of the input on which a step has finished, if it has."""
+        return self._ledger.finished.get((name,))
+
     def run(self, name: str, seen: str, action: Callable[[], object], force: bool = False) -> None:
         """Run a step, unless it has finished before on input with the fingerprint ``seen``."""
         step = {(name,): seen}

@@ -1,11 +1,12 @@
 """Parquet and TSV data sets."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.schemas import STUDY_TABLES, Columns, ddl
+from proteotally.sources.filesystem import HadoopPath, is_complete, list_files
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -15,6 +16,14 @@ ARROW_TYPES = {
     "boolean": pa.bool_(),
 }
 
+TSV = {
+    "sep": "\t",
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_parquet(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read a Parquet file, glob or ``key=value`` folder tree with declared columns.
@@ -44,26 +53,44 @@ def write_parquet(
     codec: str = "zstd",
     level: int = 3,
     mode: str = "errorifexists",
+    version: str | None = None,
 ) -> DataFrame:
-    """Write a Parquet data set and return it as read back. ``level`` applies to zstd."""
-    (
-        rows.write.option("parquet.compression.codec.zstd.level", level)
-        .parquet(path, mode=mode, partitionBy=list(partition_by) or None, compression=codec)
-    )
+    """Write a Parquet data set and return it as read back. ``level`` applies to zstd.
+
+    With a ``version``, the fingerprint of what the rows are made from, a rerun finds its result
+    already there or resumes a stopped write. A folder with anything else in it is refused.
+    """
+    writer = rows.write.option("parquet.compression.codec.zstd.level", level)
+
+    def write(mode: str) -> None:
+        writer.parquet(path, mode, list(partition_by) or None, codec)
+
+    _write_version(rows.sparkSession, path, write, mode, version)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).to(rows.schema.toNullable())
 
 
-def export_tsv(rows: DataFrame, path: str) -> DataFrame:
+def _write_version(
+    spark: SparkSession, path: str, write: Callable[[str], None], mode: str, version: str | None
+) -> None:
+    if version is None:
+        return write(mode)
+    stamp = HadoopPath(spark, f"{path}/_version_{version}")
+    if stamp.exists() and is_complete(spark, path):
+        return
+    if HadoopPath(spark, path).has_content() and (not stamp.exists() or list_files(spark, path)):
+        raise FileExistsError(f"{path} holds something other than this result")
+    stamp.touch()
+    write("append")
+
+
+def export_tsv(rows: DataFrame, path: str, version: str | None = None) -> DataFrame:
     """Write tab-separated part files, each with a header, and return them as read back."""
-    dialect = {
-        "sep": "\t",
-        "header": True,
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": False,
-        "ignoreTrailingWhiteSpace": False,
-    }
-    rows.write.csv(path, **dialect)
+    spark = rows.sparkSession
+    _write_version(spark, path, lambda mode: rows.write.csv(path, mode, **TSV), "error", version)
+    return read_tsv(spark, path, rows.schema.toDDL())
+
+
+def read_tsv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read files in the form that :func:`export_tsv` writes."""
     # With the default null value, quoted empty text would come back as null, too.
-    return rows.sparkSession.read.csv(
-        path, rows.schema, nullValue="\0", multiLine=True, mode="FAILFAST", **dialect
-    )
+    return spark.read.csv(path, schema, nullValue="\0", multiLine=True, mode="FAILFAST", **TSV)

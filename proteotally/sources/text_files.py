@@ -1,14 +1,13 @@
 """Plain, gzip and zstd text files as lines and as tab-separated fields."""
 
-from collections.abc import Callable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proteotally.functions.text import computed_once
 from proteotally.schemas import Columns
-from proteotally.session import session_settings
+from proteotally.session import sibling_session
 from proteotally.sources.filesystem import SourceFile, escape_glob
 from proteotally.sources.tables import literal_table
 from proteotally.workspace import stage
@@ -46,8 +45,8 @@ def read_numbered_lines(
     Lines are numbered within each split as they are scanned, and only the splits' sizes are
     shuffled. Staging them also makes the content of a compressed file splittable.
     """
-    with unsplit_zstd(spark, files):
-        lines = stage(_scan(spark, files).withColumn("scan_id", F.monotonically_increasing_id()))
+    scanned = _scan(reading_session(spark, files), files)
+    lines = stage(scanned.withColumn("scan_id", F.monotonically_increasing_id()), spark)
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("uri").orderBy("split"))
     shifts = (
         lines.groupBy("uri", "split")
@@ -60,15 +59,15 @@ def read_numbered_lines(
     return _label(numbered, files, labels)
 
 
-def unsplit_zstd(spark: SparkSession, files: Sequence[SourceFile]) -> AbstractContextManager:
-    """Keep ``.zstd`` files whole within a ``with`` block.
+def reading_session(spark: SparkSession, files: Iterable[SourceFile]) -> SparkSession:
+    """A session that can read these files: ``spark``, or a sibling that keeps ``.zstd`` whole.
 
     Spark decompresses that suffix but, unlike ``.zst``, takes it for splittable, and then fails
     on any file larger than one split.
     """
     sizes = [file.size for file in files if file.path.endswith(".zstd")]
     keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
-    return session_settings(spark, dict.fromkeys(keys, str(max(*sizes, 1 << 27))) if sizes else {})
+    return sibling_session(spark, dict.fromkeys(keys, str(max(*sizes, 1 << 27)))) if sizes else spark
 
 
 def split_fields(lines: DataFrame, fields: Columns, keep: Sequence[str] = ()) -> DataFrame:

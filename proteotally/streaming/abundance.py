@@ -2,61 +2,93 @@
 
 A read's hits may arrive however late, and a better one takes weight away from earlier ones, so no
 watermark can retire a read. Its history therefore lives in Parquet rather than in executor
-state. Each batch weighs only the reads that it touches, before and after, and logs the difference.
+state. Each batch weighs only the reads that it touches, before and after, and adds the difference
+to their units' stored totals. An index of 8 bytes per read tells which reads are returning, and
+from which batches, so no other hits are read again.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from proteotally.functions.scores import DEFAULT_TOP_X, check_top_x, is_near_best, is_usable
+from proteotally.operators.annotation import term_counts
 from proteotally.operators.comparison import roll_up
+from proteotally.operators.keys import only_listed
 from proteotally.operators.skew import Attach
 from proteotally.operators.weighting import combine_sources, per_read
 from proteotally.schemas import ABUNDANCE, ISOLATE, SAMPLE, SAMPLE_ABUNDANCE, SHORT_HIT_FIELDS
 from proteotally.sources.store import Unit, UnitStore, in_units, units_of
 from proteotally.streaming.batches import BatchLog, start
+from proteotally.workspace import stage, temporary_stages
 
 ISOLATE_TERMS = {"type": "string", "isolate": "string", "go": "string", "sum_proportion": "double"}
 TERM_TOTALS = {"type": "string", "go": "string", "sum_proportion": "double", "n_isolates": "bigint"}
 
 
 class AbundanceLog:
-    """The hits seen so far, and the change that each batch made to each cluster's abundance."""
+    """The hits seen so far, an index of their reads, and each unit's abundance.
+
+    A unit's abundance alternates between two slots, so a repeated batch still finds what it
+    started from.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, unit: Sequence[str], top_x: float):
         check_top_x(top_x)
         self._unit = unit
         self._top_x = top_x
         keys = dict.fromkeys(unit, "string")
-        self._hits = BatchLog(spark, f"{folder}/seen_hits", keys | SHORT_HIT_FIELDS)
-        self._reads = BatchLog(spark, f"{folder}/touched_reads", keys | {"qseqid": "string"})
-        self._changes = BatchLog(spark, f"{folder}/abundance_changes", keys | ABUNDANCE)
+        keyed = keys | {"read_key": "bigint"}
+        self._hits = BatchLog(spark, f"{folder}/seen_hits", keyed | SHORT_HIT_FIELDS)
+        self._reads = BatchLog(spark, f"{folder}/seen_reads", keyed, bloom_filter="read_key")
+        self._touches = BatchLog(spark, f"{folder}/touched_units", keys)
+        slotted = {"slot": "string"} | keys
+        self._totals = UnitStore(spark, f"{folder}/totals", list(slotted), slotted | ABUNDANCE)
 
     def add(self, hits: DataFrame, batch: int) -> tuple[list[Unit], DataFrame]:
         """Take in a batch. Returns the units that it touched, and their abundance now."""
-        read = [*self._unit, "qseqid"]
         usable = hits.where(is_usable(hits.columns))
-        arrived = self._hits.write(batch, usable.sortWithinPartitions(*read))
-        reads = self._reads.write(batch, arrived.select(*read).distinct())
-        units = units_of(reads, self._unit)
+        keyed = usable.withColumn("read_key", F.xxhash64(*self._unit, "qseqid"))
+        order = [*self._unit, "read_key"]
+        arrived = self._hits.write(batch, keyed.sortWithinPartitions(*order))
+        reads = arrived.select(*order).distinct().sortWithinPartitions(*order)
+        reads = self._reads.write(batch, reads)
+        self._touches.write(batch, reads.select(*self._unit).distinct())
+        turns = self._turns(batch)
+        with temporary_stages():
+            affected = arrived.unionByName(self._earlier_hits(reads, list(turns), batch))
+            return list(turns), self._add_to_totals(self._difference(affected, batch), turns)
+
+    def _earlier_hits(self, reads: DataFrame, units: list[Unit], batch: int) -> DataFrame:
+        """The stored hits of some reads. Another read with the same key would do no harm."""
         touched = in_units(self._unit, units)
-        earlier = self._hits.read().where(touched).where(f"batch < {batch}")
-        affected = arrived.unionByName(earlier.join(reads, read, "left_semi"))
-        changes = self._difference(affected, batch)
-        self._changes.write(batch, changes.sortWithinPartitions(*self._unit))
-        abundance = (
-            self._changes.read()
-            .where(touched)
+        seen = self._reads.read().where(touched).where(f"batch < {batch}")
+        returning = stage(only_listed(seen, reads, "read_key").join(reads, "read_key", "left_semi"))
+        hits = self._hits.read().where(touched & in_units(["batch"], units_of(returning, ["batch"])))
+        return only_listed(hits, returning, "read_key").join(returning, "read_key", "left_semi")
+
+    def _turns(self, batch: int) -> dict[Unit, int]:
+        """For each unit of a batch, how many batches have touched it."""
+        touches = self._touches.read().groupBy(*self._unit)
+        counted = touches.agg(F.count("*"), F.max("batch").alias("last")).where(f"last = {batch}")
+        return {tuple(unit): turn for *unit, turn, _ in counted.collect()}
+
+    def _add_to_totals(self, changes: DataFrame, turns: dict[Unit, int]) -> DataFrame:
+        before, after = (
+            [(str((turn + shift) % 2), *unit) for unit, turn in turns.items()] for shift in (-1, 0)
+        )
+        is_odd = in_units(self._unit, [unit for unit, turn in turns.items() if turn % 2])
+        totals = (
+            changes.unionByName(self._totals.read(before).drop("slot"))
             .groupBy(*self._unit, "sseqid")
-            .agg(
-                F.sum("sseqid_count").alias("sseqid_count"),
-                F.sum("sseqid_proportion_sum").alias("sseqid_proportion_sum"),
-            )
+            .agg(*(F.sum(name).alias(name) for name in ("sseqid_count", "sseqid_proportion_sum")))
+            .where("sseqid_count > 0")
         )
-        return units, abundance.where("sseqid_count > 0")
+        self._totals.replace(totals.withColumn("slot", F.when(is_odd, "1").otherwise("0")), after)
+        return self._totals.read(after).drop("slot")
 
     def _difference(self, hits: DataFrame, batch: int) -> DataFrame:
         is_old = F.col("batch") < batch
@@ -109,6 +141,10 @@ class IsolateTermStream:
         self._by_isolate = UnitStore(spark, f"{output}/isolate_terms", ISOLATE, ISOLATE_TERMS)
         self.totals = UnitStore(spark, f"{output}/term_totals", ["type"], TERM_TOTALS)
 
+    @cached_property
+    def _terms(self) -> DataFrame:
+        return stage(term_counts(self._mapping))
+
     def start(
         self, assembled_hits: DataFrame, read_hits: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
@@ -118,7 +154,8 @@ class IsolateTermStream:
     def handle_batch(self, hits: DataFrame, batch: int) -> None:
         isolates, abundance = self._log.add(hits, batch)
         abundance = abundance.withColumnRenamed("sseqid_proportion_sum", "sum_proportion")
-        self._by_isolate.replace(roll_up(abundance, self._mapping, "go", ISOLATE), isolates)
+        by_term = roll_up(abundance, self._mapping, "go", ISOLATE, self._terms)
+        self._by_isolate.replace(by_term, isolates)
         sources = {(source,) for source, _ in isolates}
         totals = (
             self._by_isolate.read()

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from proteotally.schemas import STUDY_TABLES, Columns, ddl
 from proteotally.sources.filesystem import claim_folder
 from proteotally.sources.store import UnitStore
-from proteotally.sources.tables import write_parquet
 
 
 def read_inbox(
@@ -47,18 +46,22 @@ class BatchLog:
     """A table that grows by one ``batch=N`` folder per micro-batch.
 
     After a stop, Spark repeats the last batch with the same number and input. That batch then
-    overwrites its own folder, so every row is stored exactly once.
+    overwrites its own folder, so every row is stored exactly once. With a ``bloom_filter`` on a
+    column, a filter on a few of its values skips the files that hold none of them.
     """
 
     spark: SparkSession
     root: str
     columns: Columns
+    bloom_filter: str | None = None
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch's rows and return them as read back."""
         claim_folder(self.spark, self.root)
-        folder = f"{self.root}/batch={batch}"
-        write_parquet(rows.selectExpr(*self.columns), folder, mode="overwrite")
+        writer = rows.selectExpr(*self.columns).write
+        if self.bloom_filter:
+            writer.option(f"parquet.bloom.filter.enabled#{self.bloom_filter}", True)
+        writer.parquet(f"{self.root}/batch={batch}", "overwrite", compression="zstd")
         return self.read().where(f"batch = {batch}")
 
     def read(self) -> DataFrame:

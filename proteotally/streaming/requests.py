@@ -1,14 +1,17 @@
 """Answering lookups as they arrive."""
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from proteotally.operators.lookups import ANSWER_SUMMARY, answering_clusters, summarize_answers
+from proteotally.operators.annotation import member_terms
+from proteotally.operators.keys import only_listed
+from proteotally.operators.lookups import ANSWER_SUMMARY, answer_requests, summarize_answers
 from proteotally.schemas import STUDY_TABLES
 from proteotally.session import session_settings
 from proteotally.streaming.batches import BatchLog, start
-
-ANSWERING_CLUSTERS = {"request_id": "bigint", "sseqid": "string"}
+from proteotally.workspace import stage, temporary_stages
 
 # Every batch commits every state partition, and the session's own number is sized for hits.
 STATE_PARTITIONS = 8
@@ -28,9 +31,13 @@ class LookupDesk:
         self._lineages = lineages
         self._output = output
         self._requests = BatchLog(spark, f"{output}/requests", STUDY_TABLES["lookup_requests"])
-        self._clusters = BatchLog(spark, f"{output}/answering_clusters", ANSWERING_CLUSTERS)
         self.answers = BatchLog(spark, f"{output}/answers", ANSWER_SUMMARY)
 
+    @cached_property
+    def _carriers(self) -> DataFrame:
+        terms = member_terms(self._mapping).select("go", "ncbi_taxon", "sseqid")
+        return stage(terms.sortWithinPartitions("go"))
+
     def start(self, requests: DataFrame, interval: str | None = None) -> StreamingQuery:
         first_tries = requests.dropDuplicates(["request_id"])
         small_state = {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}
@@ -39,6 +46,7 @@ class LookupDesk:
 
     def handle_batch(self, requests: DataFrame, batch: int) -> None:
         requests = self._requests.write(batch, requests)
-        clusters = answering_clusters(self._mapping, self._lineages, requests)
-        found = self._abundance.join(self._clusters.write(batch, clusters), "sseqid")
-        self.answers.write(batch, summarize_answers(found, requests))
+        carriers = only_listed(self._carriers, requests, "go")
+        with temporary_stages():
+            found = answer_requests(self._abundance, carriers, self._lineages, requests)
+            self.answers.write(batch, summarize_answers(found, requests))

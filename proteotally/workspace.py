@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from proteotally.sources.filesystem import HadoopPath
 
 _STAGED: WeakKeyDictionary[DataFrame, HadoopPath] = WeakKeyDictionary()
+_TEMPORARY: ContextVar[list[DataFrame]] = ContextVar("temporary_stages")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,19 +32,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared Parquet and continue from there.
+def stage(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into shared Parquet and continue from there, in ``spark`` if given.
 
     This cuts the lineage, survives the loss of executors and freezes generated ids. It also lets
     Spark plan a join by the table's true size and split the join's skewed keys, which it cannot do
     directly after an aggregation. The files last until :func:`release` or the application's end.
     """
-    spark = rows.sparkSession
+    spark = spark or rows.sparkSession
     path = scratch_path(spark, "stage")
     rows.write.parquet(path)
     staged = spark.read.schema(rows.schema).parquet(path)
     _STAGED[staged] = HadoopPath(spark, path)
     _STAGED[staged].remove_at_exit()
+    _TEMPORARY.get([]).append(staged)
     return staged
 
 
@@ -49,3 +54,14 @@ def release(*tables: DataFrame) -> None:
     for table in tables:
         if table in _STAGED:
             _STAGED.pop(table).remove_scratch()
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Release, at the end of a ``with`` block, all that this thread has staged within it."""
+    token = _TEMPORARY.set(staged := [])
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(token)
+        release(*staged)

@@ -19,21 +19,30 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.sql.ui.retainedExecutions": "10",
             "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.buffer.pageSize": "1m",
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+def _given_study(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_study() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_study("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_study() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_study("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -8,7 +8,7 @@ import pytest
 
 from proteotally import cli
 from tests.awkward_study import write_study
-from tests.support import mapping_line, rows, write_lines
+from tests.support import data_files, mapping_line, rows, write_lines
 
 
 @pytest.fixture
@@ -30,7 +30,17 @@ def test_build_look_up_and_trace(spark, run, tmp_path, capsys):
     run("build-samples", *inputs, database, "--top-x", 80, "--exclude", "bad")
     run("lookup", database, "--term", "GO:2", "--taxon", 1, "--tsv", tmp_path / "found")
     run("sql", database, "SELECT sample_id FROM protein_abundance WHERE sseqid = ?", "B")
-    run("trace-isolates", tmp_path / "assembled", tmp_path / "reads", database, tmp_path / "traced")
+    comparison = tmp_path / "comparison"
+    run("compare-isolates", tmp_path / "assembled", tmp_path / "reads", inputs[1], comparison)
+    for name in ("mapping.gz", "in/007.tsv", "assembled/i1.tsv"):
+        (tmp_path / name).write_text("made unreadable for the test")
+    run("trace-isolates", comparison, database, tmp_path / "traced")
+    traced = data_files(tmp_path / "traced")
+    run("trace-isolates", comparison, database, tmp_path / "traced")
+    assert data_files(tmp_path / "traced") == traced
+    write_lines(tmp_path / "asked.tsv", ["request_id\tgo\ttaxon", "5\tGO:1\t", "6\tGO:1\t9"])
+    run("lookup-many", database, tmp_path / "answers", "--requests", tmp_path / "asked.tsv")
+    assert pq.read_table(tmp_path / "answers/requests")["request_id"].to_pylist() == [5]
 
     exported = [part.read_text().splitlines()[1:] for part in (tmp_path / "found").glob("*.csv")]
     assert sum(exported, []) == ["007\tA\t1\t0.5\tA"]
@@ -47,6 +57,14 @@ def test_an_analysis_runs_by_name(run, awkward_study, tmp_path):
     assert [row["isolate"] for row in report if row["is_complete"]] == ["whole"]
 
 
+def test_an_analysis_takes_parameters(run, awkward_study, tmp_path, capsys):
+    run("analyze", "abundance_value_sample", awkward_study, "fraction=0", "--parquet", tmp_path / "out")
+    assert len(pq.read_table(tmp_path / "out")) == 0
+    with pytest.raises(SystemExit):
+        run("analyze", "abundance_by_go", awkward_study, "taxon=2")
+    assert "takes term, output, not taxon" in capsys.readouterr().err
+
+
 def test_a_mistake_is_reported_in_one_line(run, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("lookup", tmp_path, "--term", "GO:1")

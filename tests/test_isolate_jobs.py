@@ -1,15 +1,19 @@
 """The isolates' jobs from files to figure data, and their restarts."""
 
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 
+from proteotally.operators.search import GAPPED
 from proteotally.plans import figure_data, isolate_study
+from proteotally.plans.exploration_data import build_exploration_data
 from proteotally.plans.isolate_comparison import compare_isolates, normalize_isolate_hits
 from proteotally.queries import figures, figures_sql, isolates_sql
 from proteotally.sources.filesystem import list_files
 from tests import brute_force
+from tests.awkward_study import random_protein
 from tests.support import (
     assert_has_records,
     assert_same_table,
@@ -65,6 +69,58 @@ def test_comparison_skips_finished_isolates_and_takes_in_new_ones(spark, inputs,
     assert of_finished and of_finished.items() <= data_files(tmp_path / "out").items()
 
 
+def test_exploration_data_needs_only_the_stored_comparison(spark, inputs, tmp_path):
+    folder = str(tmp_path / "out")
+    with pytest.raises(FileNotFoundError, match="no finished comparison"):
+        build_exploration_data(spark, folder)
+    compare_isolates(spark, *inputs, folder)
+    for name in ("assembled/007.tsv", "reads/007.tsv", "mapping.gz"):
+        (tmp_path / name).write_text("made unreadable for the test")
+    compared = data_files(tmp_path / "out")
+
+    assert rows(build_exploration_data(spark, folder, fraction=1.0)) == [
+        ("assembled_values", 3, 8, 0, 3),
+        ("cluster_pairs", 2, 7, 2, 2),
+        ("cluster_pairs_with_gaps", 3, 8, 2, 3),
+        ("go_pairs", 2, 19, 4, 2),
+        ("go_pairs_with_gaps", 2, 19, 4, 2),
+        ("reads_values", 2, 0, 2, 2),
+    ]
+    written = data_files(tmp_path / "out")
+    assert compared.items() < written.items()
+    build_exploration_data(spark, folder, fraction=1.0)
+    assert data_files(tmp_path / "out") == written
+    assert rows(build_exploration_data(spark, folder, fraction=0.0))[0] == ("assembled_values", 3, 8, 0, 0)
+
+
+def test_own_hit_files_are_made_anew_when_their_inputs_change_and_foreign_ones_never(
+    spark, tmp_path, monkeypatch
+):
+    searched = []
+
+    def search(records, database, settings):
+        searched.append(rows(records, "isolate"))
+        return records.selectExpr("*", "seq_id AS qseqid", "'A' sseqid", "0D evalue", "9D bitscore")
+
+    monkeypatch.setattr(isolate_study, "search_proteins", search)
+    monkeypatch.setattr(isolate_study, "compare_isolates", lambda *given, **options: None)
+    protein = random_protein(random.Random(1), 40)
+    for name in ("proteins/own.faa", "proteins/foreign.faa", "db.fasta", "reads/notes.txt"):
+        write_lines(tmp_path / name, [">A", protein])
+    write_lines(tmp_path / "out/hits/assembled/foreign.tsv", [ASSEMBLED_HEADER])
+    paths = [str(tmp_path / name) for name in ("proteins", "reads", "db.fasta", "unused", "out")]
+
+    isolate_study.study_isolates(spark, *paths)
+    for name in ("proteins/own.faa", "db.fasta"):
+        write_lines(tmp_path / name, [">changed", protein])
+        isolate_study.study_isolates(spark, *paths)
+    for _ in range(2):
+        isolate_study.study_isolates(spark, *paths, settings=GAPPED)
+
+    assert searched == [[("own",)]] * 4
+    assert "changed" in (tmp_path / "out/hits/assembled/own.tsv").read_text()
+
+
 def test_reads_become_ordered_fasta_and_invalid_ones_are_quarantined(spark, tmp_path):
     # The third record is corrupted on purpose: it has too few qualities.
     records = [[f"@r{n} x", "ACGT", "+", "@" if n == 2 else "@+II"] for n in range(12)]

@@ -7,18 +7,20 @@ import pyarrow.parquet as pq
 import pytest
 
 from proteotally.operators import lookups
+from proteotally.plans.database_lookups import look_up, run_lookups
 from proteotally.plans.sample_database import (
     MalformedSamplesError,
     SampleDatabase,
     build_sample_database,
 )
 from proteotally.plans.sample_store import AbundanceStore, ingest_deliveries, rejected_files
-from proteotally.queries import samples
+from proteotally.queries import samples, samples_sql
+from proteotally.queries.lookups import abundance_by_go
 from proteotally.schemas import STUDY_TABLES, ddl
 from proteotally.sources.store import Ledger
 from proteotally.sources.tables import read_table
-from tests.awkward_study import BAD_LINES, GOOD_LINE, sample_hit, write_study
-from tests.support import assert_same_table, data_files, mapping_line, rows, write_lines
+from tests.awkward_study import BAD_LINES, GOOD_LINE, month, sample_hit, write_study
+from tests.support import assert_same_table, data_files, mapping_line, rows, run_sql, write_lines
 
 
 @pytest.fixture
@@ -83,6 +85,105 @@ def test_a_malformed_file_fails_only_its_sample_until_it_is_repaired(spark, buil
     assert data_files(tmp_path / "out/weighted_hits/sample_id=007") == finished
 
 
+def test_a_malformed_redelivery_leaves_the_sample_as_it_was(spark, build, tmp_path):
+    good = rows(build().abundance())
+    before = data_files(tmp_path / "out")
+    write_lines(tmp_path / "in/7.tsv.zst", ["r1\tB\t5", "r2\tA\tNaN"])
+    with pytest.raises(MalformedSamplesError, match="'7'"):
+        build()
+    assert data_files(tmp_path / "out") == before
+    assert rows(SampleDatabase(spark, f"{tmp_path}/out", "attached_anew").abundance()) == good
+
+
+def test_a_new_sample_leaves_the_published_files_of_other_batches_untouched(build, tmp_path):
+    table = tmp_path / "out/tables/protein_abundance"
+    build(read_keys=True)
+    before = data_files(table)
+    write_lines(tmp_path / "in/new.tsv.zst", ["r2\tZ\t5", "r1\tZ\t5", "\tZ\t5"])
+
+    database = build(read_keys=True)
+
+    assert before.items() < data_files(table).items()
+    assert rows(database.abundance())[2:] == [("7", "A", 1, 1.0), ("new", "Z", 2, 2.0)]
+    keys = rows(database.typed_hits.read([("new",)]), "qseqid", "qseqid_key")
+    assert keys == [(None, None), ("r1", 0), ("r2", 1)]
+
+
+def test_a_rare_term_opens_one_file_of_each_large_table(spark, build, tmp_path):
+    members = [mapping_line(f"P{n}", f"C{n}", f"GO:{n}") for n in range(100)]
+    write_lines(tmp_path / "mapping.gz", members)
+    write_lines(tmp_path / "in/7.tsv.zst", [f"r{n}\tC{n}\t9" for n in range(100)])
+    build()
+    # All other files are corrupted on purpose, so that opening one would fail.
+    for table, column, value in [("term_members", "go", "GO:5"), ("protein_abundance", "sseqid", "C5")]:
+        files = list((tmp_path / "out/tables" / table).rglob("*.parquet"))
+        others = [it for it in files if value not in pq.ParquetFile(it).read()[column].to_pylist()]
+        assert len(others) == len(files) - 1 > 10
+        for path in others:
+            path.write_bytes(bytes(path.stat().st_size))
+
+    found = look_up(spark, f"{tmp_path}/out", term="GO:5", members=True)
+
+    assert rows(found, "sample_id", "sseqid", "uniprotkb_ac") == [("7", "C5", "P5")]
+
+
+def test_a_list_of_lookups_replaces_earlier_answers_and_leaves_the_database(spark, build, tmp_path):
+    database, output = build(), str(tmp_path / "answers")
+    before = data_files(tmp_path / "out")
+    asked = [(1, "GO:2", 2), (1, "GO:2", 2), (2, None, None)]
+    requests = spark.createDataFrame(asked, "request_id bigint, go string, taxon bigint")
+    run_lookups(database, requests, ["GO:1", "GO:2"], [], output)
+
+    assert rows(run_lookups(database, requests, ["GO:1"], ["unknown"], output)) == [
+        ("family_members", "unknown", 0, 0, 0, 0, 0.0),
+        ("request", "1", 1, 1, 1, 1, 0.5),
+        ("request", "2", 0, 0, 0, 0, 0.0),
+        ("term_members", "GO:1", 4, 2, 1, 4, 3.0),
+    ]
+    assert len(pq.read_table(f"{output}/term_members")) == 4
+    assert data_files(tmp_path / "out") == before
+
+
+def test_statuses_are_the_same_after_a_stop_and_after_a_repeat(spark, awkward_study, tmp_path):
+    finish, calls = Ledger.finish, []
+
+    def stop_in_second_run(ledger, inputs):
+        calls.append(inputs)
+        if len(calls) == 2:
+            raise InterruptedError
+        finish(ledger, inputs)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Ledger, "finish", stop_in_second_run)
+        samples.sample_abundance_incremental(spark, awkward_study, output=str(tmp_path))
+    for _ in range(2):
+        found = samples.sample_abundance_incremental(spark, awkward_study, output=str(tmp_path))
+        assert_same_table(found, run_sql(awkward_study, samples_sql.CAUGHT_UP_ABUNDANCE))
+
+
+def test_an_older_delivery_does_not_overwrite_a_newer_one(spark, tmp_path):
+    def deliver(path: str, cluster: str, sent: int) -> list:
+        line = [(path, 1, f"r\t{cluster}\t9", month(sent))]
+        lines = spark.createDataFrame(line, ddl(STUDY_TABLES["incoming_hit_lines"]))
+        return AbundanceStore(spark, str(tmp_path)).apply_deliveries(lines)
+
+    assert deliver("a/s.tsv.zst", "NEW", 5) == [("s",)]
+    assert deliver("b/s.tsv.zst", "OLD", 2) == []
+    assert rows(AbundanceStore(spark, str(tmp_path)).abundance.read(), "sseqid") == [("NEW",)]
+
+
+@pytest.mark.parametrize("query", [abundance_by_go, samples.sample_hit_line_validation])
+def test_a_rerun_finds_its_result_and_another_study_is_refused(
+    spark, awkward_study, small_study, tmp_path, query
+):
+    first = query(spark, awkward_study, output=str(tmp_path)).toArrow()
+    before = data_files(tmp_path)
+    assert_same_table(query(spark, awkward_study, output=str(tmp_path)), first)
+    with pytest.raises(FileExistsError):
+        query(spark, small_study, output=str(tmp_path))
+    assert len(first) and data_files(tmp_path) == before
+
+
 def test_a_restart_resumes_after_the_last_finished_batch(build, tmp_path, monkeypatch):
     finish = Ledger.finish
 

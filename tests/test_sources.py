@@ -24,7 +24,7 @@ from proteotally.sources.hit_files import (
 )
 from proteotally.sources.store import Ledger, UnitStore
 from proteotally.sources.tables import export_tsv, literal_table, read_table
-from proteotally.sources.text_files import read_numbered_lines
+from proteotally.sources.text_files import read_numbered_lines, reading_session
 from proteotally.sources.wide_matrix import read_wide_matrix, write_wide_matrix
 from tests.awkward_study import SAMPLES
 from tests.support import assert_same_table, data_files, mapping_line, rows, write_lines
@@ -85,24 +85,33 @@ def test_an_isolate_file_with_the_wrong_header_is_refused(spark, tmp_path, heade
         read_isolate_hits(spark, find_isolate_files(spark, str(tmp_path)), "assembled")
 
 
-def test_hit_files_round_trip_across_volumes(spark, tmp_path):
+def test_a_deep_isolate_gets_one_whole_hit_file_rendered_by_many_tasks(spark, tmp_path):
     hits = spark.range(1, 26).selectExpr(
         "'_deep:1' AS isolate",
         "'f' AS file_name",
-        "id AS line_no",
+        "id * 1000000 AS line_no",
         "string(id) AS qseqid",
         "'A' AS sseqid",
         "pow(10, -10 * id) AS evalue",
         "id + 0.5D AS bitscore",
     )
-    write_isolate_hits(hits, str(tmp_path), "assembled", ["_deep:1", "none"], lines_per_volume=10)
-    files = find_isolate_files(spark, str(tmp_path))
-    found = read_isolate_hits(spark, files, "assembled")
-    assert len(files) == 4
-    assert (tmp_path / "none.tsv").read_text() == "qseqid\tsseqid\tevalue\tbitscore\n"
+    write_isolate_hits(hits.limit(3), str(tmp_path), "assembled", ["_deep:1"])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_isolate_hits(hits, str(tmp_path), "assembled", ["_deep:1", "none"])
+    found = read_isolate_hits(spark, find_isolate_files(spark, str(tmp_path)), "assembled")
     assert_same_table(found, hits.select(found.columns))
-    volume = next((tmp_path / "volume-1").glob("*.tsv")).read_text().splitlines()
-    assert [line.split("\t")[0] for line in volume] == ["qseqid", *map(str, range(10, 20))]
+    deep, none = (path.read_text().splitlines() for path in sorted(tmp_path.iterdir()))
+    assert none == ["qseqid\tsseqid\tevalue\tbitscore"]
+    assert [line.split("\t")[0] for line in deep] == ["qseqid", *map(str, range(1, 26))]
+
+
+def test_reading_zstd_leaves_the_settings_of_the_session_alone(spark, tmp_path):
+    write_lines(tmp_path / "a.zstd", ["a"])
+    split = "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {split: "4096", "spark.sql.shuffle.partitions": "3"}):
+        reader = reading_session(spark, list_files(spark, str(tmp_path)))
+        assert int(reader.conf.get(split)) > int(spark.conf.get(split)) == 4096
+    assert reader.conf.get("spark.sql.shuffle.partitions") == "3"
 
 
 def test_tsv_export_keeps_awkward_text(spark, tmp_path):

@@ -115,3 +115,21 @@ def test_each_request_is_answered_once(spark, mapping, deliver, tmp_path):
     assert rows(job.answers.read().drop("batch")) == [
         (1, 2, 2, 3.5), (2, 1, 1, 0.5), (3, 0, 0, 0.0)
     ]
+
+
+def test_a_batch_reopens_only_the_hits_of_its_returning_reads(spark, tmp_path):
+    job = SampleAbundanceStream(spark, str(tmp_path))
+
+    def handle(batch: int, *hits: tuple) -> None:
+        arrivals = [sample_hit("s", *hit) for hit in hits]
+        job.handle_batch(spark.createDataFrame(arrivals, ddl(STUDY_TABLES["sample_hits"])), batch)
+
+    for batch in range(4):
+        handle(batch, (f"r{batch}", "A", 9.0))
+    # The other batches' hits are corrupted on purpose, so that opening them would fail.
+    for path in tmp_path.glob("seen_hits/batch=[023]/*.parquet"):
+        path.write_bytes(bytes(path.stat().st_size))
+
+    handle(4, ("r1", "B", 99.0), ("r4", "B", 9.0))
+
+    assert rows(job.abundance.read()) == [("s", "A", 3, 3.0), ("s", "B", 2, 2.0)]
