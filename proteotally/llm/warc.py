@@ -19,12 +19,11 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from proteotally.sources.filesystem import HadoopPath
+from proteotally.sources.filesystem import HadoopPath, open_in_task
 from proteotally.workspace import release, stage
 
 FILE_BYTES = 1 << 30
@@ -138,12 +137,6 @@ def _revisits(pages: DataFrame) -> DataFrame:
     return stage(stage(others).distinct())
 
 
-def _open_folder(folder: str) -> tuple[fs.FileSystem, str]:
-    if folder.startswith("file:"):
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(quote(folder, safe="/:@").replace("s3a://", "s3://", 1))
-
-
 def _rows(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), at_once):
@@ -156,7 +149,7 @@ def _write(batches: Iterator[pa.RecordBatch], folder: str, date: str) -> Iterato
 
 
 def _write_files(pages: Iterator[dict], folder: str, date: str) -> Iterator[dict]:
-    files, root = _open_folder(folder)
+    files, root = open_in_task(folder)
     page = next(pages, None)
     while page is not None:
         files.create_dir(root)
@@ -219,7 +212,7 @@ def _read(
 
 
 def _fetch(places: Iterator[dict], folder: str) -> Iterator[memoryview]:
-    files, root = _open_folder(folder)
+    files, root = open_in_task(folder)
     for name, in_file in groupby(places, itemgetter("file")):
         with files.open_input_file(f"{root}/{name}") as file:
             for read in coalesce_ranges(map(itemgetter("offset", "length"), in_file)):
