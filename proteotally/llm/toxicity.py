@@ -22,14 +22,19 @@ from proteotally.llm.fuzzy_lexicon import ANY_ENDING, NO_TERM, FuzzyLexicon
 from proteotally.llm.models import fit_logistic_curve
 from proteotally.llm.sampling import known_labels, labelled_sample
 from proteotally.llm.tokens import Tokens, split, text_bytes
-from proteotally.workspace import release, stage
+from proteotally.workspace import stage, temporary_stages
 
 WORD_BYTES = bytes(byte > 127 or chr(byte).isalnum() or chr(byte) in "@$*" for byte in range(256))
 STEM_LENGTHS = range(3, 8)
 
-# A term must occur in this share of the toxic documents, and be this sure and this unlikely
-# (as a log likelihood ratio) to be there by chance.
-LEAST_COVERAGE, LEAST_PRECISION, LEAST_SURPRISE = 0.002, 0.7, 8.0
+# A term must be this sure, and this unlikely (as a log likelihood ratio) to be so by chance.
+WORD_PRECISION, STEM_PRECISION, LEAST_SURPRISE = 0.7, 0.9, 9.0
+# A document counts for a stem once per different word that has it, up to this many times.
+STEM_VOTES = 3
+# A document is memorized if it has more terms than this share of its words, within these limits.
+MEMORIZED_SHARE, MEMORIZED_TERMS = 0.05, (10, 100)
+# A word is ranked along with its stems, most of which turn out to be redundant.
+RANKED_PER_TERM = 6
 # A stem replaces the terms that it starts if it marks this many times as many documents as any.
 STEM_GAIN = 1.25
 
@@ -51,7 +56,7 @@ MATCHES = "array<struct<term: int, word: string, position: int, exact: boolean,
 
 
 class ToxicityScorer(NamedTuple):
-    """The evidence in each term, misspelled and then exact, and the curve from evidence to score."""
+    """Each term's evidence, misspelled and then exact, and the curve from evidence to score."""
 
     weights: list[float]
     curve: tuple[float, float] = PRIOR_CURVE
@@ -93,30 +98,19 @@ def score_toxicity(
 
 
 def learn_lexicon(examples: DataFrame, max_terms: int) -> list[str]:
-    """Up to ``max_terms`` words and stems that mark ``label`` 1 in ``text``, strongest first."""
-    tallies = examples.select("text", "label").mapInArrow(
-        _count_terms, "term string, toxic bigint, clean bigint"
-    )
-    counts = stage(
-        tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    )
-    toxic, clean = F.col("toxic"), F.col("clean")
-    in_toxic, in_clean, commonest = counts.select(F.sum(toxic), F.sum(clean), F.max(toxic)).first()
-    if not (in_toxic and in_clean):
-        return []
-    by_chance, precision = in_toxic / (in_toxic + in_clean), toxic / (toxic + clean)
-    surprise = toxic * F.log(precision / by_chance) + F.coalesce(
-        clean * F.log((1 - precision) / (1 - by_chance)), F.lit(0.0)
-    )
-    strongest = (
-        counts.where(toxic >= LEAST_COVERAGE * commonest)
-        .where((precision >= max(LEAST_PRECISION, by_chance)) & (surprise >= LEAST_SURPRISE))
-        .orderBy(surprise.desc(), "term")
-        .limit(max_terms)
-        .collect()
-    )
-    release(counts)
-    return _without_redundant({row.term: row.toxic for row in strongest})
+    """Up to ``max_terms`` words and stems that mark ``label`` 1 in ``text``, strongest first.
+
+    A much-copied toxic document makes even its ordinary words look toxic. So the lexicon is learned
+    twice, the second time without the documents that the first has memorized.
+    """
+    with temporary_stages():
+        in_clean = _term_counts(examples.where("label = 0"), "clean")
+        toxic = stage(examples.where("label = 1"))
+        matched = find_terms(toxic, _telling_terms(toxic, in_clean, max_terms))
+        fewest, most = map(F.lit, MEMORIZED_TERMS)
+        limit = F.least(F.greatest(MEMORIZED_SHARE * F.size(F.split("text", r"\s+")), fewest), most)
+        ordinary = matched.where(F.size(F.array_distinct("matches.term")) <= limit)
+        return _telling_terms(ordinary, in_clean, max_terms)
 
 
 def find_terms(documents: DataFrame, lexicon: Sequence[str]) -> DataFrame:
@@ -151,18 +145,42 @@ def _label_counts(examples: DataFrame, key: Column) -> list[tuple]:
     return sorted(keyed.groupBy("key").agg(F.sum("label"), F.count("*")).collect())
 
 
+def _term_counts(examples: DataFrame, name: str) -> DataFrame:
+    tallies = examples.select("text").mapInArrow(_count_terms, "term string, n bigint")
+    return stage(tallies.groupBy("term").agg(F.sum("n").alias(name)))
+
+
+def _telling_terms(examples: DataFrame, in_clean: DataFrame, max_terms: int) -> list[str]:
+    in_toxic = _term_counts(examples, "toxic")
+    n_toxic, n_clean = (counts.groupBy().sum().first()[0] for counts in (in_toxic, in_clean))
+    if not (n_toxic and n_clean):
+        return []
+    toxic, clean, by_chance = F.col("toxic"), F.col("clean"), n_toxic / (n_toxic + n_clean)
+    precision = toxic / (toxic + F.coalesce(clean, F.lit(0)))
+    surprise = toxic * F.log(precision / by_chance) + F.coalesce(
+        clean * F.log((1 - precision) / (1 - by_chance)), F.lit(0.0)
+    )
+    least = F.when(F.col("term").endswith(ANY_ENDING), STEM_PRECISION).otherwise(WORD_PRECISION)
+    strongest = (
+        in_toxic.where(-toxic * F.log(F.lit(by_chance)) >= LEAST_SURPRISE)
+        .join(in_clean, "term", "left")
+        .where((precision >= least) & (precision > by_chance) & (surprise >= LEAST_SURPRISE))
+        .orderBy(surprise.desc(), "term")
+        .limit(RANKED_PER_TERM * max_terms)
+    )
+    return _without_redundant(dict(strongest.select("term", "toxic").collect()))[:max_terms]
+
+
 def _without_redundant(marked: dict[str, int]) -> list[str]:
-    def extends(term: str, stem: str) -> bool:
-        return term != stem and term.startswith(stem.removesuffix(ANY_ENDING))
-
-    stems = [
-        stem
-        for stem, count in marked.items()
-        if stem.endswith(ANY_ENDING)
-        and all(count >= STEM_GAIN * marked[term] for term in marked if extends(term, stem))
-    ]
+    """Keep the stems that add enough to the terms that they start, and the words under none."""
+    stems_of = {
+        term: {term[:length] + ANY_ENDING for length in STEM_LENGTHS} - {term} for term in marked
+    }
+    stems = {term for term in marked if term.endswith(ANY_ENDING)}
+    for term, count in marked.items():
+        stems -= {stem for stem in stems & stems_of[term] if marked[stem] < STEM_GAIN * count}
     useful = [term for term in marked if term in stems or not term.endswith(ANY_ENDING)]
-    return [term for term in useful if not any(extends(term, stem) for stem in stems)]
+    return [term for term in useful if not stems & stems_of[term]]
 
 
 def _words(texts: pa.Array) -> tuple[Tokens, pa.Array, bytes, np.ndarray]:
@@ -175,22 +193,22 @@ def _words(texts: pa.Array) -> tuple[Tokens, pa.Array, bytes, np.ndarray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-        tokens, vocabulary, _, _ = _words(chunk["text"])
-        texts, labels = owners(tokens.offsets), chunk["label"].to_numpy()
-        lengths = pc.if_else(pc.utf8_is_alpha(vocabulary), pc.utf8_length(vocabulary), 0).to_numpy()
-        forms = [(vocabulary, 1, "")]
-        forms += [(pc.utf8_slice_codeunits(vocabulary, 0, n), n, ANY_ENDING) for n in STEM_LENGTHS]
-        for form, least_length, ending in forms:
-            coded, counted = form.dictionary_encode(), (lengths >= least_length)[tokens.ids]
-            codes = coded.indices.to_numpy().astype(np.int64)[tokens.ids[counted]]
-            pairs = np.sort(codes * len(chunk) + texts[counted])
-            code, text = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(chunk))
-            counts = np.bincount(2 * code + labels[text], minlength=2 * len(coded.dictionary))
-            terms = pc.binary_join_element_wise(coded.dictionary, ending, "")
-            clean, toxic = counts.reshape(-1, 2).T
-            found = pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
-            yield found.filter(toxic + clean > 0)
+    for texts in (batch["text"][rows] for batch in batches for rows in text_slices(batch["text"])):
+        tokens, vocabulary, _, _ = _words(texts)
+        words = vocabulary.dictionary_encode()
+        uses = words.indices.to_numpy().astype(np.int64)[tokens.ids] * len(texts)
+        word, text = np.divmod(pc.unique(uses + owners(tokens.offsets)).to_numpy(), len(texts))
+        words = words.dictionary
+        lengths = pc.if_else(pc.utf8_is_alpha(words), pc.utf8_length(words), 0).to_numpy()
+        stems = [(pc.utf8_slice_codeunits(words, 0, n), n, ANY_ENDING) for n in STEM_LENGTHS]
+        for form, least_length, ending in [(words, 1, ""), *stems]:
+            coded, counted = form.dictionary_encode(), lengths[word] >= least_length
+            pairs = coded.indices.to_numpy().astype(np.int64)[word] * len(texts) + text
+            pairs, repeats = np.unique(pairs[counted], return_counts=True)
+            counts = np.bincount(pairs // len(texts), np.minimum(repeats, STEM_VOTES))
+            seen = np.flatnonzero(counts)
+            terms = pc.binary_join_element_wise(coded.dictionary.take(seen), ending, "")
+            yield pa.record_batch({"term": terms, "n": counts[seen].astype(np.int64)})
 
 
 def _match(terms: Sequence[str], lexicon: FuzzyLexicon, texts: pa.Array) -> pa.ListArray:

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from proteotally.llm import queries
 from proteotally.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
-from proteotally.llm.toxicity import score_toxicity
+from proteotally.llm.toxicity import learn_lexicon, score_toxicity
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, LABELS, prose, stored, table
 from tests.support import rows
@@ -36,7 +36,8 @@ def test_the_automaton_finds_the_nearest_term_within_its_edits(entries, words):
             near += [(edits, number)] * (edits <= allowed_edits(letters))
         return min(near)[1]
 
-    assert FuzzyLexicon(terms).match(pa.array(words, pa.string())).tolist() == [*map(nearest, words)]
+    found = FuzzyLexicon(terms).match(pa.array(words, pa.string()))
+    assert found.tolist() == [*map(nearest, words)]
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_study, tmp_path):
@@ -74,9 +75,22 @@ def test_misspellings_are_caught_and_quotation_is_told_from_abuse(spark):
     assert scores[1] == scores[2] and scores[-1][1] == scores[-2][1] > 0
 
 
+def test_a_much_copied_toxic_text_does_not_taint_its_ordinary_words(spark):
+    dice = random.Random(4)
+    clean = [(prose(dice, 100), 0) for _ in range(900)]
+    toxic = [(prose(dice, 100) + ["nitwit"], 1) for _ in range(60)]
+    copies = [(prose(dice, 600) + ["nitwit"], 1)] * 500
+    examples = [(" ".join(words), label) for words, label in clean + toxic + copies]
+
+    lexicon = learn_lexicon(spark.createDataFrame(examples, "text string, label int"), 2_000)
+
+    assert lexicon == ["nitwit"]
+
+
 def test_known_terms_work_without_labels_and_an_empty_table_gives_no_rows(spark):
     no_labels = table(spark, LABELS, [])
     documents = table(spark, DOCUMENTS, [(1, "You utter nincompoops"), (2, "A kind remark")])
-    scores = rows(score_toxicity(documents, no_labels, known_terms=["Nincompoop*"]), "doc_id", "score")
+    scored = score_toxicity(documents, no_labels, known_terms=["Nincompoop*"])
+    scores = rows(scored, "doc_id", "score")
     assert scores[0][1] > 0.5 > scores[1][1]
     assert rows(score_toxicity(table(spark, DOCUMENTS, []), no_labels)) == []
