@@ -158,7 +158,7 @@ def _newton_step(lengths: DataFrame, state: DataFrame, recipe: Recipe) -> DataFr
     high = F.when(expected > target, tilt).otherwise(F.col("high"))
     stepped = tilt - F.log(F.try_divide(expected, target)) * F.try_divide(expected, "curvature")
     moved = F.when(solved, tilt).when((low < stepped) & (stepped < high), stepped)
-    changes = {"tilt": moved.otherwise((low + high) / 2), "low": low, "high": high, "solved": solved}
+    changes = dict(tilt=moved.otherwise((low + high) / 2), low=low, high=high, solved=solved)
     return moments.withColumns(changes).select(*state.columns)
 
 

@@ -49,15 +49,19 @@ RECIPES = [
         "1-{n3}-{d3}-{d4}",
     ]),
     ("telephone", CALL, [
-        "{n1}{d9}", "{n1}{d2}-{d4}", "0{d3} {d6}", "0{d2}/{d7}", "{n3} {d3} {d3}", "0{d2} {d4} {d4}",
-        "{n3} {d3} {d4}",
+        "{n1}{d9}", "{n1}{d2}-{d4}", "0{d3} {d6}", "0{d2}/{d7}", "{n3} {d3} {d3}",
+        "0{d2} {d4} {d4}", "{n3} {d3} {d4}",
     ]),
     ("ssn", IDENTIFY + NOTHING * 2, ["{d3}-{d2}-{d4}"]),
     ("ssn", IDENTIFY, ["{d9}", "{d3} {d2} {d4}"]),
-    ("account", PAY + NOTHING * 7, ["{card}", "{card}", "{dotted_card}", "{iban}", "{spaced_iban}"]),
+    ("account", PAY + NOTHING * 7, [
+        "{card}", "{card}", "{dotted_card}", "{iban}", "{spaced_iban}",
+    ]),
     ("account", PAY, ["{d4} {d4} {d4} {d4}", "{d16}", "{d12}"]),
     ("secret", ASSIGN, ["{h18}", "{h32}", "{h40}", "{b24}", "{p8}", "{p12}", "{w}{w}{d2}"]),
-    ("secret", ASSIGN + NOTHING * 14, ["AKIA{k16}", "AKIA{u16}", "ghp_{b36}", "sk-{b32}", "AIza{b35}"]),
+    ("secret", ASSIGN + NOTHING * 14, [
+        "AKIA{k16}", "AKIA{u16}", "ghp_{b36}", "sk-{b32}", "AIza{b35}",
+    ]),
     ("mailbox", WRITE + NOTHING * 5, [
         "{w} [at] {w} [dot] com", "{w}.{w}(at){w}.org", "{w} at {w} dot net", "{w}é@{w}.fr",
         "{w}{d2} @ {w}.de", "{w}[at]{w}[dot]{w}[dot]edu", "{w} AT {w} DOT com",

@@ -43,7 +43,7 @@ def near_duplicates(texts: dict[int, str | None], width: int) -> list[tuple]:
 
     def are_linked(one: set, other: set) -> bool:
         sizes = sorted([len(one), len(other)])
-        return 100 * sizes[0] >= 80 * sizes[1] > 0 and 100 * len(one & other) >= 80 * len(one | other)
+        return 5 * sizes[0] >= 4 * sizes[1] > 0 and 5 * len(one & other) >= 4 * len(one | other)
 
     links = [pair for pair in combinations(sets, 2) if are_linked(*map(sets.get, pair))]
     root = smallest_reachable(sets, links)

@@ -58,7 +58,8 @@ def test_whole_table_equals_the_library(spark, medium_study, library):
     texts = stored(medium_study, "documents", "doc_id", "text")
     ids = {doc_id: _ids(library, text) for doc_id, text in texts.items()}
     assert rows(queries.bpe_round_trip(spark, medium_study)) == [
-        (n, len(ids[n]), digest(",".join(map(str, ids[n]))), digest(texts[n])) for n in sorted(texts)
+        (n, len(ids[n]), digest(",".join(map(str, ids[n]))), digest(texts[n]))
+        for n in sorted(texts)
     ]
 
 

@@ -42,7 +42,10 @@ def test_files_headers_notices_and_odd_rows(spark):
         (f"{filler}\n\n{BSD.format(third_clause=NO_ENDORSEMENT)}", ["BSD-3-Clause"]),
         (f"{filler}\n\n{BSD.format(third_clause='')}", ["BSD-2-Clause"]),
         (f"{filler}. RELEASED under the *MIT* licence! Thanks.", ["MIT"]),
-        ("a photo\nLicensed under CC BY-SA 4.0\n// SPDX-License-Identifier: ISC", ["CC-BY-SA-4.0", "ISC"]),
+        (
+            "a photo\nLicensed under CC BY-SA 4.0\n// SPDX-License-Identifier: ISC",
+            ["CC-BY-SA-4.0", "ISC"],
+        ),
         ("She studied at the MIT and holds a license to drive.", []),
         ("", []),
         (None, []),
@@ -50,14 +53,14 @@ def test_files_headers_notices_and_odd_rows(spark):
     documents = [(n, text) for n, (text, _) in enumerate(cases)]
     found = rows(scan_licenses(table(spark, DOCUMENTS, [*documents, documents[0], (None, MIT)])))
     assert found[0] == (None, "MIT", 1.0, ["MIT"])
-    assert [(row[1], row[3]) for row in found[1:]] == [(min(it, default=None), it) for _, it in cases]
+    assert [row[1::2] for row in found[1:]] == [(min(it, default=None), it) for _, it in cases]
 
 
 def test_whole_table_is_scanned_without_python(spark, medium_study, capsys):
     marks = {"MIT License": "MIT", "Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0"}
     marks |= {"GNU General": "GPL-3.0", "All rights reserved": "LicenseRef-All-Rights-Reserved"}
     texts = stored(medium_study, "documents", "doc_id", "text")
-    expected = [(n, sorted(marks[mark] for mark in marks if mark in texts[n])) for n in sorted(texts)]
+    expected = [(n, sorted(marks[it] for it in marks if it in texts[n])) for n in sorted(texts)]
     scan = queries.license_scan(spark, medium_study)
     assert any(names for _, names in expected) and rows(scan, "doc_id", "licenses") == expected
     scan.explain()

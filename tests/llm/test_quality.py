@@ -15,7 +15,8 @@ from tests.support import rows
 
 def test_accuracy_on_held_out_labels(spark, medium_study):
     documents, labels = (corpus_table(spark, medium_study, it) for it in ("documents", "labels"))
-    kept = dict(rows(select_by_quality(documents, labels.where("doc_id % 2 = 0")), "doc_id", "kept"))
+    selection = select_by_quality(documents, labels.where("doc_id % 2 = 0"))
+    kept = dict(rows(selection, "doc_id", "kept"))
     quality = stored(medium_study, "labels", "doc_id", "quality")
     outcomes = Counter((label, kept[doc_id]) for doc_id, label in quality.items() if doc_id % 2)
     assert len(kept) == documents.count()
@@ -37,7 +38,8 @@ def test_odd_rows(spark):
     # The junk is corrupted on purpose.
     junk = [(n, " $$$ ".join(prose(dice, 100))) for n in range(60, 80)]
     odd = [good[0], (None, good[1][1]), (90, " ".join(prose(dice, 60_000)))]
-    documents = table(spark, DOCUMENTS, [*good, *junk, *odd, (91, None), (92, " "), (1, junk[0][1])])
+    junk += [(91, None), (92, " "), (1, junk[0][1])]
+    documents = table(spark, DOCUMENTS, good + junk + odd)
     labels = [(n, int(n < 60)) for n in range(0, 80, 2)] + [(0, 1), (3, None), (None, 0)]
 
     kept = drop_low_quality(documents, table(spark, LABELS, labels))

@@ -47,7 +47,8 @@ def test_odd_pages_round_trip_through_revisits(spark, tmp_path, monkeypatch):
     assert [row[:2] for row in records if row[1] is not None] == [(0, 9), (0, 9), (3, 9)]
     payloads = {page_id: (html or "").encode() for page_id, _, html in ODD_PAGES}
     for page_id, _, size, digest in records:
-        assert (size, digest) == (len(payloads[page_id]), hashlib.sha1(payloads[page_id]).hexdigest())
+        assert size == len(payloads[page_id])
+        assert digest == hashlib.sha1(payloads[page_id]).hexdigest()
     restored = [(page_id, url, html or "") for page_id, url, html in ODD_PAGES]
     assert sorted(map(repr, rows(archive.pages()))) == sorted(map(repr, restored))
 
