@@ -58,7 +58,7 @@ def run_sql(spark: SparkSession, folder: str, statement: str, values: Sequence[s
 def analyze(
     spark: SparkSession, analysis: str, data_dir: str, parameters: Sequence[str] = ()
 ) -> DataFrame:
-    """Run a ready-made analysis on a folder of study tables, with parameters given as NAME=VALUE."""
+    """Run a ready-made analysis on a folder of study tables, with NAME=VALUE parameters."""
     declared = list(inspect.signature(ANALYSES[analysis]).parameters.values())[2:]
     kinds = {it.name: it.annotation if it.annotation in (int, float) else str for it in declared}
     options = {}
@@ -110,7 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     exploration = command("exploration-data", build_exploration_data, "comparison_folder")
     exploration.add_argument("--fraction", type=float, default=0.3)
     exploration.add_argument("--seed", type=int, default=0)
-    trace = command("trace-isolates", trace_isolates, "comparison_folder", "sample_database", "output")
+    traced = ("comparison_folder", "sample_database")
+    trace = command("trace-isolates", trace_isolates, *traced, "output")
     lookup = command("lookup", look_up, "folder")
     lookup.add_argument("--term")
     lookup.add_argument("--taxon", type=int)

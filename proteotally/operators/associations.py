@@ -63,7 +63,7 @@ def hypergeometric_tail(
     found: pa.Array, drawn: pa.Array, marked: pa.Array, population: pa.Array
 ) -> pa.Array:
     """The chance of at least ``found`` marked items among those drawn without replacement."""
-    k, n, marks, size = (column.to_numpy().astype(float) for column in (found, drawn, marked, population))
+    k, n, marks, size = np.array([found, drawn, marked, population], float)
     # Up to the mean, the opposite event is the small one: so many unmarked items are drawn.
     is_low = k * size <= n * marks
     k, marks = np.where(is_low, n - k + 1, k), np.where(is_low, size - marks, marks)
@@ -89,7 +89,7 @@ def coabundance(
     """The pairs of prevalent terms with a strong Spearman correlation, of either sign.
 
     ``profile`` has ``sample_id, go, relative_abundance``, and a missing row counts as 0. Ranks are
-    shifted so that a term's zeros rank 0, which keeps the profile sparse and changes no coefficient.
+    shifted so that a term's zeros rank 0, which keeps them implicit and changes no coefficient.
     """
     of_term = Window.partitionBy("go")
     by_value = of_term.orderBy("value")

@@ -20,14 +20,15 @@ def breadth_and_depth(weighted_hits: DataFrame, cluster_sequences: DataFrame) ->
     abundance is null for a cluster without a sequence, and coverage is null if no hit has both
     ends. Hits are first combined by where they start, so a window is no longer than its protein.
     """
-    lengths = cluster_sequences.selectExpr("sseqid", "nullif(length(residues), 0) AS cluster_length")
+    length = "nullif(length(residues), 0) AS cluster_length"
+    last_covered = "least(greatest(sstart, send), cluster_length)"
     starts = (
-        weighted_hits.join(lengths, "sseqid", "left")
+        weighted_hits.join(cluster_sequences.selectExpr("sseqid", length), "sseqid", "left")
         .withColumn("is_placed", F.expr("bigint(sstart) + send + cluster_length IS NOT NULL"))
         .selectExpr(
             "*",
             "IF(is_placed, greatest(least(sstart, send), 1L) - 1, NULL) AS start",
-            "IF(is_placed, greatest(least(greatest(sstart, send), cluster_length), start), NULL) AS end",
+            f"IF(is_placed, greatest({last_covered}, start), NULL) AS end",
         )
         .groupBy(*CELL, "cluster_length", "start")
         .agg(

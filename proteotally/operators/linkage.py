@@ -56,8 +56,8 @@ class Dendrograms:
         for absorbed in reversed(self.passes):
             starts = positions.withColumnRenamed("name", "root_name")
             placed = absorbed.join(starts, ["axis", "root_name"])
-            superseded = positions
-            positions = stage(positions.union(placed.selectExpr("axis", "name", "position + offset")))
+            placed = placed.selectExpr("axis", "name", "position + offset")
+            superseded, positions = positions, stage(positions.union(placed))
             release(superseded)
         return positions
 
@@ -75,7 +75,7 @@ class _Outline:
         return sorted([first, self.nearest[first]])
 
     def blocks(self) -> np.ndarray:
-        """Line the groups up by the pair that their nearest neighbours lead to, and cut the line."""
+        """Line groups up by the pair that their nearest neighbours lead to, and cut the line."""
         n_groups, onward = len(self.sizes), self.nearest
         for _ in range(n_groups.bit_length()):
             onward = onward[onward]
@@ -164,9 +164,9 @@ def _merge_copies(rows: DataFrame) -> DataFrame:
     """Merge all copies of a vector into the first, which blocks could only do a few at a time."""
     is_copy = F.expr("height = 0 AND nearest < number")
     firsts = rows.selectExpr("axis", "number AS nearest", "name AS left_name")
-    nth = F.row_number().over(Window.partitionBy("axis", "nearest").orderBy("number")).cast("bigint")
+    nth = F.count("*").over(Window.partitionBy("axis", "nearest").orderBy("number"))
     copies = rows.where(is_copy).drop("distances").join(firsts, ["axis", "nearest"])
-    fate = {"root": F.col("nearest"), "root_name": F.col("left_name"), "offset": nth, "size": nth + 1}
+    fate = dict(root=F.col("nearest"), root_name=F.col("left_name"), offset=nth, size=nth + 1)
     merged = copies.withColumns(fate).unionByName(rows.where(~is_copy), allowMissingColumns=True)
     return merged.drop("nearest")
 
@@ -205,7 +205,8 @@ def _merge_block(block: pa.Table, outline: _Outline) -> pa.Table:
         kept, gone = numbers[left], numbers[right]
         parent[right], offset[right], height[right] = left, size[left], folded[left, gone]
         joint = size[left] + size[right]
-        for lines, one, other in ((rows, left, right), (folded, left, right), (folded.T, kept, gone)):
+        averaged = [(rows, left, right), (folded, left, right), (folded.T, kept, gone)]
+        for lines, one, other in averaged:
             lines[one] = (lines[one] * size[left] + lines[other] * size[right]) / joint
             lines[other] = np.inf
         steps[[left, right]] = _steps(folded[[left, right]])

@@ -72,7 +72,8 @@ def by_clade(
         .agg(F.count("*").alias("n_members"), F.count("inside").alias("n_members_in_taxon"))
         .where("n_members_in_taxon > 0")
     )
-    return _rows_of(abundance, clusters).select(*SAMPLE_ABUNDANCE, "n_members", "n_members_in_taxon")
+    found = _rows_of(abundance, clusters)
+    return found.select(*SAMPLE_ABUNDANCE, "n_members", "n_members_in_taxon")
 
 
 def per_member(keyed_abundance: DataFrame, members: DataFrame, *labels: str) -> DataFrame:

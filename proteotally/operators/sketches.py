@@ -109,13 +109,12 @@ def similar_samples(abundance: DataFrame, min_jaccard: float = 0.35) -> DataFram
     """
     sketches = sample_sketches(abundance)
     pairs = candidate_pairs(sketches).repartition(parallelism(abundance.sparkSession))
+    own = sketches.selectExpr("sample_id", "sketch", "struct(size, size(sketch) AS held)")
     for side in "ab":
-        own = sketches.select("sample_id", "sketch", F.struct("size", F.size("sketch").alias("held")))
         pairs = pairs.join(own.toDF(f"sample_{side}", f"sketch_{side}", side), f"sample_{side}")
     scaled = "size(array_intersect(sketch_a, sketch_b)) * greatest(a, b).size / greatest(a, b).held"
-    overlaps = pairs.selectExpr(
-        "sample_a", "sample_b", f"least({scaled}, a.size, b.size) AS shared", "a.size + b.size AS sizes"
-    )
+    shared = f"least({scaled}, a.size, b.size) AS shared"
+    overlaps = pairs.selectExpr("sample_a", "sample_b", shared, "a.size + b.size AS sizes")
     return (
         stage(overlaps)
         .selectExpr("sample_a", "sample_b", "shared / (sizes - shared) AS approx_jaccard")

@@ -43,7 +43,8 @@ def load_mapping(
         return tables.read(MAPPING_TABLE)
     mapping = stage(read_mapping_file(tables.spark, path, trim))
     check_accessions(mapping)
-    published = tables.publish(MAPPING_TABLE, with_stable_keys(mapping) if keyed else mapping, if_exists)
+    rows = with_stable_keys(mapping) if keyed else mapping
+    published = tables.publish(MAPPING_TABLE, rows, if_exists)
     release(mapping)
     return published
 

@@ -68,7 +68,8 @@ def run_lookups(
     by_term = lookups.per_member(abundance, carriers, "go")
     by_term = write_parquet(by_term, f"{output}/term_members", mode="overwrite")
 
-    by_family = lookups.per_member(abundance, database.mapping().join(families, "uniref50"), "uniref50")
+    relatives = database.mapping().join(families, "uniref50")
+    by_family = lookups.per_member(abundance, relatives, "uniref50")
     exported = {**SAMPLE_ABUNDANCE, "uniprotkb_ac": "string", "uniprotkb_ac_key": "bigint"}
     writer = by_family.select(*exported, "uniref50").write.partitionBy("uniref50")
     writer.csv(f"{output}/family_members", "overwrite", **TSV)

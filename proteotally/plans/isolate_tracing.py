@@ -26,14 +26,17 @@ def trace_isolates(
     """
     comparison = IsolateComparison(spark, comparison_folder)
     database = SampleDatabase(spark, sample_database)
-    hits, abundance, mapping = comparison.weighted_hits.read(), database.abundance(), database.mapping()
+    hits = comparison.weighted_hits.read()
+    abundance, mapping = database.abundance(), database.mapping()
     database_files = sorted(abundance.inputFiles() + mapping.inputFiles())
     data = DerivedData(spark, output, fingerprint(comparison.version(), database_files))
     clusters = cache(lambda: stage(matching.isolate_clusters(hits)))
 
     data.ensure("presence", lambda: matching.containment(clusters(), abundance))
     summary = data.ensure("summary", lambda: matching.match_summary(clusters(), abundance))
-    best = data.ensure("best_matches", lambda: matching.best_matches(clusters(), abundance), ISOLATE)
+    best = data.ensure(
+        "best_matches", lambda: matching.best_matches(clusters(), abundance), ISOLATE
+    )
     by_term = data.ensure(
         "term_matches", lambda: matching.term_matches(clusters(), abundance, mapping), ISOLATE
     )

@@ -52,7 +52,7 @@ def isolate_go_annotation(
 
 
 def isolate_go_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which functions are over-represented among each isolate's clusters, with adjusted p-values."""
+    """Which functions are over-represented in each isolate's clusters, with adjusted p-values."""
     study = Study(spark, data_dir)
     return associations.term_enrichment(study.isolate_abundance(), study.mapping())
 

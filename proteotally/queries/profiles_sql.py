@@ -77,7 +77,9 @@ COABUNDANT_TERMS = f"""
     WITH {SAMPLE_WEIGHTS},
     profile AS ({TERM_PROFILE}),
     samples AS (SELECT DISTINCT sample_id FROM abundance),
-    terms AS (SELECT go FROM profile GROUP BY go HAVING 5 * count(*) >= (SELECT count(*) FROM samples)),
+    terms AS (
+        SELECT go FROM profile GROUP BY go HAVING 5 * count(*) >= (SELECT count(*) FROM samples)
+    ),
     grid AS (
         SELECT sample_id, go, relative_abundance IS NOT NULL AS present,
                round(coalesce(relative_abundance, 0), 9) AS value

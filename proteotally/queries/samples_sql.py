@@ -188,7 +188,9 @@ RAREFACTION = f"""
         FROM (SELECT sample_id, count(DISTINCT qseqid) AS total FROM sample_kept GROUP BY ALL),
              range(10, 101, 10) AS depths(depth_percent)
     ),
-    clusters AS (SELECT sample_id, count(DISTINCT qseqid) AS own FROM sample_kept GROUP BY 1, sseqid)
+    clusters AS (
+        SELECT sample_id, count(DISTINCT qseqid) AS own FROM sample_kept GROUP BY sample_id, sseqid
+    )
     SELECT sample_id, depth_percent, n_reads,
            sum(CASE WHEN total - own < n_reads THEN 1 ELSE 1 - exp(
                lgamma(total - own + 1) - lgamma(total - own - n_reads + 1)

@@ -96,7 +96,12 @@ STUDY_TABLES = {
 WEIGHTS = {"perc": "double", "proportion": "double"}
 ABUNDANCE = {"sseqid": "string", "sseqid_count": "bigint", "sseqid_proportion_sum": "double"}
 
-TYPED_SAMPLE_HITS = {"sample_id": "string", **HIT_FIELDS, "mapped": "boolean", "qseqid_key": "bigint"}
+TYPED_SAMPLE_HITS = {
+    "sample_id": "string",
+    **HIT_FIELDS,
+    "mapped": "boolean",
+    "qseqid_key": "bigint",
+}
 WEIGHTED_SAMPLE_HITS = {"sample_id": "string", **HIT_FIELDS, **WEIGHTS}
 SAMPLE_ABUNDANCE = {"sample_id": "string", **ABUNDANCE}
 

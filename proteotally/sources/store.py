@@ -101,8 +101,9 @@ class UnitStore:
 
     def files(self, units: Collection[Unit]) -> set[str]:
         """The data files of the given units. Their names change with every write."""
-        wanted = set(units)
-        return {path for path in self._listing() if self._unit_of(path) in wanted} if units else set()
+        if not (wanted := set(units)):
+            return set()
+        return {path for path in self._listing() if self._unit_of(path) in wanted}
 
     def units(self) -> set[Unit]:
         """The units that have a folder, which may hold no rows."""
@@ -111,7 +112,8 @@ class UnitStore:
     def _listing(self) -> Iterable[str]:
         if not self.exists():
             return []
-        return map(unquote, self.spark.read.schema(ddl(self.columns)).parquet(self.root).inputFiles())
+        stored = self.spark.read.schema(ddl(self.columns)).parquet(self.root)
+        return map(unquote, stored.inputFiles())
 
     def _unit_of(self, path: str) -> Unit:
         folders = path.split("/")[-1 - len(self.keys) : -1]

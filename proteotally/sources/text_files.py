@@ -67,7 +67,8 @@ def reading_session(spark: SparkSession, files: Iterable[SourceFile]) -> SparkSe
     """
     sizes = [file.size for file in files if file.path.endswith(".zstd")]
     keys = ["spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"]
-    return sibling_session(spark, dict.fromkeys(keys, str(max(*sizes, 1 << 27)))) if sizes else spark
+    whole = dict.fromkeys(keys, str(max([*sizes, 1 << 27])))
+    return sibling_session(spark, whole) if sizes else spark
 
 
 def split_fields(lines: DataFrame, fields: Columns, keep: Sequence[str] = ()) -> DataFrame:

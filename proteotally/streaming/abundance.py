@@ -67,7 +67,8 @@ class AbundanceLog:
         touched = in_units(self._unit, units)
         seen = self._reads.read().where(touched).where(f"batch < {batch}")
         returning = stage(only_listed(seen, reads, "read_key").join(reads, "read_key", "left_semi"))
-        hits = self._hits.read().where(touched & in_units(["batch"], units_of(returning, ["batch"])))
+        batches = in_units(["batch"], units_of(returning, ["batch"]))
+        hits = self._hits.read().where(touched & batches)
         return only_listed(hits, returning, "read_key").join(returning, "read_key", "left_semi")
 
     def _turns(self, batch: int) -> dict[Unit, int]:

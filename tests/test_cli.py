@@ -58,8 +58,9 @@ def test_an_analysis_runs_by_name(run, awkward_study, tmp_path):
 
 
 def test_an_analysis_takes_parameters(run, awkward_study, tmp_path, capsys):
-    run("analyze", "abundance_value_sample", awkward_study, "fraction=0", "--parquet", tmp_path / "out")
-    assert len(pq.read_table(tmp_path / "out")) == 0
+    output = tmp_path / "out"
+    run("analyze", "abundance_value_sample", awkward_study, "fraction=0", "--parquet", output)
+    assert len(pq.read_table(output)) == 0
     with pytest.raises(SystemExit):
         run("analyze", "abundance_by_go", awkward_study, "taxon=2")
     assert "takes term, output, not taxon" in capsys.readouterr().err

@@ -90,7 +90,8 @@ def test_exploration_data_needs_only_the_stored_comparison(spark, inputs, tmp_pa
     assert compared.items() < written.items()
     build_exploration_data(spark, folder, fraction=1.0)
     assert data_files(tmp_path / "out") == written
-    assert rows(build_exploration_data(spark, folder, fraction=0.0))[0] == ("assembled_values", 3, 8, 0, 0)
+    unsampled = build_exploration_data(spark, folder, fraction=0.0)
+    assert rows(unsampled)[0] == ("assembled_values", 3, 8, 0, 0)
 
 
 def test_own_hit_files_are_made_anew_when_their_inputs_change_and_foreign_ones_never(

@@ -115,7 +115,8 @@ def test_a_rare_term_opens_one_file_of_each_large_table(spark, build, tmp_path):
     write_lines(tmp_path / "in/7.tsv.zst", [f"r{n}\tC{n}\t9" for n in range(100)])
     build()
     # All other files are corrupted on purpose, so that opening one would fail.
-    for table, column, value in [("term_members", "go", "GO:5"), ("protein_abundance", "sseqid", "C5")]:
+    needed = [("term_members", "go", "GO:5"), ("protein_abundance", "sseqid", "C5")]
+    for table, column, value in needed:
         files = list((tmp_path / "out/tables" / table).rglob("*.parquet"))
         others = [it for it in files if value not in pq.ParquetFile(it).read()[column].to_pylist()]
         assert len(others) == len(files) - 1 > 10

@@ -70,7 +70,8 @@ def study(tmp_path_factory) -> str:
 
 def _bins(source: str, low: float, high: float, counts: list[int]) -> list[tuple]:
     edges = np.linspace(math.log10(low), math.log10(high), len(counts) + 1)
-    return [(source, n, *edges[n : n + 2], it, 100 * it / sum(counts)) for n, it in enumerate(counts)]
+    total = sum(counts)
+    return [(source, n, *edges[n : n + 2], it, 100 * it / total) for n, it in enumerate(counts)]
 
 
 def _curve(source: str, *values: float) -> list[tuple]:
@@ -119,7 +120,7 @@ EXPECTED = {
         *_bins("assembled", 1, 2, [2, *[0] * 198, 1]), *_bins("reads", 2, 8, [2, *[0] * 198, 1])
     ],
     figures.abundance_log_density: [*_curve("assembled", 1, 1, 2), *_curve("reads", 2, 2, 8)],
-    # GO:1 and GO:3 tie in the assembly, so the cut takes the later name. In the reads it takes GO:1.
+    # GO:1 and GO:3 tie in the assembly, where the later name is cut. In the reads, GO:1 is.
     figures.go_matrix_cells: [
         ("assembled", "i", "GO:1", 2),
         ("assembled", "i", "GO:2", 3),
@@ -127,7 +128,9 @@ EXPECTED = {
         ("reads", "i", "GO:3", 8),
     ],
     figures.threshold_heatmap_cells: [("i", "GO:1", 2, 0), ("i", "GO:2", 3, None)],
-    figures.matrix_cell_histogram: [*_bins("assembled", 2, 3, [1, 1]), *_bins("reads", 8, 10, [1, 1])],
+    figures.matrix_cell_histogram: [
+        *_bins("assembled", 2, 3, [1, 1]), *_bins("reads", 8, 10, [1, 1])
+    ],
     figures.matrix_cell_density: [*_curve("assembled", 2, 3), *_curve("reads", 8, 10)],
     figures.matrix_distances: [("go", "GO:1", "GO:2", 1.0)],
     samples.cluster_breadth_and_depth: [
