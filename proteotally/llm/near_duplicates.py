@@ -30,7 +30,7 @@ from proteotally.llm.batches import (
     runs,
     text_slices,
 )
-from proteotally.llm.cells import CELL, LEFT, RIGHT, InvertedLists, classes_of
+from proteotally.llm.cells import CELL, LEFT, RIGHT, InvertedLists, classes_of, fill_cells
 from proteotally.llm.tokens import BETWEEN_SPACES, GOLDEN_RATIO, scramble, split, text_bytes
 from proteotally.session import parallelism
 from proteotally.workspace import release, stage
@@ -86,15 +86,14 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     release(sketches)
 
     links = copies.select("id", "original")
-    listed = stage(texts.join(lists.items, "id", "left_semi").distinct())
     settled = None
     if lists.is_crowded:
-        early = stage(classes_of(_verified_links(lists.crowd_cells(), listed, similarity)))
+        early = stage(classes_of(_verified_links(lists.crowd_cells(), texts, similarity)))
         settled = early.where(F.col("class_size") >= SETTLED_CLASS_SIZE)
         links = links.union(early.select("id", "class_id"))
     cells = lists.cells(settled, similarity.percent / 100)
-    classes = classes_of(links.union(_verified_links(cells, listed, similarity)))
-    release(copies, listed, lists.postings, lists.items)
+    classes = classes_of(links.union(_verified_links(cells, texts, similarity)))
+    release(copies, lists.postings, lists.items)
     return sizes.join(classes, "id", "left").selectExpr(
         "id AS doc_id",
         "n_shingles",
@@ -231,7 +230,7 @@ def _rarest(chunk: pa.Table, totals: pa.Table, similarity: Similarity) -> pa.Tab
 
 def _verified_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     kernel = partial(_link_cell, similarity=similarity)
-    return map_groups(cells.join(texts, "id"), CELL, kernel, "one bigint, other bigint")
+    return map_groups(fill_cells(cells, texts), CELL, kernel, "one bigint, other bigint")
 
 
 def _link_cell(cell: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch | None:
