@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from proteotally.llm.span_candidates import iban_remainder, passes_luhn
+from proteotally.workspace import stage
 
 SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 ANNOTATED = pa.schema([("text", pa.string()), ("spans", pa.list_(SPAN))])
@@ -107,7 +108,7 @@ def made_up_examples(spark: SparkSession, n_texts: int = 6_000, seed: int = 0) -
             texts = [_annotated(Random(f"{seed} {number}")) for number in batch["id"].to_pylist()]
             yield pa.RecordBatch.from_pylist(texts, ANNOTATED)
 
-    return spark.range(n_texts).mapInArrow(compose, from_arrow_schema(ANNOTATED))
+    return stage(spark.range(n_texts).mapInArrow(compose, from_arrow_schema(ANNOTATED)))
 
 
 def _annotated(random: Random) -> dict:
