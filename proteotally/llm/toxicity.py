@@ -100,17 +100,22 @@ def score_toxicity(
 def learn_lexicon(examples: DataFrame, max_terms: int) -> list[str]:
     """Up to ``max_terms`` words and stems that mark ``label`` 1 in ``text``, strongest first.
 
-    A much-copied toxic document makes even its ordinary words look toxic. So the lexicon is learned
-    twice, the second time without the documents that the first has memorized.
+    A much-copied toxic document makes even its ordinary words look toxic. So while the lexicon has
+    memorized any documents, it is learned again without the worst of them.
     """
+    fewest, most = map(F.lit, MEMORIZED_TERMS)
+    limit = F.least(F.greatest(MEMORIZED_SHARE * F.size(F.split("text", r"\s+")), fewest), most)
+    n_terms = F.size(F.array_distinct("matches.term"))
+    memorized = F.when(n_terms > limit, n_terms).otherwise(0).alias("memorized")
     with temporary_stages():
         in_clean = _term_counts(examples.where("label = 0"), "clean")
         toxic = stage(examples.where("label = 1"))
-        matched = find_terms(toxic, _telling_terms(toxic, in_clean, max_terms))
-        fewest, most = map(F.lit, MEMORIZED_TERMS)
-        limit = F.least(F.greatest(MEMORIZED_SHARE * F.size(F.split("text", r"\s+")), fewest), most)
-        ordinary = matched.where(F.size(F.array_distinct("matches.term")) <= limit)
-        return _telling_terms(ordinary, in_clean, max_terms)
+        while True:
+            lexicon = _telling_terms(toxic, in_clean, max_terms)
+            toxic = stage(find_terms(toxic, lexicon).select("text", memorized))
+            if not (worst := toxic.select(F.max("memorized")).first()[0]):
+                return lexicon
+            toxic = toxic.where(F.col("memorized") <= worst / 2)
 
 
 def find_terms(documents: DataFrame, lexicon: Sequence[str]) -> DataFrame:
