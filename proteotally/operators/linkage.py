@@ -27,8 +27,8 @@ from proteotally.workspace import release, stage
 
 ship_with_tasks(__name__)
 
-BLOCK_GROUPS = 256
-BLOCK_DISTANCES = 4_000_000
+BLOCK_GROUPS = 512
+BLOCK_DISTANCES = 8_000_000
 STEPS_PER_UNIT = 1e6
 
 # A group's number is its column: its place in name order among the groups that are left.

@@ -52,10 +52,13 @@ class Groups:
         """Run ``logic(rows, attach)``, which must treat each group on its own."""
         if self.hot is None:
             return logic(rows, self._by_window)
+        ordinary, oversized = self.split(rows)
+        return logic(ordinary, self._by_window).unionByName(logic(stage(oversized), self._by_join))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary groups and those of oversized ones, of which there must be some."""
         is_hot = self._group == F.col("_group")
-        ordinary = logic(rows.join(self.hot, is_hot, "left_anti"), self._by_window)
-        oversized = logic(stage(rows.join(self.hot, is_hot, "left_semi")), self._by_join)
-        return ordinary.unionByName(oversized)
+        return rows.join(self.hot, is_hot, "left_anti"), rows.join(self.hot, is_hot, "left_semi")
 
     def _by_window(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         window = Window.partitionBy(*self.keys)
@@ -72,6 +75,20 @@ def per_group(rows: DataFrame, keys: Sequence[str], logic: GroupLogic) -> DataFr
     return Groups(rows, keys).apply(rows, logic)
 
 
+def dictionary_join(
+    rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str
+) -> DataFrame:
+    """An inner or left join with ``entries`` that have each key once.
+
+    The rows of oversized groups meet only their own few entries, and so need no shuffle.
+    """
+    groups = Groups(rows, keys)
+    if groups.hot is None:
+        return rows.join(entries, groups.keys, how)
+    (ordinary, oversized), (most, few) = groups.split(rows), groups.split(entries)
+    return ordinary.join(most, groups.keys, how).union(oversized.join(stage(few), groups.keys, how))
+
+
 def fan_out_join(
     left: DataFrame, right: DataFrame, key: str, spread_by: Sequence[str]
 ) -> DataFrame:

@@ -48,3 +48,11 @@ def test_a_hot_group_costs_two_scans_once_it_is_known(spark, monkeypatch):
     assert groups.hot is not None and scanned.value == 900
     assert sorted(row.n for row in groups.apply(rows, share).collect()) == [1] * 300 + [299] * 299
     assert scanned.value == 3 * 900
+
+
+def test_a_dictionary_join_with_hot_and_null_keys_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_GROUP_ROWS", 50)
+    rows = spark.range(900).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    entries = spark.range(500).selectExpr("id AS key", "-id AS value")
+    joined = skew.dictionary_join(rows, entries, ["key"], "left")
+    assert_same_table(joined, rows.join(entries, "key", "left"))
