@@ -75,13 +75,11 @@ class _Outline:
         return sorted([first, self.nearest[first]])
 
     def blocks(self) -> np.ndarray:
-        """Line groups up by the pair that their nearest neighbours lead to, and cut the line."""
-        n_groups, onward = len(self.sizes), self.nearest
-        for _ in range(n_groups.bit_length()):
-            onward = onward[onward]
-        core = np.minimum(onward, self.nearest[onward])
+        """Line the groups up in the order in which they are due to merge, and cut the line."""
+        n_groups = len(self.sizes)
+        pair = np.minimum(np.arange(n_groups), self.nearest)
         is_later = ~np.isin(np.arange(n_groups), self.closest_pair())
-        places = np.lexsort((self.steps, core, self.steps[core], is_later)).argsort()
+        places = np.lexsort((pair, self.steps, is_later)).argsort()
         return places // np.clip(BLOCK_DISTANCES // n_groups, 2, BLOCK_GROUPS)
 
 
