@@ -98,9 +98,11 @@ def fan_out_join(
     of row counts is large is salted instead: its left rows are split by a hash of ``spread_by``,
     and its right rows go to every part.
     """
-    n_left = left.groupBy(key).agg(F.count("*").alias("n_left"))
-    n_right = right.groupBy(key).agg(F.count("*").alias("n_right"))
-    parts = n_left.join(n_right, key).selectExpr(
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
+    counts = sides.where(F.col(key).isNotNull()).groupBy(key).agg(
+        F.expr("count_if(is_left) AS n_left"), F.expr("count_if(NOT is_left) AS n_right")
+    )
+    parts = counts.selectExpr(
         key, f"least(n_left, ceil(n_left * n_right / {HOT_JOIN_ROWS})) AS _parts"
     )
     keys = [key]
