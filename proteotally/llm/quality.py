@@ -11,15 +11,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from proteotally.llm.batches import owners, text_function, text_slices
 from proteotally.llm.sampling import known_labels, labelled_sample, uniform_draw
 from proteotally.llm.tokens import GOLDEN_RATIO, WORDS_AND_MARKS, split, text_bytes
 from proteotally.operators.ranking import running_totals
-from proteotally.workspace import stage
+from proteotally.workspace import stage, temporary_stages
 
+TARGET_EXAMPLES = 500_000
 BUCKET_BITS = 16
 # Pseudo-counts that pull a sparsely seen bucket's ratio towards 1.
 PRIOR_COUNT = 20.0
@@ -34,7 +35,7 @@ def select_by_quality(
     labels: DataFrame,
     *,
     keep: int | None = None,
-    max_examples: int = 500_000,
+    max_examples: int = TARGET_EXAMPLES,
     seed: int = 0,
 ) -> DataFrame:
     """``doc_id, text_hash, log_weight, sampling_key, rank, kept`` for each document.
@@ -44,35 +45,38 @@ def select_by_quality(
     labels are ignored, and null or blank texts have weight 0 and are never kept. Rows equal in
     ``doc_id``, which may be null, and ``text`` are one document. Other columns are ignored.
     """
-    labels = stage(known_labels(labels, "quality"))
-    target = labelled_sample(documents, labels.where("label = 1"), max_examples)
-    weighted = with_log_weights(documents.select("doc_id", "text"), target)
-    weights = stage(
-        weighted.select("doc_id", F.xxhash64("text").alias("text_hash"), "log_weight").distinct()
-    )
-    size = count_acceptable(weights, labels) if keep is None else keep
-    return gumbel_top_k(weights, ["doc_id", "text_hash"], size, seed)
+    return _resample(documents, labels, keep, max_examples, seed)[0]
 
 
-def drop_low_quality(documents: DataFrame, labels: DataFrame, **options: int) -> DataFrame:
-    """The rows, with all their columns, of the documents that :func:`select_by_quality` keeps."""
-    chosen = select_by_quality(documents, labels, **options).where("kept")
-    kept = stage(chosen.selectExpr("doc_id AS kept_id", "text_hash AS kept_hash"))
-    is_kept = F.expr("row.doc_id <=> kept_id AND xxhash64(row.text) = kept_hash")
-    rows = documents.select(F.struct("*").alias("row"))
-    return rows.join(kept, is_kept, "left_semi").select("row.*")
+def drop_low_quality(
+    documents: DataFrame,
+    labels: DataFrame,
+    *,
+    keep: int | None = None,
+    max_examples: int = TARGET_EXAMPLES,
+    seed: int = 0,
+) -> DataFrame:
+    """The rows, with all their columns, of the documents that :func:`select_by_quality` keeps.
+
+    A sampling key follows from its row alone. So the rows are filtered by the least key that was
+    sampled, and no text is shuffled. A document that ties with that key stays, too.
+    """
+    with temporary_stages():
+        selection, log_weight = _resample(documents, labels, keep, max_examples, seed)
+        least_key = selection.where("kept").select(F.min("sampling_key")).first()[0]
+    sampling_key = log_weight + _gumbel_noise(seed, "doc_id", F.xxhash64("text"))
+    return documents.limit(0) if least_key is None else documents.where(sampling_key >= least_key)
 
 
-def with_log_weights(documents: DataFrame, target: DataFrame) -> DataFrame:
-    """Add or replace ``log_weight``: how much likelier ``text`` is in ``target`` than at large.
+def fit_log_weight(documents: DataFrame, target: DataFrame) -> Column:
+    """The logarithm of how much likelier a row's ``text`` is in ``target`` than in ``documents``.
 
     It is minus infinity for a text without tokens, and 0 for all others if the target has none.
     """
     raw, wanted = _bucket_counts(documents), _bucket_counts(target)
     expected = raw * (wanted.sum() / max(raw.sum(), 1))
     log_ratios = np.log((wanted + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    weigh = text_function(lambda: partial(_log_weights, log_ratios=log_ratios), "double")
-    return documents.withColumn("log_weight", weigh("text"))
+    return text_function(lambda: partial(_log_weights, log_ratios=log_ratios), "double")("text")
 
 
 def count_acceptable(weights: DataFrame, labels: DataFrame) -> int:
@@ -101,7 +105,7 @@ def gumbel_top_k(weights: DataFrame, identity: list[str], k: int, seed: int = 0)
 
     The noise depends only on the ``identity`` columns, which also break ties.
     """
-    noise = -F.log(-F.log(uniform_draw("gumbel", seed, *identity)))
+    noise = _gumbel_noise(seed, *identity)
     keyed = weights.select(*identity, "log_weight", (F.col("log_weight") + noise).alias("key"))
     return running_totals(keyed, [], [F.desc("key"), *identity], F.lit(1)).select(
         *identity,
@@ -112,6 +116,23 @@ def gumbel_top_k(weights: DataFrame, identity: list[str], k: int, seed: int = 0)
     )
 
 
+def _resample(
+    documents: DataFrame, labels: DataFrame, keep: int | None, max_examples: int, seed: int
+) -> tuple[DataFrame, Column]:
+    """The selection, and the fitted log weight by which it was made."""
+    labels = stage(known_labels(labels, "quality"))
+    target = labelled_sample(documents, labels.where("label = 1"), max_examples)
+    log_weight = fit_log_weight(documents, target)
+    weighted = documents.select("doc_id", F.xxhash64("text"), log_weight)
+    weights = stage(weighted.toDF("doc_id", "text_hash", "log_weight").distinct())
+    size = count_acceptable(weights, labels) if keep is None else keep
+    return gumbel_top_k(weights, ["doc_id", "text_hash"], size, seed), log_weight
+
+
+def _gumbel_noise(seed: int, *identity: Column | str) -> Column:
+    return -F.log(-F.log(uniform_draw("gumbel", seed, *identity)))
+
+
 def _bucket_counts(documents: DataFrame) -> np.ndarray:
     partial_counts = documents.select("text").mapInArrow(_count, "bucket bigint, n bigint")
     totals = partial_counts.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()

@@ -32,6 +32,17 @@ def test_top_k_samples_by_weight_and_repeatably(spark):
     assert rows(gumbel_top_k(weights.repartition(3), ["id"], 2_000).where("kept"), "id") == chosen
 
 
+def test_dropping_keeps_just_the_sample_and_shuffles_no_text(spark, small_study):
+    documents, labels = (corpus_table(spark, small_study, it) for it in ("documents", "labels"))
+    options = {"keep": 70, "seed": 3}
+
+    kept = drop_low_quality(documents, labels, **options)
+
+    sample = rows(select_by_quality(documents, labels, **options).where("kept"), "doc_id")
+    assert len(sample) == 70 and rows(kept, "doc_id") == sample
+    assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows(spark):
     dice = random.Random(8)
     good = [(n, " ".join(prose(dice, 200))) for n in range(60)]
