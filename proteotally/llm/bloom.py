@@ -1,0 +1,40 @@
+"""Telling during a scan which rows cannot be among some ids, so that they need no shuffle."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The most 64-bit words that a filter has, which bounds its broadcast.
+FILTER_WORDS = 1 << 22
+BITS_PER_ID = 3
+
+
+class BloomFilter:
+    """A filter of the column ``id`` that sets each id's bits in one word (Putze et al., 2007).
+
+    The more ids it holds, the more other rows pass. So an exact join must follow it.
+    """
+
+    def __init__(self, ids: DataFrame):
+        words = ids.groupBy(_word().alias("word")).agg(F.bit_or(_mask()).alias("bits"))
+        self._words = F.broadcast(words)
+        self._is_set = (_word() == F.col("word")) & (_mask().bitwiseAND(F.col("bits")) == _mask())
+
+    def passed(self, rows: DataFrame) -> DataFrame:
+        """All rows whose ``id`` is among the filter's, and a few others."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def stopped(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`passed` leaves out."""
+        return rows.join(self._words, self._is_set, "left_anti")
+
+
+def _word() -> Column:
+    return F.shiftrightunsigned(F.xxhash64("id"), 32) % FILTER_WORDS
+
+
+def _mask() -> Column:
+    places = (F.shiftright(F.xxhash64("id"), 6 * n).bitwiseAND(63) for n in range(BITS_PER_ID))
+    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), it.cast("int")) for it in places]
+    return reduce(lambda one, other: one.bitwiseOR(other), bits)

@@ -7,21 +7,16 @@ lists with. So any two items meet in at most one cell, however many lists they s
 outgrows a task, however long a list is.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from proteotally.llm.bloom import BloomFilter
 from proteotally.operators.components import connected_components
 from proteotally.workspace import release, stage
 
 BLOCK_ITEMS = 128
 BLOCK_SIZE = 256_000
 
-# The most 64-bit words that a Bloom filter has, which bounds its broadcast.
-FILTER_WORDS = 1 << 22
-FILTER_BITS_PER_ID = 3
-
 CELL = ("left_group", "left_part", "right_group", "right_part")
 # An item's side in a cell. In the cell of a block with itself, every item is on both.
 LEFT, BOTH, RIGHT = -1, 0, 1
@@ -117,14 +112,8 @@ def fill_cells(cells: DataFrame, items: DataFrame) -> DataFrame:
 
     Most items are in no cell. A Bloom filter drops them during their scan, before any shuffle.
     """
-    cells, digest = stage(cells), F.xxhash64("id")
-    word = F.shiftrightunsigned(digest, 32) % FILTER_WORDS
-    places = (F.shiftright(digest, 6 * n).bitwiseAND(63) for n in range(FILTER_BITS_PER_ID))
-    bits = [F.call_function("shiftleft", F.lit(1).cast("bigint"), it.cast("int")) for it in places]
-    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
-    bloom = cells.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    is_set = (word == F.col("word")) & (mask.bitwiseAND(F.col("bits")) == mask)
-    wanted = items.join(F.broadcast(bloom), is_set, "left_semi")
+    cells = stage(cells)
+    wanted = BloomFilter(cells).passed(items)
     return cells.join(wanted.repartition("id").distinct(), "id")
 
 

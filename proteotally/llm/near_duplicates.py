@@ -30,6 +30,7 @@ from proteotally.llm.batches import (
     runs,
     text_slices,
 )
+from proteotally.llm.bloom import BloomFilter
 from proteotally.llm.cells import CELL, LEFT, RIGHT, InvertedLists, classes_of, fill_cells
 from proteotally.llm.tokens import BETWEEN_SPACES, GOLDEN_RATIO, scramble, split, text_bytes
 from proteotally.session import parallelism
@@ -103,11 +104,19 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, with all its columns, for each document that :func:`near_duplicates` keeps."""
-    kept = stage(near_duplicates(documents, similarity).where("kept").select("doc_id"))
-    rows = documents.select("doc_id", F.struct("*").alias("row")).join(kept, "doc_id", "left_semi")
-    nth = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return rows.withColumn("nth", nth).where("nth = 1").select("row.*")
+    """One row, with all its columns, for each document that :func:`near_duplicates` keeps.
+
+    Most documents are kept and have a single row. They pass without a shuffle.
+    """
+    rows = documents.selectExpr("bigint(doc_id) AS id", "struct(*) AS row").where("id IS NOT NULL")
+    dropped = near_duplicates(documents, similarity).where("NOT kept").select("doc_id", "kept")
+    repeated = rows.groupBy("id").count().where("count > 1").selectExpr("id", "true AS kept")
+    contested = stage(repeated.union(dropped))
+    bloom = BloomFilter(contested)
+    survivors = bloom.passed(rows).join(contested.where("NOT kept"), "id", "left_anti")
+    nth = F.row_number().over(Window.partitionBy("id").orderBy(F.xxhash64("row.text")))
+    firsts = survivors.withColumn("nth", nth).where("nth = 1").drop("nth")
+    return bloom.stopped(rows).union(firsts).select("row.*")
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from proteotally.llm import cells, queries
-from proteotally.llm.near_duplicates import Similarity, near_duplicates, shingle_sets
+from proteotally.llm import bloom, cells, queries
+from proteotally.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicates,
+    shingle_sets,
+)
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, prose, stored, table
 from tests.support import rows
@@ -84,5 +89,26 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert [row[1] for row in found[:11]] == [5, 4, 7, 0, 0, 0, 1, 1, 1, 1, 299_996]
 
 
+def test_a_bloom_filter_passes_all_its_ids_and_stops_most_others(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 256)
+    ids, of_first = spark.range(10_000), bloom.BloomFilter(spark.range(2_000))
+    passed, stopped = rows(of_first.passed(ids)), rows(of_first.stopped(ids))
+    assert sorted(passed + stopped) == rows(ids)
+    assert min(stopped) >= (2_000,) and 2_000 < len(passed) < 2_500
+
+
+def test_dropping_is_exact_even_when_the_bloom_filter_is_overfull(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "FILTER_WORDS", 1)
+    dice = random.Random(2)
+    kept = [(n, " ".join(prose(dice, 40))) for n in range(60)] + [(60, None), (61, "")]
+    copies = [(100 + n, text) for n, text in kept[:30]]
+    repeated = [kept[40], kept[60], copies[0], (None, "without an id")]
+    documents = table(spark, DOCUMENTS, kept + copies + repeated)
+
+    found = drop_near_duplicates(documents)
+
+    assert found.dtypes == documents.dtypes and rows(found, "doc_id", "text") == kept
+
+
 def test_an_empty_table(spark):
     assert rows(near_duplicates(table(spark, DOCUMENTS, []))) == []
