@@ -14,7 +14,7 @@ from proteotally.llm.personal_data import fit_span_model, redact_personal_data
 from proteotally.llm.quality import drop_low_quality
 from proteotally.llm.queries import STANDARD_MIX, corpus_table, standard_codec
 from proteotally.llm.span_examples import made_up_examples
-from proteotally.workspace import release, stage
+from proteotally.workspace import release, stage, temporary_stages
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,9 +72,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to the shared folder for the next."""
+    """Apply the stages to ``documents``, writing each result to the shared folder for the next.
+
+    A stage's input and working tables are released as soon as its result is written.
+    """
     docs = corpus_table(spark, sf_dir, "documents")
     for _, step in STAGES:
-        superseded, docs = docs, stage(step(spark, docs, sf_dir))
+        with temporary_stages():
+            superseded, docs = docs, stage(step(spark, docs, sf_dir), lasting=True)
         release(superseded)
     return docs
