@@ -12,10 +12,15 @@ from proteotally.operators.associations import hypergeometric_tail
 from proteotally.queries import figures, isolates, lookups, profiles, samples
 from proteotally.schemas import MAPPING_FIELDS, STUDY_TABLES
 from tests.awkward_study import month, write_study
-from tests.support import assert_has_records
+from tests.support import assert_has_records, rows
 
 LOG2 = math.log10(2)
 
+# The rows of the abundance table: sample, cluster, kept hits and their weight.
+S_A, S_B, S_U, T_B = ("s", "A", 2, 1.5), ("s", "B", 1, 0.5), ("s", "U", 3, 2.0), ("t", "B", 1, 1.0)
+# Each source of isolate i, with its weights on the clusters A and B.
+SOURCE_WEIGHTS = [("assembled", 1, 2), ("reads", 2, 8)]
+
 
 def _row(columns: dict, **given: object) -> tuple:
     return tuple((dict.fromkeys(columns) | given).values())
@@ -65,6 +70,13 @@ def study(tmp_path_factory) -> str:
         ],
         lineage_rows=[(11, 0, 1), (11, 1, 10), (11, 2, 11), (12, 0, 1), (12, 5, 10), (12, 6, 12)],
         cluster_sequences=[("A", "M" * 10), ("B", "M" * 5)],
+        lookup_requests=[
+            *[(1, "GO:3", None, month(1))] * 2,
+            (2, "GO:2", 12, month(1)),
+            (3, "GO:1", 10, month(1)),
+            (4, " GO:1", None, month(1)),
+            (5, None, None, month(1)),
+        ],
     )
 
 
@@ -185,6 +197,80 @@ EXPECTED = {
     ],
     isolates.go_source_totals: [("GO:1", 2, 4, 1, 2), ("GO:2", 3, 10, 3, 10), ("GO:3", 2, 8, 2, 8)],
     isolates.family_source_totals: [("F", 3, 4, 2, 2), (None, 2, 8, 2, 8)],
+    # Read r1 of s has hits at 100%, exactly 90% and just under 90% of its best.
+    samples.top_x_sweep: [
+        *(("s", top_x, 7, 4, 4, 2) for top_x in (0, 50, 80)),
+        ("s", 90, 6, 3, 4, 2),
+        *(("s", top_x, 5, 2, 4, 3) for top_x in (95, 100)),
+        *(("t", top_x, 1, 1, 1, 1) for top_x in (0, 50, 80, 90, 95, 100)),
+    ],
+    samples.sample_abundance_table_load: [
+        ("s", "A", 2, 4 / 3), ("s", "B", 1, 1 / 3), ("s", "C", 1, 1 / 3), S_U, T_B
+    ],
+    # The two rows of r3 on U count four times.
+    samples.pair_fanout_abundance: [
+        (*S_A, 2, 1.5), (*S_B, 1, 0.5), (*S_U, 5, 2.0), (*T_B, 1, 1.0)
+    ],
+    # A and B always weigh 2 together, so each of ten iterations halves B's share of r1.
+    samples.read_weight_reestimation: [
+        ("s", "A", 1.5, 2 - 0.5**11), ("s", "B", 0.5, 0.5**11), ("s", "U", 2, 2), ("t", "B", 1, 1)
+    ],
+    lookups.taxon_lineages_build: [(11, "1,10,11", 3), (12, "1,10,12", 3)],
+    # A has GO:2 and lies under taxon 12, but through different members, so request 2 finds nothing.
+    lookups.lookup_batch: [(1, *S_B), (1, *T_B), (3, *S_A)],
+    isolates.isolate_abundance_store: [
+        *(("assembled", "i", *weight) for weight in zip("ABC", (1, 2, 1))),
+        *(("reads", "i", *weight) for weight in zip("ABU", (2, 8, 2))),
+    ],
+    # Both members of A have GO:1.
+    isolates.isolate_go_annotation: [
+        (source, "i", *row)
+        for source, a, b in SOURCE_WEIGHTS
+        for row in [*[("A", "GO:1", a)] * 2, ("A", "GO:2", a), ("B", "GO:2", b), ("B", "GO:3", b)]
+    ],
+    isolates.isolate_sample_go_matches: [
+        (source, "i", sample, cluster, term, weight, weight)
+        for source, a, b in SOURCE_WEIGHTS
+        for sample, cluster, term, weight in [
+            ("s", "A", "GO:1", 2 * a),
+            ("s", "A", "GO:2", a),
+            *((sample, "B", term, b) for sample in "st" for term in ("GO:2", "GO:3")),
+        ]
+    ],
+    # Of the queries on a sample's heaviest shared cluster, the first by name stands for the match.
+    isolates.isolate_best_match_per_sample: [
+        ("assembled", "i", "s", "g0", "A", 1.5),
+        ("assembled", "i", "t", "g1", "B", 1.0),
+        ("reads", "i", "s", "r10", "U", 2.0),
+        ("reads", "i", "t", "r2", "B", 1.0),
+    ],
+    isolates.coverage_ranks: [
+        (level, source, percent, n_features - 1, n_features, total)
+        for level, n_features, *totals in [
+            ("cluster", 3, 4, 12), ("go", 3, 7, 22), ("family", 2, 5, 12)
+        ]
+        for source, total in zip(("assembled", "reads"), totals)
+        for percent in (95, 99)
+    ],
+    isolates.source_pairs_complete: [
+        ("cluster", "i", "A", 1, 2),
+        ("cluster", "i", "B", 2, 8),
+        ("go", "i", "GO:1", 2, 4),
+        ("go", "i", "GO:2", 3, 10),
+        ("go", "i", "GO:3", 2, 8),
+    ],
+    isolates.source_pairs_with_gaps: [
+        *(("cluster", *pair) for pair in [(1, 2), (2, 8), (1, -1), (-1, 2)]),
+        *(("go", *pair) for pair in [(2, 4), (3, 10), (2, 8)]),
+    ],
+    figures.family_matrix_cells: [("assembled", "i", "F", 3), ("reads", "i", "F", 4)],
+    figures.missing_go_terms: [("GO:1", True, 1), ("GO:2", False, 1)],
+    figures.go_matrix_wide_export: [
+        ("assembled", "i", "GO:1", 0, 0, 2),
+        ("assembled", "i", "GO:2", 0, 1, 3),
+        ("reads", "i", "GO:2", 0, 0, 10),
+        ("reads", "i", "GO:3", 0, 1, 8),
+    ],
 }
 
 
@@ -193,6 +279,31 @@ def test_query_gives_the_worked_result(spark, study, query):
     assert_has_records(query(spark, study), EXPECTED[query])
 
 
+@pytest.mark.parametrize(
+    ("lookup", "asked", "expected"),
+    [
+        (lookups.abundance_by_go, {"term": "GO:2"}, [(*S_A, "A"), (*S_B, "B"), (*T_B, "B")]),
+        (lookups.abundance_by_go, {"term": "go:2"}, []),
+        (lookups.abundance_by_go_taxon, {"term": "GO:1", "taxon": 10}, [(*S_A, "A")]),
+        (lookups.abundance_by_go_taxon, {"term": "GO:2", "taxon": 12}, []),
+        (lookups.abundance_by_taxon, {"taxon": 11}, [(*S_A, 2, 1), (*S_B, 1, 1), (*T_B, 1, 1)]),
+    ],
+)
+def test_lookup_gives_the_worked_answer(spark, study, lookup, asked, expected):
+    assert_has_records(lookup(spark, study, **asked), expected)
+
+
+@pytest.mark.parametrize(
+    ("lookup", "asked"),
+    [(lookups.abundance_by_go_keyed, "GO:1"), (lookups.abundance_by_family_export, "F")],
+)
+def test_each_member_gets_the_whole_abundance_and_its_own_key(spark, study, lookup, asked):
+    found = rows(lookup(spark, study, asked))
+    assert [row[:5] for row in found] == [(*S_A, "P1"), (*S_A, "P2")]
+    lower, higher = sorted(row[-1] for row in found)
+    assert 0 <= lower < higher
+
+
 def test_hypergeometric_tails_equal_exact_fractions():
     draws = [(n, marked, 12) for n in range(1, 13) for marked in range(1, 13)] + [(300, 400, 5_000)]
     cases, exact = [], []
