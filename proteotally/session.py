@@ -31,9 +31,9 @@ def build_session(
 
 def sibling_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
     """A session like ``spark`` but for some SQL settings, which other threads then do not see."""
-    sibling = spark.newSession()
-    inherited = spark.conf.getAll.items() - sibling.conf.getAll.items()
-    for key, value in (dict(inherited) | dict(settings)).items():
+    # A clone also inherits the settings that cannot be set one by one, such as the shared folder.
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         sibling.conf.set(key, value)
     return sibling
 

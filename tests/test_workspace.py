@@ -4,8 +4,9 @@ from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import SparkSession
 
-from proteotally.session import session_settings
+from proteotally.session import session_settings, sibling_session
 from proteotally.workspace import release, shared_folder, stage
 
 
@@ -35,3 +36,13 @@ def test_settings_are_restored_after_a_failure(spark):
     with pytest.raises(InterruptedError), session_settings(spark, changed):
         raise InterruptedError
     assert [spark.conf.get(key) for key in changed] == ["8", "false"]
+
+
+def test_a_sibling_of_a_reconfigured_session_shares_its_folder(spark, tmp_path):
+    settings = {"spark.checkpoint.dir": str(tmp_path), "spark.sql.shuffle.partitions": "5"}
+    reused = SparkSession(spark.sparkContext, spark.newSession()._jsparkSession, settings)
+
+    sibling = sibling_session(reused, {"spark.sql.shuffle.partitions": "3"})
+
+    assert shared_folder(sibling) == str(tmp_path)
+    assert [it.conf.get("spark.sql.shuffle.partitions") for it in (reused, sibling)] == ["5", "3"]
