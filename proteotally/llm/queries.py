@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from proteotally.llm.bpe import BytePairCodec
 from proteotally.llm.licenses import scan_licenses
+from proteotally.llm.main_text import extract_main_text
 from proteotally.llm.mixing import Recipe, mix_report
 from proteotally.llm.near_duplicates import Similarity, near_duplicates
 from proteotally.llm.neighbours import nearest_neighbours
@@ -17,6 +18,7 @@ from proteotally.llm.span_examples import made_up_examples
 from proteotally.llm.toxicity import score_toxicity
 from proteotally.llm.vector_duplicates import near_duplicate_vectors
 from proteotally.llm.warc import WarcArchive
+from proteotally.llm.whitening import fit_whitening
 from proteotally.sources.filesystem import HadoopPath
 from proteotally.workspace import scratch_path
 
@@ -121,3 +123,25 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(concat_ws(',', CAST(trip.ids AS array<string>)), 256) AS ids_sha256",
         "sha2(trip.decoded, 256) AS decoded_sha256",
     )
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its menus, adverts, comments and markup."""
+    pages = corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages)
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's whitened coordinates on the four main axes, and how well the fit holds."""
+    embeddings = corpus_table(spark, data_dir, "embeddings")
+    model = fit_whitening(embeddings, components=4, steps=256)
+    coordinates = model.whiten(embeddings).select("vec_id", "deviation", F.posexplode("whitened"))
+    return coordinates.select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.n).cast("bigint").alias("n"),
+        F.col("deviation").try_cast("bigint"),
+        F.col("col").alias("whitened"),
+        F.get(F.lit(model.explained).cast("array<double>"), "pos").alias("explained"),
+        F.lit(model.identity_error()).alias("identity_error"),
+    )

@@ -1,5 +1,7 @@
 """The corpus operators' results by the plainest possible means."""
 
+import hashlib
+import math
 import re
 from collections import Counter
 from itertools import combinations
@@ -109,3 +111,64 @@ def edit_distance(one: str, other: str) -> int:
         for m, other_letter in enumerate(other):
             row.append(min(above[m] + (letter != other_letter), above[m + 1] + 1, row[m] + 1))
     return row[-1]
+
+
+def whitening(vectors: list[tuple], components: int) -> list[tuple]:
+    """``id, component, n, deviation, whitened, explained`` from exact products of centred rows."""
+    grid = [
+        (vec_id, tuple(math.floor(256 * entry) for entry in vector))
+        for vec_id, vector in vectors
+        if vector is not None and all(it is not None and math.isfinite(it) for it in vector)
+    ]
+    fit = np.array(sorted({x for _, x in grid}), object)
+    n, sums = len(fit), fit.sum(axis=0)
+    covariance = ((n * fit - sums).T @ (n * fit - sums) / n**3).astype(float)
+    variances, axes = np.linalg.eigh(covariance)
+    found = []
+    for component in range(1, components + 1):
+        variance, axis = variances[-component], axes[:, -component]
+        axis = axis * np.sign(max(axis, key=abs)) / math.sqrt(variance)
+        for vec_id, x in grid:
+            centred = n * np.array(x, object) - sums
+            whitened = (centred / n).astype(float) @ axis
+            share = variance / covariance.trace()
+            found.append((vec_id, component, n, centred @ centred, whitened, share))
+    return found
+
+
+def sha256(*parts: str) -> str:
+    return hashlib.sha256("".join(parts).encode()).hexdigest()
+
+
+def leaf(document: dict) -> str:
+    values = [document.get(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    return sha256(*("-" if it is None else f"{len(str(it).encode())}:{it}" for it in values))
+
+
+def merkle_tree(nodes: list[str], arity: int) -> tuple[str, list[list[tuple]]]:
+    """The root, and for each node the siblings before and after it on every level."""
+    if len(nodes) == 1:
+        return nodes[0], [[]]
+    runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+    root, upper = merkle_tree([sha256(*run) for run in runs], arity)
+    return root, [
+        [("".join(run[:place]), "".join(run[place + 1 :])), *above]
+        for run, above in zip(runs, upper)
+        for place in range(len(run))
+    ]
+
+
+def merkle_proofs(documents: list[dict], arity: int = 2) -> list[tuple]:
+    """``doc_id, leaf, subroot, root, proof`` for each document."""
+    langs = sorted({it["lang"] for it in documents}, key=lambda it: [] if it is None else [it])
+    trees = []
+    for lang in langs:
+        own = [(it["doc_id"], leaf(it)) for it in documents if it["lang"] == lang]
+        own.sort(key=lambda entry: (-math.inf if entry[0] is None else entry[0], entry[1]))
+        trees.append((own, *merkle_tree([digest for _, digest in own], arity)))
+    root, upper = merkle_tree([subroot for _, subroot, _ in trees], arity)
+    return [
+        (*entry, subroot, root, path + above)
+        for (own, subroot, paths), above in zip(trees, upper)
+        for entry, path in zip(own, paths)
+    ]
