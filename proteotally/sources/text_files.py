@@ -9,6 +9,7 @@ from proteotally.functions.text import computed_once
 from proteotally.schemas import Columns
 from proteotally.session import sibling_session
 from proteotally.sources.filesystem import SourceFile, escape_glob
+from proteotally.sources.frames import find_splits, scan_splits
 from proteotally.sources.tables import literal_table
 from proteotally.workspace import stage
 
@@ -16,6 +17,13 @@ Label = Callable[[SourceFile], str]
 
 
 def _scan(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
+    """``uri, split, line``, where each split's lines are consecutive and in order."""
+    splits = find_splits(spark, files)
+    lines = _scan_with_spark(spark, [file for file in files if file not in splits])
+    return lines.union(scan_splits(spark, splits)) if splits else lines
+
+
+def _scan_with_spark(spark: SparkSession, files: Sequence[SourceFile]) -> DataFrame:
     if not files:
         return literal_table(spark, [], {"uri": "string", "split": "bigint", "line": "string"})
     return spark.read.text([escape_glob(file.path) for file in files], lineSep="\n").selectExpr(
@@ -29,7 +37,8 @@ def _label(lines: DataFrame, files: Sequence[SourceFile], labels: dict[str, Labe
         [(file.uri, file.path, *(label(file) for label in labels.values())) for file in files],
         dict.fromkeys(["uri", "file_path", *labels], "string"),
     )
-    return listing.join(lines, "uri").drop("uri", "split")
+    # The listing is no larger than the one Spark keeps, while the lines' size cannot be estimated.
+    return F.broadcast(listing).join(lines, "uri").drop("uri", "split")
 
 
 def read_lines(spark: SparkSession, files: Sequence[SourceFile], **labels: Label) -> DataFrame:
