@@ -5,24 +5,28 @@ at 6 places, and ties go to the smallest names. Average linkage never brings a m
 to a third than its nearer part was, so mutual nearest neighbours merge whatever happens elsewhere
 (Murtagh, 1983).
 
-The distance matrix is a table with one row per group. Each pass deals the rows into bounded blocks,
-keeping neighbours together, and every block makes all the merges that its own rows prove, one upon
-another (Dhulipala et al., 2023). The matching columns are then folded without a shuffle. Only an
-outline of three numbers per group is collected, to plan the next pass.
+The distance matrix is a table with one row per group. Each pass deals the rows that may merge into
+bounded blocks, keeping neighbours together, and every block makes all the merges that its own rows
+prove, one upon another (Dhulipala et al., 2023). Only the rows of the groups that grew are written.
+All other rows stay as they are: their columns are averaged as they are read, until so few groups
+are left that storing them anew takes a quarter of the space. An outline of a few numbers per group
+is collected, to plan the next pass.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from proteotally.functions.kernels import ship_with_tasks
 from proteotally.session import parallelism
+from proteotally.sources.tables import literal_table
 from proteotally.workspace import release, stage
 
 ship_with_tasks(__name__)
@@ -31,10 +35,17 @@ BLOCK_GROUPS = 512
 BLOCK_DISTANCES = 8_000_000
 STEPS_PER_UNIT = 1e6
 
-# A group's number is its column: its place in name order among the groups that are left.
-ROW = "axis string, name string, number bigint, size bigint, distances array<double>"
+# Rows are stored anew after this many passes at the latest, which bounds the size of a plan.
+MAX_LAYERS = 32
+
+# A stored row has the ``column`` of its group's first leaf. A group's ``number`` is its place in
+# name order among the groups that are left.
+ROW = "axis string, name string, column bigint, distances array<double>"
 # What a pass did to a group. It ended up ``offset`` leaves into the group ``root``.
-FATE = "root bigint, root_name string, offset bigint, left_name string, height double"
+FATE = (
+    "number bigint, size bigint, root bigint, root_name string, offset bigint, left_name string,"
+    " height double"
+)
 
 
 @dataclass(frozen=True)
@@ -62,41 +73,95 @@ class Dendrograms:
         return positions
 
 
+@dataclass(frozen=True)
+class _Grouping:
+    """Each stored column's number of ``leaves`` and its group, and each group's newest layer."""
+
+    leaves: np.ndarray
+    groups: np.ndarray
+    layers: np.ndarray
+
+    @classmethod
+    def one_column_each(cls, sizes: np.ndarray) -> "_Grouping":
+        return cls(sizes, np.arange(len(sizes)), np.zeros(len(sizes), np.int64))
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        return np.bincount(self.groups, self.leaves).astype(np.int64)
+
+    def fold(self, rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        """The distances from some stored rows to each group, infinite to their own."""
+        shares = self.leaves / self.sizes[self.groups]
+        matrix = np.array([np.bincount(self.groups, row * shares) for row in _matrix(rows)])
+        matrix[np.arange(len(rows)), rows["number"].to_numpy()] = np.inf
+        return matrix
+
+    def after(self, fates: pa.Table, layer: int) -> "_Grouping":
+        """Apply a pass's ``number, root`` rows. A group that is its own root has a new row."""
+        number, root = fates["number"].to_numpy(), fates["root"].to_numpy()
+        roots, layers = np.arange(len(self.sizes)), self.layers.copy()
+        roots[number], layers[number[number == root]] = root, layer
+        left, renumbered = np.unique(roots, return_inverse=True)
+        return _Grouping(self.leaves, renumbered[self.groups], layers[left])
+
+
 @dataclass(frozen=True)
 class _Outline:
-    """Each group's size, its nearest group and the steps to that one, by number."""
+    """Each group's nearest group and the distance to that one, by number."""
 
-    sizes: np.ndarray
     nearest: np.ndarray
-    steps: np.ndarray
+    heights: np.ndarray
 
     def closest_pair(self) -> list[int]:
-        first = self.steps.argmin()
+        first = _steps(self.heights).argmin()
         return sorted([first, self.nearest[first]])
 
-    def blocks(self) -> np.ndarray:
-        """Line the groups up in the order in which they are due to merge, and cut the line."""
-        n_groups = len(self.sizes)
-        pair = np.minimum(np.arange(n_groups), self.nearest)
-        is_later = ~np.isin(np.arange(n_groups), self.closest_pair())
-        places = np.lexsort((pair, self.steps, is_later)).argsort()
-        return places // np.clip(BLOCK_DISTANCES // n_groups, 2, BLOCK_GROUPS)
+    def copies(self) -> list[tuple[int, int]]:
+        """Each group at no distance from an earlier one, with the first such."""
+        numbers = np.flatnonzero((self.heights == 0) & (self.nearest < range(len(self.nearest))))
+        return list(zip(numbers, self.nearest[numbers]))
+
+    def blocks(self) -> list[tuple[int, int]]:
+        """Line the groups up in the order in which they are due to merge, and cut the line.
+
+        Returns each group with its block, except for the blocks that could not make a first merge.
+        """
+        each = np.arange(len(self.nearest))
+        is_later = ~np.isin(each, self.closest_pair())
+        order = np.lexsort((np.minimum(each, self.nearest), _steps(self.heights), is_later))
+        blocks = order.argsort() // np.clip(BLOCK_DISTANCES // len(each), 2, BLOCK_GROUPS)
+        is_paired = (self.nearest[self.nearest] == each) & (blocks[self.nearest] == blocks)
+        numbers = np.flatnonzero(np.isin(blocks, [0, *blocks[is_paired]]))
+        return list(zip(numbers, blocks[numbers]))
 
 
 def average_linkage(leaves: DataFrame, distances: DataFrame) -> Dendrograms:
     """Cluster ``axis, name`` leaves, given ``axis, name_a, name_b, distance`` for all pairs."""
-    rows = _fold_columns(_distance_rows(leaves, distances), {})
-    outlines, passes = _outlines(rows), []
-    while not passes or any(len(outline.sizes) > 1 for outline in outlines.values()):
-        outcome = stage(_merge_blocks(rows, outlines)) if passes else _merge_copies(rows)
-        passes.append(stage(outcome.where("left_name IS NOT NULL").drop("distances")))
-        folds = {axis: (np.arange(len(it.sizes)), it.sizes) for axis, it in outlines.items()}
-        for axis, number, root in passes[-1].select("axis", "number", "root").collect():
-            folds[axis][0][number] = root
-        superseded, rows = rows, _fold_columns(outcome.where("left_name IS NULL"), folds)
-        release(superseded, outcome)
-        outlines = _outlines(rows)
-    return Dendrograms(rows, passes)
+    layers, passes = [stage(_distance_rows(leaves, distances))], []
+    groupings = {
+        axis: _Grouping.one_column_each(np.ones(n_leaves))
+        for axis, n_leaves in layers[0].groupBy("axis").count().collect()
+    }
+    while not passes or any(len(it.sizes) > 1 for it in groupings.values()):
+        saving = sum(len(it.groups) ** 2 - 4 * len(it.sizes) ** 2 for it in groupings.values())
+        if saving > 0 or len(layers) > MAX_LAYERS:
+            folded = _current_rows(layers, groupings).mapInArrow(partial(_fold, groupings), ROW)
+            superseded, layers = layers[0], [stage(folded)]
+            groupings = {axis: it.one_column_each(it.sizes) for axis, it in groupings.items()}
+            release(superseded)
+        rows = _current_rows(layers, groupings)
+        outlines = _outlines(rows, groupings)
+        if not passes and any(outline.copies() for outline in outlines.values()):
+            outcome = stage(_merge_copies(rows, outlines))
+        else:
+            layers.append(outcome := stage(_merge_blocks(rows, groupings, outlines)))
+        passes.append(outcome.where("number != root").drop("column", "distances"))
+        fates = outcome.select("axis", "number", "root").toArrow()
+        groupings = {
+            axis: it.after(fates.filter(pc.equal(fates["axis"], axis)), len(layers) - 1)
+            for axis, it in groupings.items()
+        }
+    return Dendrograms(_current_rows(layers, groupings), passes)
 
 
 def _steps(distances: np.ndarray) -> np.ndarray:
@@ -108,97 +173,102 @@ def _distance_rows(leaves: DataFrame, distances: DataFrame) -> DataFrame:
         "axis", "stack(2, name_a, name_b, name_b, name_a) AS (name, other)", "distance"
     ).union(leaves.selectExpr("axis", "name", "name", "0D"))
     return cells.groupBy("axis", "name").agg(
-        F.expr("count_if(other < name) AS number"),
+        F.expr("count_if(other < name) AS column"),
         F.sort_array(F.collect_list(F.struct("other", "distance")))["distance"].alias("distances"),
     )
 
 
-def _fold_columns(rows: DataFrame, folds: Mapping[str, tuple]) -> DataFrame:
-    """Average the columns that have one root, by their sizes, and find each row's nearest."""
-    return stage(
-        rows.select("axis", "name", "number", "distances").mapInArrow(
-            partial(_fold, folds=folds), f"{ROW}, nearest bigint, height double"
-        )
-    )
+def _by_group(spark: SparkSession, values: Mapping[str, Iterable[tuple]], *names: str) -> DataFrame:
+    listed = [(axis, *row) for axis, own in values.items() for row in own]
+    columns = {"axis": "string"} | dict.fromkeys(["number", *names], "bigint")
+    return literal_table(spark, listed, columns)
 
 
-def _fold(
-    batches: Iterator[pa.RecordBatch], folds: Mapping[str, tuple]
-) -> Iterator[pa.RecordBatch]:
+def _current_rows(layers: Sequence[DataFrame], groupings: Mapping[str, _Grouping]) -> DataFrame:
+    """Each group's newest row, with its ``number``."""
+    places = {
+        axis: zip(count(), np.unique(it.groups, return_index=True)[1], it.layers)
+        for axis, it in groupings.items()
+    }
+    stored = [
+        rows.selectExpr("axis", "name", "column", "distances", f"{layer}L AS layer")
+        for layer, rows in enumerate(layers)
+    ]
+    newest = _by_group(layers[0].sparkSession, places, "column", "layer")
+    return reduce(DataFrame.union, stored).join(newest, ["axis", "column", "layer"]).drop("layer")
+
+
+def _by_axis(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
     for batch in batches:
         for axis in batch["axis"].unique().to_pylist():
-            rows = batch.filter(pc.equal(batch["axis"], axis))
-            matrix, each = _matrix(rows), np.arange(len(rows))
-            columns = np.arange(matrix.shape[1])
-            roots, weights = folds.get(axis, (columns, np.ones_like(columns)))
-            renumbered = np.unique(roots, return_inverse=True)[1]
-            numbers, sizes = renumbered[rows["number"].to_numpy()], np.bincount(renumbered, weights)
-            shares = weights / sizes[renumbered]
-            matrix = np.array([np.bincount(renumbered, row * shares) for row in matrix])
-            matrix[each, numbers] = np.inf
+            yield axis, batch.filter(pc.equal(batch["axis"], axis))
+
+
+def _fold(
+    groupings: Mapping[str, _Grouping], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for axis, rows in _by_axis(batches):
+        named = rows.select(["axis", "name", "number"]).rename_columns({"number": "column"})
+        yield named.append_column("distances", _lists(groupings[axis].fold(rows)))
+
+
+def _outlines(rows: DataFrame, groupings: Mapping[str, _Grouping]) -> dict[str, _Outline]:
+    def find_nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for axis, own in _by_axis(batches):
+            matrix = groupings[axis].fold(own)
             nearest = _steps(matrix).argmin(axis=1)
-            yield pa.record_batch(
-                {
-                    "axis": rows["axis"],
-                    "name": rows["name"],
-                    "number": numbers,
-                    "size": sizes[numbers].astype(np.int64),
-                    "distances": _lists(matrix),
-                    "nearest": nearest,
-                    "height": matrix[each, nearest],
-                }
-            )
-
-
-def _outlines(rows: DataFrame) -> dict[str, _Outline]:
-    table = rows.select("axis", "number", "size", "nearest", "height").toArrow().to_pandas()
+            found = {"nearest": nearest, "height": matrix[np.arange(len(own)), nearest]}
+            yield pa.record_batch({"axis": own["axis"], "number": own["number"], **found})
+
+    table = rows.mapInArrow(find_nearest, "axis string, number long, nearest long, height double")
     return {
-        axis: _Outline(own["size"].values, own["nearest"].values, _steps(own["height"].values))
-        for axis, own in table.sort_values("number").groupby("axis")
+        axis: _Outline(own["nearest"].values, own["height"].values)
+        for axis, own in table.toArrow().to_pandas().sort_values("number").groupby("axis")
     }
 
 
-def _merge_copies(rows: DataFrame) -> DataFrame:
+def _merge_copies(rows: DataFrame, outlines: Mapping[str, _Outline]) -> DataFrame:
     """Merge all copies of a vector into the first, which blocks could only do a few at a time."""
-    is_copy = F.expr("height = 0 AND nearest < number")
-    firsts = rows.selectExpr("axis", "number AS nearest", "name AS left_name")
-    nth = F.count("*").over(Window.partitionBy("axis", "nearest").orderBy("number"))
-    copies = rows.where(is_copy).drop("distances").join(firsts, ["axis", "nearest"])
-    fate = dict(root=F.col("nearest"), root_name=F.col("left_name"), offset=nth, size=nth + 1)
-    merged = copies.withColumns(fate).unionByName(rows.where(~is_copy), allowMissingColumns=True)
-    return merged.drop("nearest")
+    listed = {axis: outline.copies() for axis, outline in outlines.items()}
+    copies, names = _by_group(rows.sparkSession, listed, "root"), rows["axis", "number", "name"]
+    nth = F.count("*").over(Window.partitionBy("axis", "root").orderBy("number"))
+    return (
+        names.join(copies, ["axis", "number"])
+        .join(names.toDF("axis", "root", "root_name"), ["axis", "root"])
+        .withColumns({"offset": nth, "size": nth + 1})
+        .selectExpr("*", "root_name AS left_name", "0D AS height")
+    )
 
 
-def _merge_blocks(rows: DataFrame, outlines: Mapping[str, _Outline]) -> DataFrame:
+def _merge_blocks(
+    rows: DataFrame, groupings: Mapping[str, _Grouping], outlines: Mapping[str, _Outline]
+) -> DataFrame:
     spark = rows.sparkSession
-    deal = pa.concat_tables(
-        pa.table({"number": np.arange(len(outline.sizes)), "block": outline.blocks()})
-        .append_column("axis", pa.repeat(axis, len(outline.sizes)))
-        for axis, outline in outlines.items()
-    )
+    deal = _by_group(spark, {axis: it.blocks() for axis, it in outlines.items()}, "block")
 
     def merge(block: pa.Table) -> pa.Table:
-        return _merge_block(block.sort_by("number"), outlines[block["axis"][0].as_py()])
+        axis = block["axis"][0].as_py()
+        return _merge_block(block.sort_by("number"), groupings[axis], outlines[axis])
 
     return (
-        rows.join(spark.createDataFrame(deal), ["axis", "number"])
+        rows.join(deal, ["axis", "number"])
         .repartition(parallelism(spark), "axis", "block")
         .groupBy("axis", "block")
         .applyInArrow(merge, f"{ROW}, {FATE}")
     )
 
 
-def _merge_block(block: pa.Table, outline: _Outline) -> pa.Table:
-    """Merge rows while that is provably right. The rows returned keep their columns apart."""
+def _merge_block(block: pa.Table, grouping: _Grouping, outline: _Outline) -> pa.Table:
+    """Merge rows while that is provably right. Returns the groups that were absorbed or grew."""
     numbers, each = block["number"].to_numpy(), np.arange(len(block))
-    rows, size = _matrix(block).copy(), block["size"].to_numpy().copy()
-    folded, steps = rows.copy(), _steps(rows)
+    rows, folded, size = _matrix(block).copy(), grouping.fold(block), grouping.sizes[numbers]
+    steps = _steps(folded)
     parent, offset, height = each.copy(), np.zeros_like(each), np.zeros(len(block))
 
     closest = outline.closest_pair()
     holds_closest = len(block) > 1 and np.isin(closest, numbers).all()
     pairs = [numbers.searchsorted(closest)] if holds_closest else []
-    while pairs := pairs or _sure_pairs(steps, numbers, outline.sizes.sum()):
+    while pairs := pairs or _sure_pairs(steps, numbers, grouping.sizes.sum()):
         left, right = pairs.pop()
         kept, gone = numbers[left], numbers[right]
         parent[right], offset[right], height[right] = left, size[left], folded[left, gone]
@@ -219,16 +289,17 @@ def _merge_block(block: pa.Table, outline: _Outline) -> pa.Table:
         {
             "axis": block["axis"],
             "name": block["name"],
+            "column": block["column"],
+            "distances": _lists(rows).take(pa.array(each, mask=parent != each)),
             "number": numbers,
             "size": size,
-            "distances": _lists(rows),
             "root": numbers[root],
             "root_name": block["name"].take(root),
             "offset": offset,
             "left_name": block["name"].take(pa.array(parent, mask=parent == each)),
             "height": height,
         }
-    )
+    ).filter(size > grouping.sizes[numbers])
 
 
 def _sure_pairs(steps: np.ndarray, numbers: np.ndarray, n_leaves: int) -> list[tuple[int, int]]:
