@@ -14,6 +14,12 @@ def check_top_x(top_x: float) -> None:
         raise ValueError(f"top_x must be between 0 and 100, not {top_x}")
 
 
+def least_share(top_x: float) -> Fraction:
+    """The exact share of its read's best score that a hit must reach."""
+    check_top_x(top_x)
+    return Fraction(str(top_x)) / 100
+
+
 def is_mapped() -> Column:
     """False only for a length of -1, the mark of an unmapped read. A null length is mapped."""
     return F.expr("NOT (length <=> -1)")
@@ -33,8 +39,7 @@ def is_near_best(top_x: float, best: str = "top_score") -> Column:
     Dividing doubles loses hits on the boundary, such as 18.9 against 21.0. Scores are therefore
     taken as whole millionths and cross-multiplied, which is exact and cheaper than decimals.
     """
-    check_top_x(top_x)
-    share = Fraction(str(top_x)) / 100
+    share = least_share(top_x)
     return F.expr(
         f"rint(bitscore * 1e6) * {share.denominator} >= rint({best} * 1e6) * {share.numerator}"
     )

@@ -38,15 +38,20 @@ class Groups:
 
     A window does this in one shuffle but puts each group in one task. So the rows of oversized
     groups are set aside once, and their aggregates are combined map-side and joined back.
+
+    No probe is needed if ``sizes`` has the ``count`` of every large group, with the ``xxhash64`` of
+    its keys as ``_group``.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+    def __init__(self, rows: DataFrame, keys: Sequence[str], sizes: DataFrame | None = None):
         self.keys = list(keys)
         self._group = F.struct(*keys)
-        fraction = min(1.0, PROBE_HITS / HOT_GROUP_ROWS)
-        probed = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
-        sizes = probed.select(self._group.alias("_group"), "count")
-        self.hot = _oversized(sizes, "count", fraction * HOT_GROUP_ROWS)
+        self._label, fraction = F.xxhash64(*keys), 1.0
+        if sizes is None:
+            self._label, fraction = self._group, min(1.0, PROBE_HITS / HOT_GROUP_ROWS)
+            probed = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
+            sizes = probed.withColumn("_group", self._group)
+        self.hot = _oversized(sizes.select("_group", "count"), "count", fraction * HOT_GROUP_ROWS)
 
     def apply(self, rows: DataFrame, logic: GroupLogic) -> DataFrame:
         """Run ``logic(rows, attach)``, which must treat each group on its own."""
@@ -55,9 +60,26 @@ class Groups:
         ordinary, oversized = self.split(rows)
         return logic(ordinary, self._by_window).unionByName(logic(stage(oversized), self._by_join))
 
+    def join(
+        self, rows: DataFrame, entries: DataFrame, how: str, strategy: str | None = None
+    ) -> DataFrame:
+        """An inner or left join with ``entries``, of which each group has a bounded number.
+
+        The rows of oversized groups meet only their own few entries, and so need no shuffle.
+        ``strategy`` is a hint for the join of the others.
+        """
+
+        def join_ordinary(own: DataFrame, others: DataFrame) -> DataFrame:
+            return own.join(others.hint(strategy) if strategy else others, self.keys, how)
+
+        if self.hot is None:
+            return join_ordinary(rows, entries)
+        (ordinary, oversized), (most, few) = self.split(rows), self.split(entries)
+        return join_ordinary(ordinary, most).union(oversized.join(stage(few), self.keys, how))
+
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of ordinary groups and those of oversized ones, of which there must be some."""
-        is_hot = self._group == F.col("_group")
+        is_hot = self._label == F.col("_group")
         return rows.join(self.hot, is_hot, "left_anti"), rows.join(self.hot, is_hot, "left_semi")
 
     def _by_window(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
@@ -78,15 +100,8 @@ def per_group(rows: DataFrame, keys: Sequence[str], logic: GroupLogic) -> DataFr
 def dictionary_join(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str
 ) -> DataFrame:
-    """An inner or left join with ``entries`` that have each key once.
-
-    The rows of oversized groups meet only their own few entries, and so need no shuffle.
-    """
-    groups = Groups(rows, keys)
-    if groups.hot is None:
-        return rows.join(entries, groups.keys, how)
-    (ordinary, oversized), (most, few) = groups.split(rows), groups.split(entries)
-    return ordinary.join(most, groups.keys, how).union(oversized.join(stage(few), groups.keys, how))
+    """Probe ``rows`` for oversized groups, and join ``entries`` that have each key once."""
+    return Groups(rows, keys).join(rows, entries, how)
 
 
 def fan_out_join(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proteotally.functions.scores import DEFAULT_TOP_X, is_mapped, is_near_best, is_usable
-from proteotally.operators.skew import Attach, GroupLogic, per_group
+from proteotally.operators.skew import Attach, GroupLogic, Groups
 from proteotally.schemas import ASSEMBLED, ISOLATE, ISOLATE_HITS, READS, SAMPLE
 from proteotally.workspace import stage
 
@@ -46,17 +46,27 @@ def combine_sources(assembled_hits: DataFrame, read_hits: DataFrame) -> DataFram
     return assembled.selectExpr(*ISOLATE_HITS).union(reads.selectExpr(*ISOLATE_HITS))
 
 
-def per_read(hits: DataFrame, unit: Sequence[str], logic: GroupLogic) -> DataFrame:
-    """Run ``logic(rows, attach)`` on the usable hits, which carry their read's ``top_score``."""
+def per_read(
+    hits: DataFrame, unit: Sequence[str], logic: GroupLogic, reads: Groups | None = None
+) -> DataFrame:
+    """Run ``logic(rows, attach)`` on the usable hits, which carry their read's ``top_score``.
+
+    The hits are probed for oversized ``reads``, unless those are known.
+    """
 
     def with_top_score(rows: DataFrame, attach: Attach) -> DataFrame:
         return logic(attach(rows, top_score=F.max("bitscore")), attach)
 
-    return per_group(hits.where(is_usable(hits.columns)), [*unit, "qseqid"], with_top_score)
+    usable = hits.where(is_usable(hits.columns))
+    return (reads or Groups(usable, [*unit, "qseqid"])).apply(usable, with_top_score)
 
 
 def weigh_hits(
-    hits: DataFrame, unit: Sequence[str], top_x: float = DEFAULT_TOP_X, pair_fanout: bool = False
+    hits: DataFrame,
+    unit: Sequence[str],
+    top_x: float = DEFAULT_TOP_X,
+    pair_fanout: bool = False,
+    reads: Groups | None = None,
 ) -> DataFrame:
     """Keep each read's near-best hits and add ``top_score, n_hits, perc, proportion``.
 
@@ -73,9 +83,12 @@ def weigh_hits(
             kept = rows.join(kept.select(*pair), pair).select(*rows.columns)
         return attach(kept, n_hits=F.count("*"))
 
-    return per_read(hits, unit, keep).selectExpr(
-        "*", "100 * bitscore / top_score AS perc", "1 / n_hits AS proportion"
-    )
+    return with_weights(per_read(hits, unit, keep, reads))
+
+
+def with_weights(kept: DataFrame) -> DataFrame:
+    """Add ``perc`` and ``proportion`` to kept hits with their read's ``top_score, n_hits``."""
+    return kept.selectExpr("*", "100 * bitscore / top_score AS perc", "1 / n_hits AS proportion")
 
 
 def sum_sample_weights(weighted: DataFrame) -> DataFrame:

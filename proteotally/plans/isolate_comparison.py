@@ -16,7 +16,8 @@ from proteotally.operators.comparison import (
 )
 from proteotally.operators.matrices import term_matrix
 from proteotally.operators.ranking import DEFAULT_COVERAGE
-from proteotally.operators.weighting import sum_isolate_weights, weigh_hits
+from proteotally.operators.runs import mark_runs, weigh_runs
+from proteotally.operators.weighting import sum_isolate_weights
 from proteotally.plans.annotation_tables import MAPPING_TABLE, refresh_mapping
 from proteotally.schemas import (
     DISTRIBUTION,
@@ -33,7 +34,7 @@ from proteotally.sources.catalog import NamedTables
 from proteotally.sources.filesystem import SourceFile
 from proteotally.sources.hit_files import find_both_sources, read_both_sources
 from proteotally.sources.store import Ledger, Steps, Unit, UnitStore, fingerprint
-from proteotally.workspace import release, stage
+from proteotally.workspace import stage, temporary_stages
 
 TERM_COUNT_TABLE = "cluster_term_counts"
 DISTRIBUTIONS = [(level, source) for level in LEVELS for source in SOURCES]
@@ -159,10 +160,11 @@ def _update_abundance(
     }
     if pending := ledger.pending(inputs):
         hits = read_both_sources(comparison.spark, {unit: files[unit] for unit in pending})
-        hits = stage(hits.drop("query_isolate"))
-        ledger.begin(pending)
-        comparison.weighted_hits.replace(weigh_hits(hits, ISOLATE, top_x, pair_fanout), pending)
-        release(hits)
+        with temporary_stages():
+            hits = stage(mark_runs(hits.drop("query_isolate"), ISOLATE, top_x))
+            ledger.begin(pending)
+            weighted = weigh_runs(hits, ISOLATE, top_x, pair_fanout)
+            comparison.weighted_hits.replace(weighted, pending, shuffle=False)
         weighted = comparison.weighted_hits.read(pending)
         comparison.abundance.replace(sum_isolate_weights(weighted), pending)
         ledger.finish(pending)

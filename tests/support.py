@@ -73,6 +73,21 @@ def rows(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(plain, key=lambda row: [(x is not None, x) for x in row])
 
 
+def measured(frame: DataFrame, node: str, metric: str, containing: str = "") -> int:
+    """Run a query, and sum a metric over the plan's nodes of one kind that mention some text."""
+    frame.collect()
+    waiting, total = [frame._jdf.queryExecution().executedPlan()], 0
+    while waiting:
+        plan = waiting.pop()
+        name, children = plan.nodeName(), plan.children()
+        if name.startswith(node) and containing in plan.simpleString(100):
+            total += plan.metrics().apply(metric).value()
+        waiting += [children.apply(n) for n in range(children.size())]
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            waiting.append(plan.plan() if name.endswith("QueryStage") else plan.executedPlan())
+    return total
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The data files under a folder with their modification times, to tell what was rewritten."""
     files = [path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._"]
@@ -87,7 +102,7 @@ def write_lines(path: Path, lines: list[str]) -> None:
         file.write("".join(f"{line}\n" for line in lines).encode())
 
 
-def mapping_line(accession: str, cluster: str, terms: str, taxon: str = "") -> str:
+def mapping_line(accession: str, cluster: str, terms: str, taxon: str = "", **more: str) -> str:
     """A line of the identifier mapping file."""
     given = {"uniprotkb_ac": accession, "uniref90": cluster, "go": terms, "ncbi_taxon": taxon}
-    return "\t".join(given.get(name, "") for name in MAPPING_FIELDS)
+    return "\t".join((given | more).get(name, "") for name in MAPPING_FIELDS)
