@@ -3,7 +3,7 @@
 Each lookup first narrows the mapping to the answering clusters and stages them, so that Spark knows
 their size before it touches the abundance table. Usually they are few and are broadcast, and the
 abundance is scanned without a shuffle. A term that selects much of the mapping gets a shuffle join.
-Of a table stored by bucket, only the parts that can hold those clusters are read. A lookup by term
+Of a table stored in slices, only those that can hold these clusters are opened. A lookup by term
 takes either the mapping or its stored ``annotation.member_terms``.
 """
 
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proteotally.operators.annotation import cluster_terms, genes_and_taxa, member_terms
-from proteotally.operators.keys import narrow
 from proteotally.operators.skew import fan_out_join
+from proteotally.operators.slices import narrow
 from proteotally.operators.taxonomy import ancestors, taxa_under
 from proteotally.schemas import SAMPLE_ABUNDANCE
 from proteotally.workspace import stage
@@ -26,8 +26,8 @@ ANSWER_SUMMARY = {
 
 
 def clusters_of(members: DataFrame) -> DataFrame:
-    """The distinct clusters of some mapping rows."""
-    return members.select("sseqid").distinct()
+    """The distinct clusters of some mapping rows, with their key if they have one."""
+    return members.select(*sorted({"sseqid", "uniref90_key"} & {*members.columns})).distinct()
 
 
 def _with_term(mapping: DataFrame, term: str) -> DataFrame:
@@ -35,7 +35,7 @@ def _with_term(mapping: DataFrame, term: str) -> DataFrame:
 
 
 def _rows_of(abundance: DataFrame, clusters: DataFrame, how: str = "inner") -> DataFrame:
-    return narrow(abundance, clusters, "sseqid").join(clusters, "sseqid", how)
+    return narrow(abundance, clusters).join(clusters.drop("uniref90_key"), "sseqid", how)
 
 
 def _abundance_of(abundance: DataFrame, members: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def by_clade(
     inside = taxa_under(lineages, taxon).withColumn("inside", F.lit(True))
     clusters = stage(
         mapping.join(inside, "ncbi_taxon", "left")
-        .groupBy("sseqid")
+        .groupBy(*clusters_of(mapping).columns)
         .agg(F.count("*").alias("n_members"), F.count("inside").alias("n_members_in_taxon"))
         .where("n_members_in_taxon > 0")
     )
@@ -76,12 +76,18 @@ def by_clade(
     return found.select(*SAMPLE_ABUNDANCE, "n_members", "n_members_in_taxon")
 
 
-def per_member(keyed_abundance: DataFrame, members: DataFrame, *labels: str) -> DataFrame:
-    """Each cluster's abundance once per row of keyed ``members``, with that row's ``labels``."""
-    keys = ["uniprotkb_ac", "uniref90_key", "uniprotkb_ac_key"]
+def per_member(abundance: DataFrame, members: DataFrame, *labels: str) -> DataFrame:
+    """Each cluster's abundance once per row of keyed ``members``, with that row's ``labels``.
+
+    Clusters are matched by ``uniref90_key`` if the members have it, and else by name.
+    """
+    named = ("uniprotkb_ac", "uniref90_key", "uniprotkb_ac_key")
+    keys = [name for name in named if name in members.columns]
     members = stage(members.select(*labels, *keys, "sseqid"))
-    found = stage(_rows_of(keyed_abundance, members, "left_semi"))
-    repeated = fan_out_join(members.drop("sseqid"), found, "uniref90_key", ["uniprotkb_ac_key"])
+    cluster = "uniref90_key" if "uniref90_key" in keys else "sseqid"
+    found = stage(narrow(abundance, members).join(members, cluster, "left_semi"))
+    members = members.select(*dict.fromkeys([*labels, *keys, cluster]))
+    repeated = fan_out_join(members, found, cluster, ["uniprotkb_ac_key"])
     return repeated.select(*labels, *SAMPLE_ABUNDANCE, *keys)
 
 
@@ -90,19 +96,17 @@ def members_by_term(keyed_abundance: DataFrame, keyed_mapping: DataFrame, term:
     return per_member(keyed_abundance, _with_term(keyed_mapping, term))
 
 
-def members_by_family(
-    keyed_abundance: DataFrame, keyed_mapping: DataFrame, family: str
-) -> DataFrame:
-    """On integer-keyed tables, each cluster's abundance once per member in the family."""
+def members_by_family(abundance: DataFrame, keyed_mapping: DataFrame, family: str) -> DataFrame:
+    """Each cluster's abundance once per member in the family, with the member's key."""
     members = keyed_mapping.where(F.col("uniref50") == family)
-    return per_member(keyed_abundance, members).drop("uniref90_key")
+    return per_member(abundance, members).drop("uniref90_key")
 
 
 def hits_of_family(weighted_hits: DataFrame, mapping: DataFrame, family: str) -> DataFrame:
     """The weighted hits on a family's clusters, with each cluster's genes and number of taxa."""
     clusters = stage(clusters_of(mapping.where(F.col("uniref50") == family)))
     hit = ["sample_id", "qseqid", "sseqid", "pident", "sstart", "send", "bitscore", "proportion"]
-    described = stage(genes_and_taxa(mapping.join(clusters, "sseqid")))
+    described = stage(genes_and_taxa(mapping.join(clusters, "sseqid", "left_semi")))
     return weighted_hits.join(described, "sseqid").select(*hit, "gene_ids", "n_taxa")
 
 
@@ -139,17 +143,18 @@ def answering_clusters(mapping: DataFrame, lineages: DataFrame, requests: DataFr
     """
     asked = requests.select("request_id", "go", "taxon").distinct()
     clades = ancestors(lineages).join(asked, "taxon", "left_semi")
+    cluster = clusters_of(mapping).columns
     members = (
         member_terms(mapping)
-        .selectExpr("sseqid", "ncbi_taxon", "go AS term")
+        .selectExpr(*cluster, "ncbi_taxon", "go AS term")
         .join(requests.selectExpr("go AS term"), "term", "left_semi")
         .join(clades, "ncbi_taxon", "left")
     )
     offers = members.selectExpr(
-        "term", "explode(array_distinct(array(taxon, NULL))) AS clade", "sseqid"
+        "term", "explode(array_distinct(array(taxon, NULL))) AS clade", *cluster
     ).distinct()
     matched = asked.join(offers, F.expr("go = term AND taxon <=> clade"))
-    return matched.select("request_id", "sseqid")
+    return matched.select("request_id", *cluster)
 
 
 def answer_requests(

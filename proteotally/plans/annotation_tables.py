@@ -3,13 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.operators.annotation import check_accessions, cluster_terms, parse_mapping
-from proteotally.operators.keys import with_stable_keys
 from proteotally.operators.taxonomy import build_lineages
-from proteotally.schemas import MAPPING_FIELDS, STUDY_TABLES
+from proteotally.schemas import MAPPING_FIELDS
 from proteotally.sources.catalog import NamedTables
 from proteotally.sources.filesystem import list_files
 from proteotally.sources.store import Steps, fingerprint
-from proteotally.sources.tables import read_parquet
 from proteotally.sources.text_files import read_lines, split_fields
 from proteotally.workspace import release, stage
 
@@ -33,28 +31,22 @@ def read_mapping_file(spark: SparkSession, path: str, trim: bool = True) -> Data
 
 
 def load_mapping(
-    tables: NamedTables, path: str, if_exists: str = "skip", trim: bool = True, keyed: bool = False
+    tables: NamedTables, path: str, if_exists: str = "skip", trim: bool = True
 ) -> DataFrame:
-    """Publish the mapping with ``go`` as a list, after checking that its accessions are sound.
-
-    If ``keyed``, members and clusters get their stable integer keys.
-    """
+    """Publish the mapping with ``go`` as a list, after checking that its accessions are sound."""
     if if_exists == "skip" and tables.attach(MAPPING_TABLE):
         return tables.read(MAPPING_TABLE)
     mapping = stage(read_mapping_file(tables.spark, path, trim))
     check_accessions(mapping)
-    rows = with_stable_keys(mapping) if keyed else mapping
-    published = tables.publish(MAPPING_TABLE, rows, if_exists)
+    published = tables.publish(MAPPING_TABLE, mapping, if_exists)
     release(mapping)
     return published
 
 
-def refresh_mapping(
-    tables: NamedTables, steps: Steps, path: str, trim: bool = True, keyed: bool = False
-) -> str:
+def refresh_mapping(tables: NamedTables, steps: Steps, path: str, trim: bool = True) -> str:
     """Load the mapping unless this very file is loaded already, and return its fingerprint."""
-    version = fingerprint(input_version(tables.spark, path), trim, keyed)
-    steps.run(MAPPING_TABLE, version, lambda: load_mapping(tables, path, "replace", trim, keyed))
+    version = fingerprint(input_version(tables.spark, path), trim)
+    steps.run(MAPPING_TABLE, version, lambda: load_mapping(tables, path, "replace", trim))
     return version
 
 
@@ -69,10 +61,3 @@ def load_lineages(
 ) -> DataFrame:
     """Publish each taxon's lineage as an ordered list of ids."""
     return tables.publish(LINEAGE_TABLE, build_lineages(lineage_rows), if_exists)
-
-
-def refresh_lineages(tables: NamedTables, steps: Steps, path: str) -> None:
-    """Load the lineage rows at ``path`` unless these very files are loaded already."""
-    rows = read_parquet(tables.spark, path, STUDY_TABLES["lineage_rows"])
-    version = input_version(tables.spark, path)
-    steps.run(LINEAGE_TABLE, version, lambda: load_lineages(tables, rows, "replace"))

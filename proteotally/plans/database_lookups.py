@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proteotally.operators import lookups
-from proteotally.plans.lookup_tables import members_with_terms
+from proteotally.operators.slices import narrow
+from proteotally.plans.annotation_tables import MAPPING_TABLE
+from proteotally.plans.lookup_tables import TERM_TABLE
 from proteotally.plans.sample_database import SampleDatabase
 from proteotally.schemas import SAMPLE_ABUNDANCE, ddl
 from proteotally.sources.filesystem import claim_folder
@@ -21,23 +23,26 @@ def look_up(
     taxon: int | None = None,
     family: str | None = None,
     members: bool = False,
+    version: int | None = None,
 ) -> DataFrame:
     """Look up abundance in a built sample database by GO term, clade, both, or protein family.
 
-    With ``members``, a term's or family's clusters are listed once per member protein.
+    With ``members``, a term's or family's clusters are listed once per member protein. All tables
+    are read from one ``version``, by default the current one.
     """
     if (term is None and taxon is None) == (family is None):
         raise ValueError("give a term, a taxon or both, or else a family")
     if members and taxon is not None:
         raise ValueError("members are listed for a term or a family only")
-    database = SampleDatabase(spark, folder)
+    database = SampleDatabase(spark, folder, version)
     abundance = database.keyed_abundance()
     if family is not None:
         by_family = lookups.members_by_family if members else lookups.by_family
-        return by_family(abundance, database.mapping(), family)
+        relatives = narrow(database.tables.read(MAPPING_TABLE), _names(spark, [family], "uniref50"))
+        return by_family(abundance, relatives, family)
     if term is None:
         return lookups.by_clade(abundance, database.mapping(), database.lineages(), taxon)
-    carriers = members_with_terms(database.tables, _names(spark, [term], "go"))
+    carriers = narrow(database.tables.read(TERM_TABLE), _names(spark, [term], "go"))
     if taxon is not None:
         return lookups.by_term_in_clade(abundance, carriers, database.lineages(), term, taxon)
     return (lookups.members_by_term if members else lookups.by_term)(abundance, carriers, term)
@@ -60,15 +65,15 @@ def run_lookups(
     terms, families = _names(spark, terms, "go"), _names(spark, families, "uniref50")
     claim_folder(spark, output)
 
-    asked = members_with_terms(database.tables, requests)
+    asked = narrow(database.tables.read(TERM_TABLE), requests)
     answers = lookups.answer_requests(abundance, asked, database.lineages(), requests)
     answers = write_parquet(answers, f"{output}/requests", mode="overwrite")
 
-    carriers = members_with_terms(database.tables, terms).join(terms, "go")
+    carriers = narrow(database.tables.read(TERM_TABLE), terms).join(terms, "go")
     by_term = lookups.per_member(abundance, carriers, "go")
     by_term = write_parquet(by_term, f"{output}/term_members", mode="overwrite")
 
-    relatives = database.mapping().join(families, "uniref50")
+    relatives = narrow(database.tables.read(MAPPING_TABLE), families).join(families, "uniref50")
     by_family = lookups.per_member(abundance, relatives, "uniref50")
     exported = {**SAMPLE_ABUNDANCE, "uniprotkb_ac": "string", "uniprotkb_ac_key": "bigint"}
     writer = by_family.select(*exported, "uniref50").write.partitionBy("uniref50")

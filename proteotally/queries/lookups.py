@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.operators import lookups
 from proteotally.operators.annotation import parse_mapping
-from proteotally.operators.keys import with_stable_keys
+from proteotally.operators.keys import key_dictionary, number_members, with_keys
 from proteotally.operators.taxonomy import common_ancestors
 from proteotally.plans.annotation_tables import MAPPING_TABLE, load_lineages
 from proteotally.plans.sample_database import gather_abundance, publish_keyed_tables
@@ -92,11 +92,6 @@ def abundance_by_taxon(spark: SparkSession, data_dir: str, taxon: int = DEFAULT_
     return lookups.by_clade(study.sample_abundance(), study.mapping(), study.lineages(), taxon)
 
 
-def _keyed_tables(study: Study) -> tuple[DataFrame, DataFrame]:
-    """The abundance and the mapping, with one cluster key between them."""
-    return with_stable_keys(study.sample_abundance()), with_stable_keys(study.mapping())
-
-
 def mapping_key_encoding(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
@@ -110,7 +105,11 @@ def abundance_by_go_keyed(
     spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM
 ) -> DataFrame:
     """A function looked up on the integer-keyed tables, once per member that carries it."""
-    return lookups.members_by_term(*_keyed_tables(Study(spark, data_dir)), term)
+    study = Study(spark, data_dir)
+    abundance, mapping = stage(study.sample_abundance()), study.mapping()
+    dictionary = stage(key_dictionary(mapping, abundance))
+    keyed = (with_keys(table, dictionary) for table in (abundance, mapping))
+    return lookups.members_by_term(*keyed, term)
 
 
 def abundance_by_family_export(
@@ -118,7 +117,8 @@ def abundance_by_family_export(
 ) -> DataFrame:
     """Export every sample's abundance for one family, member by member, as tab-separated text."""
     study = Study(spark, data_dir)
-    found = lookups.members_by_family(*_keyed_tables(study), family)
+    members = number_members(study.mapping().select("uniprotkb_ac", "sseqid", "uniref50"))
+    found = lookups.members_by_family(study.sample_abundance(), members, family)
     return export_tsv(found, output_folder(spark, output), output and study.version(family))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from proteotally.schemas import Columns
+from proteotally.schemas import Columns, ddl
 from proteotally.sources.filesystem import HadoopPath, claim_folder, is_complete
 from proteotally.sources.store import UnitStore, fingerprint
 from proteotally.sources.tables import literal_table
@@ -25,8 +25,7 @@ class NamedTables:
         self.spark = spark
         self.folder = str(HadoopPath(spark, folder))
         self.database = _identifier(database or f"proteotally_{fingerprint(self.folder)[:12]}")
-        location = re.sub(r"(['\\])", r"\\\1", self.folder)
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{location}'")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_text(self.folder)}")
 
     def full_name(self, table: str) -> str:
         return f"{self.database}.{_identifier(table)}"
@@ -90,20 +89,58 @@ class NamedTables:
         return self.spark.table(self.full_name(table))
 
     def sql(self, statement: str, parameters: Mapping | Sequence | None = None) -> DataFrame:
-        """Run SQL in this database, binding ``:name`` markers to a mapping or ``?`` to a list.
-
-        Parameters are bound as values and never become part of the statement's text.
-        """
-        if parameters is not None:
-            parameters = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
+        """Run SQL in this database. See :func:`run_in_database`."""
         for table in HadoopPath(self.spark, self.folder).subfolders():
             self.attach(table)
-        previous = self.spark.catalog.currentDatabase()
-        self.spark.catalog.setCurrentDatabase(self.database)
-        try:
-            return self.spark.sql(statement, args=parameters)
-        finally:
-            self.spark.catalog.setCurrentDatabase(previous)
+        return run_in_database(self.spark, self.database, statement, parameters)
+
+
+def run_in_database(
+    spark: SparkSession, database: str, statement: str, parameters: Mapping | Sequence | None
+) -> DataFrame:
+    """Run SQL in a catalog database, binding ``:name`` markers to a mapping or ``?`` to a list.
+
+    Parameters are bound as values and never become part of the statement's text.
+    """
+    if parameters is not None:
+        parameters = dict(parameters) if isinstance(parameters, Mapping) else list(parameters)
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(statement, args=parameters)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+
+
+def switch_views(
+    spark: SparkSession,
+    database: str,
+    tables: Mapping[str, Columns],
+    selects: Mapping[str, Sequence[str]],
+) -> None:
+    """Make each table of a catalog database the union of its ``selects``, all at one moment.
+
+    A catalog changes one object at a time. So the tables are fixed views that each pick their own
+    branches of one view, and only that is altered. The optimizer drops the other branches.
+    """
+    database, branches = _identifier(database), []
+    for table, columns in tables.items():
+        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+        rows = {name: f"CAST(NULL AS struct<{ddl(own)}>) AS {name}" for name, own in tables.items()}
+        rows[table] = f"struct({', '.join(columns)}) AS {table}"
+        for select in selects[table] or [f"SELECT {nulls} LIMIT 0"]:
+            branches.append(f"SELECT '{table}' AS name, {', '.join(rows.values())} FROM ({select})")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    verb = "ALTER" if spark.catalog.tableExists(f"{database}.all_tables") else "CREATE"
+    spark.sql(f"{verb} VIEW {database}.all_tables AS {' UNION ALL '.join(branches)}")
+    for table in map(_identifier, tables):
+        own_rows = f"SELECT {table}.* FROM {database}.all_tables WHERE name = '{table}'"
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {database}.{table} AS {own_rows}")
+
+
+def sql_text(text: str) -> str:
+    """A string literal, for the statements that take no parameters."""
+    return "'" + re.sub(r"(['\\])", r"\\\1", text) + "'"
 
 
 def _identifier(name: str) -> str:

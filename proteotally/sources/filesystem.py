@@ -2,6 +2,7 @@
 
 import posixpath
 import re
+import uuid
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -46,6 +47,17 @@ class HadoopPath:
     def touch(self) -> None:
         self._files.createNewFile(self._path)
 
+    def create_with(self, text: str) -> None:
+        """Make a small new text file, which appears whole or not at all."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}")
+        stream = self._files.create(draft)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists() or not self._files.rename(draft, self._path):
+            raise FileExistsError(f"another job has written {self}")
+
     def first_line(self) -> str | None:
         """The first line of an uncompressed text file."""
         io = self._jvm.java.io

@@ -4,6 +4,8 @@ from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from proteotally.schemas import STUDY_TABLES, Columns, ddl
 from proteotally.sources.filesystem import HadoopPath, is_complete, list_files
@@ -40,7 +42,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
     """A DataFrame of a few bookkeeping rows, held in the plan so that its size is known."""
-    schema = pa.schema([(name, ARROW_TYPES[kind]) for name, kind in columns.items()])
+    kinds = [ARROW_TYPES.get(it) or to_arrow_type(DataType.fromDDL(it)) for it in columns.values()]
+    schema = pa.schema(zip(columns, kinds))
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, schema))
 

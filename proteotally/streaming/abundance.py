@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from proteotally.functions.scores import DEFAULT_TOP_X, check_top_x, is_near_best, is_usable
 from proteotally.operators.annotation import term_counts
 from proteotally.operators.comparison import roll_up
-from proteotally.operators.keys import only_listed
+from proteotally.operators.slices import only_listed
 from proteotally.operators.skew import Attach
 from proteotally.operators.weighting import combine_sources, per_read
 from proteotally.schemas import ABUNDANCE, ISOLATE, SAMPLE, SAMPLE_ABUNDANCE, SHORT_HIT_FIELDS

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from proteotally.operators.annotation import member_terms
-from proteotally.operators.keys import only_listed
+from proteotally.operators.slices import only_listed
 from proteotally.operators.lookups import ANSWER_SUMMARY, answer_requests, summarize_answers
 from proteotally.schemas import STUDY_TABLES
 from proteotally.session import session_settings

@@ -6,7 +6,7 @@ The hit files here, sound and corrupted, are made up for the tests.
 import pyarrow.parquet as pq
 import pytest
 
-from proteotally.operators import lookups
+from proteotally.operators import lookups, slices
 from proteotally.plans.database_lookups import look_up, run_lookups
 from proteotally.plans.sample_database import (
     MalformedSamplesError,
@@ -92,11 +92,11 @@ def test_a_malformed_redelivery_leaves_the_sample_as_it_was(spark, build, tmp_pa
     with pytest.raises(MalformedSamplesError, match="'7'"):
         build()
     assert data_files(tmp_path / "out") == before
-    assert rows(SampleDatabase(spark, f"{tmp_path}/out", "attached_anew").abundance()) == good
+    assert rows(SampleDatabase(spark, f"{tmp_path}/out").abundance()) == good
 
 
 def test_a_new_sample_leaves_the_published_files_of_other_batches_untouched(build, tmp_path):
-    table = tmp_path / "out/tables/protein_abundance"
+    table = tmp_path / "out/parts/protein_abundance"
     build(read_keys=True)
     before = data_files(table)
     write_lines(tmp_path / "in/new.tsv.zst", ["r2\tZ\t5", "r1\tZ\t5", "\tZ\t5"])
@@ -109,7 +109,8 @@ def test_a_new_sample_leaves_the_published_files_of_other_batches_untouched(buil
     assert keys == [(None, None), ("r1", 0), ("r2", 1)]
 
 
-def test_a_rare_term_opens_one_file_of_each_large_table(spark, build, tmp_path):
+def test_a_rare_term_opens_one_file_of_each_large_table(spark, build, tmp_path, monkeypatch):
+    monkeypatch.setattr(slices, "ROWS_PER_LISTING", 0.5)
     members = [mapping_line(f"P{n}", f"C{n}", f"GO:{n}") for n in range(100)]
     write_lines(tmp_path / "mapping.gz", members)
     write_lines(tmp_path / "in/7.tsv.zst", [f"r{n}\tC{n}\t9" for n in range(100)])
@@ -117,7 +118,7 @@ def test_a_rare_term_opens_one_file_of_each_large_table(spark, build, tmp_path):
     # All other files are corrupted on purpose, so that opening one would fail.
     needed = [("term_members", "go", "GO:5"), ("protein_abundance", "sseqid", "C5")]
     for table, column, value in needed:
-        files = list((tmp_path / "out/tables" / table).rglob("*.parquet"))
+        files = list((tmp_path / "out/parts" / table).rglob("*.parquet"))
         others = [it for it in files if value not in pq.ParquetFile(it).read()[column].to_pylist()]
         assert len(others) == len(files) - 1 > 10
         for path in others:
