@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MATE_SUFFIX = r"_[12]\.fastq(?:\.gz)?"
+
 
 def split_list(text: Column | str, trim: bool = True) -> Column:
     """The pieces of a ``;``-separated list, in order, without outer spaces or empty pieces.
@@ -35,6 +37,11 @@ def read_isolate(file_name: Column | str) -> Column:
     return F.substring_index(assembly_isolate(file_name), "_", 1)
 
 
+def read_sample(file_name: Column | str) -> Column:
+    """The sample of a FASTQ mate file: its whole name before the mate's number."""
+    return F.regexp_replace(file_name, rf"{MATE_SUFFIX}\z", "")
+
+
 def mate_number(file_name: Column | str) -> Column:
     """The digit before ``.fastq`` in a mate file's name."""
     return F.regexp_extract(file_name, r"(\d)\.fastq", 1).try_cast("int")

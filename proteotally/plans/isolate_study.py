@@ -2,30 +2,19 @@
 
 import re
 from collections.abc import Sequence
-from functools import cache
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.functions.scores import DEFAULT_TOP_X, check_top_x
-from proteotally.operators.search import (
-    GAPLESS,
-    SearchSettings,
-    prepare_database,
-    search_proteins,
-    search_reads,
-)
+from proteotally.operators.search import GAPLESS, SearchSettings, search_proteins, search_reads
 from proteotally.operators.sequences import fasta_records, fastq_records
-from proteotally.plans.annotation_tables import input_version
 from proteotally.plans.isolate_comparison import IsolateComparison, compare_isolates
-from proteotally.schemas import ASSEMBLED, ISOLATE, READS
+from proteotally.plans.search_database import searchable
+from proteotally.schemas import ASSEMBLED, INVALID_READ, ISOLATE, READS
 from proteotally.sources.filesystem import HadoopPath, SourceFile, list_files
 from proteotally.sources.hit_files import find_isolate_files, isolate_of, write_isolate_hits
-from proteotally.sources.sequence_files import (
-    read_cluster_sequences,
-    read_sequence_lines,
-    write_fasta,
-)
+from proteotally.sources.sequence_files import read_sequence_lines, write_fasta
 from proteotally.sources.store import Ledger, Unit, UnitStore, fingerprint
 from proteotally.workspace import stage, temporary_stages
 
@@ -45,15 +34,7 @@ PROTEINS = {
     "residues": "string",
     "line_no": "bigint",
 }
-INVALID_READS = {
-    "isolate": "string",
-    "file_name": "string",
-    "record_no": "bigint",
-    "title": "string",
-    "bases": "string",
-    "separator": "string",
-    "qualities": "string",
-}
+INVALID_READS = {"isolate": "string", **INVALID_READ}
 
 
 def _isolate_of(file: SourceFile, source: str) -> str | None:
@@ -101,12 +82,13 @@ def study_isolates(
 ) -> IsolateComparison:
     """Search the isolates' proteins and reads in the protein database, then compare the sources.
 
+    ``protein_database`` is a built search database or plain sequences.
     An isolate is searched again only if its files, the database or the settings have changed. Hit
     files from another aligner can be placed under ``output/hits``; those isolates are not searched.
     """
     check_top_x(top_x)
-    database = cache(lambda: prepare_database(read_cluster_sequences(spark, protein_database)))
-    method = fingerprint(input_version(spark, protein_database), settings)
+    version, database = searchable(spark, protein_database)
+    method = fingerprint(version, settings)
     searches = Ledger(spark, f"{output}/searched_isolates", ISOLATE)
     hit_folders = []
     for source, folder, stage_sequences, search in (

@@ -17,3 +17,18 @@ MATE_CHECKS = f"""
            count(*) FILTER (NOT is_valid) AS n_invalid, coalesce(max(n), 0) AS n_paired,
            n_paired = records_1 AND n_paired = records_2 AS is_complete
     FROM fastq_records LEFT JOIN paired USING (isolate) GROUP BY isolate"""
+
+SEED_COUNTS = """
+    WITH words AS (
+        SELECT DISTINCT sseqid, upper(word) AS word
+        FROM cluster_sequences,
+             unnest([residues[i : i + 7] FOR i IN range(1, length(residues) - 6)]) AS cut(word)
+        WHERE regexp_full_match(word, '[ARNDCQEGHILKMFPSTWYVarndcqeghilkmfpstwyv]+')
+    ),
+    shared AS (SELECT sseqid, count(*) OVER (PARTITION BY word) AS n_subjects FROM words)
+    SELECT sseqid, length(residues) AS n_residues,
+           count(*) FILTER (n_subjects <= 100) AS n_seeds,
+           count(*) FILTER (n_subjects = 1) AS n_unique,
+           (SELECT sum(length(residues)) FROM cluster_sequences)::BIGINT AS total_residues
+    FROM cluster_sequences LEFT JOIN shared USING (sseqid)
+    GROUP BY sseqid, residues"""

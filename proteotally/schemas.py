@@ -68,6 +68,14 @@ MAPPING_FIELDS = {
 }
 
 SEQUENCE_LINES = {"file_name": "string", "line_no": "bigint", "line": "string"}
+INVALID_READ = {
+    "file_name": "string",
+    "record_no": "bigint",
+    "title": "string",
+    "bases": "string",
+    "separator": "string",
+    "qualities": "string",
+}
 
 STUDY_TABLES = {
     "sample_hits": {"sample_id": "string", **HIT_FIELDS, "landed_at": "timestamp"},

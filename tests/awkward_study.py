@@ -15,6 +15,7 @@ from proteotally.functions.residues import AMINO_ACIDS, CODON_BASES, GENETIC_COD
 from proteotally.queries.lookups import DEFAULT_FAMILY, DEFAULT_TAXON, DEFAULT_TERM
 from proteotally.schemas import STUDY_TABLES
 from proteotally.sources.tables import ARROW_TYPES
+from tests.brute_force import SCORES
 
 SAMPLES = ["007", "7", " 7", "a", "A", "_hidden", ".dot", "a=b:c", "50%20", "é [x]*", "1e3", "v1.2"]
 ISOLATES = ["001", "1", "iso", "ISO", "_x y", "a.b%41", "ü:{1}"]
@@ -91,6 +92,17 @@ def mutate(dice: random.Random, protein: str, rate: float) -> str:
     return "".join(dice.choice(AMINO_ACIDS) if dice.random() < rate else acid for acid in protein)
 
 
+def distant_relative(dice: random.Random, protein: str) -> str:
+    """About 60% identical, with substitutions drawn by their score, and one insertion."""
+
+    def replace(acid: str) -> str:
+        others = AMINO_ACIDS.replace(acid, "")
+        return dice.choices(others, [3.0 ** SCORES[acid, other] for other in others])[0]
+
+    changed = "".join(replace(acid) if dice.random() < 0.4 else acid for acid in protein)
+    return changed[:60] + "GSG" + changed[60:]
+
+
 def encode(protein: str) -> str:
     codons = dict(zip(GENETIC_CODE, map("".join, product(CODON_BASES, repeat=3))))
     return "".join(codons.get(acid, "NNN") for acid in protein.upper())
