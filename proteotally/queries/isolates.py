@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from proteotally.functions.scores import DEFAULT_TOP_X
 from proteotally.operators import associations, comparison, matching, sketches
 from proteotally.operators.annotation import annotate_with_terms, cluster_terms
+from proteotally.operators.mixtures import isolate_mixtures
 from proteotally.operators.presence import predict_assembly_presence
+from proteotally.operators.weighting import isolate_abundance
 from proteotally.queries.study import Study, output_folder
 from proteotally.schemas import (
+    ASSEMBLED,
     ISOLATE,
     ISOLATE_ABUNDANCE,
     ISOLATE_GO_ABUNDANCE,
@@ -169,3 +172,10 @@ def isolate_match_summary(
 def isolate_presence_in_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which samples contain each isolate, judged by the fraction of its clusters that they hold."""
     return matching.containment(*_match_sides(Study(spark, data_dir)))
+
+
+def isolate_mixture_in_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each sample each isolate accounts for, apportioning the clusters they share."""
+    study = Study(spark, data_dir)
+    profiles = isolate_abundance(study.isolate_hits().where(f"type = '{ASSEMBLED}'"), study.top_x)
+    return isolate_mixtures(stage(study.sample_abundance()), stage(profiles))
