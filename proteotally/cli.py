@@ -14,7 +14,13 @@ from proteotally.plans.figure_data import build_figure_data
 from proteotally.plans.isolate_comparison import compare_isolates
 from proteotally.plans.isolate_study import study_isolates
 from proteotally.plans.isolate_tracing import trace_isolates
-from proteotally.plans.sample_database import SampleDatabase, build_sample_database
+from proteotally.plans.sample_database import (
+    SampleDatabase,
+    build_sample_database,
+    update_sample_database,
+)
+from proteotally.plans.sample_study import study_samples
+from proteotally.plans.search_database import build_search_database
 from proteotally.queries import figures, isolates, lookups, profiles, samples, sequences
 from proteotally.schemas import ddl
 from proteotally.session import build_session
@@ -50,9 +56,13 @@ def look_up_many(
     return run_lookups(SampleDatabase(spark, folder), asked, terms, families, output)
 
 
-def run_sql(spark: SparkSession, folder: str, statement: str, values: Sequence[str]) -> DataFrame:
+def run_sql(
+    spark: SparkSession, folder: str, statement: str, values: Sequence[str], version: int | None
+) -> DataFrame:
     """Run SQL on a job's named tables, binding each ? to the next value, as text."""
-    return NamedTables(spark, f"{folder}/tables").sql(statement, values or None)
+    published = SampleDatabase(spark, folder, version).tables
+    tables = published if published.number else NamedTables(spark, f"{folder}/tables")
+    return tables.sql(statement, values or None)
 
 
 def analyze(
@@ -84,17 +94,25 @@ def _parser() -> argparse.ArgumentParser:
     sources = ("assembled_folder", "reads_folder")
     inputs = ("source_pattern", "mapping_file", "lineage_path")
     build = command("build-samples", build_sample_database, *inputs, "output")
-    build.add_argument("--exclude", dest="excluded", nargs="+", default=[], metavar="SAMPLE")
+    command("build-search-database", build_search_database, "sequences", "folder")
+    from_reads = command(
+        "study-samples", study_samples, "reads_folder", "protein_database", *inputs[1:], "output"
+    )
+    from_reads.add_argument("--search", choices=["gapped", "sensitive"], default="gapped")
+    for job in (build, from_reads):
+        job.add_argument("--exclude", dest="excluded", nargs="+", default=[], metavar="SAMPLE")
+    update = command("update-samples", update_sample_database, "folder", "deliveries")
     compare = command("compare-isolates", compare_isolates, *sources, "mapping_file", "output")
     study = command(
         "study-isolates", study_isolates, *sources, "protein_database", "mapping_file", "output"
     )
     study.add_argument("--search", choices=SEARCH_MODES, default="gapless")
     build.add_argument("--read-keys", action="store_true", help="number each sample's reads")
-    for job in (build, compare, study):
+    for job in (build, from_reads, compare, study):
         job.add_argument(
             "--top-x", type=float, default=DEFAULT_TOP_X, help="least percent of the best score"
         )
+    for job in (build, from_reads, update, compare, study):
         job.add_argument("--name", help="the catalog database to publish the tables in")
     for job in (build, compare):
         job.add_argument(
@@ -123,6 +141,8 @@ def _parser() -> argparse.ArgumentParser:
     many.add_argument("--families", nargs="+", default=[], help="list these member by member")
     sql = command("sql", run_sql, "folder", "statement")
     sql.add_argument("values", nargs="*")
+    for question in (lookup, sql):
+        question.add_argument("--version", type=int, help="an earlier version of a sample database")
     analysis = command("analyze", analyze)
     analysis.add_argument("analysis", choices=ANALYSES, metavar="NAME", help=", ".join(ANALYSES))
     analysis.add_argument("data_dir")

@@ -79,8 +79,10 @@ def hypergeometric_tail(
 
 
 def _log_choose(n: np.ndarray, k: np.ndarray) -> np.ndarray:
-    log_gamma = np.vectorize(math.lgamma, otypes=[float])
-    return log_gamma(n + 1) - log_gamma(k + 1) - log_gamma(n - k + 1)
+    distinct, places = np.unique(np.concatenate([n, k, n - k]), return_inverse=True)
+    log_factorials = np.array([math.lgamma(count + 1) for count in distinct])
+    whole, chosen, rest = log_factorials[places].reshape(3, -1)
+    return whole - chosen - rest
 
 
 def coabundance(
