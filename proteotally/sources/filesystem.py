@@ -123,6 +123,21 @@ def open_in_task(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(quote(path, safe="/:@").replace("s3a://", "s3://", 1))
 
 
+def make_task_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder for :func:`open_in_task`, failing at once if only Spark can reach it."""
+    folder = HadoopPath(spark, path)
+    folder.make_folder()
+    try:
+        files, own_path = open_in_task(str(folder))
+        files.get_file_info(fs.FileSelector(own_path))
+    except (OSError, ValueError) as error:
+        raise ValueError(
+            f"tasks write to {folder} through PyArrow, which does not use Spark's Hadoop settings"
+            f" and needs its own endpoint and credentials: {error}"
+        ) from error
+    return str(folder)
+
+
 def safe_file_name(name: str) -> str:
     """Escape what a file name cannot hold, and a first character that would hide the file."""
     return re.sub(r"^[._]", lambda found: f"%{ord(found[0]):02X}", quote(name, safe=""))
