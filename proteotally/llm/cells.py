@@ -54,13 +54,20 @@ class InvertedLists:
         """Cells that deal each item of a crowded list into one block of its two longest lists.
 
         The two deals are independent, so links found inside these blocks join up most of a large
-        class in linear work.
+        class in linear work. A list's smallest item is in all its blocks, since pages that are too
+        unlike each other may all be like their bare template.
         """
         by_length = Window.partitionBy("id").orderBy(F.desc("length"), F.desc("key"))
         crowded = self.postings.where("blocks > 1").withColumn("n", F.row_number().over(by_length))
-        block = [F.col("key"), F.pmod(F.xxhash64("key", "id"), "blocks")]
-        cells = crowded.where("n <= 2").select("id", *block, *block, F.lit(BOTH))
-        return cells.toDF("id", *CELL, "side")
+        dealt = crowded.where("n <= 2").selectExpr("id", "key", "pmod(xxhash64(key, id), blocks)")
+        smallest = self.postings.where("blocks > 1").groupBy("key", "blocks")
+        smallest = smallest.agg(F.min(F.struct("size", "id")).id.alias("id"))
+        hubs = smallest.join(self.items, F.expr("key = home"), "left_semi").selectExpr(
+            "id", "key", "explode(sequence(0, blocks - 1))"
+        )
+        block = ["key", "part"]
+        cells = dealt.union(hubs).toDF("id", *block).distinct()
+        return cells.select("id", *block, *block, F.lit(BOTH)).toDF("id", *CELL, "side")
 
     def cells(self, settled: DataFrame | None = None, size_ratio: float = 1.0) -> DataFrame:
         """``id``, the ``CELL`` columns and ``side`` for every comparison that is still open.

@@ -3,14 +3,16 @@
 1. One hash function maps each shingle to 64 bits. A sketch retains a document's k smallest.
 2. The retained values are counted over the corpus, and each document is put on the inverted lists
    of its rarest ones: just enough that two sketches with a passing estimate must overlap there.
-   Stock phrases and shared boilerplate thus form no lists.
-3. Documents that overlap meet in bounded cells. The k smallest values of two sketches' union
-   estimate their similarity, and pairs that pass are verified on their full sets.
+3. A sketch is too coarse to tell a page that is mostly boilerplate from a copy. So the documents on
+   crowded lists retain all their values and are listed again, now by an exact bound. Pages with too
+   much text of their own drop off the lists of their template.
+4. Documents that overlap meet in bounded cells. The k smallest values of two sketches' union
+   estimate their similarity. Only those that pass get their texts, and are verified on full sets.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 import numpy as np
@@ -40,6 +42,8 @@ from proteotally.workspace import release, stage
 OVERLAP_LISTS = 4
 VALUES_PER_SHARD = 1_000_000
 SETTLED_CLASS_SIZE = 64
+WHOLE_SET = 1 << 31
+ROUNDING_SLACK = 1e-9
 
 
 @dataclass(frozen=True)
@@ -57,6 +61,8 @@ class Similarity:
     @cached_property
     def least_shared(self) -> int:
         """How many values of a full union sketch both documents must have for the pair to pass."""
+        if self.sketch_size == WHOLE_SET:
+            return WHOLE_SET
         size, chance, below = self.sketch_size, self.percent / 100, 0.0
         for shared in range(size):
             below += math.comb(size, shared) * chance**shared * (1 - chance) ** (size - shared)
@@ -72,29 +78,25 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     is one shingle; a null or blank text has none and is linked with nothing. ``component_id`` is
     the smallest id that links lead to, and that document is the one ``kept``. Rows with one id are
     one document, linked through each of its texts and sized by the largest. Rows without an id
-    are left out, and other columns are ignored.
+    are left out, other columns are ignored, and an empty table gives no rows. A text of any length
+    is shingled whole, in memory proportional to it.
     """
     texts = documents.selectExpr("bigint(doc_id) AS id", "text").where("id IS NOT NULL")
-    sketches = stage(
-        texts.mapInArrow(
-            partial(_sketch, similarity=similarity),
-            "id bigint, size bigint, digest binary, chunk bigint, sketch array<bigint>",
-        )
-    )
+    sketches = _sketches(texts, similarity)
     sizes = stage(sketches.groupBy("id").agg(F.max("size").alias("n_shingles")))
     copies = stage(_copies(sketches))
-    lists = InvertedLists(_postings(sketches, copies, similarity))
-    release(sketches)
+    lists = InvertedLists(_postings(sketches, copies, similarity).drop("n_rarer"))
+    if lists.is_crowded:
+        lists = _relisted(lists, texts, copies, similarity)
 
-    links = copies.select("id", "original")
-    settled = None
+    verified = partial(_verified_links, sketches=sketches, texts=texts, similarity=similarity)
+    links, settled = copies.select("id", "original"), None
     if lists.is_crowded:
-        early = stage(classes_of(_verified_links(lists.crowd_cells(), texts, similarity)))
+        early = stage(classes_of(verified(lists.crowd_cells())))
         settled = early.where(F.col("class_size") >= SETTLED_CLASS_SIZE)
         links = links.union(early.select("id", "class_id"))
-    cells = lists.cells(settled, similarity.percent / 100)
-    classes = classes_of(links.union(_verified_links(cells, texts, similarity)))
-    release(copies, lists.postings, lists.items)
+    classes = classes_of(links.union(verified(lists.cells(settled, similarity.percent / 100))))
+    release(sketches, copies, lists.postings, lists.items)
     return sizes.join(classes, "id", "left").selectExpr(
         "id AS doc_id",
         "n_shingles",
@@ -138,6 +140,11 @@ def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.nd
     return values[is_new], offsets_of(is_new)[offsets]
 
 
+def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    columns = "id bigint, size bigint, digest binary, chunk bigint, sketch array<bigint>"
+    return stage(texts.mapInArrow(partial(_sketch, similarity=similarity), columns))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     chunks = (batch[rows] for batch in batches for rows in text_slices(batch["text"]))
     for number, chunk in enumerate(chunks, TaskContext.get().partitionId() << 32):
@@ -168,8 +175,9 @@ def _postings(sketches: DataFrame, copies: DataFrame, similarity: Similarity) ->
     Each chunk of documents sends one tally per distinct value to the value's shard and gets the
     corpus totals back, so the commonest value costs a shard only one entry per chunk.
     """
-    most_values = sketches.count() * similarity.sketch_size
-    n_shards = max(4 * parallelism(sketches.sparkSession), most_values // VALUES_PER_SHARD)
+    n_retained = F.sum(F.least("size", F.lit(similarity.sketch_size)))
+    n_values = sketches.select(n_retained).first()[0] or 0
+    n_shards = max(4 * parallelism(sketches.sparkSession), n_values // VALUES_PER_SHARD)
     counted = "chunk bigint, hashes array<bigint>, counts array<bigint>"
     tallies = sketches.select("chunk", "sketch").mapInArrow(
         partial(_tally, n_shards=n_shards), f"shard bigint, {counted}"
@@ -177,10 +185,39 @@ def _postings(sketches: DataFrame, copies: DataFrame, similarity: Similarity) ->
     totals = map_groups(tallies, ["shard"], _total, counted)
     rarest = sketches.groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
         lambda chunk, known: _rarest(chunk, known, similarity),
-        "id bigint, digest binary, size bigint, need bigint, hashes array<bigint>",
+        "id bigint, digest binary, size bigint, need bigint, hashes array<bigint>, n_unique bigint",
     )
     distinct = rarest.join(copies, ["id", "digest"], "left_anti").dropDuplicates(["id", "digest"])
-    return distinct.select("id", F.explode("hashes").alias("key"), "size", "need")
+    return distinct.selectExpr("*", "posexplode(hashes) AS (place, key)").selectExpr(
+        "id", "key", "size", "need", "n_unique + place AS n_rarer"
+    )
+
+
+def _relisted(
+    lists: InvertedLists, texts: DataFrame, copies: DataFrame, similarity: Similarity
+) -> InvertedLists:
+    """Replace the crowded lists by lists of their documents' whole sets.
+
+    What is rarer than two sets' first common values is not shared. If that is a of one set's values
+    for each remaining one, and b of the other's, the Jaccard index is at most 1 / (1 + a + b). So a
+    posting goes if even the best other one on its list cannot make up for it (Xiao et al., 2008).
+    """
+    crowd = fill_cells(lists.postings.where("blocks > 1").select("id").distinct(), texts)
+    whole = replace(similarity, sketch_size=WHOLE_SET)
+    sets = _sketches(crowd, whole)
+    unshared = F.greatest(F.col("n_rarer") - (OVERLAP_LISTS - 1), F.lit(0))
+    odds = unshared / (F.col("size") - unshared)
+    exact = stage(_postings(sets, copies, whole))
+    release(sets)
+    least = stage(exact.groupBy("key").agg(F.min(odds).alias("least_odds")))
+    hopeful = exact.join(least, "key").where(
+        (1 + odds + F.col("least_odds")) * similarity.percent <= 100 + ROUNDING_SLACK
+    )
+    columns = ["id", "key", "size", "need"]
+    renamed = hopeful.withColumn("key", F.xxhash64("key")).select(*columns)
+    relisted = InvertedLists(lists.postings.where("blocks <= 1").select(*columns).union(renamed))
+    release(exact, least, lists.postings, lists.items)
+    return relisted
 
 
 def _tally(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
@@ -233,26 +270,49 @@ def _rarest(chunk: pa.Table, totals: pa.Table, similarity: Similarity) -> pa.Tab
         chunk.select(["id", "digest", "size"])
         .append_column("need", pa.array(need))
         .append_column("hashes", as_lists(hashes[listed], offsets_of(n_listed)))
+        .append_column("n_unique", pa.array(np.diff(offsets_of(counts[codes] == 1)[offsets])))
         .filter(n_listed >= need)
     )
 
 
-def _verified_links(cells: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    kernel = partial(_link_cell, similarity=similarity)
-    return map_groups(fill_cells(cells, texts), CELL, kernel, "one bigint, other bigint")
+def _verified_links(
+    cells: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    sketched = fill_cells(cells, sketches.select("id", "size", "sketch"))
+    estimate = partial(_likely_members, similarity=similarity)
+    likely = map_groups(sketched, CELL, estimate, cells.schema.toNullable()).distinct()
+    verify = partial(_link_cell, similarity=similarity)
+    return map_groups(fill_cells(likely, texts), CELL, verify, "one bigint, other bigint")
+
+
+def _meetings(cell: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row on the left, with a mask of the rows on the right that it has not met yet."""
+    sides = cell["side"].to_numpy()
+    unmet = sides != LEFT
+    for one in np.flatnonzero(sides != RIGHT):
+        unmet[one] = False
+        yield one, unmet
+
+
+def _likely_members(cell: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
+    """The rows of a cell whose sketch passes the estimate with that of any other."""
+    is_likely = np.zeros(len(cell), bool)
+    if len(cell) > 1:
+        sets = _CellSets(*from_lists(cell["sketch"]), cell["size"].to_numpy(), similarity)
+        for one, unmet in _meetings(cell):
+            passing = sets.likely(one, np.flatnonzero(unmet & ~(is_likely & is_likely[one])))
+            is_likely[passing] = True
+            is_likely[one] |= len(passing) > 0
+    return cell.select(["id", *CELL, "side"]).filter(is_likely)
 
 
 def _link_cell(cell: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch | None:
     """Enough verified links to connect whatever is connected in a cell."""
-    ids, sides = cell["id"].to_numpy(), cell["side"].to_numpy()
-    on_left, unvisited = sides != RIGHT, sides != LEFT
-    if not (on_left.any() and unvisited.any()):
-        return None
-    sets = _CellSets(cell["text"], similarity)
-    label, links = np.arange(len(cell)), []
-    for one in np.flatnonzero(on_left):
-        unvisited[one] = False
-        linked = sets.similar(one, np.flatnonzero(unvisited & (label != label[one])))
+    values, offsets = shingle_sets(cell["text"], similarity.shingle_words)
+    sets = _CellSets(values, offsets, np.diff(offsets), similarity)
+    ids, label, links = cell["id"].to_numpy(), np.arange(len(cell)), []
+    for one, unmet in _meetings(cell):
+        linked = sets.similar(one, np.flatnonzero(unmet & (label != label[one])))
         if len(linked):
             joined, first = np.unique(label[linked], return_index=True)
             links += [(ids[one], other) for other in ids[linked[first]]]
@@ -261,31 +321,35 @@ def _link_cell(cell: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch |
 
 
 class _CellSets:
-    """The shingle sets of a cell, renumbered in hash order, and their sketches as a matrix."""
+    """A cell's sets or just their sketches, renumbered in hash order, with the sets' true sizes."""
 
-    def __init__(self, texts: pa.Array, similarity: Similarity):
+    def __init__(
+        self, values: np.ndarray, offsets: np.ndarray, sizes: np.ndarray, similarity: Similarity
+    ):
         self.similarity = similarity
-        values, offsets = shingle_sets(texts, similarity.shingle_words)
-        self.starts, self.sizes = offsets[:-1], np.diff(offsets)
+        self.offsets, self.sizes = offsets, sizes
         self.codes = np.unique(values, return_inverse=True)[1]
         self.places = np.arange(similarity.sketch_size)
         padding = len(values)
-        retained = self.codes.take(self.starts[:, None] + self.places, mode="clip")
-        self.sketches = np.where(self.places < self.sizes[:, None], retained, padding)
+        retained = self.codes.take(offsets[:-1, None] + self.places, mode="clip")
+        self.sketches = np.where(self.places < sizes[:, None], retained, padding)
         self.marked = np.zeros(padding + 1, bool)
 
-    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` that pass the size bound, the estimate and the exact test."""
+    def likely(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that pass the size bound and the estimate."""
         size, sizes, percent = self.sizes[one], self.sizes[others], self.similarity.percent
         others = others[100 * np.minimum(size, sizes) >= percent * np.maximum(size, sizes)]
-        own = self.codes[self.starts[one] :][:size]
-        if len(others):
-            others = others[self._estimate_passes(own[: len(self.places)], others)]
         if len(others):
-            sizes = self.sizes[others]
-            held = self._held_by(own, self.codes[ranges(self.starts[others], sizes)])
+            others = others[self._estimate_passes(self.sketches[one, :size], others)]
+        return others
+
+    def similar(self, one: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that are likely and pass the exact test, which needs whole sets."""
+        if len(others := self.likely(one, others)):
+            own, sizes = self.codes[self.offsets[one] : self.offsets[one + 1]], self.sizes[others]
+            held = self._held_by(own, self.codes[ranges(self.offsets[others], sizes)])
             shared = np.add.reduceat(held, offsets_of(sizes)[:-1], dtype=np.int64)
-            others = others[100 * shared >= percent * (size + sizes - shared)]
+            others = others[100 * shared >= self.similarity.percent * (len(own) + sizes - shared)]
         return others
 
     def _estimate_passes(self, sketch: np.ndarray, others: np.ndarray) -> np.ndarray:

@@ -1,19 +1,23 @@
 """MinHash classes against comparing every pair of shingle sets."""
 
 import random
+from collections import Counter
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from proteotally.llm import bloom, cells, queries
+from proteotally.llm import near_duplicates as minhash
 from proteotally.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
     near_duplicates,
     shingle_sets,
 )
+from proteotally.workspace import stage
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, prose, stored, table
 from tests.support import rows
@@ -54,10 +58,35 @@ def test_crowds_chains_and_boilerplate_in_blocks_far_smaller_than_they_are(spark
     assert rows(found) == brute_force.near_duplicates(texts, 2)
 
 
+@pytest.mark.parametrize(("n_own_words", "has_bare_page"), [(120, False), (60, False), (60, True)])
+def test_pages_of_one_template_reach_cells_in_linear_number(
+    spark, monkeypatch, n_own_words, has_bare_page
+):
+    template, sent = [f"t{n}" for n in range(400 - n_own_words)], Counter()
+    own = {page: [f"p{page}w{n}" for n in range(n_own_words)] for page in range(1, 4_001)}
+    own |= {-page: own[page][:-5] for page in range(1, 101)} | ({0: []} if has_bare_page else {})
+
+    def counted(places, items):
+        if "side" in places.columns:
+            places = stage(places)
+            sent[items.columns[-1]] += places.count()
+        return cells.fill_cells(places, items)
+
+    monkeypatch.setattr(minhash, "fill_cells", counted)
+    pages = table(spark, DOCUMENTS, [(page, " ".join(template + it)) for page, it in own.items()])
+    found = dict(rows(near_duplicates(pages), "doc_id", "component_id"))
+
+    if has_bare_page:
+        assert found == dict.fromkeys(own, -100) and sent["text"] <= sent["sketch"] < 3 * len(own)
+    else:
+        assert found == {page: -abs(page) if page <= 100 else page for page in own}
+        assert 200 <= sent["text"] <= sent["sketch"] < 250
+
+
 def test_a_settled_crowd_is_not_compared_with_itself_and_cells_are_bounded(spark):
     postings = spark.range(5_000).selectExpr("id", "1L AS key", "10 AS size", "1 AS need")
     lists = cells.InvertedLists(postings)
-    assert lists.crowd_cells().count() == 5_000
+    assert lists.crowd_cells().where("id > 0").count() == 4_999
     settled = spark.range(1, 5_000).withColumn("class_id", F.lit(1))
     sizes = [n for *_, n in lists.cells(settled).groupBy(*cells.CELL).count().collect()]
     assert sum(sizes) == 4_999 + len(sizes) and max(sizes) < 1.5 * cells.BLOCK_ITEMS
