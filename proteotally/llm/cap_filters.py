@@ -3,7 +3,7 @@
 A filter passes the unit vectors whose product with its direction reaches a bar: a cap of the
 sphere. A code's directions are all sums of one word from each of a few small random codebooks.
 So there are ``words ** books`` of them, yet ``words * books`` products list-decode a vector into
-all the filters that it passes.
+all the filters that it passes. With each word, a codebook has its opposite, which costs no product.
 """
 
 import math
@@ -13,6 +13,8 @@ from statistics import NormalDist
 
 import numpy as np
 
+from proteotally.llm.batches import offsets_of, ranges
+
 MAX_WORDS = 640
 FILTERS_PER_CODE = 3
 # The number of unrelated vectors expected to pass any one filter.
@@ -23,7 +25,7 @@ LEAST_TRIAL_HITS = 400
 
 @dataclass(frozen=True)
 class CapFilters:
-    """``codes`` independent product codes, of ``books`` codebooks with ``words`` words each."""
+    """``codes`` independent product codes, of ``books`` codebooks with ``words`` pairs each."""
 
     books: int
     words: int
@@ -36,24 +38,38 @@ class CapFilters:
         units = units.astype(np.float32)
         for code in range(self.codes):
             random = np.random.default_rng([self.seed, code])
-            codebooks = random.standard_normal((units.shape[1], self.books * self.words), "f")
-            rows, words = self.decode((units @ codebooks).reshape(-1, self.books, self.words))
+            codebooks = random.standard_normal((self.books * self.words, units.shape[1]), "f")
+            rows, words = self.decode((codebooks @ units.T).reshape(self.books, self.words, -1))
             yield rows, words * self.codes + code
 
     def decode(self, products: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Every row and choice of one word per book whose ``products`` sum to at least the bar.
+        """Every row and choice of a word or its opposite per book that sum to at least the bar.
 
-        A choice is extended only while the best words of the later books can still complete it.
+        ``products`` is indexed by book, word and row. The few words that the other books' best
+        could complete are picked out first, and choices are then extended among those alone.
         """
-        best = products.max(axis=2)
-        slack = best.sum(axis=1) - self.bar
-        rows = np.flatnonzero(slack >= 0)
-        slack, choices = slack[rows], np.zeros(len(rows), np.int64)
+        n_rows, heights = products.shape[2], np.abs(products)
+        best = heights.max(axis=1)
+        slack = best.sum(axis=0) - self.bar
+        places = np.flatnonzero(heights >= (best - slack)[:, None, :])
+        entry, row = np.divmod(places, n_rows)
+        cell = entry // self.words * n_rows + row
+        order = cell.argsort()
+        places, entry, cell = places[order], entry[order], cell[order]
+        losses = best.ravel()[cell, None] - products.ravel()[places, None] * np.float32([1, -1])
+        picked, is_opposite = np.nonzero(losses <= slack[cell % n_rows, None])
+        losses, words = losses[picked, is_opposite], 2 * (entry[picked] % self.words) + is_opposite
+        counts = np.bincount(cell[picked], minlength=best.size)
+        starts = offsets_of(counts)
+
+        rows, choices = np.arange(n_rows), np.zeros(n_rows, np.int64)
         for book in range(self.books):
-            left = products[rows, book] + (slack - best[rows, book])[:, None]
-            extended, word = np.nonzero(left >= 0)
-            rows, slack = rows[extended], left[extended, word]
-            choices = choices[extended] * self.words + word
+            own = book * n_rows + rows
+            options = ranges(starts[own], counts[own])
+            extended = np.repeat(np.arange(len(rows)), counts[own])
+            left = slack[extended] - losses[options]
+            extended, options, slack = (it[left >= 0] for it in (extended, options, left))
+            rows, choices = rows[extended], choices[extended] * 2 * self.words + words[options]
         return rows, choices
 
 
@@ -67,10 +83,10 @@ def design_filters(n_vectors: int, cosine: float, miss_rate: float, seed: int =
     n_filters = FILTERS_PER_CODE / cap
     books = max(3, math.ceil(math.log(n_filters, MAX_WORDS)))
     bar = -NormalDist().inv_cdf(cap) * math.sqrt(books)
-    one_code = CapFilters(books, math.ceil(n_filters ** (1 / books)), bar, 1, seed)
+    one_code = CapFilters(books, math.ceil(n_filters ** (1 / books) / 2), bar, 1, seed)
     random, hits, trials = np.random.default_rng(seed), 0, 0
     while hits < LEAST_TRIAL_HITS:
-        ones, noise = random.standard_normal((2, TRIAL_PAIRS, books, one_code.words), "f")
+        ones, noise = random.standard_normal((2, books, one_code.words, TRIAL_PAIRS), "f")
         others = cosine * ones + math.sqrt(1 - cosine**2) * noise
         passed = [set(zip(*one_code.decode(products))) for products in (ones, others)]
         hits += len({pair for pair, _ in passed[0] & passed[1]})

@@ -3,7 +3,8 @@
 Equal vectors are reduced to one with a multiplicity. Each is list-decoded into the filters that it
 passes, vectors that share a filter meet in bounded cells, and their cosines are verified there.
 Where a filter is crowded, the vectors within half the linking angle of the crowd's centre are all
-linked by the triangle inequality, so they are counted rather than compared.
+linked by the triangle inequality, so they are counted rather than compared. A vector that has no
+copy and shares no filter is read from its table, but never shuffled or stored.
 """
 
 import math
@@ -13,18 +14,21 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proteotally.llm.batches import map_groups
-from proteotally.llm.cap_filters import CapFilters, design_filters
-from proteotally.llm.cells import CELL, LEFT, RIGHT, InvertedLists, classes_of
-from proteotally.llm.vectors import as_matrix, cosines, directions, usable_vectors
+from proteotally.llm.batches import as_lists, from_lists, map_groups, offsets_of, owners
+from proteotally.llm.bloom import BloomFilter
+from proteotally.llm.cap_filters import FILTERS_PER_CODE, CapFilters, design_filters
+from proteotally.llm.cells import CELL, LEFT, RIGHT, InvertedLists, classes_of, fill_cells
+from proteotally.llm.vectors import as_matrix, cosines, directed_rows, directions, one_per_id
 from proteotally.operators.components import lowest_connected
 from proteotally.session import parallelism
 from proteotally.workspace import release, stage
 
 DECODED_ROWS = 4096
+KEYS_PER_SHARD = 1_000_000
 # Matrix products this near to a threshold are not trusted to be on the right side of it.
 ROUNDING_SLACK = 1e-9
 
@@ -37,31 +41,30 @@ def near_duplicate_vectors(
     Vectors of one length are linked if their cosine, in double precision, is at least ``cosine``.
     About ``miss_rate`` of the pairs at exactly that cosine are not found, and far fewer above it.
     ``component_id`` is the smallest id that links lead to, and that vector is the one ``kept``.
-    Rows that ``vectors.usable_vectors`` leaves out have no links. Other columns are ignored.
+    Rows that ``vectors.usable_vectors`` leaves out have no links. Other columns are ignored, and
+    an empty table gives no rows.
     """
     if not 0.8 <= cosine < 1 - ROUNDING_SLACK:
         raise ValueError("cosine must be at least 0.8 and below 1")
-    spark = embeddings.sparkSession
-    usable = stage(usable_vectors(embeddings))
-    vectors = stage(
-        usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
-    filters = design_filters(vectors.count(), cosine, miss_rate, seed)
-    postings = (
-        vectors.select("id", "vector")
-        .repartition(parallelism(spark))
-        .mapInArrow(partial(_decode, filters=filters), "id bigint, key bigint, size int")
+    vectors, originals, n_vectors = _distinct_vectors(embeddings)
+    filters = design_filters(n_vectors, cosine, miss_rate, seed)
+    n_keys = n_vectors * filters.codes * FILTERS_PER_CODE
+    n_shards = max(4 * parallelism(embeddings.sparkSession), n_keys // KEYS_PER_SHARD)
+    packed = vectors.select("id", "vector").mapInArrow(
+        partial(_decode, filters=filters, n_shards=n_shards),
+        "shard bigint, part bigint, size int, keys array<int>, ids array<bigint>",
     )
+    postings = map_groups(packed, ["shard", "part"], _shared, "id bigint, key bigint, size int")
     lists = InvertedLists(postings.withColumn("need", F.lit(1)))
 
     # Rows of `id, n_links, root`: some of a vector's links, and a vector that it is connected with.
     findings = vectors.selectExpr("id", "copies - 1 AS n_links", "id AS root")
     cliques = None
     if lists.is_crowded:
-        cliques = _cliques(lists.items.where("crowded").join(vectors, "id"), cosine)
+        cliques = _cliques(fill_cells(lists.items.where("crowded"), vectors), cosine)
         findings = findings.union(cliques)
     verified = map_groups(
-        lists.cells(cliques).join(vectors, "id").withColumn("length", F.size("vector")),
+        fill_cells(lists.cells(cliques), vectors).withColumn("length", F.size("vector")),
         [*CELL, "length"],
         partial(_link_cell, cosine=cosine),
         "id bigint, n_links bigint, root bigint",
@@ -71,28 +74,93 @@ def near_duplicate_vectors(
 
     counts = findings.groupBy("id").agg(F.sum("n_links").alias("n_links"))
     linked = counts.join(classes_of(findings.select("id", "root")), "id", "left")
-    members = usable.toDF("vec_id", "vector").join(stage(linked.join(vectors, "id")), "vector")
     ids = embeddings.selectExpr("bigint(vec_id) AS vec_id").dropna().distinct()
-    return ids.join(members, "vec_id", "left").selectExpr(
+    ids = ids.join(originals, "vec_id", "left").selectExpr("vec_id", "coalesce(id, vec_id) AS id")
+    return ids.join(stage(linked), "id", "left").selectExpr(
         "vec_id",
         "coalesce(n_links, 0) AS n_links",
-        "coalesce(class_id, id, vec_id) AS component_id",
-        "coalesce(class_id, id, vec_id) = vec_id AS kept",
+        "coalesce(class_id, id) AS component_id",
+        "coalesce(class_id, id) = vec_id AS kept",
     )
 
 
-def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> Iterator[pa.RecordBatch]:
+def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """``id, vector, copies`` per distinct vector, each copy's ``vec_id, id``, and their number.
+
+    Only the rows whose id or digest repeats, and a few others, are grouped.
+    """
+    rows = directed_rows(embeddings)
+    digest = F.struct(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")).alias("digest")
+    names = stage(rows.select("id", digest))
+    repeated = {it: names.groupBy(it).count().where("count > 1") for it in ("id", "digest")}
+    copied = names.join(stage(repeated["digest"]), "digest")
+    bloom = BloomFilter(stage(copied.select("id").union(repeated["id"].select("id"))))
+    contested = stage(one_per_id(bloom.passed(rows)).select("*", digest))
+    firsts = stage(contested.groupBy("digest").agg(F.min("id").alias("id"), F.count("*")))
+    grouped = contested.join(firsts, "id").drop("digest")
+    vectors = bloom.stopped(rows).selectExpr("*", "1L AS copies").union(stage(grouped))
+    originals = contested.selectExpr("id AS vec_id", "digest").join(firsts, "digest")
+    return vectors, originals.select("vec_id", "id"), bloom.stopped(names).count() + firsts.count()
+
+
+def _decode(
+    batches: Iterator[pa.RecordBatch], filters: CapFilters, n_shards: int
+) -> Iterator[pa.RecordBatch]:
+    """The vectors' filter keys, packed by shard.
+
+    A key that repeats within a part is known to be shared. Its postings stay together under the
+    part's number, and its shard gets one without an id. So no key can overload a shard.
+    """
+    for number, part in enumerate(_parts(batches), 1 + (TaskContext.get().partitionId() << 32)):
+        units = directions(as_matrix(part["vector"]))
+        rows, keys = map(np.concatenate, zip(*filters.passed_by(units)))
+        is_repeated = _is_repeated(keys)
+        marks = np.unique(keys[is_repeated])
+        no_rows = np.full(len(marks), -1)
+        routes = {
+            0: (np.append(rows[~is_repeated], no_rows), np.append(keys[~is_repeated], marks)),
+            number: (rows[is_repeated], keys[is_repeated]),
+        }
+        for route, (rows, keys) in routes.items():
+            within, shards = np.divmod(keys, n_shards)
+            order = np.argsort(shards * (len(part) + 1) + rows)
+            shards, sizes = np.unique(shards, return_counts=True)
+            ids = part["id"].take(pa.array(rows[order], mask=rows[order] < 0))
+            yield pa.record_batch(
+                {
+                    "shard": shards,
+                    "part": np.full(len(shards), route),
+                    "size": np.full(len(shards), units.shape[1], np.int32),
+                    "keys": as_lists(within[order].astype(np.int32), offsets_of(sizes)),
+                    "ids": as_lists(ids, offsets_of(sizes)),
+                }
+            )
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes = pc.list_value_length(batch["vector"]).to_numpy()
-        for size in np.unique(sizes):
-            alike = batch.filter(sizes == size)
-            for start in range(0, len(alike), DECODED_ROWS):
-                part = alike.slice(start, DECODED_ROWS)
-                passed = filters.passed_by(directions(as_matrix(part["vector"])))
-                rows, keys = map(np.concatenate, zip(*passed))
-                yield pa.record_batch(
-                    {"id": part["id"].take(rows), "key": keys, "size": np.full(len(rows), size)}
-                )
+        for alike in (batch.filter(sizes == size) for size in np.unique(sizes)):
+            yield from (alike.slice(it, DECODED_ROWS) for it in range(0, len(alike), DECODED_ROWS))
+
+
+def _is_repeated(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+    return pc.is_in(keys, repeated).to_numpy(zero_copy_only=False)
+
+
+def _shared(shard: pa.RecordBatch) -> pa.RecordBatch:
+    """``id, key, size`` of a shard's postings whose key occurs more than once."""
+    keys, offsets = from_lists(shard["keys"])
+    shared = np.flatnonzero(_is_repeated(keys))
+    return pa.record_batch(
+        {
+            "id": shard["ids"].flatten().take(shared),
+            "key": keys[shared] + np.int64(shard["shard"][0].as_py() << 32),
+            "size": shard["size"].take(owners(offsets)[shared]),
+        }
+    ).drop_null()
 
 
 def _cliques(crowds: DataFrame, cosine: float) -> DataFrame:

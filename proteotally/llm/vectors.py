@@ -14,12 +14,20 @@ def usable_vectors(embeddings: DataFrame) -> DataFrame:
     Null ids are left out, as are vectors that are null, zero or hold a null or non-finite
     component. Of several vectors under one id, the greatest in array order counts.
     """
+    return one_per_id(directed_rows(embeddings))
+
+
+def directed_rows(embeddings: DataFrame) -> DataFrame:
+    """As :func:`usable_vectors`, but with every row of a repeated id, and so without a shuffle."""
     rows = embeddings.selectExpr("bigint(vec_id) AS id", "embedding AS vector")
     # Spark orders NaN above infinity, so the extremes show every non-finite component.
     extent = F.greatest(F.array_max("vector"), -F.array_min("vector"))
     is_whole = F.size(F.array_compact("vector")) == F.size("vector")
-    usable = rows.where(F.col("id").isNotNull() & (extent > 0) & (extent < math.inf) & is_whole)
-    return usable.groupBy("id").agg(F.max("vector").alias("vector"))
+    return rows.where(F.col("id").isNotNull() & (extent > 0) & (extent < math.inf) & is_whole)
+
+
+def one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
 
 
 def as_matrix(vectors: pa.ListArray) -> np.ndarray:
