@@ -2,12 +2,12 @@
 
 1. The lexicon holds the words and stems that mark the toxic documents among labelled ones.
 2. Every word of every text is matched against it within a few edits.
-3. A window around each match tells quotation and report from direct address.
+3. A window around each match, with learned weights, tells quotation and report from abuse.
 4. Each term counts as far as the labels bear it out, separately for its misspellings, and a
    logistic curve turns a document's summed evidence into a probability.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,9 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proteotally.llm.batches import as_lists, owners, text_function, text_slices
+from proteotally.llm.batches import as_lists, offsets_of, owners, ranges, text_function, text_slices
+from proteotally.llm.context_cues import PRIOR_CUES, QUOTED, context_factor, fit_cue_weights
 from proteotally.llm.fuzzy_lexicon import ANY_ENDING, NO_TERM, FuzzyLexicon
 from proteotally.llm.models import fit_logistic_curve
+from proteotally.llm.near_duplicates import shingle_sets
 from proteotally.llm.sampling import known_labels, labelled_sample
 from proteotally.llm.tokens import Tokens, split, text_bytes
 from proteotally.workspace import stage, temporary_stages
@@ -31,43 +33,48 @@ STEM_LENGTHS = range(3, 8)
 WORD_PRECISION, STEM_PRECISION, LEAST_SURPRISE = 0.7, 0.9, 9.0
 # A document counts for a stem once per different word that has it, up to this many times.
 STEM_VOTES = 3
-# A document is memorized if it has more terms than this share of its words, within these limits.
-MEMORIZED_SHARE, MEMORIZED_TERMS = 0.05, (10, 100)
-# A word is ranked along with its stems, most of which turn out to be redundant.
-RANKED_PER_TERM = 6
+# An example is a copy if earlier ones have most of this many of its five-word shingles.
+COPY_SKETCH_SIZE = 32
 # A stem replaces the terms that it starts if it marks this many times as many documents as any.
 STEM_GAIN = 1.25
 
 WINDOW_WORDS = 5
-# Words that report or discuss what was said, and words that address someone, in English, German,
-# French and Spanish.
-REPORTING_WORDS = """said says wrote writes called calling quote quoted quotes reported word term
-    slur insult sagte schrieb nannte zitat wort écrit appelé citation mot dijo escribió llamó
-    palabra""".split()
-ADDRESSING_WORDS = """you your yourself du dich dir dein deine tu toi vous tú eres usted""".split()
-QUOTED, REPORTED, ADDRESSED = 0.15, 0.4, 2.0
+# Single quotation marks around words, which may themselves have apostrophes.
+SINGLY_QUOTED = r"\B['‘]\b((?:[^'’\n]|\b['’]\b)*)['’]\B"
 
 # Before the labels say otherwise, a term is this sure, a misspelling nearly so, and one plain
 # match is just enough.
 PRIOR_PRECISION, MISSPELLING_TRUST, PRIOR_DOCUMENTS = 0.95, 0.95, 1.0
 PRIOR_CURVE = (-3.0, 6.0)
+# A match with a smaller context factor says nothing about its term.
+MEANT_FACTOR = 0.5
 
-MATCHES = "array<struct<term: int, word: string, position: int, exact: boolean, context: double>>"
+MATCHES = """array<struct<
+    term: int, word: string, position: int, exact: boolean, cues: array<string>>>"""
 
 
 class ToxicityScorer(NamedTuple):
-    """Each term's evidence, misspelled and then exact, and the curve from evidence to score."""
+    """Each term's evidence, misspelled and then exact; the cues' weights; and the score curve."""
 
     weights: list[float]
+    cues: Mapping[str, float] = PRIOR_CUES
     curve: tuple[float, float] = PRIOR_CURVE
 
-    def evidence(self) -> Column:
+    def weighted(self) -> Column:
+        """The ``weight`` and ``cues`` of each of a row's matches that is any evidence."""
         weights = F.from_json(F.lit(str(self.weights)), "array<double>")
 
+        def weigh(match: Column) -> Column:
+            weight = F.get(weights, _spelling(match))
+            return F.struct(weight.alias("weight"), match.cues.alias("cues"))
+
+        return F.filter(F.transform("matches", weigh), lambda match: match.weight > 0)
+
+    def evidence(self) -> Column:
         def add(total: Column, match: Column) -> Column:
-            return total + F.get(weights, 2 * match.term + match.exact.cast("int")) * match.context
+            return total + match.weight * context_factor(match.cues, self.cues)
 
-        return F.log1p(F.aggregate("matches", F.lit(0.0), add))
+        return F.log1p(F.aggregate(self.weighted(), F.lit(0.0), add))
 
     def score(self) -> Column:
         """The probability that a row of :func:`find_terms` is toxic."""
@@ -80,59 +87,62 @@ def score_toxicity(
     *,
     known_terms: Sequence[str] = (),
     max_examples: int = 25_000,
-    max_terms: int = 2_000,
 ) -> DataFrame:
     """``doc_id, score, matches`` for each row of ``documents``, learning from ``labels.toxic``.
 
     The lexicon is ``known_terms`` and what :func:`learn_lexicon` finds in up to ``max_examples``
-    labelled documents; weights and curve are fitted on all of them. A score depends on the text
-    alone, so repeated texts score alike, and null or empty ones as any text without a match. Null
-    labels are ignored; without labels the prior weights hold. Other columns are ignored.
+    labelled documents, and the cues are fitted on as many; terms and curve are fitted on all.
+    A score depends on the whole text alone, at a cost linear in its length. So repeated texts score
+    alike, and null or empty ones as any text without a match. Null labels are ignored; without
+    labels the prior weights hold. Other columns are ignored, and an empty table gives no rows.
     """
     labels = stage(known_labels(labels, "toxic"))
-    learned = learn_lexicon(labelled_sample(documents, labels, max_examples), max_terms)
+    learned = learn_lexicon(labelled_sample(documents, labels, max_examples))
     lexicon = list(dict.fromkeys([*map(str.lower, known_terms), *learned]))
     matched = stage(find_terms(documents.select("doc_id", "text"), lexicon).drop("text"))
-    scorer = fit_scorer(matched.join(labels, "doc_id"), len(lexicon))
+    scorer = fit_scorer(stage(matched.join(labels, "doc_id")), len(lexicon), max_examples)
     return matched.select("doc_id", scorer.score().alias("score"), "matches")
 
 
-def learn_lexicon(examples: DataFrame, max_terms: int) -> list[str]:
-    """Up to ``max_terms`` words and stems that mark ``label`` 1 in ``text``, strongest first.
+def learn_lexicon(examples: DataFrame) -> list[str]:
+    """All words and stems that mark ``label`` 1 in ``text``, strongest first.
 
-    A much-copied toxic document makes even its ordinary words look toxic. So while the lexicon has
-    memorized any documents, it is learned again without the worst of them.
+    A much-copied toxic document would make even its ordinary words look toxic, so its copies and
+    near copies count once.
     """
-    fewest, most = map(F.lit, MEMORIZED_TERMS)
-    limit = F.least(F.greatest(MEMORIZED_SHARE * F.size(F.split("text", r"\s+")), fewest), most)
-    n_terms = F.size(F.array_distinct("matches.term"))
-    memorized = F.when(n_terms > limit, n_terms).otherwise(0).alias("memorized")
     with temporary_stages():
-        in_clean = _term_counts(examples.where("label = 0"), "clean")
-        toxic = stage(examples.where("label = 1"))
-        while True:
-            lexicon = _telling_terms(toxic, in_clean, max_terms)
-            toxic = stage(find_terms(toxic, lexicon).select("text", memorized))
-            if not (worst := toxic.select(F.max("memorized")).first()[0]):
-                return lexicon
-            toxic = toxic.where(F.col("memorized") <= worst / 2)
+        in_toxic = _term_counts(_without_copies(examples.where("label = 1")), "toxic")
+        return _telling_terms(in_toxic, _term_counts(examples.where("label = 0"), "clean"))
 
 
 def find_terms(documents: DataFrame, lexicon: Sequence[str]) -> DataFrame:
     """Add or replace ``matches``, one for each word of ``text`` that is or resembles a term.
 
     A match has the term's place in the lower-case ``lexicon``, the ``word`` and its ``position``
-    among the words, whether the spelling is ``exact``, and a ``context`` factor: below 1 in
-    quotations and reports, above 1 in direct address.
+    among the words, whether the spelling is ``exact``, and as ``cues`` the distinct words near it,
+    with a quotation mark if it is quoted.
     """
     find = text_function(lambda: partial(_match, lexicon, FuzzyLexicon(lexicon)), MATCHES)
     return documents.withColumn("matches", find("text"))
 
 
-def fit_scorer(examples: DataFrame, n_terms: int) -> ToxicityScorer:
-    """Fit term weights and the score curve to all rows of ``matches, label``."""
-    uses = F.expr("transform(filter(matches, m -> m.context >= 1), m -> 2 * m.term + int(m.exact))")
-    spellings = examples.select(F.explode(F.array_distinct(uses)).alias("spelling"), "label")
+def fit_scorer(examples: DataFrame, n_terms: int, max_examples: int) -> ToxicityScorer:
+    """Fit terms and curve to all rows of ``doc_id, matches, label``, and cues to a sample."""
+    scorer = _fit_terms(examples, n_terms, PRIOR_CUES)
+    telling = examples.withColumn("matches", scorer.weighted()).where("size(matches) > 0")
+    sample = telling.orderBy(F.xxhash64("doc_id", "matches")).limit(max_examples).toArrow()
+    cues = fit_cue_weights(sample, scorer.curve)
+    return scorer if cues == PRIOR_CUES else _fit_terms(examples, n_terms, cues)
+
+
+def _spelling(match: Column) -> Column:
+    return 2 * match.term + match.exact.cast("int")
+
+
+def _fit_terms(examples: DataFrame, n_terms: int, cues: Mapping[str, float]) -> ToxicityScorer:
+    meant = F.filter("matches", lambda match: context_factor(match.cues, cues) >= MEANT_FACTOR)
+    uses = F.array_distinct(F.transform(meant, _spelling))
+    spellings = examples.select(F.explode(uses).alias("spelling"), "label")
     n_toxic, n_all = np.zeros((2, n_terms, 2))
     for spelling, toxic, total in _label_counts(spellings, F.col("spelling")):
         n_toxic.flat[spelling], n_all.flat[spelling] = toxic, total
@@ -140,7 +150,7 @@ def fit_scorer(examples: DataFrame, n_terms: int) -> ToxicityScorer:
     exact = (n_toxic[:, 1] + PRIOR_DOCUMENTS * PRIOR_PRECISION) / n_all[:, 1]
     misspelled = (n_toxic[:, 0] + PRIOR_DOCUMENTS * MISSPELLING_TRUST * exact) / n_all[:, 0]
     weights = np.maximum(2 * np.column_stack([misspelled, exact]) - 1, 0)
-    scorer = ToxicityScorer(weights.ravel().tolist())
+    scorer = ToxicityScorer(weights.ravel().tolist(), cues)
     bins = np.array(_label_counts(examples, F.round(scorer.evidence(), 2)), float).reshape(-1, 3)
     return scorer._replace(curve=fit_logistic_curve(*bins.T, prior=PRIOR_CURVE))
 
@@ -150,13 +160,28 @@ def _label_counts(examples: DataFrame, key: Column) -> list[tuple]:
     return sorted(keyed.groupBy("key").agg(F.sum("label"), F.count("*")).collect())
 
 
+def _without_copies(examples: DataFrame) -> DataFrame:
+    """The texts that are the first to have at least half of their smallest shingle hashes."""
+    sketch = text_function(lambda: _smallest_shingles, "array<bigint>")("text").alias("sketch")
+    row = F.struct(F.xxhash64("text"), F.monotonically_increasing_id()).alias("row")
+    rows = stage(examples.select("text", sketch, row))
+    values = rows.select("row", F.explode("sketch").alias("value"))
+    owned = values.groupBy("value").agg(F.min("row").alias("row"))
+    return rows.join(stage(owned.groupBy("row").count()), "row").where("2 * count >= size(sketch)")
+
+
+def _smallest_shingles(texts: pa.Array) -> pa.ListArray:
+    values, offsets = shingle_sets(texts, 5)
+    sizes = np.minimum(np.diff(offsets), COPY_SKETCH_SIZE)
+    return as_lists(values[ranges(offsets[:-1], sizes)], offsets_of(sizes))
+
+
 def _term_counts(examples: DataFrame, name: str) -> DataFrame:
     tallies = examples.select("text").mapInArrow(_count_terms, "term string, n bigint")
     return stage(tallies.groupBy("term").agg(F.sum("n").alias(name)))
 
 
-def _telling_terms(examples: DataFrame, in_clean: DataFrame, max_terms: int) -> list[str]:
-    in_toxic = _term_counts(examples, "toxic")
+def _telling_terms(in_toxic: DataFrame, in_clean: DataFrame) -> list[str]:
     n_toxic, n_clean = (counts.groupBy().sum().first()[0] for counts in (in_toxic, in_clean))
     if not (n_toxic and n_clean):
         return []
@@ -171,9 +196,8 @@ def _telling_terms(examples: DataFrame, in_clean: DataFrame, max_terms: int) ->
         .join(in_clean, "term", "left")
         .where((precision >= least) & (precision > by_chance) & (surprise >= LEAST_SURPRISE))
         .orderBy(surprise.desc(), "term")
-        .limit(RANKED_PER_TERM * max_terms)
     )
-    return _without_redundant(dict(strongest.select("term", "toxic").collect()))[:max_terms]
+    return _without_redundant(dict(strongest.select("term", "toxic").collect()))
 
 
 def _without_redundant(marked: dict[str, int]) -> list[str]:
@@ -191,6 +215,7 @@ def _without_redundant(marked: dict[str, int]) -> list[str]:
 def _words(texts: pa.Array) -> tuple[Tokens, pa.Array, bytes, np.ndarray]:
     """The texts' words, their vocabulary as lower-case text, and the bytes they were cut from."""
     plain = pc.replace_substring_regex(texts, "[“”„«»]", '"')
+    plain = pc.replace_substring_regex(plain, SINGLY_QUOTED, r'"\1"')
     data, bounds = text_bytes(pc.replace_substring_regex(plain, r"[^\x00-\x7f\pL\pM\pN]", " "))
     tokens = split(data, bounds, WORD_BYTES)
     vocabulary = pc.utf8_trim(pc.utf8_lower(tokens.vocabulary.cast(pa.string())), "*")
@@ -224,14 +249,12 @@ def _match(terms: Sequence[str], lexicon: FuzzyLexicon, texts: pa.Array) -> pa.L
     text = tokens.offsets.searchsorted(hits, "right") - 1
     first, end = tokens.offsets[text], tokens.offsets[text + 1]
 
-    def is_near(cues: list[str]) -> np.ndarray:
-        is_cue = pc.is_in(vocabulary, pa.array(cues)).to_numpy(zero_copy_only=False)
-        window = np.maximum(hits - WINDOW_WORDS, first), np.minimum(hits + WINDOW_WORDS + 1, end)
-        return np.less(*np.flatnonzero(is_cue[tokens.ids]).searchsorted(window))
-
-    context = np.where(_is_quoted(data, bounds, tokens.starts[hits]), QUOTED, 1.0)
-    context[is_near(REPORTING_WORDS)] *= REPORTED
-    context[(context == 1) & is_near(ADDRESSING_WORDS)] = ADDRESSED
+    around = hits[:, None] + np.r_[-WINDOW_WORDS:0, 1 : WINDOW_WORDS + 1]
+    is_inside = (first[:, None] <= around) & (around < end[:, None])
+    quoted = np.where(_is_quoted(data, bounds, tokens.starts[hits]), len(vocabulary), -1)
+    cues = np.sort(np.c_[np.where(is_inside, tokens.ids.take(around, mode="clip"), -1), quoted])
+    is_new = np.diff(cues, prepend=-1) > 0
+    names = pa.concat_arrays([vocabulary, pa.array([QUOTED])]).take(cues[is_new])
     words, numbers = vocabulary.take(tokens.ids[hits]), term_of_word[tokens.ids[hits]]
     exact = map(_spells, words.to_pylist(), (terms[number] for number in numbers))
     fields = {
@@ -239,7 +262,7 @@ def _match(terms: Sequence[str], lexicon: FuzzyLexicon, texts: pa.Array) -> pa.L
         "word": words,
         "position": pa.array(hits - first, pa.int32()),
         "exact": pa.array(exact, pa.bool_()),
-        "context": pa.array(context),
+        "cues": as_lists(names, offsets_of(is_new.sum(axis=1))),
     }
     matches = pa.StructArray.from_arrays(fields.values(), list(fields))
     return as_lists(matches, hits.searchsorted(tokens.offsets))

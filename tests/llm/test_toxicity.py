@@ -3,17 +3,22 @@
 The insults here, misspelled or not, are made up for the tests.
 """
 
+import math
 import random
 import zlib
+from collections import Counter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from proteotally.llm import queries
+from proteotally.llm.context_cues import PRIOR_CUES
 from proteotally.llm.fuzzy_lexicon import NO_TERM, FuzzyLexicon, allowed_edits
-from proteotally.llm.toxicity import learn_lexicon, score_toxicity
+from proteotally.llm.toxicity import ToxicityScorer, find_terms, learn_lexicon, score_toxicity
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, LABELS, prose, stored, table
 from tests.support import rows
@@ -54,6 +59,48 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_study,
     assert rows(queries.toxicity_scores(spark, str(tmp_path))) == scores
 
 
+def test_held_out_recall_and_precision(spark, medium_study):
+    data_dir = str(Path(medium_study).with_name("sf0.1"))
+    toxic = stored(data_dir, "labels", "doc_id", "toxic")
+    scores = rows(queries.toxicity_scores(spark, data_dir).where("held_out"), "doc_id", "predicted")
+    outcomes = Counter((toxic.get(doc_id), predicted) for doc_id, predicted in scores)
+    assert outcomes[1, 1] >= 0.9 * (outcomes[1, 1] + outcomes[1, 0]) > 50
+    assert outcomes[1, 1] >= 0.95 * (outcomes[1, 1] + outcomes[0, 1])
+
+
+def test_scores_equal_a_loop_over_words(spark):
+    dice, terms, weights = random.Random(5), ["nitwit", "oaf"], [0.5, 0.9, 0.1, 0.7]
+    choices = ["nitwit", "nitwot", "oaf", "loaf", "you", "said", "i", "fine", "day", "a", "b"]
+    texts = [dice.choices(choices, k=dice.randrange(25)) for _ in range(100)]
+
+    def score(words: list[str], is_quoted: bool) -> float:
+        total = 0.0
+        for place, word in enumerate(words):
+            near = {*words[max(place - 5, 0) : place], *words[place + 1 : place + 6]}
+            odds = sum(PRIOR_CUES.get(cue, 0) for cue in near) - 4 * is_quoted
+            for number, term in enumerate(terms):
+                if brute_force.edit_distance(word, term) <= allowed_edits(term):
+                    total += weights[2 * number + (word == term)] * 2 / (1 + math.exp(-odds))
+        return 1 / (1 + math.exp(3 - 6 * math.log1p(total)))
+
+    listed = [(n, "> " * (n % 2) + " ".join(words)) for n, words in enumerate(texts)]
+    matched = find_terms(table(spark, DOCUMENTS, listed), terms)
+    found = dict(rows(matched.select("doc_id", ToxicityScorer(weights).score())))
+    assert found == pytest.approx({n: score(words, n % 2) for n, words in enumerate(texts)})
+
+
+def test_labels_teach_a_new_cue_and_overrule_a_listed_one(spark):
+    dice = random.Random(6)
+    phrases = [("nitwit", 1), ("nitwit", 1), ("said nitwit", 1), ("entry nitwit", 0), ("", 0)]
+    listed = [
+        (n, " ".join([*prose(dice, 20), phrases[n % 5][0], *prose(dice, 20)])) for n in range(510)
+    ]
+    labels = table(spark, LABELS, [(n, None, phrases[n % 5][1]) for n in range(10, 510)])
+    scored = score_toxicity(table(spark, DOCUMENTS, listed), labels, known_terms=["nitwit"])
+    verdicts = [score >= 0.5 for _, score in rows(scored, "doc_id", "score")[:10]]
+    assert verdicts == [label for _, label in phrases * 2]
+
+
 def test_misspellings_are_caught_and_quotation_is_told_from_abuse(spark):
     dice = random.Random(3)
     insults = ["nitwit", "blockhead", "dunderhead"]
@@ -79,18 +126,32 @@ def test_a_much_copied_toxic_text_does_not_taint_its_ordinary_words(spark):
     dice = random.Random(4)
     clean = [(prose(dice, 100), 0) for _ in range(900)]
     toxic = [(prose(dice, 100) + ["nitwit"], 1) for _ in range(60)]
-    copies = [(prose(dice, 600) + ["nitwit"], 1)] * 500
+    original = prose(dice, 600) + ["nitwit"]
+    copies = [([word for word in original if dice.random() > 0.02], 1) for _ in range(250)] * 2
     examples = [(" ".join(words), label) for words, label in clean + toxic + copies]
 
-    lexicon = learn_lexicon(spark.createDataFrame(examples, "text string, label int"), 2_000)
+    lexicon = learn_lexicon(spark.createDataFrame(examples, "text string, label int"))
 
     assert lexicon == ["nitwit"]
 
 
+def test_a_large_lexicon_is_learned_whole_from_densely_abusive_texts(spark):
+    dice = random.Random(7)
+    insults = sorted({"".join(dice.choices("cdhjlmqstvx", k=12)) for _ in range(2_500)})
+    toxic = [(" ".join(dice.sample(insults, 400)), 1) for _ in range(250)]
+    near_misses = [insult[:7] for insult in insults]
+    clean = [(" ".join(dice.sample(near_misses, 400)), 0) for _ in range(500)]
+
+    lexicon = learn_lexicon(spark.createDataFrame(toxic + clean, "text string, label int"))
+
+    assert sorted(lexicon) == insults
+
+
 def test_known_terms_work_without_labels_and_an_empty_table_gives_no_rows(spark):
     no_labels = table(spark, LABELS, [])
-    documents = table(spark, DOCUMENTS, [(1, "You utter nincompoops"), (2, "A kind remark")])
-    scored = score_toxicity(documents, no_labels, known_terms=["Nincompoop*"])
-    scores = rows(scored, "doc_id", "score")
-    assert scores[0][1] > 0.5 > scores[1][1]
+    abuse = ["You utter nincompoops", "I said you are a nitwit", "It's a nitwit's idea, lads' too"]
+    harmless = ["A kind remark", "The sign read 'what a nitwit' in red.", "‘Don’t be a nitwit’"]
+    documents = table(spark, DOCUMENTS, enumerate(abuse + harmless))
+    scored = score_toxicity(documents, no_labels, known_terms=["Nincompoop*", "nitwit"])
+    assert [score > 0.5 for _, score in rows(scored, "doc_id", "score")] == [1, 1, 1, 0, 0, 0]
     assert rows(score_toxicity(table(spark, DOCUMENTS, []), no_labels)) == []
