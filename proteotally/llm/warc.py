@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from proteotally.sources.filesystem import HadoopPath, open_in_task
-from proteotally.workspace import release, stage
+from proteotally.llm.bloom import BloomFilter
+from proteotally.sources.filesystem import HadoopPath, make_task_folder, open_in_task
+from proteotally.workspace import stage, temporary_stages
 
 FILE_BYTES = 1 << 30
 TASK_BYTES = 32 << 20
@@ -65,18 +66,16 @@ class WarcArchive:
         The payload is the html in UTF-8, null being empty. Among equal payloads of at least
         ``revisit_bytes``, the largest ``page_id`` is the response and the others revisit it. Rows
         without an id are always responses, repeated rows give repeated records, and a null URL is
-        written as an empty one. Other columns are ignored.
+        written as an empty one. Other columns are ignored, and an empty table gives an empty
+        archive. A task holds a few hundred pages at a time, whatever their length.
         """
-        payload = F.coalesce("html", F.lit("")).cast("binary")
-        rows = pages.select(F.col("page_id").cast("bigint"), "url", payload.alias("payload"))
-        rows = rows.withColumn("payload_digest", F.sha1("payload"))
-        revisits = _revisits(rows.where(F.length("payload") >= revisit_bytes).drop("payload"))
+        folder = make_task_folder(self.spark, f"{self.folder}/records")
         date = f"{(captured_at or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
-        index = rows.join(revisits, ["page_id", "payload_digest"], "left").mapInArrow(
-            partial(_write, folder=f"{self.folder}/records", date=date), from_arrow_schema(INDEX)
-        )
-        index.write.parquet(f"{self.folder}/index")
-        release(revisits)
+        with temporary_stages():
+            index = plan_records(pages, revisit_bytes).mapInArrow(
+                partial(_write, folder=folder, date=date), from_arrow_schema(INDEX)
+            )
+            index.write.parquet(f"{self.folder}/index")
 
     def index(self) -> DataFrame:
         return self.spark.read.schema(from_arrow_schema(INDEX)).parquet(f"{self.folder}/index")
@@ -113,6 +112,23 @@ class WarcArchive:
         return wanted.join(bodies, key).drop(*key)
 
 
+def plan_records(pages: DataFrame, revisit_bytes: int) -> DataFrame:
+    """Each page with its payload, its digest, and the page that it ``refers_to``, if any.
+
+    A Bloom filter of the revisits lets nearly all other pages pass by the join, unshuffled.
+    """
+    payload = F.coalesce("html", F.lit("")).cast("binary").alias("payload")
+    rows = pages.select(F.col("page_id").cast("bigint").alias("id"), "url", payload)
+
+    def digested(some: DataFrame) -> DataFrame:
+        return some.selectExpr("id AS page_id", "url", "payload", "sha1(payload) AS payload_digest")
+
+    revisits = _revisits(digested(rows.where(F.length("payload") >= revisit_bytes)).drop("payload"))
+    bloom = BloomFilter(revisits.selectExpr("page_id AS id"))
+    joined = digested(bloom.passed(rows)).join(revisits, ["page_id", "payload_digest"], "left")
+    return joined.unionByName(digested(bloom.stopped(rows)), allowMissingColumns=True)
+
+
 def coalesce_ranges(places: Iterable[tuple[int, int]]) -> Iterator[list[tuple[int, int]]]:
     """Group sorted ``offset, length`` pairs into reads, skipping gaps that are worth a seek."""
     read = []

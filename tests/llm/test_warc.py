@@ -10,8 +10,9 @@ import pytest
 from pyspark.errors import PythonException
 
 from proteotally.llm import queries, queries_sql, warc
+from proteotally.session import session_settings
 from tests.llm.support import PAGES, table
-from tests.support import assert_same_table, rows
+from tests.support import assert_same_table, measured, rows
 
 LARGE, SMALL = "é" * 500, "x" * 999
 # These pages and the URL with a line break imitate record framing, and are made up for the test.
@@ -61,6 +62,22 @@ def test_odd_pages_round_trip_through_revisits(spark, tmp_path, monkeypatch):
     assert sorted(kinds) == [b"response"] * 7 + [b"revisit"] * 3
 
 
+def test_among_many_revisits_no_other_page_is_shuffled(spark, tmp_path):
+    pages = [(n, "u", f"{n % 50 if n % 3 == 0 else -n} {LARGE}") for n in range(900)]
+    table(spark, PAGES, pages).write.parquet(f"{tmp_path}/pages.parquet")
+    holders = {html: n for n, _, html in pages}
+    expected = [
+        (n, len(html.encode()), hashlib.sha1(html.encode()).hexdigest())
+        + (("response", None) if holders[html] == n else ("revisit", holders[html]))
+        for n, _, html in pages
+    ]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows(queries.warc_round_trip(spark, str(tmp_path))) == expected
+        records = warc.plan_records(queries.corpus_table(spark, str(tmp_path), "pages"), 1000)
+        n_joined = measured(records, "SortMergeJoin", "numOutputRows")
+    assert n_joined == len(pages) - len(holders) == 250
+
+
 def test_only_the_selected_records_are_read(spark, tmp_path):
     dice = random.Random(7)
     pages = [(n, f"http://{n % 2}.example/", dice.randbytes(300).hex()) for n in range(30)]
