@@ -1,30 +1,57 @@
-"""The wording of common licences and licence notices, by SPDX identifier."""
+"""The wording of common licences and licence notices, by SPDX identifier.
+
+The folder ``license_texts`` holds the published full texts of the longer ones. They are there to be
+recognized, and none of them applies to this library.
+"""
+
+from importlib.resources import files
+
+# The Creative Commons licences by their elements, and what each version calls its general edition.
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+EDITIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+
+# The GNU licences for software, with the name and version that their notices give.
+GNU = {
+    "AGPL-3.0": ("GNU Affero General Public License", "3"),
+    "GPL-1.0": ("GNU General Public License", "1"),
+    "GPL-2.0": ("GNU General Public License", "2"),
+    "GPL-3.0": ("GNU General Public License", "3"),
+    "LGPL-2.0": ("GNU Library General Public License", "2"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+}
 
 # How a one-line notice names each licence.
 NAMES = {
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
     "BSD-2-Clause": ["the BSD 2-Clause License"],
     "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
-    "CC-BY-NC-ND-4.0": ["CC BY-NC-ND 4.0"],
-    "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
-    "CC-BY-ND-4.0": ["CC BY-ND 4.0"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
     "CC0-1.0": ["CC0 1.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2", "the GNU GPL v2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "the GNU GPL v3"],
+    "GFDL-1.2": ["the GNU Free Documentation License, version 1.2"],
+    "GFDL-1.3": ["the GNU Free Documentation License, version 1.3"],
     "ISC": ["the ISC License"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
     "MIT": ["the MIT License"],
+    "MPL-1.1": ["the Mozilla Public License, version 1.1"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
+    **{
+        spdx: [f"the {name}, version {version}", f"the GNU {spdx.partition('-')[0]} v{version}"]
+        for spdx, (name, version) in GNU.items()
+    },
+    **{
+        f"CC-{code}-{version}": [
+            f"CC {code} {version}",
+            f"a Creative Commons {elements} {version} {edition} License",
+        ]
+        for code, elements in CREATIVE_COMMONS.items()
+        for version, edition in EDITIONS.items()
+    },
 }
 NOTICES = ["Licensed under", "Released under", "Distributed under", "This work is licensed under"]
 
@@ -100,25 +127,37 @@ MOZILLA_HEADER = """This Source Code Form is subject to the terms of the Mozilla
 v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
 https://mozilla.org/MPL/2.0/."""
 
+EARLIER_MOZILLA_HEADER = """The contents of this file are subject to the Mozilla Public License
+Version 1.1 (the "License"); you may not use this file except in compliance with the License. You
+may obtain a copy of the License at https://www.mozilla.org/MPL/
+
+Software distributed under the License is distributed on an "AS IS" basis, WITHOUT WARRANTY OF ANY
+KIND, either express or implied. See the License for the specific language governing rights and
+limitations under the License."""
+
 UNLICENSE = """This is free and unencumbered software released into the public domain.
 
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either
 in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by
 any means."""
 
+FULL_TEXTS = {
+    file.name.removesuffix(".txt"): file.read_text(encoding="utf-8")
+    for file in (files(__package__) / "license_texts").iterdir()
+}
+
 TEMPLATES = (
-    ("AGPL-3.0", GNU_HEADER.format(name="GNU Affero General Public License", version=3)),
     ("Apache-2.0", APACHE_HEADER),
     ("BSD-2-Clause", BSD.format(third_clause="")),
     ("BSD-3-Clause", BSD.format(third_clause=NO_ENDORSEMENT)),
-    ("GPL-2.0", GNU_HEADER.format(name="GNU General Public License", version=2)),
-    ("GPL-3.0", GNU_HEADER.format(name="GNU General Public License", version=3)),
     ("ISC", ISC),
-    ("LGPL-3.0", GNU_HEADER.format(name="GNU Lesser General Public License", version=3)),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
     ("MIT", MIT),
+    ("MPL-1.1", EARLIER_MOZILLA_HEADER),
     ("MPL-2.0", MOZILLA_HEADER),
     ("Unlicense", UNLICENSE),
+    *sorted(FULL_TEXTS.items()),
+    *((spdx, GNU_HEADER.format(name=GNU[spdx][0], version=GNU[spdx][1])) for spdx in GNU),
     *((spdx, f"SPDX-License-Identifier: {spdx}") for spdx in NAMES),
     *((spdx, f"{notice} {name}.") for spdx in NAMES for name in NAMES[spdx] for notice in NOTICES),
 )

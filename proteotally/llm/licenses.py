@@ -4,6 +4,9 @@ A licence may be a whole file, a header or one sentence, so a text is compared a
 paragraph and by sentence. With Dice at least t, the smaller of two bigram sets has at least
 t / (2 - t) of the larger's size, and so has their intersection. The first bound picks the
 templates worth comparing; the second drops nearly every passage during the scan.
+
+Sibling licences differ in a word or two, which a coefficient hardly notices. So a match names its
+licence only if both sides also state the same versions and restrictions.
 """
 
 import re
@@ -12,6 +15,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from proteotally.functions.text import computed_once
 from proteotally.llm.license_templates import TEMPLATES
 from proteotally.workspace import stage
 
@@ -21,8 +25,30 @@ WORD = r"[\p{L}\p{N}]+"
 PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+\n"
 SENTENCE_BREAK = r"[.!?\n](?:(?<!\n)\s|(?<=\n)(?=[^\p{L}\p{N}\n]*+[\p{Lu}\n]))"
 
-# A shorter part of a template is too little to name a licence by.
+# Spellings that are read as one, in lower case.
+SPELLINGS = {
+    "licenc": "licens",
+    "non-commercial": "noncommercial",
+    "noderivs": "noderivatives",
+    "no-derivatives": "noderivatives",
+    "share-alike": "sharealike",
+}
+# In words joined by spaces: a restriction or variant, or a version number after a licence's name.
+RESTRICTIONS = "nc|nd|sa|noncommercial|noderivatives|sharealike"
+VERSIONED = f"version|v|license|gpl|gfdl|mpl|apache|bsd|cc0|cc by|attribution|{RESTRICTIONS}"
+DECISIVE_TERM = (
+    rf"\b(?:{RESTRICTIONS}|non commercial|no deriv\w+|share alike|lesser|library g\w+|affero)\b"
+    rf"|\b[al]?gpl\b|(?<=(?:{VERSIONED}) ?)\d\d?(?: [1-9])?\b"
+)
+UNKNOWN_VARIANT = "LicenseRef-Unknown"
+
+# A shorter part of a template is too little to name a licence by. The sentences of a long text are
+# too ordinary, so only its longer paragraphs count.
 LEAST_PART_BIGRAMS = 10
+LONG_TEXT_CHARACTERS, LEAST_PARAGRAPH_BIGRAMS = 3_000, 40
+# A further licence needs this many bigrams of its own per character of its template.
+SURE_BIGRAM_RATE = 0.01
+FILTER_WORDS = 4_096
 MAX_TEMPLATE_CHARACTERS = 2_000_000
 ROUNDING_SLACK = 1e-9
 
@@ -33,11 +59,15 @@ def scan_licenses(
     """``doc_id, license, dice, licenses`` for each distinct ``doc_id``, null included.
 
     ``templates`` pairs licence names with texts. Words are runs of letters and digits in lower
-    case, with "licence" spelled "license". Each passage counts for the templates that it resembles
-    most, from ``least_dice`` up. ``license`` has the most matching bigrams, the first by name among
-    equals, and ``dice`` is its best coefficient. ``licenses`` adds those that a passage matches
-    without a tie. A null, empty or unlicensed text gives null, null and an empty list. Rows with
-    one id are scanned as one document, and other columns are ignored.
+    case, in one of the ``SPELLINGS``. Each passage counts for the templates that it resembles most,
+    from ``least_dice`` up, or for ``UNKNOWN_VARIANT`` if it differs from all of them in a version
+    or restriction. ``license`` has the most matching bigrams, then the shortest template, and is
+    unknown if that still ties; ``dice`` is its best coefficient. ``licenses`` adds those of
+    which a fair part is matched without a tie.
+
+    A null, empty or unlicensed text gives null, null and an empty list, and an empty table no rows.
+    Time and memory are linear in a text's length. Rows with one id are scanned as one document, and
+    other columns are ignored.
     """
     if not 0 < least_dice <= 1:
         raise ValueError("least_dice must be above 0 and at most 1")
@@ -48,13 +78,16 @@ def scan_licenses(
     size = F.size("template")
     fitting = F.explode(F.sequence(F.ceil(size * ratio), F.floor(size / ratio))).alias("size")
     shared = F.size(F.array_intersect("bigrams", "template"))
+    has_other_terms = F.size(F.array_except("terms", "allowed")) > 0
+    # A copy of a long text may be cut short, but a notice must state all its terms.
+    is_notice = F.col("extent") <= LONG_TEXT_CHARACTERS
+    lacks_terms = is_notice & (F.size(F.array_except("stated", "terms")) > 0)
     matches = (
         passages.withColumn("size", F.size("bigrams"))
         .join(F.broadcast(parts.select("part", fitting)), "size")
         .join(F.broadcast(parts), "part")
-        .select("doc_id", "passage", "license", shared.alias("shared"), size + F.col("size"))
-        .toDF("doc_id", "passage", "license", "shared", "sizes")
-        .withColumn("dice", 2 * F.col("shared") / F.col("sizes"))
+        .withColumns({"shared": shared, "agrees": ~(has_other_terms | lacks_terms)})
+        .withColumn("dice", 2 * F.col("shared") / (size + F.col("size")))
         .where(F.col("dice") >= least_dice)
     )
     found = _summarize(matches).withColumnRenamed("doc_id", "found_id")
@@ -65,7 +98,10 @@ def scan_licenses(
 
 
 def _template_parts(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> DataFrame:
-    """``part, license, template``: the bigrams of each template and of its longer passages."""
+    """Each template and its longer passages: bigrams, ``stated`` terms, the whole's ``extent``.
+
+    A passage that states no terms is ``allowed`` those of its whole template.
+    """
     if not 0 < sum(len(text) for _, text in templates) <= MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"templates must hold 1 to {MAX_TEMPLATE_CHARACTERS} characters")
     names = F.lit([name for name, _ in templates]).alias("license")
@@ -73,71 +109,118 @@ def _template_parts(spark: SparkSession, templates: Sequence[tuple[str, str]]) -
     texts = spark.range(1, numPartitions=1).select(
         F.inline(F.arrays_zip(names, unwrapped.alias("text")))
     )
-    parts = texts.select("*", F.explode(_passages(F.col("text"))).alias("passage")).select(
-        "license",
-        _with_value(_words(F.col("passage")), _bigrams).alias("template"),
-        F.when(F.col("passage") == F.col("text"), 1).otherwise(LEAST_PART_BIGRAMS).alias("least"),
+    text, extent = F.col("text"), F.length("text")
+    is_long = extent > LONG_TEXT_CHARACTERS
+    passages = F.when(is_long, _passages(text, [PARAGRAPH_BREAK])).otherwise(_passages(text))
+    least = F.when(F.col("passage") == text, 1).when(is_long, LEAST_PARAGRAPH_BIGRAMS)
+    parts = (
+        texts.withColumn("all_terms", _terms(_words(text)))
+        .withColumn("passage", F.explode(passages))
+        .withColumn("words", computed_once(_words(F.col("passage"))))
+        .withColumns({"template": _bigrams(F.col("words")), "stated": _terms(F.col("words"))})
+        .where(F.size("template") >= least.otherwise(LEAST_PART_BIGRAMS))
+        .withColumn("allowed", F.expr("IF(size(stated) > 0, stated, all_terms)"))
+        .groupBy("license", "template", "stated", "allowed")
+        .agg(F.min(extent).alias("extent"))
     )
-    distinct = parts.where("size(template) >= least").drop("least").distinct()
-    return stage(distinct.withColumn("part", F.monotonically_increasing_id()))
+    return stage(parts.withColumn("part", F.monotonically_increasing_id()))
 
 
 def _likely_passages(documents: DataFrame, parts: DataFrame, ratio: float) -> DataFrame:
-    """``doc_id, passage, bigrams`` of the passages with enough words that templates use.
+    """``doc_id, passage, bigrams, terms`` of the passages with enough wording that templates use.
 
     A passage has at least one bigram less than it has distinct words, and shares at most one less
-    than it has known words.
+    than it has known words. Those that pass are held to the same bound on their bigrams.
     """
-    bigrams = parts.select(F.explode("template").alias("bigram"))
-    vocabulary = bigrams.select(F.explode(F.split("bigram", " "))).distinct().collect()
-    known = [word for (word,) in vocabulary]
+    bigrams = parts.select(F.explode("template").alias("text"))
+    count_bigrams = _known_counter(bigrams)
+    count_words = _known_counter(bigrams.select(F.explode(F.split("text", " ")).alias("text")))
+
+    def has_enough(own_bigrams: Column) -> Column:
+        return count_bigrams(own_bigrams) >= ratio * F.size(own_bigrams)
 
     def may_match(words: Column) -> Column:
-        n_known = F.size(F.filter(words, lambda word: word.isin(known)))
-        return n_known - 1 >= ratio * F.greatest(F.size(F.array_distinct(words)) - 1, F.lit(1))
+        least = ratio * F.greatest(F.size(F.array_distinct(words)) - 1, F.lit(1))
+        return (count_words(words) - 1 >= least) & _with_value(_bigrams(words), has_enough)
+
+    all_words = F.transform(_passages(F.col("text")), _words)
+    likely = documents.select("doc_id", F.explode(F.filter(all_words, may_match)).alias("words"))
+    words = F.col("words")
+    described = likely.select("doc_id", F.xxhash64(words), _bigrams(words), _terms(words))
+    return described.toDF("doc_id", "passage", "bigrams", "terms")
+
+
+def _known_counter(known: DataFrame) -> Callable[[Column], Column]:
+    """Counts the items of an array that are a ``text`` of ``known``, and by chance a few others."""
 
-    likely = F.filter(F.transform(_passages(F.col("text")), _words), may_match)
-    passages = documents.select("doc_id", F.explode(F.transform(likely, _bigrams)).alias("bigrams"))
-    return passages.withColumn("passage", F.xxhash64("bigrams"))
+    def place(text: Column | str) -> tuple[Column, Column]:
+        return F.hash(text).bitwiseAND(FILTER_WORDS - 1), F.shiftrightunsigned(F.hash(text), 26)
+
+    word, bit = place("text")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    filled = dict(known.groupBy(word).agg(bits).collect())
+    listed = str([filled.get(number, 0) for number in range(FILTER_WORDS)])
+    words = F.from_json(F.lit(listed), "array<bigint>")
+
+    def is_known(text: Column) -> Column:
+        word, bit = place(text)
+        return F.getbit(F.get(words, word), bit) == 1
+
+    return lambda texts: F.size(F.filter(texts, is_known))
 
 
 def _summarize(matches: DataFrame) -> DataFrame:
-    of_passage = Window.partitionBy("doc_id", "passage")
+    of_passage, of_document = Window.partitionBy("doc_id", "passage"), Window.partitionBy("doc_id")
+    name = F.when(F.col("agrees"), F.col("license")).otherwise(UNKNOWN_VARIANT).alias("license")
     winners = (
-        matches.groupBy("doc_id", "passage", "license")
-        .agg(F.max(F.struct("dice", "shared")).alias("best"))
-        .withColumn("top", F.max("best.dice").over(of_passage))
-        .where("best.dice = top")
+        matches.groupBy("doc_id", "passage", name, (F.size("terms") > 0).alias("is_explicit"))
+        .agg(F.expr("max((agrees, dice, shared)) AS best"), F.min("extent").alias("extent"))
+        .withColumn("top", F.max("best").over(of_passage))
+        .where("best.agrees = top.agrees AND best.dice = top.dice")
         .withColumn("untied", F.count("*").over(of_passage) == 1)
     )
-    by_license = winners.groupBy("doc_id", "license").agg(
-        F.sum("best.shared").alias("shared"),
-        F.max("top").alias("dice"),
-        F.bool_or("untied").alias("untied"),
+    # Beside a notice of an unknown version, its unchanged disclaimers do not stand for a known one.
+    by_license = (
+        winners.groupBy("doc_id", "license")
+        .agg(
+            F.expr("(-sum(best.shared), min(extent)) AS place"),
+            F.max("best.dice").alias("dice"),
+            F.expr(f"sum(IF(untied, best.shared / extent, 0)) >= {SURE_BIGRAM_RATE} AS untied"),
+            F.bool_or("is_explicit").alias("is_explicit"),
+        )
+        .withColumn("doubted", F.bool_or(F.col("license") == UNKNOWN_VARIANT).over(of_document))
+        .where("is_explicit OR NOT doubted OR NOT license RLIKE '[0-9][.][0-9]'")
     )
     return (
         by_license.groupBy("doc_id")
         .agg(
-            F.min(F.struct(-F.col("shared"), "license", "dice")).alias("main"),
+            F.expr("sort_array(collect_list((place, license, dice))) AS ranked"),
             F.collect_list(F.when(F.col("untied"), F.col("license"))).alias("sure"),
         )
+        .withColumn("is_tied", F.expr("ranked[0].place = get(ranked, 1).place"))
+        .withColumn("license", F.expr(f"IF(is_tied, '{UNKNOWN_VARIANT}', ranked[0].license)"))
         .selectExpr(
             "doc_id",
-            "main.license",
-            "main.dice",
-            "sort_array(array_union(sure, array(main.license))) AS licenses",
+            "license",
+            "ranked[0].dice AS dice",
+            "sort_array(array_union(sure, array(license))) AS licenses",
         )
     )
 
 
-def _passages(text: Column) -> Column:
-    divided = [F.split(text, pattern) for pattern in (PARAGRAPH_BREAK, SENTENCE_BREAK)]
-    return F.array_distinct(F.concat(F.array(text), *divided))
+def _passages(text: Column, breaks: Sequence[str] = (PARAGRAPH_BREAK, SENTENCE_BREAK)) -> Column:
+    return F.array_distinct(F.concat(F.array(text), *[F.split(text, it) for it in breaks]))
 
 
 def _words(passage: Column) -> Column:
-    normalized = F.replace(F.lower(passage), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(normalized, F.lit(WORD), 0)
+    passage = F.lower(passage)
+    for spelling, usual in SPELLINGS.items():
+        passage = F.replace(passage, F.lit(spelling), F.lit(usual))
+    return F.regexp_extract_all(passage, F.lit(WORD), 0)
+
+
+def _terms(words: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.array_join(words, " "), F.lit(DECISIVE_TERM), 0))
 
 
 def _bigrams(words: Column) -> Column:

@@ -1,12 +1,21 @@
 """Licence scans against unpruned Dice coefficients, and on hand-written files."""
 
 import random
+import re
 
 import pytest
 
 from proteotally.llm import queries
-from proteotally.llm.license_templates import BSD, GNU_HEADER, MIT, NO_ENDORSEMENT
-from proteotally.llm.licenses import scan_licenses
+from proteotally.llm.license_templates import (
+    APACHE_HEADER,
+    BSD,
+    FULL_TEXTS,
+    GNU_HEADER,
+    MIT,
+    NO_ENDORSEMENT,
+    TEMPLATES,
+)
+from proteotally.llm.licenses import UNKNOWN_VARIANT, scan_licenses
 from tests.llm.support import DOCUMENTS, prose, stored, table
 from tests.support import rows
 
@@ -56,6 +65,56 @@ def test_files_headers_notices_and_odd_rows(spark):
     assert [row[1::2] for row in found[1:]] == [(min(it, default=None), it) for _, it in cases]
 
 
+def test_siblings_get_their_own_names_and_unknown_variants_none(spark):
+    notice = "This work is licensed under a Creative Commons Attribution{} License."
+    elements = {"": "", "-SA": "-ShareAlike", "-ND": "-NoDerivatives"}
+    elements |= {f"-NC{code}": f"-NonCommercial{name}" for code, name in elements.items()}
+    cases = [
+        (notice.format(f"{name} 4.0 International"), f"CC-BY{code}-4.0")
+        for code, name in elements.items()
+    ]
+    filler = " ".join(prose(random.Random(11), 20_000))
+    for name, text in FULL_TEXTS.items():
+        cases += [(text, name), (" ".join(text.split()), name), (f"{filler}\n\n{text}", name)]
+    cases += [
+        (notice.format("-Non-Commercial-NoDerivs 3.0 Unported"), "CC-BY-NC-ND-3.0"),
+        (FULL_TEXTS["GPL-3.0"].partition("END OF TERMS")[0], "GPL-3.0"),
+        (FULL_TEXTS["LGPL-2.1"][-1_800:], "LGPL-2.1"),
+    ]
+    # These versions and combinations are made up for the test.
+    unknown = [
+        notice.format(" 5.0 International"),
+        notice.format("-NoDerivatives-ShareAlike 4.0 International"),
+        GNU_HEADER.format(name="GNU Affero General Public License", version=4),
+        f"{filler}\n\n{APACHE_HEADER.replace('2.0', '3.0')}",
+    ]
+    cases += [(text, UNKNOWN_VARIANT) for text in unknown]
+
+    found = scan_licenses(table(spark, DOCUMENTS, enumerate(text for text, _ in cases)))
+
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert [(row[1], {*row[3]} - {reserved}) for row in rows(found)] == [
+        (name, {name}) for _, name in cases
+    ]
+
+
+def test_whole_table_equals_unpruned_dice_with_every_template(spark, small_study):
+    def bigrams(text: str) -> set:
+        words = re.findall(r"[^\W_]+", text.lower())
+        return set(zip(words, words[1:]))
+
+    templates, expected = [(name, bigrams(text)) for name, text in TEMPLATES], []
+    for doc_id, text in sorted(stored(small_study, "documents", "doc_id", "text").items()):
+        passages = map(bigrams, [text, *re.split(r"[.!?]\s|\n", text)])
+        best = [
+            max((2 * len(own & it) / (len(own) + len(it)), name) for name, it in templates)
+            for own in passages
+        ]
+        expected.append((doc_id, sorted({name for dice, name in best if dice >= 0.8})))
+    assert any(names for _, names in expected)
+    assert rows(queries.license_scan(spark, small_study), "doc_id", "licenses") == expected
+
+
 def test_whole_table_is_scanned_without_python(spark, medium_study, capsys):
     marks = {"MIT License": "MIT", "Apache License": "Apache-2.0", "CC BY-NC": "CC-BY-NC-4.0"}
     marks |= {"GNU General": "GPL-3.0", "All rights reserved": "LicenseRef-All-Rights-Reserved"}
