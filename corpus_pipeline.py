@@ -2,9 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of the corpus tables. All but the last return the columns that they were
-given, whatever these are called, and every stage turns an empty table into an empty table.
+given, whatever these are called, and every stage turns an empty table into an empty table. Texts
+of any length are processed whole, in time and memory proportional to it.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,17 +37,20 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks and recount ``n_chars``. Every row stays; null stays null."""
+    """Replace personal data by marks and recount any ``n_chars``. All rows stay, and nulls too."""
     redacted = redact_personal_data(docs, fit_span_model(made_up_examples(spark)))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row up to three times, under its own id, to give the sources their weights.
 
+    Every word counts alike in the balance, so a source keeps its mix of short and long texts.
     Null is a source of its own, and null and blank texts go.
     """
-    return mix_documents(docs, STANDARD_MIX)
+    return mix_documents(docs, replace(STANDARD_MIX, length_power=0))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
