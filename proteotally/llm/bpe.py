@@ -12,13 +12,11 @@ from array import array
 from functools import partial
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Regex, pre_tokenizers
 
 from proteotally.llm.batches import as_lists, list_offsets, text_function
 from proteotally.llm.tokens import byte_strings, cut, text_bytes
@@ -40,6 +38,8 @@ class BytePairCodec:
 
     Added tokens are recognized wherever their text occurs. None are inserted, and nothing is
     truncated or padded. The file is read where the application starts; its tables are broadcast.
+    Rows are coded one by one, in time linear in their length, so repeated rows code alike, other
+    columns are untouched, and an empty table stays empty.
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
@@ -68,6 +68,9 @@ class BytePairCodec:
 
 def read_tables(tokenizer_file: str) -> dict:
     """The encoder's tables. In them a token is its byte, or its place in the order of merges."""
+    # Imported on use, so that the other operators work without it.
+    import ahocorasick
+
     spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     _require_plain_byte_level(spec)
     unescape = _byte_alphabet()
@@ -112,6 +115,8 @@ class Encoder:
     """Encodes the texts of one task with the tables of :func:`read_tables`."""
 
     def __init__(self, tables: dict):
+        from tokenizers import Regex, pre_tokenizers
+
         self.tables = tables
         added = sorted(tables["added"], key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, added)) or '(?!)'})")

@@ -49,7 +49,8 @@ def mix_report(documents: DataFrame, recipe: Recipe) -> DataFrame:
 
     ``size`` counts the words of ``text``; a null or blank text has none and is never taken. Null
     is a ``source`` like any other. A source's taken words miss its target by at most half of one
-    document. Repeated rows all count and are rounded alike, as one. Other columns are ignored.
+    document. Repeated rows all count and are rounded alike, as one. Other columns are ignored, and
+    an empty table gives no rows. A text of any length costs one pass over it.
     """
     sizes = stage(documents.select("doc_id", *_measures(recipe)))
     return _with_copies(sizes, _fit(sizes, recipe), recipe).selectExpr(

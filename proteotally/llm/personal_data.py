@@ -98,7 +98,8 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     Places count code points, the end being exclusive. Spans are ordered by start, then as in
     ``KINDS``. Those of the strict formats have probability 1 and may overlap. Of overlapping
     candidates the likeliest stays, then the longest, unless strict spans already cover it. Null and
-    empty texts have no spans. Every row is judged on its own and keeps its other columns.
+    empty texts have no spans. Every row is judged on its own and keeps its other columns, and an
+    empty table stays empty. A text of any length is searched whole.
     """
     find = text_function(lambda: partial(_find, model=model), from_arrow_type(FOUND_SPANS))
     return documents.withColumn("spans", find("text"))

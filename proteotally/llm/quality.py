@@ -36,6 +36,7 @@ def select_by_quality(
     *,
     keep: int | None = None,
     max_examples: int = TARGET_EXAMPLES,
+    passage_ngrams: int = PASSAGE_NGRAMS,
     seed: int = 0,
 ) -> DataFrame:
     """``doc_id, text_hash, log_weight, sampling_key, rank, kept`` for each document.
@@ -43,9 +44,13 @@ def select_by_quality(
     The target is the text of up to ``max_examples`` documents whose ``quality`` in ``labels`` is
     1. ``keep`` documents are sampled; by default as many as :func:`count_acceptable` finds. Null
     labels are ignored, and null or blank texts have weight 0 and are never kept. Rows equal in
-    ``doc_id``, which may be null, and ``text`` are one document. Other columns are ignored.
+    ``doc_id``, which may be null, and ``text`` are one document. Other columns are ignored, an
+    empty table gives no rows, and a text of any length is read whole.
+
+    Weights are those of a passage of ``passage_ngrams``. The shorter that is, the flatter they are,
+    and the more the ``seed`` decides.
     """
-    return _resample(documents, labels, keep, max_examples, seed)[0]
+    return _resample(documents, labels, keep, max_examples, passage_ngrams, seed)[0]
 
 
 def drop_low_quality(
@@ -54,6 +59,7 @@ def drop_low_quality(
     *,
     keep: int | None = None,
     max_examples: int = TARGET_EXAMPLES,
+    passage_ngrams: int = PASSAGE_NGRAMS,
     seed: int = 0,
 ) -> DataFrame:
     """The rows, with all their columns, of the documents that :func:`select_by_quality` keeps.
@@ -62,13 +68,14 @@ def drop_low_quality(
     sampled, and no text is shuffled. A document that ties with that key stays, too.
     """
     with temporary_stages():
-        selection, log_weight = _resample(documents, labels, keep, max_examples, seed)
+        options = keep, max_examples, passage_ngrams, seed
+        selection, log_weight = _resample(documents, labels, *options)
         least_key = selection.where("kept").select(F.min("sampling_key")).first()[0]
     sampling_key = log_weight + _gumbel_noise(seed, "doc_id", F.xxhash64("text"))
     return documents.limit(0) if least_key is None else documents.where(sampling_key >= least_key)
 
 
-def fit_log_weight(documents: DataFrame, target: DataFrame) -> Column:
+def fit_log_weight(documents: DataFrame, target: DataFrame, passage_ngrams: int) -> Column:
     """The logarithm of how much likelier a row's ``text`` is in ``target`` than in ``documents``.
 
     It is minus infinity for a text without tokens, and 0 for all others if the target has none.
@@ -76,7 +83,8 @@ def fit_log_weight(documents: DataFrame, target: DataFrame) -> Column:
     raw, wanted = _bucket_counts(documents), _bucket_counts(target)
     expected = raw * (wanted.sum() / max(raw.sum(), 1))
     log_ratios = np.log((wanted + PRIOR_COUNT) / (expected + PRIOR_COUNT))
-    return text_function(lambda: partial(_log_weights, log_ratios=log_ratios), "double")("text")
+    mean_ratio = text_function(lambda: partial(_mean_log_ratios, log_ratios=log_ratios), "double")
+    return passage_ngrams * mean_ratio("text")
 
 
 def count_acceptable(weights: DataFrame, labels: DataFrame) -> int:
@@ -117,12 +125,17 @@ def gumbel_top_k(weights: DataFrame, identity: list[str], k: int, seed: int = 0)
 
 
 def _resample(
-    documents: DataFrame, labels: DataFrame, keep: int | None, max_examples: int, seed: int
+    documents: DataFrame,
+    labels: DataFrame,
+    keep: int | None,
+    max_examples: int,
+    passage_ngrams: int,
+    seed: int,
 ) -> tuple[DataFrame, Column]:
     """The selection, and the fitted log weight by which it was made."""
     labels = stage(known_labels(labels, "quality"))
     target = labelled_sample(documents, labels.where("label = 1"), max_examples)
-    log_weight = fit_log_weight(documents, target)
+    log_weight = fit_log_weight(documents, target, passage_ngrams)
     weighted = documents.select("doc_id", F.xxhash64("text"), log_weight)
     weights = stage(weighted.toDF("doc_id", "text_hash", "log_weight").distinct())
     size = count_acceptable(weights, labels) if keep is None else keep
@@ -150,11 +163,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"bucket": seen, "n": counts[seen]})
 
 
-def _log_weights(texts: pa.Array, log_ratios: np.ndarray) -> pa.Array:
+def _mean_log_ratios(texts: pa.Array, log_ratios: np.ndarray) -> pa.Array:
     text, buckets = _ngrams(texts)
     n_ngrams = np.bincount(text, minlength=len(texts))
     mean = np.bincount(text, log_ratios[buckets], len(texts)) / (n_ngrams + NEUTRAL_NGRAMS)
-    return pa.array(np.where(n_ngrams > 0, mean * PASSAGE_NGRAMS, -np.inf))
+    return pa.array(np.where(n_ngrams > 0, mean, -np.inf))
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

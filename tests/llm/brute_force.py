@@ -113,6 +113,16 @@ def edit_distance(one: str, other: str) -> int:
     return row[-1]
 
 
+def tilted_rates(sizes: list[int], target: float, max_copies: int = 3) -> list[float]:
+    """The rates ``exp(tilt * size)``, within their limit, that give a target, by bisection."""
+    low, high = -50.0, 50.0
+    for _ in range(100):
+        tilt = (low + high) / 2
+        rates = [math.exp(min(tilt * size, math.log(max_copies))) * (size > 0) for size in sizes]
+        low, high = (tilt, high) if np.dot(rates, sizes) < target else (low, tilt)
+    return rates
+
+
 def whitening(vectors: list[tuple], components: int) -> list[tuple]:
     """``id, component, n, deviation, whitened, explained`` from exact products of centred rows."""
     grid = [

@@ -22,6 +22,7 @@ def _assert_balanced(report) -> None:
         free = source[(source["rate"] > 1e-200) & (source["rate"] < 3)]
         tilts = np.log(free["rate"]) / free["size"]
         assert np.allclose(tilts, tilts.mean())
+        assert np.allclose(source["rate"], brute_force.tilted_rates(sizes, target), atol=1e-3)
     assert ((report["copies"] - report["rate"]).abs() < 1).all() and report["copies"].max() <= 3
 
 

@@ -2,9 +2,11 @@
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from proteotally.llm.quality import drop_low_quality, gumbel_top_k, select_by_quality
@@ -24,6 +26,33 @@ def test_accuracy_on_held_out_labels(spark, medium_study):
     assert outcomes[0, False] >= 0.9 * (outcomes[0, True] + outcomes[0, False])
 
 
+def test_weights_equal_plain_counts_and_flat_ones_let_the_seed_decide(spark, small_study):
+    def buckets(text: str) -> list[int]:
+        tokens = re.findall(rb"[0-9A-Za-z\x80-\xff]+|[^\s0-9A-Za-z\x80-\xff]+", text.encode())
+        golden = 0x9E3779B97F4A7C15
+        unigrams = [
+            golden if token == before else xxhash.xxh3_64_intdigest(token)
+            for before, token in zip([None, *tokens], tokens)
+        ]
+        bigrams = [(one * golden + other) % 2**64 for one, other in zip(unigrams, unigrams[1:])]
+        return [value >> 48 for value in unigrams + bigrams]
+
+    texts = stored(small_study, "documents", "doc_id", "text")
+    quality = stored(small_study, "labels", "doc_id", "quality")
+    ngrams = {doc_id: buckets(text) for doc_id, text in texts.items()}
+    raw = Counter(it for own in ngrams.values() for it in own)
+    target = Counter(it for doc_id in ngrams if quality.get(doc_id) for it in ngrams[doc_id])
+    scale = target.total() / raw.total()
+    ratio = {it: math.log((target[it] + 20) / (raw[it] * scale + 20)) for it in raw}
+    expected = {n: 8 * sum(map(ratio.get, own)) / (len(own) + 16) for n, own in ngrams.items()}
+    tables = [corpus_table(spark, small_study, name) for name in ("documents", "labels")]
+
+    first, second = (select_by_quality(*tables, keep=99, passage_ngrams=8, seed=n) for n in (0, 1))
+
+    assert dict(rows(first, "doc_id", "log_weight")) == pytest.approx(expected, abs=1e-8)
+    assert rows(first, "doc_id", "kept") != rows(second, "doc_id", "kept")
+
+
 def test_top_k_samples_by_weight_and_repeatably(spark):
     weights = spark.range(40_000).withColumn("log_weight", F.col("id") % 2 * math.log(3))
     chosen = rows(gumbel_top_k(weights, ["id"], 2_000).where("kept"), "id")
