@@ -31,7 +31,7 @@ def spark(tmp_path_factory):
 
 def _given_study(name: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", returncode=4)
+        pytest.exit("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", returncode=4)
     return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 

@@ -50,6 +50,12 @@ def test_build_look_up_and_trace(spark, run, tmp_path, capsys):
     by_term = spark.read.parquet(f"{tmp_path}/traced/term_matches")
     assert rows(by_term, "go", "num_of_proportion") == [("GO:1", 1), ("GO:2", 2)]
 
+    write_lines(tmp_path / "drop/late.tsv", ["r1\tA\t50"])
+    run("update-samples", database, tmp_path / "drop")
+    for version, has_late_sample in [((), True), (("--version", 1), False)]:
+        run("lookup", database, "--term", "GO:1", *version)
+        assert ("|late" in capsys.readouterr().out) == has_late_sample
+
 
 def test_an_analysis_runs_by_name(run, awkward_study, tmp_path):
     run("analyze", "fastq_pair_validation", awkward_study, "--parquet", tmp_path / "out")

@@ -14,7 +14,7 @@ from proteotally.operators import sequences
 from proteotally.plans.annotation_tables import load_cluster_terms, load_mapping
 from proteotally.session import session_settings
 from proteotally.sources.catalog import NamedTables
-from proteotally.sources.filesystem import list_files
+from proteotally.sources.filesystem import list_files, make_task_folder
 from proteotally.sources.hit_files import (
     find_isolate_files,
     find_sample_files,
@@ -236,3 +236,11 @@ def test_a_wide_matrix_has_ordered_rows_and_a_column_per_term(spark, tmp_path):
         ("go:1", [None, 0.1]),
     ]
     assert_same_table(read_wide_matrix(spark, path).dropna().drop("column_no"), cells)
+
+
+def test_a_folder_that_only_spark_can_reach_is_refused_for_tasks(spark, tmp_path):
+    hadoop = spark.sparkContext._jsc.hadoopConfiguration()
+    hadoop.set("fs.viewfs.mounttable.mounted.link./data", tmp_path.as_uri())
+    assert make_task_folder(spark, f"{tmp_path}/local") == f"file:{tmp_path}/local"
+    with pytest.raises(ValueError, match="does not use Spark's Hadoop settings"):
+        make_task_folder(spark, "viewfs://mounted/data/hits")

@@ -93,7 +93,47 @@ def _curve(source: str, *values: float) -> list[tuple]:
     return [(source, n, x, np.mean([kernel.pdf(x) for kernel in kernels])) for n, x in points]
 
 
+def _ranked(level: str, source: str, weights: dict) -> list[tuple]:
+    so_far = np.cumsum([*weights.values()])
+    return [
+        (level, source, *feature, rank, so_far[rank], so_far[rank] / so_far[-1])
+        for rank, feature in enumerate(weights.items())
+    ]
+
+
 EXPECTED = {
+    samples.approx_heavy_clusters: [("A", 0.3), ("B", 0.3), ("U", 0.4)],
+    samples.read_key_encoding: [
+        *(("s", "r1", 0, *hit, True) for hit in [("A", 21.0), ("B", 18.9), ("C", 18.8)]),
+        ("s", "r2", 1, "A", 5.0, True),
+        ("s", "r2", 1, "C", 99.0, False),
+        *[("s", "r3", 2, "U", 5.0, True)] * 2,
+        ("s", "r4", 3, "U", 5.0, True),
+        ("t", "r1", 0, "B", 5.0, True),
+        ("t", "r2", 1, "A", 0.0, True),
+    ],
+    lookups.mapping_key_encoding: [
+        *(("cluster", name, key) for key, name in enumerate("ABCDEU")),
+        *(("member", f"P{key + 1}", key) for key in range(6)),
+    ],
+    isolates.isolate_weighted_hits_store: [
+        (source, "i", f"{prefix}{n}", cluster, 0.0, 50.0, 100.0, 1.0)
+        for source, prefix, clusters in [("assembled", "g", "ABBC"), ("reads", "r", "AABBBBBBBBUU")]
+        for n, cluster in enumerate(clusters)
+    ],
+    isolates.source_grand_totals: [
+        *[("cluster", "assembled", 3, 4.0), ("cluster", "reads", 3, 12.0)],
+        *[("go", "assembled", 3, 7.0), ("go", "reads", 3, 22.0)],
+        *[("family", "assembled", 2, 5.0), ("family", "reads", 2, 12.0)],
+    ],
+    isolates.cumulative_distributions: [
+        *_ranked("cluster", "assembled", {"B": 2.0, "A": 1.0, "C": 1.0}),
+        *_ranked("cluster", "reads", {"B": 8.0, "A": 2.0, "U": 2.0}),
+        *_ranked("go", "assembled", {"GO:2": 3.0, "GO:1": 2.0, "GO:3": 2.0}),
+        *_ranked("go", "reads", {"GO:2": 10.0, "GO:3": 8.0, "GO:1": 4.0}),
+        *_ranked("family", "assembled", {"F": 3.0, None: 2.0}),
+        *_ranked("family", "reads", {None: 8.0, "F": 4.0}),
+    ],
     samples.sample_alignment_report: [
         ("s", 9, 1, 4, 7, 6, 3, 4, 1, 1.0),
         ("t", 2, 0, 2, 1, 1, 1, 1, 0, 0.5),
@@ -287,6 +327,15 @@ def test_query_gives_the_worked_result(spark, study, query):
         (lookups.abundance_by_go_taxon, {"term": "GO:1", "taxon": 10}, [(*S_A, "A")]),
         (lookups.abundance_by_go_taxon, {"term": "GO:2", "taxon": 12}, []),
         (lookups.abundance_by_taxon, {"taxon": 11}, [(*S_A, 2, 1), (*S_B, 1, 1), (*T_B, 1, 1)]),
+        (lookups.parameterized_sql_query, {"taxon": 12}, [("GO:1", 1, 1, 1.5)]),
+        (
+            lookups.family_hit_drilldown,
+            {"family": "F"},
+            [
+                ("s", "r1", "A", None, 4, -2, 21.0, 0.5, "", 2),
+                ("s", "r2", "A", None, 3, 6, 5.0, 1.0, "", 2),
+            ],
+        ),
     ],
 )
 def test_lookup_gives_the_worked_answer(spark, study, lookup, asked, expected):
