@@ -79,16 +79,18 @@ def by_clade(
 def per_member(abundance: DataFrame, members: DataFrame, *labels: str) -> DataFrame:
     """Each cluster's abundance once per row of keyed ``members``, with that row's ``labels``.
 
-    Clusters are matched by ``uniref90_key`` if the members have it, and else by name.
+    Clusters are matched by ``uniref90_key`` if the members have it, and else by name. The query
+    fails if a key stands for different clusters on the two sides.
     """
     named = ("uniprotkb_ac", "uniref90_key", "uniprotkb_ac_key")
     keys = [name for name in named if name in members.columns]
     members = stage(members.select(*labels, *keys, "sseqid"))
     cluster = "uniref90_key" if "uniref90_key" in keys else "sseqid"
     found = stage(narrow(abundance, members).join(members, cluster, "left_semi"))
-    members = members.select(*dict.fromkeys([*labels, *keys, cluster]))
+    members = members.selectExpr(*dict.fromkeys([*labels, *keys, cluster]), "sseqid AS meant")
     repeated = fan_out_join(members, found, cluster, ["uniprotkb_ac_key"])
-    return repeated.select(*labels, *SAMPLE_ABUNDANCE, *keys)
+    checked = "IF(sseqid = meant, sseqid, raise_error('the keys are from different dictionaries'))"
+    return repeated.withColumn("sseqid", F.expr(checked)).select(*labels, *SAMPLE_ABUNDANCE, *keys)
 
 
 def members_by_term(keyed_abundance: DataFrame, keyed_mapping: DataFrame, term: str) -> DataFrame:

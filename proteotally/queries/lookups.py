@@ -9,6 +9,7 @@ from proteotally.operators.taxonomy import common_ancestors
 from proteotally.plans.annotation_tables import MAPPING_TABLE, load_lineages
 from proteotally.plans.sample_database import gather_abundance, publish_keyed_tables
 from proteotally.queries.study import Study, output_folder
+from proteotally.session import in_background
 from proteotally.sources.catalog import NamedTables
 from proteotally.sources.tables import export_tsv
 from proteotally.workspace import stage
@@ -117,8 +118,9 @@ def abundance_by_family_export(
 ) -> DataFrame:
     """Export every sample's abundance for one family, member by member, as tab-separated text."""
     study = Study(spark, data_dir)
-    members = number_members(study.mapping().select("uniprotkb_ac", "sseqid", "uniref50"))
-    found = lookups.members_by_family(study.sample_abundance(), members, family)
+    with in_background(spark, study.sample_abundance) as abundance:
+        members = number_members(study.mapping().select("uniprotkb_ac", "sseqid", "uniref50"))
+    found = lookups.members_by_family(abundance.result(), members, family)
     return export_tsv(found, output_folder(spark, output), output and study.version(family))
 
 
