@@ -172,8 +172,9 @@ def _known_counter(known: DataFrame) -> Callable[[Column], Column]:
 def _summarize(matches: DataFrame) -> DataFrame:
     of_passage, of_document = Window.partitionBy("doc_id", "passage"), Window.partitionBy("doc_id")
     name = F.when(F.col("agrees"), F.col("license")).otherwise(UNKNOWN_VARIANT).alias("license")
+    has_version = F.exists("terms", lambda term: term.rlike("^[0-9]"))
     winners = (
-        matches.groupBy("doc_id", "passage", name, (F.size("terms") > 0).alias("is_explicit"))
+        matches.groupBy("doc_id", "passage", name, has_version.alias("is_explicit"))
         .agg(F.expr("max((agrees, dice, shared)) AS best"), F.min("extent").alias("extent"))
         .withColumn("top", F.max("best").over(of_passage))
         .where("best.agrees = top.agrees AND best.dice = top.dice")
