@@ -43,7 +43,8 @@ class AbundanceLog:
         keys = dict.fromkeys(unit, "string")
         keyed = keys | {"read_key": "bigint"}
         self._hits = BatchLog(spark, f"{folder}/seen_hits", keyed | SHORT_HIT_FIELDS)
-        self._reads = BatchLog(spark, f"{folder}/seen_reads", keyed, bloom_filter="read_key")
+        indexed = keyed | {"seen_in": "bigint"}
+        self._reads = BatchLog(spark, f"{folder}/seen_reads", indexed, bloom_filter="read_key")
         self._touches = BatchLog(spark, f"{folder}/touched_units", keys)
         slotted = {"slot": "string"} | keys
         self._totals = UnitStore(spark, f"{folder}/totals", list(slotted), slotted | ABUNDANCE)
@@ -55,9 +56,8 @@ class AbundanceLog:
         order = [*self._unit, "read_key"]
         arrived = self._hits.write(batch, keyed.sortWithinPartitions(*order))
         reads = arrived.select(*order).distinct().sortWithinPartitions(*order)
-        reads = self._reads.write(batch, reads)
-        self._touches.write(batch, reads.select(*self._unit).distinct())
-        turns = self._turns(batch)
+        reads = self._reads.write(batch, reads.selectExpr("*", f"{batch}L AS seen_in"))
+        turns = self._turns(reads.select(*self._unit).distinct(), batch)
         with temporary_stages():
             affected = arrived.unionByName(self._earlier_hits(reads, list(turns), batch))
             return list(turns), self._add_to_totals(self._difference(affected, batch), turns)
@@ -65,17 +65,18 @@ class AbundanceLog:
     def _earlier_hits(self, reads: DataFrame, units: list[Unit], batch: int) -> DataFrame:
         """The stored hits of some reads. Another read with the same key would do no harm."""
         touched = in_units(self._unit, units)
-        seen = self._reads.read().where(touched).where(f"batch < {batch}")
+        seen = self._reads.read_before(batch, [*self._unit, "read_key"]).where(touched)
         returning = stage(only_listed(seen, reads, "read_key").join(reads, "read_key", "left_semi"))
-        batches = in_units(["batch"], units_of(returning, ["batch"]))
-        hits = self._hits.read().where(touched & batches)
+        batches = [number for (number,) in units_of(returning, ["seen_in"])]
+        hits = self._hits.read_batches(batches).where(touched)
         return only_listed(hits, returning, "read_key").join(returning, "read_key", "left_semi")
 
-    def _turns(self, batch: int) -> dict[Unit, int]:
-        """For each unit of a batch, how many batches have touched it."""
-        touches = self._touches.read().groupBy(*self._unit)
-        counted = touches.agg(F.count("*"), F.max("batch").alias("last")).where(f"last = {batch}")
-        return {tuple(unit): turn for *unit, turn, _ in counted.collect()}
+    def _turns(self, units: DataFrame, batch: int) -> dict[Unit, int]:
+        """Record a batch's units, and say for each how many batches have touched it."""
+        units = self._touches.write(batch, units).drop("batch")
+        earlier = self._touches.read_before(batch, self._unit).join(units, list(self._unit))
+        counted = units.union(earlier).groupBy(*self._unit).count()
+        return {tuple(unit): turn for *unit, turn in counted.collect()}
 
     def _add_to_totals(self, changes: DataFrame, turns: dict[Unit, int]) -> DataFrame:
         before, after = (

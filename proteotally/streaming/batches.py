@@ -1,14 +1,18 @@
 """What the streaming jobs share: file inboxes, triggers, and logs that make batches repeatable."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from proteotally.schemas import STUDY_TABLES, Columns, ddl
-from proteotally.sources.filesystem import claim_folder
+from proteotally.sources.filesystem import HadoopPath, claim_folder, escape_glob, is_complete
 from proteotally.sources.store import UnitStore
+from proteotally.sources.tables import literal_table
+
+# This many batches, or merged spans of them, are merged into one span.
+MERGED_AT_ONCE = 8
 
 
 def read_inbox(
@@ -58,13 +62,53 @@ class BatchLog:
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store one batch's rows and return them as read back."""
         claim_folder(self.spark, self.root)
-        writer = rows.selectExpr(*self.columns).write
-        if self.bloom_filter:
-            writer.option(f"parquet.bloom.filter.enabled#{self.bloom_filter}", True)
-        writer.parquet(f"{self.root}/batch={batch}", "overwrite", compression="zstd")
-        return self.read().where(f"batch = {batch}")
+        self._store(rows, f"{self.root}/batch={batch}")
+        return self.read_batches([batch])
+
+    def read_batches(self, batches: Iterable[int]) -> DataFrame:
+        """The rows of some stored batches, with their ``batch``. No other folder is listed."""
+        folders = [f"{self.root}/batch={batch}" for batch in batches]
+        return self._load(folders, {**self.columns, "batch": "bigint"}, basePath=self.root)
+
+    def read_before(self, end: int, order: Sequence[str]) -> DataFrame:
+        """The rows of all batches before ``end``, which must be committed, from few folders.
+
+        Aligned spans of 8, 64 and more batches are copied once into a folder of their own, in
+        ``order``. So the number of folders, and of copies of a row, is logarithmic in the batches.
+        """
+        folders, span = [], 1
+        while end:
+            while end % (span * MERGED_AT_ONCE):
+                end -= span
+                folders += self._span(end, span, order)
+            span *= MERGED_AT_ONCE
+        return self._load(folders, self.columns)
 
     def read(self) -> DataFrame:
         """All rows so far, with their ``batch``."""
         columns = {**self.columns, "batch": "bigint"}
         return UnitStore(self.spark, self.root, ["batch"], columns).read()
+
+    def _span(self, first: int, span: int, order: Sequence[str]) -> list[str]:
+        if span == 1:
+            folder = f"{self.root}/batch={first}"
+            return [folder] if HadoopPath(self.spark, folder).exists() else []
+        folder, step = f"{self.root}_merged/{first}-{first + span - 1}", span // MERGED_AT_ONCE
+        if not is_complete(self.spark, folder):
+            claim_folder(self.spark, f"{self.root}_merged")
+            starts = range(first, first + span, step)
+            parts = [part for start in starts for part in self._span(start, step, order)]
+            self._store(self._load(parts, self.columns).orderBy(*order), folder)
+        return [folder]
+
+    def _store(self, rows: DataFrame, folder: str) -> None:
+        writer = rows.selectExpr(*self.columns).write
+        if self.bloom_filter:
+            writer.option(f"parquet.bloom.filter.enabled#{self.bloom_filter}", True)
+        writer.parquet(folder, "overwrite", compression="zstd")
+
+    def _load(self, folders: Sequence[str], columns: Columns, **options: str) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], columns)
+        reader = self.spark.read.schema(ddl(columns)).options(**options)
+        return reader.parquet(*map(escape_glob, folders)).selectExpr(*columns)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from proteotally.schemas import STUDY_TABLES, ddl
+from proteotally.streaming import batches
 from proteotally.streaming.abundance import IsolateTermStream, SampleAbundanceStream
 from proteotally.streaming.batches import read_inbox
 from proteotally.streaming.intake import HitFileIntake
@@ -117,7 +118,8 @@ def test_each_request_is_answered_once(spark, mapping, deliver, tmp_path):
     ]
 
 
-def test_a_batch_reopens_only_the_hits_of_its_returning_reads(spark, tmp_path):
+def test_a_batch_reopens_only_the_hits_of_its_returning_reads(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AT_ONCE", 2)
     job = SampleAbundanceStream(spark, str(tmp_path))
 
     def handle(batch: int, *hits: tuple) -> None:
@@ -133,3 +135,15 @@ def test_a_batch_reopens_only_the_hits_of_its_returning_reads(spark, tmp_path):
     handle(4, ("r1", "B", 99.0), ("r4", "B", 9.0))
 
     assert rows(job.abundance.read()) == [("s", "A", 3, 3.0), ("s", "B", 2, 2.0)]
+
+
+def test_a_long_log_is_read_from_a_few_merged_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_AT_ONCE", 3)
+    log, written = batches.BatchLog(spark, f"{tmp_path}/log", {"id": "bigint"}), [0, 2, 7, 10, 12]
+    for batch in [*written, 13]:
+        log.write(batch, spark.range(batch, batch + 1, numPartitions=1))
+
+    history = log.read_before(13, ["id"])
+
+    assert rows(history) == [(batch,) for batch in written]
+    assert {file.split("/")[-2] for file in history.inputFiles()} == {"0-8", "9-11", "batch=12"}
