@@ -64,19 +64,17 @@ KEY_DICTIONARY = f"""
     UNION ALL
     SELECT 'cluster', * FROM cluster_keys"""
 
-_MEMBER_KEY = "(('0x' || md5(uniprotkb_ac)[:16])::UBIGINT >> 1)::BIGINT AS uniprotkb_ac_key"
-_CLUSTER_KEY = "(('0x' || md5(sseqid)[:16])::UBIGINT >> 1)::BIGINT AS uniref90_key"
-
 MEMBER_ABUNDANCE_OF_TERM = f"""
-    WITH {SAMPLE_WEIGHTS}, {MEMBERS},
+    WITH {_KEYS},
     carriers AS (SELECT DISTINCT uniprotkb_ac, sseqid FROM member_terms WHERE go = '{DEFAULT_TERM}')
-    SELECT abundance.*, uniprotkb_ac, {_CLUSTER_KEY}, {_MEMBER_KEY}
-    FROM abundance JOIN carriers USING (sseqid)"""
+    SELECT abundance.*, uniprotkb_ac, uniref90_key, uniprotkb_ac_key
+    FROM abundance JOIN carriers USING (sseqid)
+    JOIN cluster_keys USING (sseqid) JOIN member_keys USING (uniprotkb_ac)"""
 
 MEMBER_ABUNDANCE_OF_FAMILY = f"""
-    WITH {SAMPLE_WEIGHTS}, {MEMBERS}
-    SELECT abundance.*, uniprotkb_ac, {_MEMBER_KEY}
-    FROM abundance JOIN members USING (sseqid)
+    WITH {_KEYS}
+    SELECT abundance.*, uniprotkb_ac, uniprotkb_ac_key
+    FROM abundance JOIN members USING (sseqid) JOIN member_keys USING (uniprotkb_ac)
     WHERE uniref50 = '{DEFAULT_FAMILY}'"""
 
 HITS_OF_FAMILY = f"""

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from proteotally.operators.search import GAPPED
-from proteotally.plans import figure_data, isolate_study
+from proteotally.plans import figure_data, isolate_study, search_database
 from proteotally.plans.exploration_data import build_exploration_data
 from proteotally.plans.isolate_comparison import compare_isolates, normalize_isolate_hits
 from proteotally.queries import figures, figures_sql, isolates_sql
@@ -159,7 +159,7 @@ def test_study_from_sequences_equals_brute_force_and_searches_once(
     assert (tmp_path / "out/hits/reads/whole.tsv").read_text() == READS_HEADER + "\n"
     assert not (tmp_path / "out/hits/reads/checksums.tsv").exists()
     before = data_files(tmp_path / "out")
-    monkeypatch.setattr(isolate_study, "prepare_database", None)
+    monkeypatch.setattr(search_database, "prepare_database", None)
     isolate_study.study_isolates(spark, *paths)
     assert data_files(tmp_path / "out") == before
 
