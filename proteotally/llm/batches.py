@@ -6,18 +6,29 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proteotally.session import parallelism
 
 SLICE_BYTES = 2 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 * SLICE_BYTES
 RESULT_BYTES = 64 << 10
 
 TextKernel = Callable[[pa.Array], pa.Array]
 GroupKernel = Callable[[pa.RecordBatch], pa.RecordBatch | None]
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless a size was chosen for it.
+
+    Kernels work on slices anyway, and each default batch of whole texts is held several times over
+    outside the executor's heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def text_slices(texts: pa.Array) -> Iterator[slice]:
     """Row ranges that hold about ``SLICE_BYTES`` of text each. A text is never divided."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy()

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from proteotally.llm.batches import as_lists, list_offsets, text_function
+from proteotally.llm.batches import as_lists, list_offsets, text_function, use_small_batches
 from proteotally.llm.tokens import byte_strings, cut, text_bytes
 
 # The pieces within which byte-level BPE merges.
@@ -43,6 +43,7 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str):
+        use_small_batches(spark)
         self._tables = spark.sparkContext.broadcast(read_tables(tokenizer_file))
 
     def encode(self, text: Column | str) -> Column:

@@ -31,6 +31,7 @@ from proteotally.llm.batches import (
     ranges,
     runs,
     text_slices,
+    use_small_batches,
 )
 from proteotally.llm.bloom import BloomFilter
 from proteotally.llm.cells import CELL, LEFT, RIGHT, InvertedLists, classes_of, fill_cells
@@ -81,6 +82,7 @@ def near_duplicates(documents: DataFrame, similarity: Similarity = Similarity())
     are left out, other columns are ignored, and an empty table gives no rows. A text of any length
     is shingled whole, in memory proportional to it.
     """
+    use_small_batches(documents.sparkSession)
     texts = documents.selectExpr("bigint(doc_id) AS id", "text").where("id IS NOT NULL")
     sketches = _sketches(texts, similarity)
     sizes = stage(sketches.groupBy("id").agg(F.max("size").alias("n_shingles")))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from proteotally.llm.batches import owners, text_function, text_slices
+from proteotally.llm.batches import owners, text_function, text_slices, use_small_batches
 from proteotally.llm.sampling import known_labels, labelled_sample, uniform_draw
 from proteotally.llm.tokens import GOLDEN_RATIO, WORDS_AND_MARKS, split, text_bytes
 from proteotally.operators.ranking import running_totals
@@ -133,6 +133,7 @@ def _resample(
     seed: int,
 ) -> tuple[DataFrame, Column]:
     """The selection, and the fitted log weight by which it was made."""
+    use_small_batches(documents.sparkSession)
     labels = stage(known_labels(labels, "quality"))
     target = labelled_sample(documents, labels.where("label = 1"), max_examples)
     log_weight = fit_log_weight(documents, target, passage_ngrams)
