@@ -5,8 +5,13 @@ their size before it touches the abundance table. Usually they are few and are b
 abundance is scanned without a shuffle. A term that selects much of the mapping gets a shuffle join.
 Of a table stored in slices, only those that can hold these clusters are opened. A lookup by term
 takes either the mapping or its stored ``annotation.member_terms``.
+
+Where no abundance is stored, a lookup takes a function in its place, and has it work out just the
+answering clusters from the hits.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +22,9 @@ from proteotally.operators.taxonomy import ancestors, taxa_under
 from proteotally.schemas import SAMPLE_ABUNDANCE
 from proteotally.workspace import stage
 
+# A table with a ``sseqid``, or a function that gives at least its rows of some clusters.
+ByCluster = DataFrame | Callable[[DataFrame], DataFrame]
+
 ANSWER_SUMMARY = {
     "request_id": "bigint",
     "n_samples": "bigint",
@@ -34,27 +42,31 @@ def _with_term(mapping: DataFrame, term: str) -> DataFrame:
     return member_terms(mapping).where(F.col("go") == term)
 
 
-def _rows_of(abundance: DataFrame, clusters: DataFrame, how: str = "inner") -> DataFrame:
-    return narrow(abundance, clusters).join(clusters.drop("uniref90_key"), "sseqid", how)
+def _narrowed(table: ByCluster, clusters: DataFrame) -> DataFrame:
+    return narrow(table, clusters) if isinstance(table, DataFrame) else table(clusters)
+
+
+def _rows_of(abundance: ByCluster, clusters: DataFrame, how: str = "inner") -> DataFrame:
+    return _narrowed(abundance, clusters).join(clusters.drop("uniref90_key"), "sseqid", how)
 
 
-def _abundance_of(abundance: DataFrame, members: DataFrame) -> DataFrame:
+def _abundance_of(abundance: ByCluster, members: DataFrame) -> DataFrame:
     found = _rows_of(abundance, stage(clusters_of(members)))
     return found.selectExpr(*SAMPLE_ABUNDANCE, "sseqid AS uniref90")
 
 
-def by_term(abundance: DataFrame, mapping: DataFrame, term: str) -> DataFrame:
+def by_term(abundance: ByCluster, mapping: DataFrame, term: str) -> DataFrame:
     """The abundance of clusters in which any member has the GO term."""
     return _abundance_of(abundance, _with_term(mapping, term))
 
 
-def by_family(abundance: DataFrame, mapping: DataFrame, family: str) -> DataFrame:
+def by_family(abundance: ByCluster, mapping: DataFrame, family: str) -> DataFrame:
     """The abundance of clusters in which any member belongs to the family."""
     return _abundance_of(abundance, mapping.where(F.col("uniref50") == family))
 
 
 def by_term_in_clade(
-    abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, term: str, taxon: int
+    abundance: ByCluster, mapping: DataFrame, lineages: DataFrame, term: str, taxon: int
 ) -> DataFrame:
     """The abundance of clusters in which one member both has the term and is under ``taxon``."""
     members = _with_term(mapping, term).join(taxa_under(lineages, taxon), "ncbi_taxon", "left_semi")
@@ -62,7 +74,7 @@ def by_term_in_clade(
 
 
 def by_clade(
-    abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, taxon: int
+    abundance: ByCluster, mapping: DataFrame, lineages: DataFrame, taxon: int
 ) -> DataFrame:
     """The abundance of clusters with a member under ``taxon``, and how many of the members are."""
     inside = taxa_under(lineages, taxon).withColumn("inside", F.lit(True))
@@ -76,7 +88,7 @@ def by_clade(
     return found.select(*SAMPLE_ABUNDANCE, "n_members", "n_members_in_taxon")
 
 
-def per_member(abundance: DataFrame, members: DataFrame, *labels: str) -> DataFrame:
+def per_member(abundance: ByCluster, members: DataFrame, *labels: str) -> DataFrame:
     """Each cluster's abundance once per row of keyed ``members``, with that row's ``labels``.
 
     Clusters are matched by ``uniref90_key`` if the members have it, and else by name. The query
@@ -86,7 +98,7 @@ def per_member(abundance: DataFrame, members: DataFrame, *labels: str) -> DataFr
     keys = [name for name in named if name in members.columns]
     members = stage(members.select(*labels, *keys, "sseqid"))
     cluster = "uniref90_key" if "uniref90_key" in keys else "sseqid"
-    found = stage(narrow(abundance, members).join(members, cluster, "left_semi"))
+    found = stage(_narrowed(abundance, members).join(members, cluster, "left_semi"))
     members = members.selectExpr(*dict.fromkeys([*labels, *keys, cluster]), "sseqid AS meant")
     repeated = fan_out_join(members, found, cluster, ["uniprotkb_ac_key"])
     checked = "IF(sseqid = meant, sseqid, raise_error('the keys are from different dictionaries'))"
@@ -98,18 +110,18 @@ def members_by_term(keyed_abundance: DataFrame, keyed_mapping: DataFrame, term:
     return per_member(keyed_abundance, _with_term(keyed_mapping, term))
 
 
-def members_by_family(abundance: DataFrame, keyed_mapping: DataFrame, family: str) -> DataFrame:
+def members_by_family(abundance: ByCluster, keyed_mapping: DataFrame, family: str) -> DataFrame:
     """Each cluster's abundance once per member in the family, with the member's key."""
     members = keyed_mapping.where(F.col("uniref50") == family)
     return per_member(abundance, members).drop("uniref90_key")
 
 
-def hits_of_family(weighted_hits: DataFrame, mapping: DataFrame, family: str) -> DataFrame:
+def hits_of_family(weighted_hits: ByCluster, mapping: DataFrame, family: str) -> DataFrame:
     """The weighted hits on a family's clusters, with each cluster's genes and number of taxa."""
     clusters = stage(clusters_of(mapping.where(F.col("uniref50") == family)))
     hit = ["sample_id", "qseqid", "sseqid", "pident", "sstart", "send", "bitscore", "proportion"]
     described = stage(genes_and_taxa(mapping.join(clusters, "sseqid", "left_semi")))
-    return weighted_hits.join(described, "sseqid").select(*hit, "gene_ids", "n_taxa")
+    return _rows_of(weighted_hits, described).select(*hit, "gene_ids", "n_taxa")
 
 
 def missed_without_trimming(abundance: DataFrame, untrimmed_mapping: DataFrame) -> DataFrame:
@@ -160,7 +172,7 @@ def answering_clusters(mapping: DataFrame, lineages: DataFrame, requests: DataFr
 
 
 def answer_requests(
-    abundance: DataFrame, mapping: DataFrame, lineages: DataFrame, requests: DataFrame
+    abundance: ByCluster, mapping: DataFrame, lineages: DataFrame, requests: DataFrame
 ) -> DataFrame:
     """The union of many single lookups, labelled by request, in one pass over each table."""
     clusters = stage(answering_clusters(mapping, lineages, requests))

@@ -24,6 +24,11 @@ Attach = Callable[..., DataFrame]
 GroupLogic = Callable[[DataFrame, Attach], DataFrame]
 
 
+def probed_fraction() -> float:
+    """The share of all rows that is enough to show every oversized group."""
+    return min(1.0, PROBE_HITS / HOT_GROUP_ROWS)
+
+
 def _oversized(groups: DataFrame, size: str, least: float) -> DataFrame | None:
     """All groups of at least a size, frozen, or None if there are none."""
     oversized = groups.where(F.col(size) >= least)
@@ -48,7 +53,7 @@ class Groups:
         self._group = F.struct(*keys)
         self._label, fraction = F.xxhash64(*keys), 1.0
         if sizes is None:
-            self._label, fraction = self._group, min(1.0, PROBE_HITS / HOT_GROUP_ROWS)
+            self._label, fraction = self._group, probed_fraction()
             probed = rows.select(*keys).sample(fraction=fraction, seed=0).groupBy(*keys).count()
             sizes = probed.withColumn("_group", self._group)
         self.hot = _oversized(sizes.select("_group", "count"), "count", fraction * HOT_GROUP_ROWS)

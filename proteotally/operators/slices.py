@@ -10,6 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proteotally.operators.bloom import BloomFilter
+
 SLICE = "slice"
 HASH_POSITIONS = 1 << 20
 
@@ -60,9 +62,10 @@ def narrow(rows: DataFrame, wanted: DataFrame) -> DataFrame:
 def only_listed(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
     """Filter sorted files by the ``wanted`` values of a column, so that the scan can skip pages.
 
-    This only speeds up a join with the values: if they are many, all rows are returned.
+    This only speeds up a join with the values. If they are many, every page is read, but a Bloom
+    filter still keeps nearly all other rows out of that join's shuffle.
     """
     listed = wanted.select(column).dropna().distinct().limit(MAX_LISTED_VALUES + 1).collect()
     if len(listed) > MAX_LISTED_VALUES:
-        return rows
+        return BloomFilter(wanted, column).passed(rows)
     return rows.where(F.col(column).isin([value for (value,) in listed]))

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from proteotally.functions.scores import DEFAULT_TOP_X, is_mapped, is_near_best, is_usable
-from proteotally.operators.skew import Attach, GroupLogic, Groups
+from proteotally.operators.bloom import BloomFilter
+from proteotally.operators.skew import Attach, GroupLogic, Groups, probed_fraction
 from proteotally.schemas import ASSEMBLED, ISOLATE, ISOLATE_HITS, READS, SAMPLE
 from proteotally.workspace import stage
 
@@ -86,6 +87,33 @@ def weigh_hits(
     return with_weights(per_read(hits, unit, keep, reads))
 
 
+def weigh_hits_on(
+    hits: DataFrame, clusters: DataFrame, unit: Sequence[str], top_x: float = DEFAULT_TOP_X
+) -> DataFrame:
+    """All rows of :func:`weigh_hits` on the ``sseqid`` of some clusters, and on a few others.
+
+    A hit's weight depends on all hits of its read, so the clusters cannot be picked out first. But
+    the scan that probes for oversized reads can also note the reads that hit one of the clusters,
+    and only those are then shuffled and weighed. Both filters have a fixed greatest size. Beyond
+    some 100 million such reads they let more and more others through, with the same result.
+    """
+    read, fraction = [*unit, "qseqid"], probed_fraction()
+    wanted = BloomFilter(clusters, "sseqid")
+    usable = hits.where(is_usable(hits.columns)).withColumn("_group", F.xxhash64(*read))
+    noted = stage(
+        wanted.marked(usable.select("_group", "sseqid"), "is_wanted")
+        .withColumn("is_probed", F.rand(0) < fraction)
+        .where("is_wanted OR is_probed")
+        .groupBy("_group")
+        .agg(
+            F.bool_or("is_wanted").alias("is_wanted"),
+            (F.count_if("is_probed") / fraction).alias("count"),
+        )
+    )
+    relevant = BloomFilter(noted.where("is_wanted"), "_group").passed(usable).drop("_group")
+    return wanted.passed(weigh_hits(relevant, unit, top_x, reads=Groups(relevant, read, noted)))
+
+
 def with_weights(kept: DataFrame) -> DataFrame:
     """Add ``perc`` and ``proportion`` to kept hits with their read's ``top_score, n_hits``."""
     return kept.selectExpr("*", "100 * bitscore / top_score AS perc", "1 / n_hits AS proportion")

@@ -1,5 +1,7 @@
 """Lookups in the samples' abundance, and the annotation tables behind them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.operators import lookups
@@ -68,7 +70,7 @@ def abundance_by_go(
 ) -> DataFrame:
     """Every sample's abundance of the clusters that have a function."""
     study = Study(spark, data_dir)
-    found = lookups.by_term(study.sample_abundance(), study.mapping(), term)
+    found = lookups.by_term(study.abundance_of, study.mapping(), term)
     return study.save(found, output, term)
 
 
@@ -82,7 +84,7 @@ def abundance_by_go_taxon(
     """Every sample's abundance of the clusters that have a function within a clade."""
     study = Study(spark, data_dir)
     found = lookups.by_term_in_clade(
-        study.sample_abundance(), study.mapping(), study.lineages(), term, taxon
+        study.abundance_of, study.mapping(), study.lineages(), term, taxon
     )
     return study.save(found, output, term, taxon)
 
@@ -90,7 +92,7 @@ def abundance_by_go_taxon(
 def abundance_by_taxon(spark: SparkSession, data_dir: str, taxon: int = DEFAULT_TAXON) -> DataFrame:
     """Every sample's abundance of the clusters known from a clade, and how specific each is."""
     study = Study(spark, data_dir)
-    return lookups.by_clade(study.sample_abundance(), study.mapping(), study.lineages(), taxon)
+    return lookups.by_clade(study.abundance_of, study.mapping(), study.lineages(), taxon)
 
 
 def mapping_key_encoding(
@@ -118,9 +120,10 @@ def abundance_by_family_export(
 ) -> DataFrame:
     """Export every sample's abundance for one family, member by member, as tab-separated text."""
     study = Study(spark, data_dir)
-    with in_background(spark, study.sample_abundance) as abundance:
-        members = number_members(study.mapping().select("uniprotkb_ac", "sseqid", "uniref50"))
-    found = lookups.members_by_family(abundance.result(), members, family)
+    mapping = study.mapping().select("uniprotkb_ac", "sseqid", "uniref50")
+    with in_background(spark, partial(number_members, mapping)) as members:
+        abundance = study.abundance_of(mapping.where(mapping.uniref50 == family))
+    found = lookups.members_by_family(abundance, members.result(), family)
     return export_tsv(found, output_folder(spark, output), output and study.version(family))
 
 
@@ -129,7 +132,7 @@ def family_hit_drilldown(
 ) -> DataFrame:
     """The single alignments behind one family's abundance, linked to genes and taxa."""
     study = Study(spark, data_dir)
-    return lookups.hits_of_family(study.weighted_sample_hits(), study.mapping(), family)
+    return lookups.hits_of_family(study.sample_hits_on, study.mapping(), family)
 
 
 def untrimmed_term_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,14 @@ class Study:
     def sample_abundance(self) -> DataFrame:
         return weighting.sample_abundance(self.table("sample_hits"), self.top_x)
 
+    def sample_hits_on(self, clusters: DataFrame) -> DataFrame:
+        """The weighted hits on at least these clusters. Most other reads are never shuffled."""
+        return weighting.weigh_hits_on(self.table("sample_hits"), clusters, SAMPLE, self.top_x)
+
+    def abundance_of(self, clusters: DataFrame) -> DataFrame:
+        """The samples' abundance of at least these clusters."""
+        return weighting.sum_sample_weights(self.sample_hits_on(clusters))
+
     def isolate_hits(self) -> DataFrame:
         return weighting.combine_sources(self.table("assembled_hits"), self.table("read_hits"))
 
