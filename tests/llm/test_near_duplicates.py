@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from proteotally.llm import bloom, cells, queries
+from proteotally.llm import cells, queries
 from proteotally.llm import near_duplicates as minhash
 from proteotally.llm.near_duplicates import (
     Similarity,
@@ -18,6 +18,7 @@ from proteotally.llm.near_duplicates import (
     shingle_sets,
 )
 from proteotally.workspace import stage
+from proteotally.operators import bloom
 from tests.llm import brute_force
 from tests.llm.support import DOCUMENTS, prose, stored, table
 from tests.support import rows
