@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by a join on spherical-cap filters.
 
 Equal vectors are reduced to one with a multiplicity. Each is list-decoded into the filters that it
-passes, vectors that share a filter meet in bounded cells, and their cosines are verified there.
-Where a filter is crowded, the vectors within half the linking angle of the crowd's centre are all
-linked by the triangle inequality, so they are counted rather than compared. A vector that has no
-copy and shares no filter is read from its table, but never shuffled or stored.
+passes, and sign sketches weed out those that share a filter by chance. The rest meet in bounded
+cells, where their cosines are verified. Where a filter is crowded, the vectors within half the
+linking angle of the crowd's centre are all linked by the triangle inequality, so they are counted
+rather than compared. A vector without a copy or a likely partner is never shuffled or stored.
 """
 
 import math
@@ -14,6 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from proteotally.llm.batches import as_lists, from_lists, map_groups, offsets_of, owners
 from proteotally.llm.cap_filters import FILTERS_PER_CODE, CapFilters, design_filters
 from proteotally.llm.cells import CELL, LEFT, RIGHT, InvertedLists, classes_of, fill_cells
+from proteotally.llm.sign_sketches import SignSketches, design_sketches
 from proteotally.llm.vectors import as_matrix, cosines, directed_rows, directions, one_per_id
 from proteotally.operators.bloom import BloomFilter
 from proteotally.operators.components import lowest_connected
@@ -29,6 +31,10 @@ from proteotally.workspace import release, stage
 
 DECODED_ROWS = 4096
 KEYS_PER_SHARD = 1_000_000
+# The most postings of one key that a part of the vectors sends to the key's shard.
+SENT_PER_KEY = 16
+# How much of the allowed misses the sketches may cause. The filters get the rest.
+SKETCH_SHARE = 0.25
 # Matrix products this near to a threshold are not trusted to be on the right side of it.
 ROUNDING_SLACK = 1e-9
 
@@ -47,15 +53,18 @@ def near_duplicate_vectors(
     if not 0.8 <= cosine < 1 - ROUNDING_SLACK:
         raise ValueError("cosine must be at least 0.8 and below 1")
     vectors, originals, n_vectors = _distinct_vectors(embeddings)
-    filters = design_filters(n_vectors, cosine, miss_rate, seed)
+    signs = design_sketches(cosine, SKETCH_SHARE * miss_rate, seed)
+    filters = design_filters(n_vectors, cosine, miss_rate - signs.miss_rate, seed)
     n_keys = n_vectors * filters.codes * FILTERS_PER_CODE
     n_shards = max(4 * parallelism(embeddings.sparkSession), n_keys // KEYS_PER_SHARD)
     packed = vectors.select("id", "vector").mapInArrow(
-        partial(_decode, filters=filters, n_shards=n_shards),
-        "shard bigint, part bigint, size int, keys array<int>, ids array<bigint>",
+        partial(_decode, filters=filters, signs=signs, n_shards=n_shards),
+        "shard bigint, part bigint, size int, keys array<int>, ids array<bigint>,"
+        " sketches array<bigint>",
     )
-    postings = map_groups(packed, ["shard", "part"], _shared, "id bigint, key bigint, size int")
-    lists = InvertedLists(postings.withColumn("need", F.lit(1)))
+    shared = partial(_shared, signs=signs)
+    postings = map_groups(packed, ["shard", "part"], shared, "id bigint, key bigint, size int")
+    lists = InvertedLists(postings.distinct().withColumn("need", F.lit(1)))
 
     # Rows of `id, n_links, root`: some of a vector's links, and a vector that it is connected with.
     findings = vectors.selectExpr("id", "copies - 1 AS n_links", "id AS root")
@@ -104,22 +113,22 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame, int]
 
 
 def _decode(
-    batches: Iterator[pa.RecordBatch], filters: CapFilters, n_shards: int
+    batches: Iterator[pa.RecordBatch], filters: CapFilters, signs: SignSketches, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
-    """The vectors' filter keys, packed by shard.
+    """The vectors' filter keys, packed by shard, each with its vector's id and sketch.
 
-    A key that repeats within a part is known to be shared. Its postings stay together under the
+    A key that is frequent within a part is known to be shared. Its postings stay together under the
     part's number, and its shard gets one without an id. So no key can overload a shard.
     """
     for number, part in enumerate(_parts(batches), 1 + (TaskContext.get().partitionId() << 32)):
         units = directions(as_matrix(part["vector"]))
         rows, keys = map(np.concatenate, zip(*filters.passed_by(units)))
-        is_repeated = _is_repeated(keys)
-        marks = np.unique(keys[is_repeated])
+        sketches, is_frequent = signs.of(units), _occurs_over(SENT_PER_KEY, keys)
+        marks = np.unique(keys[is_frequent])
         no_rows = np.full(len(marks), -1)
         routes = {
-            0: (np.append(rows[~is_repeated], no_rows), np.append(keys[~is_repeated], marks)),
-            number: (rows[is_repeated], keys[is_repeated]),
+            0: (np.append(rows[~is_frequent], no_rows), np.append(keys[~is_frequent], marks)),
+            number: (rows[is_frequent], keys[is_frequent]),
         }
         for route, (rows, keys) in routes.items():
             within, shards = np.divmod(keys, n_shards)
@@ -133,6 +142,7 @@ def _decode(
                     "size": np.full(len(shards), units.shape[1], np.int32),
                     "keys": as_lists(within[order].astype(np.int32), offsets_of(sizes)),
                     "ids": as_lists(ids, offsets_of(sizes)),
+                    "sketches": as_lists(sketches[rows[order]], offsets_of(sizes)),
                 }
             )
 
@@ -144,23 +154,41 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from (alike.slice(it, DECODED_ROWS) for it in range(0, len(alike), DECODED_ROWS))
 
 
-def _is_repeated(keys: np.ndarray) -> np.ndarray:
+def _occurs_over(times: int, keys: np.ndarray) -> np.ndarray:
     ordered = np.sort(keys)
-    repeated = pa.array(ordered[1:][ordered[1:] == ordered[:-1]])
+    repeated = pa.array(ordered[times:][ordered[times:] == ordered[:-times]])
     return pc.is_in(keys, repeated).to_numpy(zero_copy_only=False)
 
 
-def _shared(shard: pa.RecordBatch) -> pa.RecordBatch:
-    """``id, key, size`` of a shard's postings whose key occurs more than once."""
+def _shared(shard: pa.RecordBatch, signs: SignSketches) -> pa.RecordBatch:
+    """``id, key, size`` of a shard's postings whose list may hold a link for them.
+
+    Only the lists that are here whole can be screened by their sketches.
+    """
     keys, offsets = from_lists(shard["keys"])
-    shared = np.flatnonzero(_is_repeated(keys))
-    return pa.record_batch(
+    shared = np.flatnonzero(_occurs_over(1, keys))
+    shared = shared[keys[shared].argsort()]
+    postings = pa.record_batch(
         {
             "id": shard["ids"].flatten().take(shared),
             "key": keys[shared] + np.int64(shard["shard"][0].as_py() << 32),
             "size": shard["size"].take(owners(offsets)[shared]),
         }
-    ).drop_null()
+    )
+    if shard["part"][0].as_py():
+        return postings
+    keys, sketches = keys[shared], from_lists(shard["sketches"])[0][shared]
+    is_partial = np.isin(keys, keys[postings["id"].is_null().to_numpy(zero_copy_only=False)])
+    whole = np.flatnonzero(~is_partial)
+    screened = postings.take(whole[signs.may_link(keys[whole], sketches[whole])])
+    return pa.concat_batches([postings.filter(is_partial).drop_null(), _keyed_by_members(screened)])
+
+
+def _keyed_by_members(postings: pa.RecordBatch) -> pa.RecordBatch:
+    """Name each list by a hash of its ids, so that the many lists of one pair become one."""
+    _, starts, lengths = np.unique(postings["key"], return_index=True, return_counts=True)
+    names = np.add.reduceat(hash_array(postings["id"].to_numpy()), starts).view(np.int64)
+    return postings.set_column(1, "key", pa.array(np.repeat(names, lengths)))
 
 
 def _cliques(crowds: DataFrame, cosine: float) -> DataFrame:
