@@ -5,6 +5,7 @@ trees score each by its format and context, and calibrated thresholds decide whi
 Applying the model is a map over the texts, with no shuffle.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import batched
@@ -17,14 +18,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from proteotally.llm.batches import text_function
+from proteotally.llm.batches import list_offsets, offsets_of, owners, text_function
 from proteotally.llm.models import BoostedTrees, fit_boosted_trees, fit_logistic_curve, sigmoid
 from proteotally.llm.span_candidates import (
+    BASE_FINDER,
     BASE_KINDS,
+    CANDIDATE_FINDERS,
     JUDGED_KINDS,
     TRIGGER,
+    Finder,
     Span,
-    base_spans,
     candidate_spans,
     span_features,
 )
@@ -137,20 +140,41 @@ def _threshold(chance: np.ndarray, n_true: np.ndarray, n: np.ndarray, precision:
     return float(chance[np.flatnonzero(is_precise)].min(initial=1.0))
 
 
+class Lines:
+    """The lines of some texts, each with the number of its text and its place there."""
+
+    def __init__(self, texts: pa.Array):
+        split = pc.split_pattern(texts, "\n")
+        firsts = list_offsets(split)
+        self._lines, self._rows = split.flatten(), owners(firsts)
+        starts = offsets_of(pc.utf8_length(self._lines).to_numpy() + 1)
+        self._starts = starts[:-1] - starts[firsts[self._rows]]
+
+    def search(self, finder: Finder) -> Iterator[tuple[int, Span]]:
+        """Each span that the finder has in the texts, after the number of its text."""
+        signed = np.flatnonzero(pc.match_substring_regex(self._lines, finder.sign))
+        places = zip(self._rows[signed].tolist(), self._starts[signed].tolist())
+        for (row, offset), line in zip(places, self._lines.take(signed).to_pylist()):
+            for kind, start, end in finder.spans(line):
+                yield row, Span(kind, offset + start, offset + end)
+
+
 def _searched(texts: pa.Array, model: SpanModel) -> Iterator[tuple[int, str, list[tuple]]]:
     """The row number, text and spans of each text that has any."""
     rows = np.flatnonzero(pc.match_substring_regex(texts, TRIGGER))
-    suspects = dict(zip(rows.tolist(), texts.take(rows).to_pylist()))
-    accepted = {row: [] for row in suspects}
-    proposed = ((row, span) for row, text in suspects.items() for span in candidate_spans(text))
+    texts = texts.take(rows)
+    lines, suspects = Lines(texts), texts.to_pylist()
+    base, accepted = defaultdict(list), defaultdict(list)
+    for row, span in lines.search(BASE_FINDER):
+        base[row].append(span)
+    proposed = (found for finder in CANDIDATE_FINDERS for found in lines.search(finder))
     for part in batched(proposed, SCORED_AT_ONCE):
         chances = model.probabilities([span_features(suspects[row], span) for row, span in part])
         for (row, span), chance in zip(part, chances.tolist()):
             if chance >= model.thresholds[span.kind]:
                 accepted[row].append((chance, span))
-    for row, text in suspects.items():
-        if spans := _resolve(len(text), base_spans(text), accepted[row]):
-            yield row, text, spans
+    for row in base.keys() | accepted.keys():
+        yield int(rows[row]), suspects[row], _resolve(len(suspects[row]), base[row], accepted[row])
 
 
 def _resolve(length: int, base: Iterable[Span], accepted: list[tuple[float, Span]]) -> list[tuple]:

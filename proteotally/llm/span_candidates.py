@@ -2,7 +2,8 @@
 
 import re
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 from proteotally.llm.models import FEATURE_LEVELS
@@ -19,22 +20,40 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++")
 DOTTED_QUAD = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 DIGIT_RUN = re.compile(r"[0-9](?:[ -]?[0-9])++")
 INTERNATIONAL = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+BASE_SIGN = r"@[A-Za-z0-9-]+\.|[0-9](?:\.[0-9]+){3}|(?:[0-9][ ().-]*){9}"
 
 NUMBER = re.compile(r"(?<![\w+])\+?(?:\([0-9]{1,5}\)-?[0-9]*+|[0-9]++)(?:[./-][0-9]++)*+")
+NUMBER_SIGN = r"(?:[0-9][ ()+./-]*){7}"
 NUMBERS_PER_SPAN = 6
 DIGITS_OF_KIND = {"telephone": range(7, 16), "ssn": range(9, 10), "account": range(12, 20)}
 
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot )"
 _AT = rf"(?: ?[\[({{]at[\])}}] ?| ?@ ?| at (?=[\w-]++{_DOT}))"
+# Each generator's kind, its pattern, and its sign: a simpler pattern that all its matches hold.
 GENERATORS = [
-    ("mailbox", rf"(?i)(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}[\w-]++(?:(?:\.|{_DOT})[\w-]++)++)"),
-    ("host", r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?![\w:])"),
-    ("host", r"(?<![0-9])([0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\.)[0-9]{1,3}){3})(?![0-9])"),
-    ("account", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"),
-    ("secret", r"""[=:] ?["']?([^\s"',;=:]{6,}+)"""),
-    ("secret", r"(?a)(?<![\w-])(?=[A-Z]{2}|[A-Za-z_-]*+[0-9])([\w-]{16,}+)"),
+    (
+        "mailbox",
+        rf"(?i)(?<![\w.%+-])([\w.%+-]{{1,64}}+{_AT}[\w-]++(?:(?:\.|{_DOT})[\w-]++)++)",
+        rf"(?i)@|[\[({{]at[\])}}]| at [^ ]+{_DOT}",
+    ),
+    (
+        "host",
+        r"(?i)(?<![\w:])((?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{1,4})(?![\w:])",
+        r"(?i):[0-9a-f]{0,4}:[0-9a-f]",
+    ),
+    (
+        "host",
+        r"(?<![0-9])([0-9]{1,3}(?:(?:\[\.\]|\(\.\)|\.)[0-9]{1,3}){3})(?![0-9])",
+        r"[0-9](?:[\[(]?\.[\])]?[0-9]+){3}",
+    ),
+    (
+        "account",
+        r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b",
+        r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}",
+    ),
+    ("secret", r"""[=:] ?["']?([^\s"',;=:]{6,}+)""", r"""[=:] ?["']?[^ "',;=:]{6}"""),
+    ("secret", r"(?a)(?<![\w-])(?=[A-Z]{2}|[A-Za-z_-]*+[0-9])([\w-]{16,}+)", r"[\w-]{16}"),
 ]
-PATTERNS = [(kind, re.compile(pattern)) for kind, pattern in GENERATORS]
 
 # Format features: a date, a social security number, hexadecimal digits, the prefixes of widely
 # used access keys, a bracketed "at" or dot, a common top-level domain, and a hardware address.
@@ -77,6 +96,16 @@ class Span(NamedTuple):
     end: int
 
 
+class Finder(NamedTuple):
+    """A search for spans, which never cross a line end.
+
+    Every line with such a span matches ``sign``, a pattern that Arrow tests many times faster.
+    """
+
+    sign: str
+    spans: Callable[[str], Iterator[Span]]
+
+
 def base_spans(text: str) -> Iterator[Span]:
     """The leftmost non-overlapping matches of each strict format that pass its check."""
     # Searching from the "@" finds what the whole pattern would, in linear time.
@@ -101,8 +130,14 @@ def base_spans(text: str) -> Iterator[Span]:
 
 def candidate_spans(text: str) -> Iterator[Span]:
     """Loose matches, which overlap each other and are mostly harmless."""
-    for kind, pattern in PATTERNS:
-        yield from (Span(kind, *found.span(1)) for found in pattern.finditer(text))
+    return (span for finder in CANDIDATE_FINDERS for span in finder.spans(text))
+
+
+def _pattern_spans(kind: str, pattern: re.Pattern, text: str) -> Iterator[Span]:
+    return (Span(kind, *found.span(1)) for found in pattern.finditer(text))
+
+
+def _number_spans(text: str) -> Iterator[Span]:
     recent, last_end = [], 0
     for number in NUMBER.finditer(text):
         if number.start() != last_end + 1 or text[last_end] != " ":
@@ -116,6 +151,13 @@ def candidate_spans(text: str) -> Iterator[Span]:
                     yield Span(kind, start, last_end)
 
 
+BASE_FINDER = Finder(BASE_SIGN, base_spans)
+CANDIDATE_FINDERS = [
+    *(Finder(sign, partial(_pattern_spans, kind, re.compile(it))) for kind, it, sign in GENERATORS),
+    Finder(NUMBER_SIGN, _number_spans),
+]
+
+
 def span_features(text: str, span: Span) -> bytes:
     """A candidate's format and context, as one byte per feature."""
     value = text[span.start : span.end]
