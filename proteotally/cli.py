@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.functions.scores import DEFAULT_TOP_X
 from proteotally.operators.search import GAPLESS, GAPPED, SENSITIVE
+from proteotally.plans.database_history import version_changes, version_history
 from proteotally.plans.database_lookups import look_up, run_lookups
 from proteotally.plans.exploration_data import build_exploration_data
 from proteotally.plans.figure_data import build_figure_data
@@ -17,6 +18,7 @@ from proteotally.plans.isolate_tracing import trace_isolates
 from proteotally.plans.sample_database import (
     SampleDatabase,
     build_sample_database,
+    restore_version,
     update_sample_database,
 )
 from proteotally.plans.sample_study import study_samples
@@ -102,6 +104,8 @@ def _parser() -> argparse.ArgumentParser:
     for job in (build, from_reads):
         job.add_argument("--exclude", dest="excluded", nargs="+", default=[], metavar="SAMPLE")
     update = command("update-samples", update_sample_database, "folder", "deliveries")
+    restore = command("restore-version", restore_version, "folder")
+    restore.add_argument("version", type=int)
     compare = command("compare-isolates", compare_isolates, *sources, "mapping_file", "output")
     study = command(
         "study-isolates", study_isolates, *sources, "protein_database", "mapping_file", "output"
@@ -112,7 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument(
             "--top-x", type=float, default=DEFAULT_TOP_X, help="least percent of the best score"
         )
-    for job in (build, from_reads, update, compare, study):
+    for job in (build, from_reads, update, restore, compare, study):
         job.add_argument("--name", help="the catalog database to publish the tables in")
     for job in (build, compare):
         job.add_argument(
@@ -141,13 +145,17 @@ def _parser() -> argparse.ArgumentParser:
     many.add_argument("--families", nargs="+", default=[], help="list these member by member")
     sql = command("sql", run_sql, "folder", "statement")
     sql.add_argument("values", nargs="*")
-    for question in (lookup, sql):
+    history = command("history", version_history, "folder")
+    changes = command("changes", version_changes, "folder")
+    changes.add_argument("--since", type=int, required=True, help="the version to compare with")
+    for question in (lookup, sql, changes):
         question.add_argument("--version", type=int, help="an earlier version of a sample database")
     analysis = command("analyze", analyze)
     analysis.add_argument("analysis", choices=ANALYSES, metavar="NAME", help=", ".join(ANALYSES))
     analysis.add_argument("data_dir")
     analysis.add_argument("parameters", nargs="*", metavar="NAME=VALUE")
-    for question in (figure_data, exploration, trace, lookup, many, sql, analysis):
+    of_database = (lookup, many, sql, history, changes)
+    for question in (figure_data, exploration, trace, *of_database, analysis):
         question.add_argument("--parquet", metavar="FOLDER", help="write the result as Parquet")
         question.add_argument("--tsv", metavar="FOLDER", help="write the result as TSV")
     return parser

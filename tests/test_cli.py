@@ -56,6 +56,12 @@ def test_build_look_up_and_trace(spark, run, tmp_path, capsys):
         run("lookup", database, "--term", "GO:1", *version)
         assert ("|late" in capsys.readouterr().out) == has_late_sample
 
+    run("restore-version", database, 1)
+    run("changes", database, "--since", 2, "--parquet", tmp_path / "changes")
+    run("history", database, "--parquet", tmp_path / "history")
+    assert pq.read_table(tmp_path / "changes")["change"].to_pylist() == ["removed"]
+    assert sorted(pq.read_table(tmp_path / "history")["n_samples"].to_pylist()) == [1, 1, 2]
+
 
 def test_an_analysis_runs_by_name(run, awkward_study, tmp_path):
     run("analyze", "fastq_pair_validation", awkward_study, "--parquet", tmp_path / "out")
