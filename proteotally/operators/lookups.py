@@ -105,7 +105,7 @@ def per_member(abundance: ByCluster, members: DataFrame, *labels: str) -> DataFr
     return repeated.withColumn("sseqid", F.expr(checked)).select(*labels, *SAMPLE_ABUNDANCE, *keys)
 
 
-def members_by_term(keyed_abundance: DataFrame, keyed_mapping: DataFrame, term: str) -> DataFrame:
+def members_by_term(keyed_abundance: ByCluster, keyed_mapping: DataFrame, term: str) -> DataFrame:
     """On integer-keyed tables, each cluster's abundance once per member that has the term."""
     return per_member(keyed_abundance, _with_term(keyed_mapping, term))
 

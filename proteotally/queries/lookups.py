@@ -107,12 +107,19 @@ def mapping_key_encoding(
 def abundance_by_go_keyed(
     spark: SparkSession, data_dir: str, term: str = DEFAULT_TERM
 ) -> DataFrame:
-    """A function looked up on the integer-keyed tables, once per member that carries it."""
+    """A function looked up on the integer-keyed tables, once per member that carries it.
+
+    As in a built database, the mapping's clusters get their keys first. No other can answer, so
+    only the reads that hit a carrier's cluster are weighed.
+    """
     study = Study(spark, data_dir)
-    abundance, mapping = stage(study.sample_abundance()), study.mapping()
-    dictionary = stage(key_dictionary(mapping, abundance))
-    keyed = (with_keys(table, dictionary) for table in (abundance, mapping))
-    return lookups.members_by_term(*keyed, term)
+    mapping = study.mapping()
+    dictionary = stage(key_dictionary(mapping))
+
+    def keyed_abundance(clusters: DataFrame) -> DataFrame:
+        return with_keys(stage(study.abundance_of(clusters)), dictionary)
+
+    return lookups.members_by_term(keyed_abundance, with_keys(mapping, dictionary), term)
 
 
 def abundance_by_family_export(

@@ -9,11 +9,6 @@ _KEYS = f"""{SAMPLE_WEIGHTS}, {MEMBERS},
     member_keys AS (
         SELECT uniprotkb_ac, row_number() OVER (ORDER BY uniprotkb_ac) - 1 AS uniprotkb_ac_key
         FROM members
-    ),
-    cluster_keys AS (
-        SELECT sseqid, row_number() OVER (ORDER BY sseqid) - 1 AS uniref90_key
-        FROM (SELECT sseqid FROM members UNION SELECT sseqid FROM abundance)
-        WHERE sseqid IS NOT NULL
     )"""
 
 LINEAGES = """
@@ -62,10 +57,16 @@ KEY_DICTIONARY = f"""
     SELECT 'member' AS kind, uniprotkb_ac AS identifier, uniprotkb_ac_key AS int_key
     FROM member_keys
     UNION ALL
-    SELECT 'cluster', * FROM cluster_keys"""
+    SELECT 'cluster', sseqid, row_number() OVER (ORDER BY sseqid) - 1
+    FROM (SELECT sseqid FROM members UNION SELECT sseqid FROM abundance)
+    WHERE sseqid IS NOT NULL"""
 
 MEMBER_ABUNDANCE_OF_TERM = f"""
     WITH {_KEYS},
+    cluster_keys AS (
+        SELECT DISTINCT sseqid, dense_rank() OVER (ORDER BY sseqid) - 1 AS uniref90_key
+        FROM members WHERE sseqid IS NOT NULL
+    ),
     carriers AS (SELECT DISTINCT uniprotkb_ac, sseqid FROM member_terms WHERE go = '{DEFAULT_TERM}')
     SELECT abundance.*, uniprotkb_ac, uniref90_key, uniprotkb_ac_key
     FROM abundance JOIN carriers USING (sseqid)
