@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from proteotally.operators.skew import dictionary_join
 from proteotally.workspace import stage
 
 CELL = ["sample_id", "sseqid"]
@@ -19,11 +20,13 @@ def breadth_and_depth(weighted_hits: DataFrame, cluster_sequences: DataFrame) ->
     ``copies_per_million`` is the abundance per residue, scaled within the sample. All but the
     abundance is null for a cluster without a sequence, and coverage is null if no hit has both
     ends. Hits are first combined by where they start, so a window is no longer than its protein.
+    The hits of a dominant cluster get its length without a shuffle.
     """
-    length = "nullif(length(residues), 0) AS cluster_length"
+    hits = stage(weighted_hits.select(*CELL, "sstart", "send", "proportion"))
+    lengths = cluster_sequences.selectExpr("sseqid", "nullif(length(residues), 0) cluster_length")
     last_covered = "least(greatest(sstart, send), cluster_length)"
     starts = (
-        weighted_hits.join(cluster_sequences.selectExpr("sseqid", length), "sseqid", "left")
+        dictionary_join(hits, lengths, ["sseqid"], "left")
         .withColumn("is_placed", F.expr("bigint(sstart) + send + cluster_length IS NOT NULL"))
         .selectExpr(
             "*",
