@@ -7,7 +7,7 @@ all the filters that it passes. With each word, a codebook has its opposite, whi
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from statistics import NormalDist
 
@@ -15,10 +15,14 @@ import numpy as np
 
 from proteotally.llm.batches import offsets_of, ranges
 
-MAX_WORDS = 640
+MAX_WORDS = 1024
 FILTERS_PER_CODE = 3
-# The number of unrelated vectors expected to pass any one filter.
-CAP_OCCUPANCY = 0.001
+# The sizes of cap to choose from, each as the number of vectors that pass an average filter.
+CAP_OCCUPANCIES = tuple(0.5**halvings for halvings in range(11))
+RELATED_COSINE = 0.8
+# How many unrelated vectors may share one of a vector's filters: at most, as a share of all, and
+# times the share of vectors in crowds, whose long lists cannot be screened.
+MOST_SHARERS, MOST_SHARED, CROWD_SHARERS = 4, 1e-4, 0.1
 TRIAL_PAIRS = 2_000
 LEAST_TRIAL_HITS = 400
 
@@ -73,15 +77,36 @@ class CapFilters:
         return rows, choices
 
 
-def design_filters(n_vectors: int, cosine: float, miss_rate: float, seed: int = 0) -> CapFilters:
-    """Caps that unrelated vectors rarely share, and enough to miss ``miss_rate`` at ``cosine``.
+def largest_cap(n_vectors: int, sample: Sequence[np.ndarray]) -> float:
+    """The share of the sphere that a filter may cover, judged by some unit vectors of each length.
+
+    Larger caps reach a given recall with fewer filters, but more unrelated vectors share them. So
+    vectors that are off centre or form crowds get small caps. The choice decides only the cost.
+    """
+    normal, n_vectors = NormalDist(), max(n_vectors, 1_000)
+    products = [units @ units.T for units in sample]
+    n_crowded = sum(np.count_nonzero((it >= RELATED_COSINE).sum(axis=1) > 1) for it in products)
+    in_crowds = (n_crowded + 1) / (sum(map(len, sample)) + 1)
+    allowed = min(MOST_SHARERS, MOST_SHARED * n_vectors, CROWD_SHARERS / in_crowds)
+    unrelated = np.concatenate([[0.0], *(it[it < RELATED_COSINE] for it in products)])
+    cosines, counts = np.unique(unrelated.clip(-RELATED_COSINE).round(2), return_counts=True)
+    for occupancy in CAP_OCCUPANCIES:
+        bar = -normal.inv_cdf(occupancy / n_vectors)
+        # A vector that passes a filter exceeds the bar by about its reciprocal.
+        chances = map(normal.cdf, (cosines * (bar + 1 / bar) - bar) / np.sqrt(1 - cosines**2))
+        if n_vectors * np.average(list(chances), weights=counts) <= allowed:
+            break
+    return occupancy / n_vectors
+
+
+def design_filters(cap: float, cosine: float, miss_rate: float, seed: int = 0) -> CapFilters:
+    """Enough filters that each cover ``cap`` of the sphere to miss ``miss_rate`` at ``cosine``.
 
     The words are Gaussian, so the products of two unit vectors with a word are standard normal
     and correlated by their cosine, in any dimension. Trial pairs thus measure a code's recall.
     """
-    cap = CAP_OCCUPANCY / max(n_vectors, 1)
     n_filters = FILTERS_PER_CODE / cap
-    books = max(3, math.ceil(math.log(n_filters, MAX_WORDS)))
+    books = max(2, math.ceil(math.log(n_filters, MAX_WORDS)))
     bar = -NormalDist().inv_cdf(cap) * math.sqrt(books)
     one_code = CapFilters(books, math.ceil(n_filters ** (1 / books) / 2), bar, 1, seed)
     random, hits, trials = np.random.default_rng(seed), 0, 0

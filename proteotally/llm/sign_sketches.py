@@ -1,4 +1,4 @@
-"""Sign sketches: the side of 64 random hyperplanes that a vector lies on (Charikar, 2002).
+"""Sign sketches: the side of 128 random hyperplanes that a vector lies on (Charikar, 2002).
 
 A hyperplane separates two vectors with a chance of their angle over pi, whatever their length. So
 the number of bits in which two sketches differ is binomial, and a large one rules out a link.
@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SKETCH_BITS = 64
+SKETCH_WORDS = 2
+SKETCH_BITS = 64 * SKETCH_WORDS
 # The sketches of a longer list are not compared, and all of its vectors go on to be verified.
 SCREENED_LIST = 256
 
@@ -23,14 +24,13 @@ class SignSketches:
     seed: int
 
     def of(self, units: np.ndarray) -> np.ndarray:
-        """One 64-bit sketch per row."""
+        """One sketch per row, as ``SKETCH_WORDS`` integers."""
         random = np.random.default_rng([self.seed, 0, SKETCH_BITS])
         planes = random.standard_normal((units.shape[1], SKETCH_BITS))
-        return np.packbits(units @ planes > 0).view(np.int64)
+        return np.packbits(units @ planes > 0, axis=1).view(np.int64)
 
     def are_near(self, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-        differing = np.unpackbits((ones ^ others).view(np.uint8)).reshape(-1, SKETCH_BITS)
-        return differing.sum(axis=1, dtype=np.uint8) <= self.max_distance
+        return sum(np.bitwise_count((ones ^ others).view(np.uint64)).T) <= self.max_distance
 
     def may_link(self, keys: np.ndarray, sketches: np.ndarray) -> np.ndarray:
         """For postings in order of key: whether another on the same list may be linked with it."""
@@ -40,9 +40,10 @@ class SignSketches:
         waiting, step = np.arange(len(keys)), 1
         # Stepping half way round each list brings every two of its postings together.
         while len(waiting := waiting[~is_kept[waiting] & (2 * step <= lengths[waiting])]):
+            own, first, length = (it.take(waiting, axis=0) for it in (sketches, starts, lengths))
             for shift in (step, -step):
-                others = starts[waiting] + (waiting - starts[waiting] + shift) % lengths[waiting]
-                is_kept[waiting] |= self.are_near(sketches[waiting], sketches[others])
+                others = sketches.take(first + (waiting - first + shift) % length, axis=0)
+                is_kept[waiting] |= self.are_near(own, others)
             step += 1
         return is_kept
 

@@ -19,16 +19,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from proteotally.functions.scores import uniform_hash
 from proteotally.llm.batches import as_lists, from_lists, map_groups, offsets_of, owners
-from proteotally.llm.cap_filters import FILTERS_PER_CODE, CapFilters, design_filters
+from proteotally.llm.cap_filters import FILTERS_PER_CODE, CapFilters, design_filters, largest_cap
 from proteotally.llm.cells import CELL, LEFT, RIGHT, InvertedLists, classes_of, fill_cells
-from proteotally.llm.sign_sketches import SignSketches, design_sketches
+from proteotally.llm.sign_sketches import SKETCH_WORDS, SignSketches, design_sketches
 from proteotally.llm.vectors import as_matrix, cosines, directed_rows, directions, one_per_id
 from proteotally.operators.bloom import BloomFilter
 from proteotally.operators.components import lowest_connected
 from proteotally.session import parallelism
 from proteotally.workspace import release, stage
 
+# About this many vectors are sampled to choose the size of the caps.
+SAMPLED_VECTORS = 512
 DECODED_ROWS = 4096
 KEYS_PER_SHARD = 1_000_000
 # The most postings of one key that a part of the vectors sends to the key's shard.
@@ -54,7 +57,8 @@ def near_duplicate_vectors(
         raise ValueError("cosine must be at least 0.8 and below 1")
     vectors, originals, n_vectors = _distinct_vectors(embeddings)
     signs = design_sketches(cosine, SKETCH_SHARE * miss_rate, seed)
-    filters = design_filters(n_vectors, cosine, miss_rate - signs.miss_rate, seed)
+    cap = largest_cap(n_vectors, _sample(vectors, n_vectors))
+    filters = design_filters(cap, cosine, miss_rate - signs.miss_rate, seed)
     n_keys = n_vectors * filters.codes * FILTERS_PER_CODE
     n_shards = max(4 * parallelism(embeddings.sparkSession), n_keys // KEYS_PER_SHARD)
     packed = vectors.select("id", "vector").mapInArrow(
@@ -112,6 +116,12 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame, int]
     return vectors, originals.select("vec_id", "id"), bloom.stopped(names).count() + firsts.count()
 
 
+def _sample(vectors: DataFrame, n_vectors: int) -> list[np.ndarray]:
+    drawn = vectors.where(uniform_hash("id") * n_vectors < SAMPLED_VECTORS).select("vector")
+    parts = _parts(drawn.toArrow().combine_chunks().to_batches())
+    return [directions(as_matrix(part["vector"])) for part in parts]
+
+
 def _decode(
     batches: Iterator[pa.RecordBatch], filters: CapFilters, signs: SignSketches, n_shards: int
 ) -> Iterator[pa.RecordBatch]:
@@ -134,15 +144,15 @@ def _decode(
             within, shards = np.divmod(keys, n_shards)
             order = np.argsort(shards * (len(part) + 1) + rows)
             shards, sizes = np.unique(shards, return_counts=True)
-            ids = part["id"].take(pa.array(rows[order], mask=rows[order] < 0))
+            rows, offsets = rows[order], offsets_of(sizes)
             yield pa.record_batch(
                 {
                     "shard": shards,
                     "part": np.full(len(shards), route),
                     "size": np.full(len(shards), units.shape[1], np.int32),
-                    "keys": as_lists(within[order].astype(np.int32), offsets_of(sizes)),
-                    "ids": as_lists(ids, offsets_of(sizes)),
-                    "sketches": as_lists(sketches[rows[order]], offsets_of(sizes)),
+                    "keys": as_lists(within[order].astype(np.int32), offsets),
+                    "ids": as_lists(part["id"].take(pa.array(rows, mask=rows < 0)), offsets),
+                    "sketches": as_lists(sketches[rows].ravel(), SKETCH_WORDS * offsets),
                 }
             )
 
@@ -177,7 +187,8 @@ def _shared(shard: pa.RecordBatch, signs: SignSketches) -> pa.RecordBatch:
     )
     if shard["part"][0].as_py():
         return postings
-    keys, sketches = keys[shared], from_lists(shard["sketches"])[0][shared]
+    sketches = from_lists(shard["sketches"])[0].reshape(-1, SKETCH_WORDS)
+    keys, sketches = keys[shared], sketches[shared]
     is_partial = np.isin(keys, keys[postings["id"].is_null().to_numpy(zero_copy_only=False)])
     whole = np.flatnonzero(~is_partial)
     screened = postings.take(whole[signs.may_link(keys[whole], sketches[whole])])
