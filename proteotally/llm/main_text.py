@@ -83,6 +83,10 @@ class Paragraph(NamedTuple):
     linked: int
     links: int
 
+    @property
+    def is_prose(self) -> bool:
+        return len(self.text) >= max(LONG_PARAGRAPH, self.linked / PROSE_LINK_DENSITY)
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace each row's ``html`` by the ``text`` of its article and that text's ``n_chars``.
@@ -114,7 +118,7 @@ class _ScoredPage:
         self.kinds = {element: _kind_of(element) for element in self.elements}
         self.paragraphs = list(_paragraphs(pieces, self._contenders()))
         self.points, self.length, self.linked, self.links = (Counter() for _ in range(4))
-        self._container = {None: None}
+        self._container, self._prose = {None: None}, Counter()
         for element in self.elements:
             is_container = element.tag in CONTAINERS
             self._container[element] = element if is_container else self._container[element.parent]
@@ -123,9 +127,10 @@ class _ScoredPage:
             self.length[paragraph.block] += len(paragraph.text)
             self.linked[paragraph.block] += paragraph.linked
             self.links[paragraph.block] += paragraph.links
+            self._prose[paragraph.block] += paragraph.is_prose
         for element in reversed(self.elements[1:]):
             if element in self.length and self.kinds[element] not in SET_ASIDE:
-                for total in (self.length, self.linked, self.links):
+                for total in (self.length, self.linked, self.links, self._prose):
                     total[element.parent] += total[element]
 
     def article(self) -> list[Paragraph]:
@@ -135,18 +140,34 @@ class _ScoredPage:
             return []
         whole = self._widened(best)
         kept, least_score = {whole}, SIBLING_SHARE * self._score(best)
-        headers = set()
+        if self._is_menu(whole):
+            return []
+        headed_outside = whole not in self._titled and self.kinds.get(whole.parent) in MARKED_SCORES
+        headers, menus = set(), set()
         for element in self.elements[1:]:
+            inside = element.parent in kept
             beside = element.parent is whole.parent and self.kinds[whole] is not Kind.MAIN
-            if element.parent in headers or (element.parent in kept and _is_header(element)):
+            may_head = inside or (beside and headed_outside)
+            if element.parent in headers or (may_head and _is_header(element)):
                 headers.add(element)
-            elif self.kinds[element] in SET_ASIDE or self._is_menu(element):
+            elif element.parent in menus or (inside and self._is_menu(element)):
+                menus.add(element)
+            elif self.kinds[element] in SET_ASIDE:
                 continue
-            elif element.parent in kept or beside and self._continues(element, whole, least_score):
+            elif inside or (beside and self._continues(element, whole, least_score)):
                 kept.add(element)
         # Of an article's own header, only the headline is part of its text.
         kept |= {element for element in headers if element.tag in HEADINGS}
-        return [] if self._is_menu(whole) else [it for it in self.paragraphs if it.block in kept]
+        return _without_menus(self.paragraphs, kept, menus)
+
+    @cached_property
+    def _titled(self) -> set[Element]:
+        """The elements that hold a headline or the page's main landmark."""
+        titled = set()
+        for element in reversed(self.elements):
+            if element in titled or element.tag == "h1" or self.kinds[element] is Kind.MAIN:
+                titled.add(element.parent)
+        return titled
 
     def _contenders(self) -> dict[Element, Element | None]:
         """The elements that may hold the article's text, each with the link that it is in.
@@ -154,17 +175,14 @@ class _ScoredPage:
         Names mislead: a form or a "sidebar-layout" may wrap the whole page. So such an element
         stays in the running if it holds a landmark of the content.
         """
-        titled, marked = set(), set()
+        marked = set()
         for element in reversed(self.elements):
-            kind = self.kinds[element]
-            if element in titled or element.tag == "h1" or kind is Kind.MAIN:
-                titled.add(element.parent)
-            if element in marked or kind in MARKED_SCORES:
+            if element in marked or self.kinds[element] in MARKED_SCORES:
                 marked.add(element.parent)
         links = {self.elements[0]: None}
         for element in self.elements[1:]:
             kind, parent = self.kinds[element], element.parent
-            may_wrap = element in titled or (element.tag == "form" and element in marked)
+            may_wrap = element in self._titled or (element.tag == "form" and element in marked)
             heads_article = _is_header(element) and self.kinds[parent] is Kind.ARTICLE
             is_spared = kind is not Kind.FURNITURE and (may_wrap or heads_article)
             if parent in links and (kind not in SET_ASIDE or is_spared):
@@ -192,7 +210,7 @@ class _ScoredPage:
         return (factor * self.points[container] + head_start) * (1 - self._link_density(container))
 
     def _is_menu(self, element: Element) -> bool:
-        has_many = element.tag != "p" and self.links[element] > 1
+        has_many = element.tag != "p" and self.links[element] > 1 and not self._prose[element]
         return has_many and self._link_density(element) > MENU_LINK_DENSITY
 
     def _widened(self, best: Element) -> Element:
@@ -232,6 +250,20 @@ def _paragraphs(pieces: list[Piece], links: dict[Element, Element | None]) -> It
             yield Paragraph(text, parts[0].element.block, n_linked, n_links)
 
 
+def _without_menus(
+    paragraphs: list[Paragraph], kept: set[Element], menus: set[Element]
+) -> list[Paragraph]:
+    """The kept blocks' paragraphs, less the subheadings that have only a menu under them."""
+    remaining, is_over_menu = [], False
+    for paragraph in reversed(paragraphs):
+        tag, next_tag = paragraph.block.tag, remaining[-1].block.tag if remaining else "h1"
+        heads_nothing = tag != "h1" and {tag, next_tag} <= HEADINGS and next_tag <= tag
+        if paragraph.block in kept and not (is_over_menu and heads_nothing):
+            remaining.append(paragraph)
+        is_over_menu = paragraph.block in menus
+    return remaining[::-1]
+
+
 def _is_header(element: Element) -> bool:
     if "header" not in element.attributes.lower():
         return element.tag == "header"

@@ -42,6 +42,11 @@ LAYOUTS = {
     f'</div><div class="part"><div><p>{SECOND}</p></div></div><div>{LINKS}</div></div>',
     "article header": "<article><header><h1>Flood</h1><p>By A. Writer</p></header>"
     f"<div><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div><footer>Tags</footer></article>",
+    "header beside the text": '<header><h1>Site</h1></header><section id="content"><header>'
+    f"<h1>Flood</h1>By A. Writer</header><div><p>{FIRST}<p>Yes.<p>{SECOND}</div><div>{LINKS}",
+    "site header beside the text": f'<div id="main"><header><h1>Site</h1></header><article>{STORY}',
+    "headed menus": f"<article><h1>Flood</h1><ul>{LINKS}</ul><p>{FIRST}<h2>Yes.</h2>"
+    f"<ul>{LINKS}</ul><p>{SECOND}<h2>See also</h2><ul>{LINKS}</ul><h2>More</h2><ul>{LINKS}</ul>",
     "line breaks": f"<div>Flood<br><br>{FIRST.replace(' ', '<br>', 1)}<br> <br>Yes.<hr>{SECOND}",
     "broken": f"</div><ARTICLE><h1>Flood</h2><P><b>{FIRST}<p title='a>b'>Y<i>es</b>.</span>"
     f'<script>a = "</p><p>code"</SCRIPT ><!-- <p>note --><p>{SECOND}<img src="x',
