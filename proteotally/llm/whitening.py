@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proteotally.llm.batches import as_lists, from_lists
@@ -35,10 +35,11 @@ class Whitening:
     """The mean and the principal axes of the ``n`` distinct grid vectors in ``fit_list``.
 
     ``sums`` holds Python integers. The columns of ``axes`` are unit eigenvectors by falling
-    ``variances``, each with its largest entry positive. Axes without variance are left out.
+    ``variances``, each with its largest entry positive. Axes without variance are left out. A
+    model that is read from a folder has no ``fit_list``.
     """
 
-    fit_list: DataFrame
+    fit_list: DataFrame | None
     steps: int
     n: int
     sums: np.ndarray
@@ -46,6 +47,32 @@ class Whitening:
     variances: np.ndarray
     total_variance: float
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """A model that :meth:`write` has stored, with which later vectors get the same axes."""
+        steps, n, sums, total_variance = spark.read.parquet(f"{folder}/mean").first()
+        stored = spark.read.parquet(f"{folder}/axes").toArrow().sort_by("component")
+        axes, variances = _matrix(stored["axis"], len(sums)).T, stored["variance"].to_numpy()
+        sums = np.array([int(total) for total in sums], object)
+        return cls(None, steps, n, sums, axes, variances, total_variance)
+
+    def write(self, spark: SparkSession, folder: str) -> None:
+        """Store the model in a new folder, without loss."""
+        d, k = self.axes.shape
+        axes = {
+            "component": np.arange(k) + 1,
+            "variance": self.variances,
+            "axis": as_lists(self.axes.T.ravel(), np.arange(k + 1) * d),
+        }
+        mean = {
+            "steps": [self.steps],
+            "n": [self.n],
+            "sums": pa.array([list(map(str, self.sums))], pa.list_(pa.string())),
+            "total_variance": [self.total_variance],
+        }
+        for name, columns in {"axes": axes, "mean": mean}.items():
+            spark.createDataFrame(pa.table(columns)).write.parquet(f"{folder}/{name}")
+
     @property
     def explained(self) -> list[float]:
         """Each axis's share of the total variance."""
@@ -62,14 +89,25 @@ class Whitening:
         result = self._transform(_resized(len(self.sums))).alias("result")
         return rows.select("vec_id", result).select("vec_id", "result.*")
 
-    def identity_error(self) -> float:
-        """The largest entry of the whitened fit list's covariance minus the identity, measured."""
-        if not (k := len(self.variances)):
+    def identity_error(self, embeddings: DataFrame | None = None) -> float:
+        """The largest entry of the whitened fit list's covariance minus the identity, measured.
+
+        Other ``embeddings`` are measured alike, around the fitted mean, so the error shows how far
+        they have drifted from the model. It is 0 without vectors or axes.
+        """
+        vectors, k = self.fit_list, len(self.variances)
+        if embeddings is not None:
+            x = _resized(len(self.sums)).alias("x")
+            vectors = grid_vectors(embeddings, self.steps).select(x).distinct()
+        if vectors is None:
+            raise ValueError("a model without its fit list needs embeddings to measure")
+        if not k:
             return 0.0
-        whitened = self.fit_list.select(self._transform(F.col("x")).whitened.alias("x"))
-        products = whitened.mapInArrow(partial(_products, k=k), "entry bigint, total double")
-        totals = products.groupBy("entry").sum("total").toArrow().sort_by("entry")[1].to_numpy()
-        return float(np.abs(totals.reshape(k, k) / self.n - np.eye(k)).max())
+        whitened = vectors.select(self._transform(F.col("x")).whitened.alias("x"))
+        products = whitened.mapInArrow(partial(_products, k=k), "entry long, total double, n long")
+        means = products.where("n > 0").groupBy("entry").agg(F.sum("total") / F.sum("n")).toArrow()
+        entries, values = (column.to_numpy() for column in means.columns)
+        return float(np.abs(values - np.eye(k).ravel()[entries]).max(initial=0))
 
     def _transform(self, x: Column) -> Column:
         n, sums, scaled_axes = self.n, self.sums, self.axes / np.sqrt(self.variances)
@@ -219,8 +257,9 @@ def _whiten(x: np.ndarray, n: int, sums: np.ndarray, scaled_axes: np.ndarray) ->
 
 
 def _products(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((k, k))
+    total, n = np.zeros(k * k), np.zeros(k * k, np.int64)
     for batch in batches:
         whitened = _matrix(batch["x"], k)
-        total += whitened.T @ whitened
-    yield pa.record_batch({"entry": np.arange(k * k), "total": total.ravel()})
+        total += (whitened.T @ whitened).ravel()
+        n += len(batch)
+    yield pa.record_batch({"entry": np.arange(k * k), "total": total, "n": n})

@@ -6,12 +6,13 @@ import numpy as np
 import pytest
 
 from proteotally.llm import queries, whitening
-from proteotally.llm.whitening import fit_whitening, polarisation_covariance
+from proteotally.llm.whitening import Whitening, fit_whitening, polarisation_covariance
 from tests.llm import brute_force
 from tests.llm.support import EMBEDDINGS, stored, table
-from tests.support import assert_has_records, rows
+from tests.support import assert_has_records, assert_same_table, rows
 
 UNUSABLE = [None, [1.0, None, 1.0], [1.0, math.nan, 1.0], [-math.inf, 1.0, 1.0]]
+COORDINATES = ["vec_id", "deviation", "posexplode(whitened)"]
 
 
 def test_the_whole_table_equals_brute_force(spark, medium_study):
@@ -50,6 +51,24 @@ def test_all_axes_give_unit_covariance_and_flat_ones_are_left_out(spark):
     assert sum(model.explained) == pytest.approx(1) and model.identity_error() < 1e-12
 
 
+def test_a_stored_model_whitens_later_vectors_alike_and_shows_their_drift(spark, tmp_path):
+    drawn = np.random.default_rng(4).normal(5, [1, 2, 3], (2, 2_000, 3))
+    first, later, shifted, nothing = (
+        table(spark, EMBEDDINGS, enumerate(it.tolist())) for it in (*drawn, drawn[1] + 2, drawn[:0])
+    )
+    fitted = fit_whitening(first, components=2)
+    fitted.write(spark, str(tmp_path))
+
+    model = Whitening.read(spark, str(tmp_path))
+
+    assert_same_table(*(it.whiten(later).selectExpr(*COORDINATES) for it in (model, fitted)))
+    assert model.explained == fitted.explained and model.identity_error(nothing) == 0
+    errors = [model.identity_error(embeddings) for embeddings in (first, later, shifted)]
+    assert errors[0] < 1e-12 < errors[1] < 0.15 and errors[2] > 0.5
+    with pytest.raises(ValueError, match="needs embeddings"):
+        model.identity_error()
+
+
 def test_short_vectors_are_padded_and_huge_entries_do_not_overflow(spark):
     ragged = table(spark, EMBEDDINGS, enumerate([[], [0.0], [2.0, 0.0]]))
     found = fit_whitening(ragged, steps=1).whiten(ragged)
