@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from proteotally.operators.bloom import BloomFilter
 from proteotally.operators.ranking import running_totals
 from proteotally.operators.skew import dictionary_join
 from proteotally.workspace import stage, temporary_stages
@@ -90,6 +91,30 @@ class Manifest:
             "verified", F.expr("coalesce(folded_root = root, false)")
         )
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """``doc_id, change`` for each id whose rows were ``added``, ``removed`` or ``changed``.
+
+        Unlike :meth:`verify`, this also finds what is missing. An id is changed if its rows differ
+        in any field or in number, and null is an id like any other. Blocks that both manifests
+        have in the same place are passed over, and no text is read.
+        """
+        digest = F.expr("sha2(levels[0], 256) AS digest")
+        blocks = earlier.blocks.unionByName(self.blocks).groupBy("tree", "block", digest).count()
+        unequal = stage(blocks.where("count = 1").select("tree", "block"))
+        leaves = earlier.leaves.withColumn("is_new", F.lit(False))
+        leaves = leaves.unionByName(self.leaves.withColumn("is_new", F.lit(True)))
+        # A repeated id may have further rows in equal blocks, and these tell changed from added.
+        suspects = stage(leaves.join(unequal, ["tree", "block"]).select("doc_id").distinct())
+        counts = (
+            BloomFilter(suspects, "doc_id")
+            .passed(leaves)
+            .groupBy("doc_id", "leaf")
+            .agg(F.expr("count_if(NOT is_new) AS n_old"), F.count_if("is_new").alias("n_new"))
+        )
+        change = """CASE WHEN sum(n_old) = 0 THEN 'added' WHEN sum(n_new) = 0 THEN 'removed'
+            WHEN any(n_old != n_new) THEN 'changed' END AS change"""
+        return counts.groupBy("doc_id").agg(F.expr(change)).where("change IS NOT NULL")
+
     def _with_proof(self, leaves: DataFrame) -> DataFrame:
         return leaves.join(self.blocks, ["tree", "block"]).withColumn("proof", _path())
 
