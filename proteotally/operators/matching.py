@@ -4,7 +4,7 @@ Both sides are reduced to one row per cluster before they meet, however many rea
 cluster found nearly everywhere is joined in several parts.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proteotally.functions.scores import settled_weight
@@ -15,6 +15,9 @@ from proteotally.operators.weighting import sample_totals
 from proteotally.schemas import ISOLATE
 from proteotally.workspace import stage
 
+# A cluster's terms and samples travel in lists of at most this many.
+MAX_LISTED = 64
+
 
 def isolate_clusters(weighted_hits: DataFrame) -> DataFrame:
     """Per source, isolate and cluster: the weight, the number of hits and the first query."""
@@ -25,16 +28,41 @@ def isolate_clusters(weighted_hits: DataFrame) -> DataFrame:
     )
 
 
-def term_matches(clusters: DataFrame, sample_abundance: DataFrame, mapping: DataFrame) -> DataFrame:
-    """One row per isolate, sample, shared cluster and term, with the member-weighted abundance."""
-    annotated = stage(clusters.drop("qseqid").join(term_counts(mapping), "sseqid"))
-    return fan_out_join(annotated, sample_abundance, "sseqid", [*ISOLATE, "go"]).selectExpr(
-        *ISOLATE,
-        "sample_id",
-        "sseqid AS matching_uniref90",
-        "go",
-        "n_members * sum_proportion AS sum_isolate_proportion",
-        "n_members * n_hits AS num_of_proportion",
+def term_matches(
+    clusters: DataFrame, sample_abundance: DataFrame, mapping: DataFrame, by_isolate: bool = False
+) -> DataFrame:
+    """One row per isolate, sample, shared cluster and term, with the member-weighted abundance.
+
+    Terms and samples stay in lists until after the last shuffle, so their product never moves.
+    With ``by_isolate``, each task gets the rows of few isolates, ready to be stored that way.
+    """
+    terms = _per_cluster(term_counts(mapping), F.struct("go", "n_members"), "terms")
+    samples = stage(_per_cluster(sample_abundance, F.col("sample_id"), "samples"))
+    annotated = stage(clusters.drop("qseqid").join(terms, "sseqid"))
+    listed = fan_out_join(annotated, samples, "sseqid", [*ISOLATE, "terms"])
+    return (
+        (listed.hint("rebalance", *ISOLATE) if by_isolate else listed)
+        .selectExpr("* EXCEPT (terms)", "inline(terms)")
+        .selectExpr(
+            *ISOLATE,
+            "explode(samples) AS sample_id",
+            "sseqid AS matching_uniref90",
+            "go",
+            "n_members * sum_proportion AS sum_isolate_proportion",
+            "n_members * n_hits AS num_of_proportion",
+        )
+    )
+
+
+def _per_cluster(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    """Each cluster's values, in as many lists as their number takes."""
+    place = F.row_number().over(Window.partitionBy("sseqid").orderBy("value")) - 1
+    return (
+        rows.select("sseqid", value.alias("value"))
+        .withColumn("part", F.floor(place / MAX_LISTED))
+        .groupBy("sseqid", "part")
+        .agg(F.collect_list(F.struct("value")).alias("listed"))
+        .select("sseqid", F.col("listed.value").alias(name))
     )
 
 

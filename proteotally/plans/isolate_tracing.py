@@ -38,7 +38,10 @@ def trace_isolates(
         "best_matches", lambda: matching.best_matches(clusters(), abundance), ISOLATE
     )
     by_term = data.ensure(
-        "term_matches", lambda: matching.term_matches(clusters(), abundance, mapping), ISOLATE
+        "term_matches",
+        lambda: matching.term_matches(clusters(), abundance, mapping, by_isolate=True),
+        ISOLATE,
+        arranged=True,
     )
 
     def stored(path: str, **columns: str) -> DataFrame:

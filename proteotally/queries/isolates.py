@@ -148,8 +148,8 @@ def isolate_sample_go_matches(
 ) -> DataFrame:
     """Which samples contain each isolate's clusters, and with which functions."""
     study = Study(spark, data_dir)
-    matches = matching.term_matches(*_match_sides(study), study.mapping())
-    return study.save(matches.hint("rebalance", *ISOLATE), output, by=ISOLATE)
+    matches = matching.term_matches(*_match_sides(study), study.mapping(), by_isolate=True)
+    return study.save(matches, output, by=ISOLATE)
 
 
 def isolate_best_match_per_sample(

@@ -45,3 +45,14 @@ def test_reads_are_worked_on_in_tasks_of_bounded_size(hits, report, monkeypatch)
     monkeypatch.setattr(skew.Groups, "_by_window", noted)
     assert_same_table(report(hits.coalesce(1)), expected)
     assert sum(sizes) == 6_000 and max(sizes) < 600
+
+
+def test_term_matches_are_multiplied_out_after_the_last_shuffle(spark, small_study, monkeypatch):
+    study = Study(spark, small_study)
+    clusters = matching.isolate_clusters(study.weighted_isolate_hits())
+    inputs = clusters, study.sample_abundance(), study.mapping()
+    expected = run_sql(small_study, isolates_sql.TERM_MATCHES)
+    matches = matching.term_matches(*inputs, by_isolate=True)
+    assert 0 < measured(matches, "Exchange", "shuffleRecordsWritten") < len(expected) / 2
+    monkeypatch.setattr(matching, "MAX_LISTED", 3)
+    assert_same_table(matching.term_matches(*inputs, by_isolate=True), expected)
