@@ -12,28 +12,41 @@ from proteotally.workspace import release, stage
 
 READ = ["sample_id", "qseqid"]
 CELL = ["sample_id", "sseqid"]
+CLASS = ["class_no", "own_read"]
 
 # A read with more kept hits than this is never gathered into a list, and stands for itself.
 MAX_LISTED_HITS = 256
 
+# The lineage of the iterations is cut after this many of them.
+ITERATIONS_PER_PLAN = 5
+
 
 def _read_classes(weighted_hits: DataFrame) -> DataFrame:
-    """Let one read stand for all ``n_reads`` of its sample that keep the very same hits."""
+    """The links to clusters of each class of ``n_reads`` that keep the same hits in one sample.
+
+    A class is told by its ``class_no``, and a read that stands for itself by ``own_read``.
+    """
     is_listed = F.col("n_hits") <= MAX_LISTED_HITS
     alike = (
         weighted_hits.where(is_listed)
         .groupBy(*READ)
         .agg(F.sort_array(F.collect_list("sseqid")).alias("clusters"))
         .groupBy("sample_id", "clusters")
-        .agg(F.min("qseqid").alias("qseqid"), F.count("*").alias("n_reads"))
-        .selectExpr(*READ, "explode(clusters) AS sseqid", "1L AS copies", "n_reads")
+        .agg(F.count("*").alias("n_reads"))
+        .withColumn("class_no", F.monotonically_increasing_id())
+        .selectExpr(
+            "*", "size(clusters) AS n_hits", "clusters[0] != element_at(clusters, -1) AS is_split"
+        )
+        .selectExpr("* EXCEPT (clusters)", "explode(clusters) AS sseqid", "1L AS copies")
     )
     alone = (
         weighted_hits.where(~is_listed)
-        .groupBy(*READ, "sseqid")
-        .agg(F.count("*").alias("copies"), F.lit(1).alias("n_reads"))
+        .groupBy(*READ, "n_hits", "sseqid")
+        .agg(F.count("*").alias("copies"), F.lit(1).alias("n_reads"), F.lit(True).alias("is_split"))
+        .withColumn("own_read", F.struct(*READ))
+        .drop("qseqid")
     )
-    return alike.unionByName(alone)
+    return alike.unionByName(alone, allowMissingColumns=True)
 
 
 def reestimate_abundance(weighted_hits: DataFrame, iterations: int = 10) -> DataFrame:
@@ -41,23 +54,41 @@ def reestimate_abundance(weighted_hits: DataFrame, iterations: int = 10) -> Data
 
     In each iteration a read's weight is shared among its kept hits in proportion to their
     clusters' abundance so far. The iterations run on classes of alike reads, so their cost
-    follows a sample's diversity rather than its depth.
+    follows a sample's diversity rather than its depth. Reads with one cluster are ``settled``
+    beforehand, and only the links of the others move, as numbers, between classes and clusters.
     """
     links = stage(_read_classes(weighted_hits))
-    classes = Groups(links, READ)
+    cells = stage(
+        links.withColumn("share", F.expr("n_reads * copies / n_hits"))
+        .groupBy(*CELL)
+        .agg(F.expr("sum(share) AS weight"), F.expr("sum(IF(is_split, 0, share)) AS settled"))
+        .withColumn("cell", F.monotonically_increasing_id())
+    )
+    carried = [*CLASS, "copies", "n_reads", "cell", "settled"]
+    moving = stored = stage(links.where("is_split").join(cells, CELL).select(*carried, "weight"))
+    release(links)
+    by_class, by_cell = Groups(moving, CLASS), Groups(moving, ["cell"])
+
+    def split(rows: DataFrame, attach: Attach) -> DataFrame:
+        rows = attach(rows, all_pull=F.expr("sum(copies * weight)"))
+        return rows.selectExpr(*carried, "n_reads * (copies * weight) / all_pull AS share")
 
-    def split_by(pulled: DataFrame) -> DataFrame:
-        shared = classes.apply(pulled, lambda rows, attach: attach(rows, all_pull=F.sum("pull")))
-        return stage(shared.groupBy(*CELL).agg(F.expr("sum(n_reads * pull / all_pull) AS weight")))
+    def add_up(rows: DataFrame, attach: Attach) -> DataFrame:
+        rows = attach(rows, gained=F.sum("share"))
+        return rows.selectExpr(*carried, "settled + gained AS weight")
 
-    equal = refined = split_by(links.selectExpr("*", "copies AS pull"))
-    for _ in range(iterations):
-        superseded = refined
-        refined = split_by(links.join(refined, CELL).selectExpr("*", "copies * weight AS pull"))
-        if superseded is not equal:
+    # A step with oversized groups reads its rows twice, so these must be stored.
+    for number, (groups, step) in enumerate([(by_class, split), (by_cell, add_up)] * iterations):
+        if number and (groups.hot is not None or number % (2 * ITERATIONS_PER_PLAN) == 0):
+            superseded, stored = stored, stage(moving)
             release(superseded)
-    release(links)
-    return equal.toDF(*CELL, "equal_abundance").join(refined.toDF(*CELL, "refined_abundance"), CELL)
+            moving = stored
+        moving = groups.apply(moving, step)
+    refined = stage(moving.groupBy("cell").agg(F.max("weight").alias("refined")))
+    release(stored)
+    return cells.join(refined, "cell", "left").selectExpr(
+        *CELL, "weight AS equal_abundance", "coalesce(refined, weight) AS refined_abundance"
+    )
 
 
 def indistinguishable_groups(hits: DataFrame, top_x: float = DEFAULT_TOP_X) -> DataFrame:
