@@ -65,3 +65,10 @@ def test_only_the_links_of_split_reads_are_iterated(hits, monkeypatch):
     assert refined.agg(F.sum("refined_abundance")).first()[0] == pytest.approx(2_000)
     # Each sample has two classes of split reads, with two clusters each.
     assert {links.count() for links in moved} == {2 * 2 * 2}
+
+
+def test_no_filter_is_broadcast_for_values_as_many_as_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(slices, "BloomFilter", None)
+    wanted = spark.range(0, 10_000, 2)
+    passed = slices.only_listed(spark.range(10_000), wanted, "id")
+    assert passed.join(wanted, "id", "left_semi").count() == 5_000
