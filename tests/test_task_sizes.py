@@ -60,11 +60,11 @@ def test_term_matches_are_multiplied_out_after_the_last_shuffle(spark, small_stu
 
 def test_only_the_links_of_split_reads_are_iterated(hits, monkeypatch):
     weighted, moved, apply = weigh_hits(hits, SAMPLE), [], skew.Groups.apply
-    monkeypatch.setattr(skew.Groups, "apply", lambda *it: moved.append(it[1]) or apply(*it))
+    monkeypatch.setattr(skew.Groups, "apply", lambda *it: moved.append(it[1].count()) or apply(*it))
     refined = ambiguity.reestimate_abundance(weighted, iterations=1)
     assert refined.agg(F.sum("refined_abundance")).first()[0] == pytest.approx(2_000)
     # Each sample has two classes of split reads, with two clusters each.
-    assert {links.count() for links in moved} == {2 * 2 * 2}
+    assert set(moved) == {2 * 2 * 2}
 
 
 def test_no_filter_is_broadcast_for_values_as_many_as_the_rows(spark, monkeypatch):
