@@ -6,7 +6,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from proteotally.schemas import MAPPING_FIELDS, STUDY_TABLES
 
@@ -88,6 +88,13 @@ def measured(frame: DataFrame, node: str, metric: str, containing: str = "") ->
     return total
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the tasks of a local session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 def data_files(folder: Path) -> dict[Path, int]:
     """The data files under a folder with their modification times, to tell what was rewritten."""
     files = [path for path in folder.rglob("*") if path.is_file() and path.name[0] not in "._"]
