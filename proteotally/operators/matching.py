@@ -69,13 +69,14 @@ def _per_cluster(rows: DataFrame, value: Column, name: str) -> DataFrame:
 def best_matches(clusters: DataFrame, sample_abundance: DataFrame) -> DataFrame:
     """Per isolate and sample, the match on the cluster that is most abundant in the sample.
 
-    Ties go to the smallest query, then the smallest cluster.
+    Ties go to the smallest query, then the smallest cluster. To compare those names a task has to
+    sort its matches, so only the contenders get that far.
     """
     pair = [*ISOLATE, "sample_id"]
     samples = sample_abundance.withColumn("shortfall", -settled_weight("sseqid_proportion_sum"))
     match = F.struct("shortfall", "qseqid", "sseqid", "sseqid_proportion_sum")
     return (
-        fan_out_join(clusters, samples, "sseqid", ISOLATE)
+        fan_out_join(clusters, _contenders(clusters, samples), "sseqid", ISOLATE)
         .groupBy(*pair)
         .agg(F.min(match).alias("best"))
         .select(*pair, "best.*")
@@ -83,6 +84,24 @@ def best_matches(clusters: DataFrame, sample_abundance: DataFrame) -> DataFrame:
     )
 
 
+def _contenders(clusters: DataFrame, samples: DataFrame) -> DataFrame:
+    """The rows of ``samples`` whose ``shortfall`` is the least that some isolate meets there.
+
+    A plain number's minimum needs no sort, so a task holds one entry per isolate and sample,
+    however many clusters they share. Null comes first, as it does when matches are compared.
+    """
+    shortfall = F.coalesce("shortfall", F.lit(float("-inf")))
+    least = stage(
+        fan_out_join(clusters, samples, "sseqid", ISOLATE)
+        .groupBy(*ISOLATE, "sample_id")
+        .agg(F.min(shortfall).alias("least"))
+        .selectExpr("sample_id AS sample", "least")
+        .distinct()
+    )
+    is_least = F.col("sample_id").eqNullSafe(F.col("sample")) & (shortfall == F.col("least"))
+    return stage(samples.join(least, is_least, "left_semi"))
+
+
 def match_summary(clusters: DataFrame, sample_abundance: DataFrame) -> DataFrame:
     """Per isolate: the samples and clusters that it matches, and the highest sample abundance.
 

@@ -8,7 +8,7 @@ from proteotally.operators.weighting import weigh_hits
 from proteotally.queries import isolates_sql
 from proteotally.queries.study import Study
 from proteotally.schemas import SAMPLE
-from tests.support import assert_same_table, measured, run_sql
+from tests.support import assert_has_records, assert_same_table, measured, run_sql
 
 
 @pytest.fixture
@@ -58,6 +58,63 @@ def test_term_matches_are_multiplied_out_after_the_last_shuffle(spark, small_stu
     assert_same_table(matching.term_matches(*inputs, by_isolate=True), expected)
 
 
+def test_only_contenders_for_a_best_match_are_sorted(spark):
+    clusters = spark.range(5 * 200).selectExpr(
+        "'reads' AS type",
+        "concat('i', id % 5) AS isolate",
+        "concat('C', id DIV 5) AS sseqid",
+        "concat('q', id DIV 5) AS qseqid",
+    )
+    abundance = spark.range(4 * 200).selectExpr(
+        "concat('s', id % 4) AS sample_id",
+        "concat('C', id DIV 4) AS sseqid",
+        "double(id DIV 8) AS sseqid_proportion_sum",
+    )
+    best = matching.best_matches(clusters, abundance)
+    pairs = [("reads", f"i{isolate}", f"s{sample}") for isolate in range(5) for sample in range(4)]
+    # Of the 200 clusters that each pair shares, two tie for the highest abundance.
+    joins = "SortMergeJoin", "BroadcastHashJoin"
+    assert sum(measured(best, join, "numOutputRows") for join in joins) == 2 * len(pairs)
+    assert_has_records(best, [(*pair, "q198", "C198", 99.0) for pair in pairs])
+
+
+@pytest.mark.parametrize("hot_rows", [2, skew.HOT_JOIN_ROWS])
+def test_best_matches_among_ties_nulls_and_repeated_rows(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(skew, "HOT_JOIN_ROWS", hot_rows)
+    clusters = spark.createDataFrame(
+        [
+            ("reads", "i", "A", "q2"),
+            ("reads", "i", "B", "q1"),
+            ("reads", "i", "B", "q1"),
+            ("reads", "i", None, "q0"),
+            ("reads", None, "A", None),
+        ],
+        "type string, isolate string, sseqid string, qseqid string",
+    )
+    weights = {
+        "tie": (2.0000001, 2.0),
+        "null": (None, 5.0),
+        "nan": (1.0, float("nan")),
+        "zero": (0.0, -0.0),
+        None: (1.0, 3.0),
+    }
+    found = [(sample, *it) for sample, own in weights.items() for it in zip("AB", own)]
+    abundance = spark.createDataFrame(
+        2 * [*found, ("tie", None, 9.0), ("tie", "Z", 9.0)],
+        "sample_id string, sseqid string, sseqid_proportion_sum double",
+    )
+    of_a = [("reads", None, sample, None, "A", own[0]) for sample, own in weights.items()]
+    of_both = [
+        ("reads", "i", "tie", "q1", "B", 2.0),
+        ("reads", "i", "null", "q2", "A", None),
+        ("reads", "i", "nan", "q2", "A", 1.0),
+        ("reads", "i", "zero", "q1", "B", 0.0),
+        ("reads", "i", None, "q1", "B", 3.0),
+    ]
+    assert_has_records(matching.best_matches(clusters, abundance), of_a + of_both)
+    assert matching.best_matches(clusters.limit(0), abundance).isEmpty()
+
+
 def test_only_the_links_of_split_reads_are_iterated(hits, monkeypatch):
     weighted, moved, apply = weigh_hits(hits, SAMPLE), [], skew.Groups.apply
     monkeypatch.setattr(skew.Groups, "apply", lambda *it: moved.append(it[1].count()) or apply(*it))
