@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException, PySparkException
 
 from proteotally.operators import sequences
-from proteotally.plans.annotation_tables import load_cluster_terms, load_mapping
+from proteotally.plans.annotation_tables import load_cluster_terms, load_mapping, read_mapping_file
 from proteotally.session import session_settings
 from proteotally.sources.catalog import NamedTables
 from proteotally.sources.filesystem import list_files, make_task_folder
@@ -27,7 +27,7 @@ from proteotally.sources.tables import export_tsv, literal_table, read_table
 from proteotally.sources.text_files import read_numbered_lines, reading_session
 from proteotally.sources.wide_matrix import read_wide_matrix, write_wide_matrix
 from tests.awkward_study import SAMPLES
-from tests.support import assert_same_table, data_files, mapping_line, rows, write_lines
+from tests.support import assert_same_table, data_files, mapping_line, measured, rows, write_lines
 
 COUNTS = {"unit": "string", "n": "int"}
 CELLS = {"isolate": "string", "go": "string", "cell_value": "double"}
@@ -205,6 +205,20 @@ def test_the_mapping_is_loaded_once(spark, tmp_path):
     assert untrimmed.first()["go"] == ["GO:1", " GO:2", "GO:1", " "]
 
 
+def test_mapping_lines_are_spread_without_sorting_the_file(spark, tmp_path):
+    # Made-up members, with repeated, blank and all-empty lines among them.
+    lines = [mapping_line(f"P{n:03}", "A", "GO:1") for n in [0, *range(200)]]
+    write_lines(tmp_path / "mapping.gz", [*lines, "", "", mapping_line("", "", "")])
+    mapping = read_mapping_file(spark, str(tmp_path / "mapping.gz"))
+    # Spark sorts a task's rows before a round-robin shuffle, though the plan shows no sort.
+    assert measured(mapping, "Exchange", "shuffleRecordsWritten", "RoundRobin") == 0
+    assert measured(mapping, "Exchange", "shuffleRecordsWritten", "hashpartitioning(line") == 202
+    members = [(f"P{n:03}", "A") for n in [0, *range(200)]]
+    assert rows(mapping, "uniprotkb_ac", "sseqid") == [(None, None), *members]
+    write_lines(tmp_path / "empty.gz", [])
+    assert read_mapping_file(spark, str(tmp_path / "empty.gz")).isEmpty()
+
+
 @pytest.mark.parametrize(
     ("line", "complaint"),
     [
