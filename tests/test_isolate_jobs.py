@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from proteotally.operators.search import GAPPED
 from proteotally.plans import figure_data, isolate_study, search_database
@@ -12,6 +13,7 @@ from proteotally.plans.exploration_data import build_exploration_data
 from proteotally.plans.isolate_comparison import compare_isolates, normalize_isolate_hits
 from proteotally.queries import figures, figures_sql, isolates_sql
 from proteotally.sources.filesystem import list_files
+from proteotally.sources.store import UnitStore
 from tests import brute_force
 from tests.awkward_study import random_protein
 from tests.support import (
@@ -40,6 +42,24 @@ def inputs(tmp_path):
     return [f"{tmp_path}/{name}" for name in ("assembled", "reads", "mapping.gz")]
 
 
+@pytest.fixture
+def unsorted_stores(monkeypatch):
+    """The stores written by tasks that can keep a file open for each of their units."""
+    found, write = [], UnitStore.replace
+
+    def noted(store, written, *units, **options):
+        if options == {"shuffle": False}:
+            places = written.select(F.spark_partition_id().alias("task"), *store.keys).distinct()
+            most = max(n for _, n in places.groupBy("task").count().collect())
+            limit = written.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+            if most < int(limit):
+                found.append(store)
+        write(store, written, *units, **options)
+
+    monkeypatch.setattr(UnitStore, "replace", noted)
+    return found
+
+
 def test_normalized_hits_keep_every_row(spark, inputs, tmp_path):
     hits = normalize_isolate_hits(spark, *inputs[:2], str(tmp_path / "out"))
     found = rows(hits, "type", "isolate", "query_isolate", "qseqid")
@@ -69,6 +89,22 @@ def test_comparison_skips_finished_isolates_and_takes_in_new_ones(spark, inputs,
     assert of_finished and of_finished.items() <= data_files(tmp_path / "out").items()
 
 
+def test_many_isolates_are_annotated_without_a_sort(spark, inputs, tmp_path, unsorted_stores):
+    # Made-up hits: a repeated one, one on a cluster without terms, and one without a cluster.
+    hits = ["g\tA\t0\t50", "g\tA\t0\t50", "h\tC\t0\t50", "k\t\t0\t50"]
+    isolates = [f"i{n:02}" for n in range(40)]
+    for isolate in isolates:
+        write_lines(tmp_path / f"assembled/{isolate}.tsv", [ASSEMBLED_HEADER, *hits])
+    write_lines(tmp_path / "assembled/empty.tsv", [ASSEMBLED_HEADER])
+    stored = compare_isolates(spark, *inputs, str(tmp_path / "out")).go_abundance
+    assert rows(stored.read().where("isolate != '007'")) == [
+        ("assembled", isolate, "A", go, 1)
+        for isolate in isolates
+        for go in ("GO:1", "GO:1", "GO:2")
+    ]
+    assert stored in unsorted_stores
+
+
 def test_exploration_data_needs_only_the_stored_comparison(spark, inputs, tmp_path):
     folder = str(tmp_path / "out")
     with pytest.raises(FileNotFoundError, match="no finished comparison"):
