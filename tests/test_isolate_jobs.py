@@ -105,6 +105,17 @@ def test_many_isolates_are_annotated_without_a_sort(spark, inputs, tmp_path, uns
     assert stored in unsorted_stores
 
 
+def test_weighted_hits_are_stored_without_a_sort(spark, inputs, tmp_path, unsorted_stores):
+    # Made-up hits: a repeated one whose copies lie apart, and one without a query.
+    hits = ["g\tA\t0\t50", "h\tB\t0\t50", "\tB\t0\t50", "g\tA\t0\t50"]
+    write_lines(tmp_path / "assembled/odd.tsv", [ASSEMBLED_HEADER, *hits])
+    write_lines(tmp_path / "assembled/empty.tsv", [ASSEMBLED_HEADER])
+    stored = compare_isolates(spark, *inputs, str(tmp_path / "out")).weighted_hits
+    kept = rows(stored.read().where("isolate != '007'"), "qseqid", "sseqid", "proportion")
+    assert kept == [("g", "A", 0.5), ("g", "A", 0.5), ("h", "B", 1)]
+    assert stored in unsorted_stores
+
+
 def test_exploration_data_needs_only_the_stored_comparison(spark, inputs, tmp_path):
     folder = str(tmp_path / "out")
     with pytest.raises(FileNotFoundError, match="no finished comparison"):
